@@ -32,9 +32,8 @@ def _base_letters() -> dict[str, str]:
     bases = {"ς": "σ"}
     for letter in map(chr, _NON_ASCII_LETTERS):
         if unicodedata.decomposition(letter) and letter == letter.lower():
-            decomposed = unicodedata.normalize("NFD", letter)
-            base = _without_marks(decomposed)
-            if len(base) == 1 and base != decomposed:
+            base = _without_marks(unicodedata.normalize("NFD", letter))
+            if len(base) == 1 and base != letter and "IDEOGRAPH" not in unicodedata.name(letter):
                 bases[letter] = base
     return bases
 

@@ -45,10 +45,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         )
         moves.append(stars.where("is_first").select("node", "component"))
-        bridges = stars.where("root != component").selectExpr("root AS node", "component AS other")
-        if bridges.isEmpty():
+        if stars.where("root != component").isEmpty():
             break
-        renamed = lookup(bridges, moves[-1], ["node"], "inner").where("component != other")
+        spokes = stars.where("node != root").selectExpr("root AS node", "component AS other")
+        renamed = lookup(spokes, moves[-1], ["node"], "inner").where("component != other")
         links = renamed.select(
             F.least("component", "other").alias("low"),
             F.greatest("component", "other").alias("high"),

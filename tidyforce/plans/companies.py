@@ -52,10 +52,12 @@ def linked_reports(reports: DataFrame, max_days_apart: int = 3) -> DataFrame:
     """One row per chain of reports that probably describe a single layoff.
 
     Two reports of a company are linked if their dates are close and they share a location or a
-    count. Reports that agree in all of those are one node from the start.
+    count. Reports that agree in all of those are one node from the start. One that has neither a
+    location nor a count links to nothing, not even to its own copies.
     """
     nodes = as_nodes(
         with_whole_key(reports, ["company", DATE])
+        .where((F.col("location") != "") | F.isnotnull(COUNT))
         .groupBy(
             match_key("company").alias("company_key"),
             F.when(F.col("location") != "", match_key("location")).alias("location_key"),
