@@ -56,17 +56,22 @@ def clean_feeds(
 
 
 def rank_from_feeds(
-    feed_a: DataFrame, feed_b: DataFrame, fixes: DataFrame, output: str, run_id: str
+    feed_a: DataFrame, feed_b: DataFrame, fixes: DataFrame, output: str, run_id: str | None = None
 ) -> Release:
     """Clean into ``output/cleaned``, then publish ``top_companies`` in ``output/report``.
 
-    ``run_id`` names the load, for example by its day. Started again with the same id, the job
-    keeps a cleaning that had finished. A new id cleans afresh.
+    If the last run stopped between the two, this one keeps its cleaning and only reports. Name
+    each load with a ``run_id``, such as its day, so that it never takes over from another load.
     """
-    cleaned = latest_release(feed_a.sparkSession, f"{output}/cleaned")
-    if cleaned is None or cleaned.notes.get("run_id") != run_id:
+    spark = feed_a.sparkSession
+    cleaned = latest_release(spark, f"{output}/cleaned")
+    report = latest_release(spark, f"{output}/report")
+    awaits_report = cleaned and not (report and report.notes["source"] == cleaned.name)
+    if not (awaits_report and cleaned.notes["run_id"] == run_id):
         cleaned = clean_feeds(feed_a, feed_b, fixes, f"{output}/cleaned", run_id=run_id)
-    return publish(f"{output}/report", top_companies=reports.top_companies(cleaned.read("layoffs")))
+    release = new_release(spark, f"{output}/report")
+    release.write(top_companies=reports.top_companies(cleaned.read("layoffs")))
+    return release.publish(source=cleaned.name)
 
 
 def upsert_feed(records: DataFrame, feed: DataFrame, output: str) -> Release:

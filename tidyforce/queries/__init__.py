@@ -1,8 +1,8 @@
 """Ready-made queries over a folder of Parquet tables.
 
-Each takes a session and the folder, and returns a DataFrame. Those that store something do so in
-a fresh folder under ``spark.checkpoint.dir``. Beside each module, ``<module>_sql`` states the same
-results in DuckDB SQL, which the tests hold the queries to.
+Each takes a session and the folder, and returns a DataFrame. Those that store tables publish them
+under ``output``, or else in a fresh folder under ``spark.checkpoint.dir``. Beside each module,
+``<module>_sql`` states the same results in DuckDB SQL, which the tests hold the queries to.
 """
 
 from __future__ import annotations

@@ -12,16 +12,21 @@ from tidyforce.sources.tables import read_feeds, read_records, read_table
 from tidyforce.sources.workspace import fresh_folder
 
 
-def clean_layoff_feeds(spark: SparkSession, folder: str) -> DataFrame:
+def clean_layoff_feeds(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Turn both raw feeds into one typed, deduplicated, standardised and filled table."""
-    fixes, output = read_table(spark, folder, "company_fixes"), fresh_folder(spark, "clean")
-    return layoffs.clean_feeds(*read_feeds(spark, folder), fixes, output).read("layoffs")
+    fixes = read_table(spark, folder, "company_fixes")
+    release = layoffs.clean_feeds(*read_feeds(spark, folder), fixes, output or fresh_folder(spark))
+    return release.read("layoffs")
 
 
-def feeds_to_top_companies(spark: SparkSession, folder: str) -> DataFrame:
+def feeds_to_top_companies(
+    spark: SparkSession, folder: str, output: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Clean and store the feeds, then rank the five hardest-hit companies of each year."""
-    fixes, output = read_table(spark, folder, "company_fixes"), fresh_folder(spark, "rank")
-    release = layoffs.rank_from_feeds(*read_feeds(spark, folder), fixes, output, run_id=folder)
+    fixes = read_table(spark, folder, "company_fixes")
+    release = layoffs.rank_from_feeds(
+        *read_feeds(spark, folder), fixes, output or fresh_folder(spark), run_id
+    )
     return release.read("top_companies")
 
 
@@ -67,7 +72,9 @@ def dedup_final_events(spark: SparkSession, folder: str) -> DataFrame:
     return keep_best(read_records(spark, folder), cleaning.SAME_LAYOFF, cleaning.BEST_OF_LAYOFF)
 
 
-def upsert_feed_into_records(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_feed_into_records(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Revise the stored records from the second feed, and add its new layoffs."""
     records, feed = read_records(spark, folder), read_table(spark, folder, "layoff_feed_b")
-    return layoffs.upsert_feed(records, feed, fresh_folder(spark, "upsert")).read("layoffs")
+    return layoffs.upsert_feed(records, feed, output or fresh_folder(spark)).read("layoffs")

@@ -10,10 +10,10 @@ from tidyforce.sources.tables import read_records
 from tidyforce.sources.workspace import fresh_folder, store
 
 
-def assign_company_ids(spark: SparkSession, folder: str) -> DataFrame:
+def assign_company_ids(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store a company table with consecutive ids."""
-    output = fresh_folder(spark, "companies")
-    return layoffs.build_company_table(read_records(spark, folder), output).read("companies")
+    records = read_records(spark, folder)
+    return layoffs.build_company_table(records, output or fresh_folder(spark)).read("companies")
 
 
 def company_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,16 +26,16 @@ def linked_report_groups(spark: SparkSession, folder: str) -> DataFrame:
     return companies.linked_reports(read_records(spark, folder))
 
 
-def impute_count_model(spark: SparkSession, folder: str) -> DataFrame:
+def impute_count_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every report with a count estimated from its other fields."""
-    output = fresh_folder(spark, "counts")
-    return layoffs.impute_counts(read_records(spark, folder), output).read("estimates")
+    records = read_records(spark, folder)
+    return layoffs.impute_counts(records, output or fresh_folder(spark)).read("estimates")
 
 
-def impute_industry_model(spark: SparkSession, folder: str) -> DataFrame:
+def impute_industry_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every company with an industry predicted from its name."""
-    output = fresh_folder(spark, "industries")
-    return layoffs.impute_industries(read_records(spark, folder), output).read("predictions")
+    records = read_records(spark, folder)
+    return layoffs.impute_industries(records, output or fresh_folder(spark)).read("predictions")
 
 
 def learn_label_variants(spark: SparkSession, folder: str) -> DataFrame:

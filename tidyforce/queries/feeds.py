@@ -12,10 +12,10 @@ from tidyforce.sources.tables import read_feeds, read_table
 from tidyforce.sources.workspace import fresh_folder
 
 
-def import_csv_by_header(spark: SparkSession, folder: str) -> DataFrame:
+def import_csv_by_header(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load CSV lines of differing layouts into one text table by their header names."""
     lines = read_table(spark, folder, "layoff_csv_lines")
-    return imports.import_any_layout(lines, fresh_folder(spark, "import")).read("records")
+    return imports.import_any_layout(lines, output or fresh_folder(spark)).read("records")
 
 
 def feed_schema_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,9 +53,9 @@ def feed_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.disagreements(*read_feeds(spark, folder))
 
 
-def merge_layoff_feeds(spark: SparkSession, folder: str) -> DataFrame:
+def merge_layoff_feeds(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage both feeds, fit the second to the first and store their distinct union."""
-    release = layoffs.merge_feeds(*read_feeds(spark, folder), fresh_folder(spark, "merge"))
+    release = layoffs.merge_feeds(*read_feeds(spark, folder), output or fresh_folder(spark))
     return release.read("merged")
 
 
@@ -64,7 +64,9 @@ def merge_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.reconciliation(*read_feeds(spark, folder))
 
 
-def retype_feed_atomically(spark: SparkSession, folder: str) -> DataFrame:
+def retype_feed_atomically(
+    spark: SparkSession, folder: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Store the second feed with real counts, fractions and dates, all or nothing."""
     feed = read_table(spark, folder, "layoff_feed_b")
-    return layoffs.retype_feed(feed, fresh_folder(spark, "retype")).read("typed")
+    return layoffs.retype_feed(feed, output or fresh_folder(spark), strict).read("typed")

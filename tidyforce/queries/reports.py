@@ -70,13 +70,13 @@ def approx_layoff_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.size_quantiles(read_records(spark, folder))
 
 
-def layoff_report_suite(spark: SparkSession, folder: str) -> DataFrame:
+def layoff_report_suite(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the ten standard reports, and return them stacked in one table."""
-    release = layoffs.run_reports(read_records(spark, folder), fresh_folder(spark, "reports"))
+    release = layoffs.run_reports(read_records(spark, folder), output or fresh_folder(spark))
     return reports.long_form({name: release.read(name) for name in release.schemas})
 
 
-def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
+def dashboard_extract(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store additive figures per month, country, industry and stage."""
-    output = fresh_folder(spark, "dashboard")
-    return layoffs.extract_for_dashboards(read_records(spark, folder), output).read("extract")
+    records = read_records(spark, folder)
+    return layoffs.extract_for_dashboards(records, output or fresh_folder(spark)).read("extract")

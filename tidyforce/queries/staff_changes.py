@@ -16,11 +16,11 @@ NEW_DEPARTMENTS = ("Bridges", "Mayor's Office", "Finance")
 
 
 def build_staff_database(
-    spark: SparkSession, folder: str, namespace: str = "tidyforce_staff"
+    spark: SparkSession, folder: str, output: str | None = None, namespace: str = "tidyforce_staff"
 ) -> DataFrame:
     """Create the staff database afresh, and report what each table stored and rejected."""
     inputs = {name: read_table(spark, folder, name) for name in staff.STAFF_TABLES}
-    release = staff.build_database(inputs, namespace, fresh_folder(spark, "staff"))
+    release = staff.build_database(inputs, namespace, output or fresh_folder(spark))
     return staff.describe_database(release, namespace)
 
 
@@ -31,26 +31,31 @@ def hire_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_departments(
-    spark: SparkSession, folder: str, names: Sequence[str] = NEW_DEPARTMENTS
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    names: Sequence[str] = NEW_DEPARTMENTS,
 ) -> DataFrame:
     """Add departments to a stored copy of the table, under the next consecutive ids."""
-    output = fresh_folder(spark, "departments")
+    output = output or fresh_folder(spark)
     copy = publish(output, departments=read_table(spark, folder, "departments"))
     return staff.append_departments(copy.read("departments"), names, output).read("departments")
 
 
-def apply_demographic_updates(spark: SparkSession, folder: str) -> DataFrame:
+def apply_demographic_updates(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Store the demographics with everyone's latest age and birth date correction."""
     release = staff.apply_updates(
         read_table(spark, folder, "employee_demographics"),
         read_table(spark, folder, "demographic_updates"),
-        fresh_folder(spark, "demographics"),
+        output or fresh_folder(spark),
     )
     return release.read("demographics")
 
 
-def purge_retirees(spark: SparkSession, folder: str) -> DataFrame:
+def purge_retirees(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Delete the employees aged 60 or over from a stored copy of the demographics."""
-    output = fresh_folder(spark, "demographics")
+    output = output or fresh_folder(spark)
     copy = publish(output, demographics=read_table(spark, folder, "employee_demographics"))
     return staff.purge_retirees(copy.read("demographics"), output).read("demographics")

@@ -1,8 +1,12 @@
-"""The streaming jobs, run over the files that have arrived so far and then stopped."""
+"""The streaming jobs over a folder of tables.
+
+They take the files that have arrived and then stop. Given an interval such as ``"30 seconds"`` in
+``every``, they keep running instead. On the same ``output`` they resume where they stopped.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,51 +18,76 @@ from tidyforce.streaming import layoffs, staff
 from tidyforce.streaming.tables import LiveTables
 
 
-def stream_clean_feeds(spark: SparkSession, folder: str) -> DataFrame:
+def stream_clean_feeds(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the cleaned layoff table current from both feeds as streams."""
-    feed_a = stream_table(spark, folder, "layoff_feed_a")
-    feed_b = stream_table(spark, folder, "layoff_feed_b")
-    fixes = read_table(spark, folder, "company_fixes")
-    return _catch_up(spark, layoffs.keep_clean, feed_a, feed_b, fixes).read("layoffs")
+    inputs = (
+        stream_table(spark, folder, "layoff_feed_a"),
+        stream_table(spark, folder, "layoff_feed_b"),
+        read_table(spark, folder, "company_fixes"),
+    )
+    return _run(layoffs.keep_clean, inputs, output, every).read("layoffs")
 
 
-def stream_dedup_records(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedup_records(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Upsert a stream of reports into a table with the best report of each layoff."""
-    records = stream_table(spark, folder, "layoff_records")
-    return _catch_up(spark, layoffs.keep_best_reports, records).read("layoffs")
+    inputs = (stream_table(spark, folder, "layoff_records"),)
+    return _run(layoffs.keep_best_reports, inputs, output, every).read("layoffs")
 
 
-def stream_monthly_layoffs(spark: SparkSession, folder: str) -> DataFrame:
+def stream_monthly_layoffs(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the monthly and running totals current from a stream of reports."""
-    records = stream_table(spark, folder, "layoff_records")
-    return _catch_up(spark, layoffs.keep_monthly_totals, records).read("months")
+    inputs = (stream_table(spark, folder, "layoff_records"),)
+    return _run(layoffs.keep_monthly_totals, inputs, output, every).read("months")
 
 
-def stream_propagate_hires(spark: SparkSession, folder: str) -> DataFrame:
+def stream_propagate_hires(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Add the employee of every new salary row to the demographics, refusing duplicate ids."""
-    inserts = stream_table(spark, folder, "salary_inserts")
-    demographics = read_table(spark, folder, "employee_demographics")
-    return _catch_up(spark, staff.propagate_hires, inserts, demographics).read("demographics")
+    inputs = (
+        stream_table(spark, folder, "salary_inserts"),
+        read_table(spark, folder, "employee_demographics"),
+    )
+    return _run(staff.propagate_hires, inputs, output, every).read("demographics")
 
 
-def stream_retention_purge(spark: SparkSession, folder: str) -> DataFrame:
+def stream_retention_purge(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Apply a stream of corrections, and keep removing the employees aged 60 or over."""
-    updates = stream_table(spark, folder, "demographic_updates")
-    demographics = read_table(spark, folder, "employee_demographics")
-    return _catch_up(spark, staff.purge_retirees, updates, demographics).read("demographics")
+    inputs = (
+        stream_table(spark, folder, "demographic_updates"),
+        read_table(spark, folder, "employee_demographics"),
+    )
+    return _run(staff.purge_retirees, inputs, output, every).read("demographics")
 
 
-def stream_staff_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+def stream_staff_lifecycle(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Run hiring, corrections and the purge together, and show the state of every post."""
-    inserts = stream_table(spark, folder, "salary_inserts")
-    updates = stream_table(spark, folder, "demographic_updates")
-    tables = _catch_up(spark, staff.run_lifecycle, inserts, updates, *read_staff(spark, folder))
+    inputs = (
+        stream_table(spark, folder, "salary_inserts"),
+        stream_table(spark, folder, "demographic_updates"),
+        *read_staff(spark, folder),
+    )
+    tables = _run(staff.run_lifecycle, inputs, output, every)
     return post_status(tables.read("salary"), tables.read("demographics"))
 
 
-def _catch_up(
-    spark: SparkSession, job: Callable[..., StreamingQuery], *inputs: DataFrame
+def _run(
+    job: Callable[..., StreamingQuery],
+    inputs: Sequence[DataFrame],
+    output: str | None,
+    every: str | None,
 ) -> LiveTables:
-    output = fresh_folder(spark, job.__name__)
-    job(*inputs, output=output, every=None).awaitTermination()
+    spark = inputs[0].sparkSession
+    output = output or fresh_folder(spark)
+    job(*inputs, output, every).awaitTermination()
     return LiveTables.open(spark, output)

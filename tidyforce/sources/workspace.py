@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_folder(spark: SparkSession, label: str) -> str:
+def fresh_folder(spark: SparkSession, label: str = "output") -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/tidyforce/{label}-{uuid.uuid4().hex}"
 
