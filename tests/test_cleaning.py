@@ -65,8 +65,8 @@ def test_repeating_and_reordering_the_feeds_changes_nothing(raw, no_fixes):
 
 
 def test_the_audit_follows_the_rows_through_the_steps(raw, no_fixes):
-    audit = cleaning.audit(raw, no_fixes).select("step", "row_count", "missing_count", "total_letgo")
-    assert bag(audit) == bag(
+    audit = cleaning.audit(raw, no_fixes)
+    assert bag(audit.select("step", "row_count", "missing_count", "total_letgo")) == bag(
         [
             ("merged", 11, 4, 567),
             ("typed", 11, 4, 567),

@@ -62,7 +62,8 @@ def test_text_is_not_parsed_as_other_types(spark):
 
 
 def test_columns_are_matched_by_name_ignoring_case(spark):
-    feed = table(spark, "`odd.name` string, N string, name string", [("x", "0", "a"), ("y", " ", "")])
+    columns = "`odd.name` string, N string, name string"
+    feed = table(spark, columns, [("x", "0", "a"), ("y", " ", "")])
     target = StructType.fromDDL("name string, n int, day date")
     rows, rejected = conform(feed, target)
     assert rows.dtypes == [("name", "string"), ("n", "int"), ("day", "date")]

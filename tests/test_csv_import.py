@@ -83,7 +83,8 @@ def test_every_line_is_loaded_or_set_aside_with_its_reason(spark):
     result = parse_declared(lines, StructType.fromDDL("name string, n int"))
     assert bag(result.records) == bag([("own", *values) for values in good.values()])
     assert bag(result.bad_lines.select("line_text", "reason")) == bag(bad.items())
-    assert bag(result.rejected_files) == bag([("other", "header differs from the declared columns")])
+    rejected = dict(result.rejected_files.collect())
+    assert rejected == {"other": "header differs from the declared columns"}
 
 
 def test_headers_decide_where_columns_are_and_which_files_are_rejected(spark):

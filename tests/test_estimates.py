@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, fold, records
+from tidyforce.operators.mutate import update_where
 from tidyforce.plans.count_model import estimate_counts
 from tidyforce.plans.industry_model import predict_industries
 from tidyforce.queries.enrichment import impute_count_model, impute_industry_model
@@ -82,8 +83,9 @@ def test_every_report_keeps_its_columns_and_gets_a_sane_estimate(spark, folder):
 def test_held_out_counts_do_not_reach_any_estimate(spark, small_folder):
     reports = read_records(spark, small_folder)
     late = F.col("layoff_date") >= date(2025, 1, 1)
-    changed = reports.withColumn("total_laid_off", F.when(late, 9999).otherwise(reports[3]))
-    before, after = (sorted(r[-1] for r in estimate_counts(t).collect()) for t in (reports, changed))
+    changed = update_where(reports, late, {"total_laid_off": F.lit(9999)})
+    before = sorted(row.estimated_count for row in estimate_counts(reports).collect())
+    after = sorted(row.estimated_count for row in estimate_counts(changed).collect())
     assert after == pytest.approx(before)
 
 

@@ -77,5 +77,6 @@ def test_keys_beyond_the_bounded_hot_list_still_get_whole_results(spark, monkeyp
 def test_join_many_gives_each_pair_once_when_both_sides_are_hot(spark):
     left = [(key, n) for key, size in {1: 9, 2: 9, 3: 1, None: 9}.items() for n in range(size)]
     right = [(key, n) for key, size in {1: 7, 2: 1, 3: 7, None: 7}.items() for n in range(size)]
-    joined = join_many(table(spark, "k int, a int", left), table(spark, "k int, b int", right), ["k"])
+    sides = table(spark, "k int, a int", left), table(spark, "k int, b int", right)
+    joined = join_many(*sides, ["k"])
     assert bag(joined) == bag([(k, a, b) for k, a in left for j, b in right if k and k == j])

@@ -116,7 +116,8 @@ def test_update_from_writes_nulls_too(spark):
 
 @pytest.mark.usefixtures("at_any_size")
 def test_upsert_revises_inserts_and_then_has_nothing_left_to_do(spark):
-    rows = table(spark, "k string, n int, note string", [("a", 1, "x"), ("b", 2, "y"), (None, 3, "z")])
+    stored = [("a", 1, "x"), ("b", 2, "y"), (None, 3, "z")]
+    rows = table(spark, "k string, n int, note string", stored)
     source = table(spark, "k string, n int", [("A", 5), ("b", None), (None, 6), ("c", 7)])
     merged = mutate.upsert(rows, source, ["k"], ["n"])
     assert bag(merged) == bag(

@@ -13,7 +13,7 @@ from tidyforce.jobs import staff
 from tidyforce.operators.constraints import ConstraintError
 from tidyforce.plans import routines
 from tidyforce.schemas import DEMOGRAPHIC_UPDATES, DEPARTMENTS, EMPLOYEE_SALARY, TABLES
-from tidyforce.sources.releases import latest_release, read_published
+from tidyforce.sources.releases import latest_release
 
 ROWS = {
     "employee_demographics": [
@@ -81,9 +81,12 @@ def test_a_namespace_that_owns_data_is_not_replaced(spark, inputs, namespace, ou
     assert spark.table(f"{namespace}.precious").count() == 3
 
 
-@pytest.mark.parametrize(("existing", "next_id"), [([], 1), ([(-4, "Old")], 1), ([(7, "Water")], 8)])
+@pytest.mark.parametrize(
+    ("existing", "next_id"), [([], 1), ([(-4, "Old")], 1), ([(7, "Water")], 8)]
+)
 def test_new_departments_follow_the_greatest_positive_id(spark, output, existing, next_id):
-    release = staff.append_departments(table(spark, DEPARTMENTS, existing), ["Zoo", "Water"], output)
+    departments = table(spark, DEPARTMENTS, existing)
+    release = staff.append_departments(departments, ["Zoo", "Water"], output)
     added = [(next_id, "Zoo"), (next_id + 1, "Water")]
     assert bag(release.read("departments")) == bag(existing + added)
 

@@ -169,3 +169,15 @@ def test_changes_replace_and_remove_all_rows_of_their_keys(spark, output, change
         for batch, (change, expected) in enumerate(steps):
             live.commit(batch, {"t": change})
             assert bag(LiveTables.open(spark, output).read("t")) == bag(expected)
+
+
+def test_only_releases_that_no_table_reads_count_as_superseded(spark, output):
+    start = {"fixed": Table(spark.range(1)), "growing": Table(spark.range(1))}
+    live = LiveTables.resume_or_start(spark, output, start)
+    folders = []
+    with using(spark, {CHANGES_PER_SNAPSHOT_SETTING: "3"}):
+        for batch in range(5):
+            live.commit(batch, {"growing": Change(spark.range(1))})
+            folders.append(f"{output}/{latest_release(spark, output).name}")
+    assert live.read("growing").count() == 6
+    assert live.superseded_folders() == folders[:2]

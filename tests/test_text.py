@@ -36,7 +36,8 @@ def test_match_key_groups_like_the_accent_insensitive_collation(spark):
     rows = table(spark, "value string", [(value,) for value in values])
 
     def groups(key):
-        return {frozenset(row[1]) for row in rows.groupBy(key).agg(F.collect_set("value")).collect()}
+        spellings = rows.groupBy(key).agg(F.collect_set("value"))
+        return {frozenset(row[1]) for row in spellings.collect()}
 
     assert groups(text.match_key("value")) == groups(F.collate("value", "UNICODE_CI_AI"))
 
@@ -56,7 +57,8 @@ def test_like_ignores_case_and_accents(spark, pattern, expected):
 
 
 def test_position_counts_the_code_points_of_the_stored_text(spark):
-    positions = {"Ann": 1, "DÁN": 2, "Jo\u0308a\u0301n": 4, "😀an": 2, "x\nan": 3, "a n": 0, "": 0, None: None}
+    positions = {"Ann": 1, "DÁN": 2, "Jo\u0308a\u0301n": 4, "😀an": 2, "x\nan": 3}
+    positions |= {"a n": 0, "": 0, None: None}
     assert evaluate(spark, positions, text.position_of("value", "An")) == list(positions.values())
 
 

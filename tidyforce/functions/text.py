@@ -8,6 +8,7 @@ than under the ``UNICODE_CI_AI`` collation, and it also works with ``LIKE``, whi
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column
@@ -26,6 +27,10 @@ def _without_marks(text: str) -> str:
     return "".join(char for char in text if not unicodedata.category(char).startswith("M"))
 
 
+def _character_class(characters: Iterable[str]) -> str:
+    return "[" + "".join(rf"\x{{{ord(character):x}}}" for character in characters) + "]"
+
+
 @cache
 def _base_letters() -> dict[str, str]:
     """Every precomposed lower-case letter with its base letter; Spark has no NFD function."""
@@ -77,8 +82,7 @@ def position_of(column: str, text: str) -> Column:
     bases = _base_letters()
 
     def any_spelling(base: str) -> str:
-        letters = {base, *(letter for letter in bases if bases[letter] == base)}
-        return "[" + "".join(rf"\x{{{ord(letter):x}}}" for letter in sorted(letters)) + "]"
+        return _character_class([base, *(letter for letter in bases if bases[letter] == base)])
 
     wanted = r"\p{M}*".join(map(any_spelling, literal_key(text)))
     before = F.regexp_extract(column, f"(?isu)^(.*?){wanted}", 1)
@@ -98,7 +102,8 @@ def empty_to_null(text: Column | str) -> Column:
 
 def without_trailing(column: str, characters: str) -> Column:
     """The column without any run of ``characters`` at its end."""
-    return F.rtrim(column, F.lit(characters))
+    any_of = _character_class(characters)
+    return F.regexp_replace(column, rf"(?<!{any_of}){any_of}++\z", "")
 
 
 def repaired_encoding(column: str) -> Column:

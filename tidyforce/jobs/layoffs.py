@@ -13,13 +13,14 @@ from tidyforce.plans import cleaning, companies, count_model, feeds, industry_mo
 from tidyforce.plans.cleaning import DEFAULT_RULES, MEASURES, LabelRules
 from tidyforce.schemas import DATE, LAYOFF_RECORDS
 from tidyforce.sources.releases import Release, latest_release, new_release, publish
+from tidyforce.sources.workspace import checkpoint
 
 # A later report revises the stored ones that it matches in these columns.
 UPSERT_KEY = ("company", "location", DATE)
 
 
 def merge_feeds(feed_a: DataFrame, feed_b: DataFrame, output: str) -> Release:
-    """Publish the distinct union of the feeds as ``merged``, with staged copies and a quarantine."""
+    """Publish the feeds' distinct union as ``merged``, with staged copies and a quarantine."""
     release, feed_a, feed_b = _stage(feed_a, feed_b, output)
     return release.write(
         merged=feeds.merged(feed_a, feed_b), quarantine=conform(feed_b, feed_a.schema).rejected
@@ -80,7 +81,7 @@ def upsert_feed(records: DataFrame, feed: DataFrame, output: str) -> Release:
     ``records`` may be the ``layoffs`` that an earlier run published in the same folder.
     """
     usable, unusable = feeds.typed(feed, required=["company", DATE])
-    winners = keep_best(usable, UPSERT_KEY, MEASURES)
+    winners = checkpoint(keep_best(usable, UPSERT_KEY, MEASURES))
     merged = upsert(records.select(LAYOFF_RECORDS.names), winners, UPSERT_KEY, MEASURES)
     return publish(output, layoffs=merged, quarantine=unusable)
 

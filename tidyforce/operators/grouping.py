@@ -56,7 +56,20 @@ def group_by(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFr
     results += [aggregate.alias(name) for name, aggregate in aggregates.items()]
     if not keys.loose:
         return rows.groupBy(*by).agg(*results) if results else rows.select(*by).distinct()
-    return keys.attach(rows).groupBy(KEY_HASH, *keys.compared).agg(*results).select(*by, *aggregates)
+    groups = keys.attach(rows).groupBy(KEY_HASH, *keys.compared)
+    return groups.agg(*results).select(*by, *aggregates)
+
+
+def group_by_key(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
+    """``group_by`` for results that are only counted or looked up: labels show their match key.
+
+    With no spelling to pick, Spark can use a hash aggregate.
+    """
+    keys = Keys(rows, by)
+    keyed = keys.attach(rows)
+    if not aggregates:
+        return keyed.select(keys.compared).distinct().toDF(*by)
+    return keyed.groupBy(keys.compared).agg(*aggregates.values()).toDF(*by, *aggregates)
 
 
 def summarize(rows: DataFrame, by: Sequence[str], **measures: Measure) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Equi-joins that match text loosely and stay balanced when one key holds much of a table."""
+"""Equi-joins that match text loosely and stay balanced when one key holds much of a table.
+
+All of them keep the left side's columns and add the right side's, less its key columns.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidyforce.functions.text import quoted
 from tidyforce.operators.keys import KEY_HASH, Keys
+from tidyforce.operators.sizing import is_broadcast_size
 from tidyforce.operators.skew import find_hot_keys
 
 _LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
@@ -22,12 +26,11 @@ def lookup(
     *,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to a table with few rows per key, adding the table's other columns.
+    """Join ``rows`` to a table with few rows per key.
 
-    Nothing is forced into a broadcast. Spark broadcasts the table if it is within
-    ``spark.sql.autoBroadcastJoinThreshold``. Beyond that the join shuffles, and the hot keys of
-    ``rows`` are salted. Finding them reads the key columns once more, so checkpoint rows that
-    are costly to compute.
+    The table is broadcast only if it is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond
+    that the join shuffles, and the hot keys of ``rows`` are salted. Finding them reads the key
+    columns once more, so checkpoint rows that are costly to compute.
     """
     if how not in _LOOKUP_KINDS:
         raise ValueError(f"a lookup is one of {_LOOKUP_KINDS}, not {how!r}")
@@ -35,25 +38,52 @@ def lookup(
     if not nulls_match:
         table = with_whole_key(table, on)
     left, right, salts = keys.attach(rows), keys.attach(table), []
-    if not is_broadcast_size(right) and (hot := find_hot_keys(left)):
+    if is_broadcast_size(table):
+        right = F.broadcast(right)
+    elif hot := find_hot_keys(left):
         left, right = hot.salt(left, "_salt"), hot.replicate(right, "_salt")
         salts.append("_salt")
-    return _join(left, right, keys, salts, how, nulls_match)
+    return _join(left, right, keys, how, nulls_match, salts)
+
+
+def broadcast_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup`` in a table whose size is bounded by construction. Null keys match."""
+    keys = _shared_keys(rows, table, on)
+    return _join(keys.attach(rows), F.broadcast(keys.attach(table)), keys, how, nulls_match=True)
+
+
+def outer_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A full outer join to a table with one row per key. Null keys match.
+
+    Salted copies of a table row would look unmatched, so hot keys are joined by broadcast instead.
+    """
+    keys = _shared_keys(rows, table, on)
+    if is_broadcast_size(table):
+        return _outer_by_broadcast(rows, table, on)
+    left, right = keys.attach(rows), keys.attach(table)
+    hot = find_hot_keys(left)
+    if not hot:
+        return _join(left, right, keys, "full", nulls_match=True)
+    ordinary = _join(hot.without(left), hot.without(right), keys, "full", nulls_match=True)
+    # The table has one row per hot key, and the number of those is bounded.
+    hot_rows, hot_table = keys.detach(hot.only(left)), keys.detach(hot.only(right))
+    return ordinary.unionByName(_outer_by_broadcast(hot_rows, hot_table, on))
 
 
 def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which either side, or both, may have hot keys."""
     keys = _shared_keys(left, right, on)
     left, right, salts = keys.attach(left), keys.attach(with_whole_key(right, on)), []
-    if not (is_broadcast_size(left) and is_broadcast_size(right)):
-        hot_left, hot_right = find_hot_keys(left), find_hot_keys(right)
-        if hot_left:
-            left, right = hot_left.salt(left, "_row"), hot_left.replicate(right, "_row")
-            salts.append("_row")
-        if hot_right:
-            left, right = hot_right.replicate(left, "_column"), hot_right.salt(right, "_column")
-            salts.append("_column")
-    return _join(left, right, keys, salts, "inner", nulls_match=False)
+    hot_left, hot_right = find_hot_keys(left), find_hot_keys(right)
+    if hot_left:
+        left, right = hot_left.salt(left, "_row"), hot_left.replicate(right, "_row")
+        salts.append("_row")
+    if hot_right:
+        left, right = hot_right.replicate(left, "_column"), hot_right.salt(right, "_column")
+        salts.append("_column")
+    return _join(left, right, keys, "inner", nulls_match=False, salts=salts)
 
 
 def with_whole_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -61,12 +91,6 @@ def with_whole_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in on))
 
 
-def is_broadcast_size(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def _shared_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Keys:
     keys, other = Keys(left, on), Keys(right, on)
     if keys.types != other.types:
@@ -74,17 +98,29 @@ def _shared_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Keys:
     return keys
 
 
+def _outer_by_broadcast(rows: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Spark cannot broadcast for a full outer join, but it can for its two halves."""
+    found = broadcast_lookup(rows.select(*on), small, on, "left_semi").distinct()
+    unmatched = lookup(small, found, on, "left_anti", nulls_match=True).drop(*on)
+    return broadcast_lookup(rows, small, on).unionByName(unmatched, allowMissingColumns=True)
+
+
 def _join(
-    left: DataFrame, right: DataFrame, keys: Keys, salts: list[str], how: str, nulls_match: bool
+    left: DataFrame,
+    right: DataFrame,
+    keys: Keys,
+    how: str,
+    nulls_match: bool,
+    salts: Sequence[str] = (),
 ) -> DataFrame:
-    compared = ([KEY_HASH] if keys.loose else []) + keys.compared + salts
+    compared = [*([KEY_HASH] if keys.loose else []), *keys.compared, *salts]
     others = {name: f"_other_{position}" for position, name in enumerate(compared)}
-
-    def equality(name: str) -> str:
-        # Under `=` Spark would compute each match key a second time, to filter out its nulls.
-        null_safe = nulls_match if name in keys.columns else name in keys.compared
-        return f"{quoted(name)} {'<=>' if null_safe else '='} {others[name]}"
-
+    # Where nulls must not match, the right side has none. Match keys still compare null-safely,
+    # because under `=` Spark would compute each a second time just to filter out its nulls.
+    null_safe = keys.compared if nulls_match else keys.loose.values()
+    condition = " AND ".join(
+        f"{quoted(name)} {'<=>' if name in null_safe else '='} {other}"
+        for name, other in others.items()
+    )
     right = right.withColumnsRenamed(others).drop(KEY_HASH, *keys.loose)
-    joined = left.join(right, F.expr(" AND ".join(map(equality, compared))), how)
-    return keys.detach(joined.drop(*others.values(), *salts))
+    return keys.detach(left.join(right, F.expr(condition), how).drop(*others.values(), *salts))

@@ -6,12 +6,15 @@ Each returns the table as it would be afterwards; ``sources.releases`` stores it
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyforce.operators.grouping import group_by
-from tidyforce.operators.joins import lookup
+from tidyforce.operators.joins import lookup, outer_lookup
+
+_INCOMING = "_incoming"
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
@@ -41,9 +44,9 @@ def update_from(
 
     The new column ``flag`` tells which rows had a match.
     """
-    matched = lookup(rows, _incoming(source, on, columns).withColumn(flag, F.lit(True)), on)
-    updated = update_where(matched, F.col(flag), {name: F.col(_new(name)) for name in columns})
-    return updated.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    matched = lookup(rows, _incoming(source, on), on).withColumn(flag, F.isnotnull(_INCOMING))
+    values = {name: F.col(_INCOMING)[name] for name in columns}
+    return update_where(matched, F.col(flag), values).drop(_INCOMING)
 
 
 def upsert(
@@ -54,21 +57,16 @@ def upsert(
     Matching rows take the source's non-null ``columns``, and source rows without a match are
     added. ``outcome`` says whether a row was ``inserted``, ``updated`` or is ``unchanged``.
     """
-    revised = {name: F.coalesce(_new(name), name) for name in columns}
-    unchanged = F.struct(*columns) == F.struct(*(revised[name].alias(name) for name in columns))
-    outcome = F.when(unchanged, "unchanged").otherwise("updated")
-    existing = (
-        lookup(rows, _incoming(source, on, columns), on, nulls_match=True)
-        .withColumns({**revised, "outcome": outcome})
-        .select(*rows.columns, "outcome")
-    )
-    unmatched = lookup(source, group_by(rows, on), on, "left_anti", nulls_match=True)
-    return append_rows(existing, unmatched.withColumn("outcome", F.lit("inserted")))
-
-
-def _new(name: str) -> str:
-    return f"_new_{name}"
-
-
-def _incoming(source: DataFrame, on: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    return source.select(*on, *(F.col(name).alias(_new(name)) for name in columns))
+    joined = outer_lookup(rows.withColumn("_stored", F.lit(True)), _incoming(source, on), on)
+    is_new, incoming = F.isnull("_stored"), F.col(_INCOMING)
+    revised = {name: F.coalesce(incoming[name], name) for name in columns}
+    same = reduce(and_, (value.eqNullSafe(F.col(name)) for name, value in revised.items()))
+    outcome = F.when(is_new, "inserted").when(same, "unchanged").otherwise("updated")
+    merged = joined.withColumns({**revised, "outcome": outcome})
+    completed = update_where(merged, is_new, {name: incoming[name] for name in source.columns})
+    return completed.select(*rows.columns, "outcome")
+
+
+def _incoming(source: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The source's key beside its whole row, so that its column names cannot clash."""
+    return source.select(*on, F.struct("*").alias(_INCOMING))

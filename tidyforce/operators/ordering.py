@@ -7,18 +7,19 @@ only one small total per slice is carried into the later ones.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidyforce.operators.grouping import group_by
-from tidyforce.operators.joins import lookup
-from tidyforce.operators.keys import KEY_HASH, Keys
+from tidyforce.operators.grouping import group_by_key
+from tidyforce.operators.joins import broadcast_lookup, lookup
+from tidyforce.operators.keys import KEY_HASH, Exact, Keys
+from tidyforce.operators.sizing import partition_count
 from tidyforce.operators.skew import find_hot_keys
 from tidyforce.sources.workspace import checkpoint, store
 
-_GROUP, _SLICE, _INDEX, _ORIGIN = "_group", "_slice", "_index", "_origin"
+_SLICE, _INDEX, _ORIGIN = "_slice", "_index", "_origin"
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _INDEX_MASK = (1 << 33) - 1
@@ -49,11 +50,11 @@ def with_row_number(
     if not hot:
         return numbered
 
-    large = _with_group(keys.detach(hot.only(keyed)), by)
-    placed = with_position(large, [_GROUP, *order], name)
-    starts = placed.groupBy(_GROUP).agg(F.min(name).alias("_start"))
+    large, group = _with_group(keys.detach(hot.only(keyed)), by)
+    placed = with_position(large, [*group, *order], name)
     # There is one start per hot key, and the number of those is bounded.
-    restarted = placed.join(F.broadcast(starts), _GROUP).select(
+    starts = placed.groupBy(group).agg(F.min(name).alias("_start"))
+    restarted = broadcast_lookup(placed, starts, group).select(
         *rows.columns, (F.col(name) - F.col("_start") + 1).alias(name)
     )
     return numbered.unionByName(restarted)
@@ -63,10 +64,22 @@ def with_running_total(
     rows: DataFrame, value: str, order: str, name: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``SUM(value) OVER (PARTITION BY by ORDER BY order)``. Tied rows share one total."""
-    sliced = _sliced(_with_group(rows, by), [_GROUP, order])
-    ties = sliced.groupBy(_GROUP, order).agg(F.min(_SLICE).alias(_SLICE), F.sum(value).alias(name))
-    totals = _accumulated(ties, F.asc(order), [name])
-    return lookup(sliced, totals, [_GROUP, order], nulls_match=True).select(*rows.columns, name)
+    grouped, group = _with_group(rows, by)
+    tie = [*group, Exact(order)]
+    sliced = _sliced(grouped, tie).withColumn(name, F.col(value))
+    carries = _carries(sliced, group, [name])
+    one_per_task = sliced.repartitionById(partition_count(rows), _SLICE)
+    totals = _plus_carries(_summed_in_slices(one_per_task, group, order, [name]), carries, group)
+
+    # Tied rows may reach over several slices. They then open the last of those, and the total
+    # there is the one for all of them. That makes at most one such total per slice.
+    openers = sliced.where(F.col(_INDEX) == 0).select(_SLICE, *tie)
+    opening_rows = broadcast_lookup(sliced, openers, [_SLICE, *tie], "left_semi")
+    openings = opening_rows.groupBy(_SLICE, *tie).agg(F.sum(name).alias(name))
+    latest = F.max_by(name, _SLICE).alias("_whole")
+    spanning = _plus_carries(openings, carries, group).groupBy(tie).agg(latest)
+    whole = F.coalesce("_whole", name).alias(name)
+    return broadcast_lookup(totals, spanning, tie).select(*rows.columns, whole)
 
 
 def with_ranks(
@@ -77,18 +90,18 @@ def with_ranks(
     Adds ``row_num``, which orders ties by ``tie_break``; ``rank_num``, which leaves a gap after
     ties; and ``dense_rank_num``, which does not.
     """
-    sliced = _sliced(_with_group(rows, by), [_GROUP, F.desc(value), *tie_break])
-    placed = _numbered(sliced, "_position")
-    ties = placed.groupBy(_GROUP, value).agg(
-        F.min(_SLICE).alias(_SLICE),
-        F.min("_position").alias("_first"),
-        F.count("*").alias("_tied"),
-        F.count("*").alias("_through"),
-        F.lit(1).alias("dense_rank_num"),
+    grouped, group = _with_group(rows, by)
+    tie = [*group, Exact(value)]
+    placed = _numbered(_sliced(grouped, [*group, F.desc(value), *tie_break]), "_position")
+    ties = placed.groupBy(tie).agg(
+        F.min(_SLICE).alias(_SLICE), F.min("_position").alias("_first"), F.count("*").alias("_tied")
     )
-    ranks = _accumulated(ties, F.desc(value), ["_through", "dense_rank_num"])
+    counters = {"_through": F.col("_tied"), "dense_rank_num": F.lit(1)}
+    counted = ties.withColumns(counters)
+    in_slices = _summed_in_slices(counted, group, F.desc(value), counters)
+    ranks = _plus_carries(in_slices, _carries(counted, group, counters), group).drop(_SLICE)
     rank = F.col("_through") - F.col("_tied") + 1
-    return lookup(placed, store(ranks), [_GROUP, value], nulls_match=True).select(
+    return lookup(placed, store(ranks), tie, nulls_match=True).select(
         *rows.columns,
         (rank + F.col("_position") - F.col("_first")).alias("row_num"),
         rank.alias("rank_num"),
@@ -102,27 +115,28 @@ def top_ranked(rows: DataFrame, by: Sequence[str], value: str, n: int, name: str
     Only distinct values are ranked, and each task passes on at most ``n`` of them per group, so
     no task receives a whole group even if all of its rows tie. The rows are read twice.
     """
-    grouped = _with_group(rows, by)
-    rank = F.row_number().over(Window.partitionBy(_GROUP).orderBy(F.desc(value)))
-    best = group_by(grouped, [_GROUP, value]).withColumn(name, rank).where(F.col(name) <= n)
-    return lookup(grouped, store(best), [_GROUP, value], "inner", nulls_match=True).drop(_GROUP)
+    tie = [*by, Exact(value)]
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc(value)))
+    best = group_by_key(rows, tie).withColumn(name, rank).where(F.col(name) <= n)
+    return lookup(rows, store(best), tie, "inner", nulls_match=True)
 
 
-def _with_group(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The rows with their whole group key in one column, which is constant if ``by`` is empty."""
+def _with_group(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[Exact]]:
+    """The rows with copies of their group's match keys, and the names of those copies."""
     keys = Keys(rows, by)
-    group = F.struct(*keys.compared) if by else F.lit(0)
-    return keys.attach(rows).select(*rows.columns, group.alias(_GROUP))
+    copies = {Exact(f"_group_{index}"): F.col(key) for index, key in enumerate(keys.compared)}
+    return keys.detach(keys.attach(rows).withColumns(copies)), list(copies)
 
 
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The rows in sorted slices of even size, each with its slice and its index in that.
 
-    Spark draws the slice bounds at random, so the checkpoint makes all readers see the same ones.
+    Their number is fixed, or Spark would merge slices of copies, which compress to very little.
+    It draws the bounds at random, so the checkpoint makes all readers see the same ones.
     """
     ranged = (
         rows.withColumn(_ORIGIN, F.spark_partition_id())
-        .repartitionByRange(*order, _ORIGIN)
+        .repartitionByRange(partition_count(rows), *order, _ORIGIN)
         .sortWithinPartitions(*order)
     )
     index = F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
@@ -140,20 +154,31 @@ def _numbered(sliced: DataFrame, name: str, start: int = 1) -> DataFrame:
     return numbered.drop("_offset", _INDEX)
 
 
-def _accumulated(ties: DataFrame, order: Column, columns: Sequence[str]) -> DataFrame:
-    """Replace ``columns`` with their running sums, given one row per group and order value."""
-    earlier = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = {name: f"_carried_{name}" for name in columns}
-    # Only a slice's first group can have begun earlier, so at most one row per slice is left.
-    carries = (
-        ties.groupBy(_GROUP, _SLICE)
-        .agg(*(F.sum(F.sum(name)).over(earlier).alias(carried[name]) for name in columns))
-        .dropna(how="all", subset=list(carried.values()))
+def _summed_in_slices(
+    sliced: DataFrame, group: Sequence[str], order: Column | str, columns: Iterable[str]
+) -> DataFrame:
+    """Replace ``columns`` with their running sums within each slice and group."""
+    within = Window.partitionBy(_SLICE, *group).orderBy(order)
+    return sliced.withColumns({name: F.sum(name).over(within) for name in columns})
+
+
+def _carries(sliced: DataFrame, group: Sequence[str], columns: Iterable[str]) -> DataFrame:
+    """The sums that a group brings along from earlier slices.
+
+    Only a slice's first group can have begun earlier, so there is at most one row per slice.
+    """
+    earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    sums = F.struct(*(F.sum(F.sum(name)).over(earlier).alias(name) for name in columns))
+    parts = sliced.groupBy(_SLICE, *group).agg(
+        sums.alias("_carry"), F.count("*").over(earlier).alias("_earlier_slices")
     )
-    within = Window.partitionBy(_SLICE, _GROUP).orderBy(order)
-    sums = ties.withColumns({name: F.sum(name).over(within) for name in columns})
+    return parts.where("_earlier_slices > 0").drop("_earlier_slices")
+
+
+def _plus_carries(sums: DataFrame, carries: DataFrame, group: Sequence[str]) -> DataFrame:
+    carry = F.col("_carry")
     totals = {
-        name: F.coalesce(F.col(name) + F.col(carry), name, carry) for name, carry in carried.items()
+        name: F.coalesce(F.col(name) + carry[name], name, carry[name])
+        for name in carries.schema["_carry"].dataType.names
     }
-    joined = sums.join(F.broadcast(carries), [_GROUP, _SLICE], "left")
-    return joined.withColumns(totals).drop(_SLICE, *carried.values())
+    return broadcast_lookup(sums, carries, [_SLICE, *group]).withColumns(totals).drop("_carry")

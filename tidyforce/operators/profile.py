@@ -14,9 +14,8 @@ from pyspark.sql.types import StructField, StructType
 from tidyforce.functions.parsing import is_unreadable
 from tidyforce.functions.text import match_key, quoted
 from tidyforce.operators.conform import convert
-from tidyforce.operators.grouping import count, group_by, summarize
-from tidyforce.operators.joins import lookup, with_whole_key
-from tidyforce.operators.keys import Keys
+from tidyforce.operators.grouping import count, group_by, group_by_key, summarize
+from tidyforce.operators.joins import lookup
 
 
 class Repeat(NamedTuple):
@@ -110,9 +109,8 @@ def rows_of_repeating_entities(rows: DataFrame, entity: str, **repeats: Repeat)
     """All rows of each entity that has one of the repeats, with a flag per kind of repeat."""
 
     def entities_with(repeat: Repeat) -> DataFrame:
-        keys = Keys(rows, [entity, *repeat.columns])
-        sizes = keys.attach(with_whole_key(rows, [entity])).groupBy(*keys.compared).count()
-        return sizes.where(F.col("count") >= repeat.rows).select(keys.compared[0]).toDF(entity)
+        sizes = group_by_key(rows, [entity, *repeat.columns], _rows=F.count("*"))
+        return sizes.where(F.col("_rows") >= repeat.rows).select(entity)
 
     evidence = stack("_repeat", {name: entities_with(repeat) for name, repeat in repeats.items()})
     return _with_flags(rows, evidence, entity, {name: F.col("_repeat") == name for name in repeats})
@@ -122,7 +120,7 @@ def _with_flags(
     rows: DataFrame, evidence: DataFrame, entity: str, flags: Mapping[str, Column]
 ) -> DataFrame:
     raised = {name: F.count_if(condition) > 0 for name, condition in flags.items()}
-    return lookup(rows, group_by(evidence, [entity], **raised), [entity], "inner")
+    return lookup(rows, group_by_key(evidence, [entity], **raised), [entity], "inner")
 
 
 def _row_per_column(rows: DataFrame, descriptions: Iterable[Column]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyforce.operators.keys import KEY_HASH
+from tidyforce.operators.sizing import has_small_input
 from tidyforce.sources.tables import literal_rows
 
 HOT_KEY_ROWS_SETTING = "spark.tidyforce.hotKeyRows"
@@ -17,6 +18,9 @@ DEFAULT_HOT_KEY_ROWS = 250_000
 # the same result, and holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
+# Counting this many rows of a key at the threshold estimates its size to about 5%.
+_COUNTED_AT_THRESHOLD = 400
+
 # A salted key is cut into pieces of a quarter of the threshold, which even out over the tasks.
 _PIECES_PER_THRESHOLD = 4
 
@@ -58,15 +62,20 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame) -> HotKeys | None:
     """The keys with more rows than ``spark.tidyforce.hotKeyRows``, or None if there are none.
 
-    This runs one job, which reads only the key columns and shuffles only counts per hash.
+    This runs one job, which reads only the key columns and counts a random share of them. The
+    estimate merely picks the way that a key's rows take; all rows are processed either way.
     """
+    if has_small_input(rows):
+        return None
     spark = rows.sparkSession
     threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    pieces = F.ceil(F.col("count") * _PIECES_PER_THRESHOLD / threshold)
+    counted = min(threshold, _COUNTED_AT_THRESHOLD)
+    pieces = F.ceil(F.col("count") * _PIECES_PER_THRESHOLD / counted)
     hottest = (
-        rows.groupBy(KEY_HASH)
+        rows.sample(counted / threshold, seed=0)
+        .groupBy(KEY_HASH)
         .count()
-        .where(F.col("count") > threshold)
+        .where(F.col("count") > counted)
         .select(KEY_HASH, pieces.alias("_pieces"))
         .orderBy(F.desc("_pieces"))
     )

@@ -38,6 +38,7 @@ def name_clusters(reports: DataFrame, min_length: int = 8) -> DataFrame:
         named_reports(reports)
         .groupBy(match_key("company").alias("company_name"))
         .agg(F.count("*").alias("reports"))
+        .where("company_name != ''")
     )
     links = one_edit_links(names.where(F.length("company_name") >= min_length), "company_name")
     members = with_component(names, links)

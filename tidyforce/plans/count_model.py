@@ -3,6 +3,9 @@
 A ridge regression predicts the logarithm of the count from the fraction, the funds, the stage and
 the industry. Each company's mean residual is then added, shrunk towards zero, since it stands in
 for the size of the workforce, which no column gives. The latest reports are held out for testing.
+
+Reports with equal features form a *cell*. The regression is fitted to the cells' means, weighted
+by their sizes, so its cost does not grow with the number of reports.
 """
 
 from __future__ import annotations
@@ -17,13 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyforce.functions.text import match_key
-from tidyforce.operators.grouping import group_by
+from tidyforce.operators.grouping import group_by_key
 from tidyforce.operators.joins import lookup
+from tidyforce.operators.keys import Exact
 from tidyforce.schemas import COUNT, DATE, FRACTION, FUNDS
-from tidyforce.sources.workspace import store
+from tidyforce.sources.workspace import checkpoint, store
 
 TEST_FROM = datetime.date(2025, 1, 1)
 
+_STEPS_PER_LOG_UNIT = 4
 _LABEL_BUCKETS = 256
 _RIDGE_PENALTY = 0.01
 # A company's own level counts half once it has this many training reports.
@@ -39,27 +44,25 @@ def estimate_counts(reports: DataFrame, test_from: datetime.date = TEST_FROM) ->
         .otherwise("train")
     )
     reports = reports.withColumn("data_split", split)
-    numbers, labels = _numeric_features(), _label_features()
-    featured = reports.withColumns({**numbers, **labels})
-    train = featured.where("data_split = 'train'").withColumn("label", F.log1p(COUNT))
-    if train.isEmpty():
+    features = {**_numeric_features(), **_label_features()}
+    target = F.when(F.col("data_split") == "train", F.log1p(COUNT))
+    featured = reports.withColumns({**features, "_target": target})
+    cell = [Exact(name) for name in features]
+    cells = checkpoint(
+        featured.groupBy(cell).agg(F.avg("_target").alias("label"), F.count("_target").alias("n"))
+    )
+    if cells.where("n > 0").isEmpty():
         return reports.withColumn("estimated_count", F.lit(None).cast("double"))
 
-    model = Pipeline(
-        stages=[
-            FeatureHasher(inputCols=list(labels), outputCol="_labels", numFeatures=_LABEL_BUCKETS),
-            VectorAssembler(inputCols=[*numbers, "_labels"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=_RIDGE_PENALTY),
-        ]
-    ).fit(train)
-    residual = F.col("label") - F.col("prediction")
-    level = F.sum(residual) / (F.count("*") + _COMPANY_SHRINKAGE)
-    levels = store(group_by(model.transform(train), ["company"], _level=level))
+    predictions = _regression().fit(cells.where("n > 0")).transform(cells)
+    scored = lookup(featured, store(predictions.select(*cell, "prediction")), cell)
+    level = F.sum(F.col("_target") - F.col("prediction")) / (F.count("*") + _COMPANY_SHRINKAGE)
+    levels = store(group_by_key(scored.where(F.isnotnull("_target")), ["company"], _level=level))
 
-    scored = model.transform(lookup(featured, levels, ["company"]))
     log_count = F.col("prediction") + F.coalesce("_level", F.lit(0.0))
     estimate = F.expm1(F.least(F.greatest(log_count, F.lit(0.0)), F.lit(_MAX_LOG_COUNT)))
-    return scored.select(*reports.columns, estimate.alias("estimated_count"))
+    estimated = lookup(scored, levels, ["company"])
+    return estimated.select(*reports.columns, estimate.alias("estimated_count"))
 
 
 def evaluate(estimates: DataFrame) -> DataFrame:
@@ -77,14 +80,29 @@ def evaluate(estimates: DataFrame) -> DataFrame:
 
 
 def _numeric_features() -> dict[str, Column]:
-    """Logarithms, with a flag beside each so that a missing value gets a level of its own."""
+    """Logarithms in whole steps, with flags that give a missing value a level of its own."""
+
+    def log_steps(value: Column) -> Column:
+        return F.floor(F.log1p(F.greatest(value, F.lit(0))) * _STEPS_PER_LOG_UNIT)
+
     return {
-        "_log_percent": F.log1p(F.greatest(F.col(FRACTION) * 100, F.lit(0))),
-        "_no_fraction": F.isnull(FRACTION).cast("double"),
-        "_log_funds": F.log1p(F.greatest(FUNDS, F.lit(0))),
-        "_no_funds": F.isnull(FUNDS).cast("double"),
+        "_log_percent": log_steps(F.col(FRACTION).cast("double") * 100),
+        "_no_fraction": F.isnull(FRACTION),
+        "_log_funds": log_steps(F.col(FUNDS)),
+        "_no_funds": F.isnull(FUNDS),
     }
 
 
 def _label_features() -> dict[str, Column]:
-    return {"_stage": match_key("stage"), "_industry": match_key("industry")}
+    return {f"_{name}": F.coalesce(match_key(name), F.lit("")) for name in ("stage", "industry")}
+
+
+def _regression() -> Pipeline:
+    labels, numbers = list(_label_features()), list(_numeric_features())
+    return Pipeline(
+        stages=[
+            FeatureHasher(inputCols=labels, outputCol="labels", numFeatures=_LABEL_BUCKETS),
+            VectorAssembler(inputCols=[*numbers, "labels"], outputCol="features"),
+            LinearRegression(solver="normal", regParam=_RIDGE_PENALTY, weightCol="n"),
+        ]
+    )

@@ -13,9 +13,8 @@ from tidyforce.functions.text import match_key, quoted
 from tidyforce.operators import profile
 from tidyforce.operators.conform import Conformed, conform
 from tidyforce.operators.dedup import keep_best
-from tidyforce.operators.grouping import count, group_by, summarize
+from tidyforce.operators.grouping import count, group_by, group_by_key, summarize
 from tidyforce.operators.joins import with_whole_key
-from tidyforce.operators.keys import Keys
 from tidyforce.operators.labels import remove_text, trim_columns
 from tidyforce.schemas import COUNT, DATE, FRACTION, LAYOFF_RECORDS
 from tidyforce.sources.tables import literal_rows
@@ -84,15 +83,11 @@ def preview(feed_a: DataFrame, feed_b: DataFrame, rows: int = 15) -> DataFrame:
 
 def reconciliation(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:
     """Row and company counts before and after the merge, to show where rows went."""
-    both = stacked(feed_a, feed_b)
-    keys = Keys(both, both.columns)
-    # Counting the merged rows takes no survivors, so their distinct match keys are enough.
-    distinct = keys.attach(both).select(keys.compared).distinct().toDF(*both.columns)
     steps = {
         "feed_a": feed_a,
         "feed_b": feed_b,
         "feed_b_aligned": conform(feed_b, feed_a.schema).rows,
-        "merged": distinct,
+        "merged": group_by_key(stacked(feed_a, feed_b), feed_a.columns),
     }
     counts = {
         step: profile.completeness(rows, row_count="*", companies_entered="company")

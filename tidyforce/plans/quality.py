@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidyforce.functions.text import equals, is_missing, like, match_key
 from tidyforce.operators import profile
-from tidyforce.operators.grouping import count, group_by, summarize
+from tidyforce.operators.grouping import count, group_by, group_by_key, summarize
 from tidyforce.operators.joins import lookup, with_whole_key
 from tidyforce.operators.labels import label_by_rules, trim_columns
 from tidyforce.operators.ordering import sort_rows
@@ -106,7 +106,7 @@ def industry_donors(reports: DataFrame) -> DataFrame:
 def event_donors(reports: DataFrame) -> DataFrame:
     """For each report that lacks a count or a fraction, the range of values its event offers."""
     lacks_count, lacks_fraction = F.isnull(COUNT), F.isnull(FRACTION)
-    offers = group_by(
+    offers = group_by_key(
         reports.where(~(lacks_count & lacks_fraction)),
         SAME_EVENT,
         with_either=F.count("*"),

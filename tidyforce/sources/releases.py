@@ -38,7 +38,7 @@ class Release:
     @property
     def number(self) -> int:
         """The position in the sequence of releases, from 1."""
-        return int(_RELEASE_NAME.fullmatch(self.name).group(1))
+        return _number_of(self.name)
 
     def path(self, table: str) -> str:
         """The plain Parquet folder that holds a table."""
@@ -72,20 +72,34 @@ class Release:
         Folder(self.spark, f"{self.root}/{self.name}").write_text(MANIFEST, manifest)
         return self
 
+    def predecessors(self) -> list[str]:
+        """The names of the earlier releases, and of what failed runs left in their place."""
+        names = _release_names(Folder(self.spark, self.root))
+        return [name for name in names if _number_of(name) < self.number]
+
     def successor(self) -> Release:
         """An empty, unpublished release to follow this one."""
         return _draft(self.spark, self.root, self.number + 1)
 
 
+def _number_of(name: str) -> int:
+    return int(_RELEASE_NAME.fullmatch(name).group(1))
+
+
 def _draft(spark: SparkSession, root: str, number: int) -> Release:
     # The random suffix keeps a rerun clear of the files that a failed run left behind.
     return Release(spark, root, f"v{number:09d}-{uuid.uuid4().hex[:8]}")
 
 
+def _release_names(folder: Folder) -> list[str]:
+    """The releases in a folder, published or not, oldest first."""
+    return list(filter(_RELEASE_NAME.fullmatch, folder.names()))
+
+
 def latest_release(spark: SparkSession, root: str) -> Release | None:
     """The newest published release under ``root``, if there is one."""
     folder = Folder(spark, root)
-    for name in filter(_RELEASE_NAME.fullmatch, reversed(folder.names())):
+    for name in reversed(_release_names(folder)):
         if text := folder.read_text(f"{name}/{MANIFEST}"):
             manifest = json.loads(text)
             schemas = {

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from tidyforce.operators.grouping import group_by
+from tidyforce.operators.grouping import group_by_key
 from tidyforce.operators.joins import lookup
 from tidyforce.operators.mutate import append_rows
 from tidyforce.schemas import schema_of
@@ -91,6 +91,14 @@ class LiveTables:
         """A table's current rows."""
         return self._resolve(self._layout(name))
 
+    def superseded_folders(self) -> list[str]:
+        """The earlier releases that no table needs any more, for a clean-up job to remove."""
+        layouts = map(self._layout, self._release.notes["tables"])
+        folders = [folder for layout in layouts for folder in (layout.snapshot, *layout.changes)]
+        needed = {folder.split("/")[0] for folder in folders if folder}
+        earlier = self._release.predecessors()
+        return [f"{self._release.root}/{name}" for name in earlier if name not in needed]
+
     def commit(self, batch_id: int, changes: Mapping[str, Change]) -> None:
         """Publish a batch's changes to all of the tables, or to none of them."""
         release = self._release.successor()
@@ -132,7 +140,7 @@ class LiveTables:
         reader = spark.read.schema(StructType([*schema, *_CHANGE_COLUMNS]))
         changes = reader.parquet(*(f"{root}/{folder}" for folder in layout.changes))
         if layout.key:
-            latest = group_by(changes, layout.key, _latest=F.max("_batch"))
+            latest = group_by_key(changes, layout.key, _latest=F.max("_batch"))
             snapshot = lookup(snapshot, latest, layout.key, "left_anti", nulls_match=True)
             changes = lookup(changes, latest, layout.key, "inner", nulls_match=True)
             changes = changes.where("_batch = _latest AND NOT _removed")
