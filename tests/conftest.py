@@ -5,8 +5,8 @@ import os
 import pytest
 
 from tests import awkward_tables
-from tests.support import AS_IF_LARGE, using, write_tables
-from tidyforce.session import build_session
+from tests.support import AS_IF_LARGE, write_tables
+from tidyforce.session import build_session, using
 
 
 @pytest.fixture(scope="session")

@@ -7,9 +7,10 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import bag, final_plan, table, using
+from tests.support import bag, final_plan, table
 from tidyforce.plans import cleaning, feeds, reports
 from tidyforce.schemas import COMPANY_FIXES, LAYOFF_FEED_A, LAYOFF_RECORDS
+from tidyforce.session import using
 from tidyforce.sources.tables import read_feeds, read_table
 
 US = "United States"

@@ -23,10 +23,11 @@ def test_a_report_takes_its_parameters_and_can_be_published(spark, small_folder,
     assert {row.birth_date.year for row in published} == {1990}
 
 
-def test_a_job_publishes_its_own_tables(spark, small_folder, output):
+def test_a_job_builds_on_its_own_published_table(spark, small_folder, output):
     main(["append_departments", small_folder, "--output", output, "--names", "Zoo", "Mint"])
+    main(["append_departments", small_folder, "--output", output, "--names", "Docks"])
     names = [row[1] for row in sorted(read_published(spark, output, "departments").collect())]
-    assert names[-2:] == ["Zoo", "Mint"]
+    assert names[-3:] == ["Zoo", "Mint", "Docks"]
 
 
 def test_a_flag_switches_strict_mode_on(spark, awkward_folder):

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DecimalType, IntegerType, StructType
 
-from tests.support import bag, table, using
+from tests.support import bag, table
 from tidyforce.functions.parsing import ISO, LONG_YEAR, SHORT_YEAR, parse_as, parse_date
 from tidyforce.operators.conform import conform
+from tidyforce.session import using
 
 INTEGERS = {
     **{"12": 12, " 12 ": 12, "12.0": 12, "12.5": 13, "12.49": 12, "0": 0, "0" * 50 + "7": 7},

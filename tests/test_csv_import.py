@@ -8,9 +8,10 @@ import gzip
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.support import bag, table, using
+from tests.support import bag, table
 from tidyforce.jobs.imports import import_any_layout, import_first_source
 from tidyforce.schemas import FILE_LINES, LAYOFF_FEED_A
+from tidyforce.session import using
 from tidyforce.sources.csv_files import parse_by_header, parse_declared, read_lines
 from tidyforce.sources.tables import read_table
 

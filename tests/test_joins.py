@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, final_plan, fold, table, using
+from tests.support import bag, final_plan, fold, table
 from tidyforce.operators import skew
 from tidyforce.operators.joins import join_many, lookup
 from tidyforce.operators.keys import Exact, Keys
+from tidyforce.session import using
 
 ROWS = [("Åsa", 0)] * 9 + [("ASA", 1), ("asa ", 2), ("Bo", 3)] + [(None, 4)] * 6
 DETAILS = [("asa", "first"), ("Cy", "second"), (None, "nameless")]

@@ -18,10 +18,13 @@ def learned(spark, reports):
 @pytest.mark.usefixtures("at_any_size")
 def test_each_kind_of_misspelling_leads_to_the_commonest_sound_one(spark):
     uses = {"Malmö": 5, "MalmÃ¶": 9, "malmã¶": 1, "Malmo": 2, "MALMÖ": 1, " Malmö..": 1, "Oslo": 1}
+    uses |= {"Malm??": 7, "MALM\ufffd": 1, "??": 1, "東京": 3}
     reports = [{"location": city} for city, n in {**uses, "": 2, None: 2}.items() for _ in range(n)]
     assert learned(spark, reports) == {
         "MalmÃ¶": ("Malmö", "garbled_encoding"),
         "malmã¶": ("Malmö", "garbled_encoding"),
+        "Malm??": ("Malmö", "garbled_encoding"),
+        "MALM\ufffd": ("Malmö", "garbled_encoding"),
         "Malmo": ("Malmö", "accents"),
         "MALMÖ": ("Malmö", "case"),
         " Malmö..": ("Malmö", "padding_or_periods"),
@@ -35,6 +38,7 @@ def test_an_extension_is_a_variant_only_if_the_same_companies_use_its_stem(spark
         for n, (industry, country) in enumerate(labels)
     ]
     reports += [{**report, "industry": "Solar Panels"} for report in reports[40:43]]
+    reports += [{**report, "country": "Peru; Chad; Cuba; Mali"} for report in reports[:3]]
     assert learned(spark, reports) == {"Solar Panels": ("Solar", "extension")}
 
 

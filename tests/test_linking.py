@@ -8,10 +8,11 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support import bag, components_by_search, fold, records, table, using
+from tests.support import bag, components_by_search, fold, records, table
 from tidyforce.operators.components import connected_components
 from tidyforce.plans.companies import linked_reports, name_clusters
 from tidyforce.queries.enrichment import company_name_clusters, linked_report_groups
+from tidyforce.session import using
 from tidyforce.sources.tables import read_records
 
 

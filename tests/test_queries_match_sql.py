@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql
 from tidyforce.queries import all_queries
+from tidyforce.session import using
 
 QUERIES = all_queries()
 SQL = {
@@ -15,23 +17,33 @@ SQL = {
     for name, query in QUERIES.items()
     if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
+INPUTS = {
+    "sample": ("small_folder", {}),
+    "awkward_with_hot_keys": ("awkward_folder", AS_IF_LARGE),
+    "empty": ("empty_folder", {}),
+}
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_tables(spark, small_folder, name):
-    assert_matches_sql(QUERIES[name](spark, small_folder), small_folder, SQL[name])
+@pytest.fixture(scope="module", params=INPUTS)
+def comparisons(spark, request):
+    """The selected comparisons on one input. They run side by side, as one leaves cores idle."""
+    fixture, settings = INPUTS[request.param]
+    folder = request.getfixturevalue(fixture)
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, folder), folder, SQL[name])
+
+    with using(spark, settings), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", SQL)
-def test_on_awkward_tables_with_hot_keys(spark, awkward_folder, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_folder), awkward_folder, SQL[name])
+def test_the_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_folder, name):
-    result = QUERIES[name](spark, empty_folder)
-    if name in SQL:
-        assert_matches_sql(result, empty_folder, SQL[name])
-    else:
-        assert result.isEmpty()
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys()))
+def test_a_query_without_sql_gives_no_rows_for_empty_tables(spark, empty_folder, name):
+    assert QUERIES[name](spark, empty_folder).isEmpty()

@@ -13,7 +13,7 @@ from tidyforce.operators import labels, mutate
 from tidyforce.operators.dedup import best_so_far, keep_best, surplus_rows
 from tidyforce.operators.entities import ENTITY, HotEntities, split_by_entity
 from tidyforce.operators.fill import fill_from_list, fill_from_peers, override
-from tidyforce.operators.profile import union_all
+from tidyforce.operators.unions import union_all
 
 
 @pytest.fixture

@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from tests import awkward_tables
-from tests.support import assert_matches_sql, bag, run_sql, table, using, write_file, write_tables
+from tests.support import assert_matches_sql, bag, run_sql, table, write_file, write_tables
 from tidyforce.queries import streams, streams_sql
 from tidyforce.schemas import TABLES
+from tidyforce.session import using
 from tidyforce.sources.releases import latest_release
 from tidyforce.sources.tables import read_table, stream_table
 from tidyforce.streaming import staff
@@ -181,3 +182,12 @@ def test_only_releases_that_no_table_reads_count_as_superseded(spark, output):
             folders.append(f"{output}/{latest_release(spark, output).name}")
     assert live.read("growing").count() == 6
     assert live.superseded_folders() == folders[:2]
+
+
+def test_changes_that_outweigh_the_snapshot_are_folded_into_a_new_one(spark, output, monkeypatch):
+    monkeypatch.setattr("tidyforce.streaming.tables.NEGLIGIBLE_CHANGE_BYTES", 0)
+    live = LiveTables.resume_or_start(spark, output, {"t": Table(spark.range(20_000), ["id"])})
+    live.commit(0, {"t": Change(spark.range(10))})
+    assert "t_snapshot" not in latest_release(spark, output).schemas
+    live.commit(1, {"t": Change(spark.range(30_000))})
+    assert latest_release(spark, output).read("t_snapshot").count() == 30_000

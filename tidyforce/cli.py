@@ -9,10 +9,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyforce.jobs import imports
+from tidyforce.jobs.imports import import_folder
 from tidyforce.queries import all_queries
 from tidyforce.session import build_session
-from tidyforce.sources.csv_files import read_lines
 from tidyforce.sources.releases import publish
 from tidyforce.sources.workspace import fresh_folder
 
@@ -21,8 +20,7 @@ def import_csv_files(
     spark: SparkSession, folder: str, output: str | None = None, any_layout: bool = False
 ) -> DataFrame:
     """Load a folder of CSV files: those in the first feed's layout, or those of any layout."""
-    load = imports.import_any_layout if any_layout else imports.import_first_source
-    return load(read_lines(spark, folder), output or fresh_folder(spark)).read("records")
+    return import_folder(spark, folder, output or fresh_folder(spark), any_layout).read("records")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

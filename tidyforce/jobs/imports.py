@@ -1,18 +1,30 @@
 """Loading CSV exports into raw tables.
 
-Both jobs take numbered lines, as ``sources.csv_files.read_lines`` gives them for a folder, and
-publish ``records``, ``bad_lines`` and ``rejected_files``.
+Each job publishes ``records``, ``bad_lines`` and ``rejected_files``. It reads a folder of files, or
+a table of their numbered lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidyforce.schemas import LAYOFF_FEED_A
-from tidyforce.sources.csv_files import parse_by_header, parse_declared
+from tidyforce.sources.csv_files import parse_by_header, parse_declared, read_lines
 from tidyforce.sources.releases import Release, publish
 
 
+def import_folder(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    any_layout: bool = False,
+    line_end: str | None = None,
+) -> Release:
+    """Load the CSV files in and below a folder: those of the first source, or of any layout."""
+    load = import_any_layout if any_layout else import_first_source
+    return load(read_lines(spark, folder, line_end), output)
+
+
 def import_first_source(lines: DataFrame, output: str) -> Release:
     """Load the files that have exactly the first feed's layout, under its declared schema."""
     return publish(output, **parse_declared(lines, LAYOFF_FEED_A)._asdict())

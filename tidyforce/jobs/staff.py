@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidyforce.functions.text import quoted
 from tidyforce.operators.constraints import ConstraintError
 from tidyforce.operators.mutate import append_rows
-from tidyforce.operators.profile import stack
+from tidyforce.operators.unions import stack
 from tidyforce.plans import staff_changes
 from tidyforce.schemas import DEPARTMENTS, TABLES
 from tidyforce.sources.catalog import replace_namespace

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tidyforce.functions.text import quoted
-from tidyforce.operators.grouping import group_by
+from tidyforce.operators.grouping import group_by, group_by_key
 from tidyforce.operators.joins import lookup, with_whole_key
+from tidyforce.operators.mutate import append_rows
+from tidyforce.operators.unions import union_all
 
 
 class ConstraintError(ValueError):
@@ -49,26 +51,36 @@ class Constraints:
 
     def require_unique_key(self, rows: DataFrame) -> None:
         """Raise ``ConstraintError`` if a key comes twice."""
-        if self.key and (repeated := self._repeated_keys(rows).first()):
-            raise ConstraintError(f"{self.key} {repeated[0]} comes more than once")
+        if self.key:
+            sizes = group_by(with_whole_key(rows, [self.key]), [self.key], _rows=F.count("*"))
+            if repeated := sizes.where("_rows > 1").first():
+                raise ConstraintError(f"{self.key} {repeated[0]} comes more than once")
 
     def violations(self, incoming: DataFrame, row_id: str, stored: DataFrame) -> DataFrame:
-        """One row per incoming row, ``column_name`` and ``violation``.
+        """One row per ``row_id``, ``column_name`` and ``violation``, however often a row comes.
 
-        A key is a duplicate if ``stored`` or another incoming row has it too.
+        A key is a duplicate if ``stored`` has it too, or an incoming row with another id.
         """
 
-        def violation(column: str, rule: str) -> Column:
-            return F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("violation"))
+        def violation(column: str, rule: str) -> list[Column]:
+            return [F.lit(column).alias("column_name"), F.lit(rule).alias("violation")]
 
-        rules = self._row_rules()
+        found = []
+        if rules := self._row_rules():
+            broken = [F.when(test, F.struct(violation(name, rule))) for name, rule, test in rules]
+            found.append(incoming.select(row_id, F.inline(F.array(broken))))
         if self.key:
-            all_keys = incoming.select(self.key).unionByName(stored.select(self.key))
-            repeated = self._repeated_keys(all_keys).withColumn("_repeated", F.lit(True))
-            incoming = lookup(incoming, repeated, [self.key])
-            rules.append((self.key, "duplicate_key", F.col("_repeated")))
-        broken = F.array(*(F.when(test, violation(column, rule)) for column, rule, test in rules))
-        return incoming.select(row_id, F.inline(broken)).where("violation IS NOT NULL")
+            claims = incoming.select(self.key, row_id)
+            owners = group_by_key(
+                append_rows(claims, stored.select(self.key)),
+                [self.key],
+                _contested=(F.min(row_id) < F.max(row_id)) | (F.count(row_id) < F.count("*")),
+                _claims=F.count(row_id),
+            )
+            contested = owners.where("_contested AND _claims > 0")
+            duplicates = lookup(claims, contested, [self.key], "left_semi")
+            found.append(duplicates.select(row_id, *violation(self.key, "duplicate_key")))
+        return union_all(found).where("violation IS NOT NULL").distinct()
 
     def _row_rules(self) -> list[tuple[str, str, Column]]:
         missing = [(name, "missing", F.isnull(name)) for name in self.not_null]
@@ -76,7 +88,3 @@ class Constraints:
             (name, "too_long", F.length(name) > limit) for name, limit in self.max_length.items()
         ]
         return missing + too_long
-
-    def _repeated_keys(self, rows: DataFrame) -> DataFrame:
-        counted = group_by(with_whole_key(rows, [self.key]), [self.key], _rows=F.count("*"))
-        return counted.where("_rows > 1").select(self.key)

@@ -46,6 +46,11 @@ def mean(value: Column | str) -> Measure:
     )
 
 
+def with_most(value: str, weight: str) -> Column:
+    """An aggregate: the value with the greatest non-null weight, ties going to the least value."""
+    return F.min_by(value, F.when(F.isnotnull(weight), F.struct(-F.col(weight), value)))
+
+
 def group_by(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
     """One row per group, in one shuffle. Each label shows its least spelling by code point.
 

@@ -33,7 +33,7 @@ def sort_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def with_position(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
 ) -> DataFrame:
-    """Number all rows consecutively in the given order, as an auto-increment id would."""
+    """Sort all rows and number them consecutively, as an auto-increment id would."""
     return _numbered(_sliced(rows, order), name, start).drop(_SLICE)
 
 

@@ -16,6 +16,7 @@ from tidyforce.functions.text import match_key, quoted
 from tidyforce.operators.conform import convert
 from tidyforce.operators.grouping import count, group_by, group_by_key, summarize
 from tidyforce.operators.joins import lookup
+from tidyforce.operators.unions import stack
 
 
 class Repeat(NamedTuple):
@@ -25,16 +26,6 @@ class Repeat(NamedTuple):
     rows: int
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """Stack DataFrames that have the same columns, keeping repeats."""
-    return reduce(DataFrame.unionByName, parts)
-
-
-def stack(label: str, parts: Mapping[object, DataFrame]) -> DataFrame:
-    """Stack DataFrames, with each one's key in a new first column."""
-    return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in parts.items())
-
-
 def completeness(rows: DataFrame, **counted: str) -> DataFrame:
     """One row with the number of non-null values in each column; ``"*"`` counts the rows."""
     return rows.agg(*(F.count(column).alias(name) for name, column in counted.items()))

@@ -14,7 +14,7 @@ from tidyforce.operators import labels
 from tidyforce.operators.entities import ENTITY, Entities, split_by_entity
 from tidyforce.operators.fill import Lookup, fill_from_list, fill_from_peers, override
 from tidyforce.operators.joins import lookup
-from tidyforce.operators.profile import union_all
+from tidyforce.operators.unions import union_all
 from tidyforce.plans import feeds
 from tidyforce.schemas import COUNT, DATE, FRACTION, FUNDS, LAYOFF_RECORDS
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tidyforce.functions.text import match_key
 from tidyforce.operators.components import as_nodes, with_component
-from tidyforce.operators.grouping import count, summarize
+from tidyforce.operators.grouping import count, summarize, with_most
 from tidyforce.operators.joins import lookup, with_whole_key
 from tidyforce.operators.keys import Exact
 from tidyforce.operators.labels import trim_columns
 from tidyforce.operators.linking import nearby_date_links, one_edit_links
 from tidyforce.operators.ordering import with_position
-from tidyforce.operators.profile import union_all
+from tidyforce.operators.unions import union_all
 from tidyforce.schemas import COUNT, DATE
 
 
@@ -42,7 +42,7 @@ def name_clusters(reports: DataFrame, min_length: int = 8) -> DataFrame:
     )
     links = one_edit_links(names.where(F.length("company_name") >= min_length), "company_name")
     members = with_component(names, links)
-    most_reported = F.min_by("company_name", F.struct(-F.col("reports"), "company_name"))
+    most_reported = with_most("company_name", "reports")
     clusters = members.groupBy("component").agg(
         most_reported.alias("canonical_name"), F.count("*").alias("cluster_size")
     )

@@ -16,6 +16,7 @@ from tidyforce.operators.dedup import keep_best
 from tidyforce.operators.grouping import count, group_by, group_by_key, summarize
 from tidyforce.operators.joins import with_whole_key
 from tidyforce.operators.labels import remove_text, trim_columns
+from tidyforce.operators.unions import stack
 from tidyforce.schemas import COUNT, DATE, FRACTION, LAYOFF_RECORDS
 from tidyforce.sources.tables import literal_rows
 
@@ -93,7 +94,7 @@ def reconciliation(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:
         step: profile.completeness(rows, row_count="*", companies_entered="company")
         for step, rows in steps.items()
     }
-    return profile.stack("step", counts)
+    return stack("step", counts)
 
 
 def disagreements(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:
@@ -135,4 +136,4 @@ def fraction_texts(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:
 
 
 def _by_feed(of_feed_a: DataFrame, of_feed_b: DataFrame) -> DataFrame:
-    return profile.stack("feed", {"layoff_feed_a": of_feed_a, "layoff_feed_b": of_feed_b})
+    return stack("feed", {"layoff_feed_a": of_feed_a, "layoff_feed_b": of_feed_b})

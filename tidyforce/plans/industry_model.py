@@ -8,11 +8,11 @@ other, so the vocabulary can grow with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyforce.functions.text import empty_to_null, match_key
-from tidyforce.operators.grouping import group_by
+from tidyforce.operators.grouping import group_by, with_most
 from tidyforce.operators.joins import lookup
 from tidyforce.operators.keys import Exact
 from tidyforce.plans.companies import named_reports
@@ -34,14 +34,14 @@ def predict_industries(reports: DataFrame) -> DataFrame:
     )
     rules = store(_decision_list(uses.where("data_split = 'train'")))
     votes = lookup(uses, rules, [Exact("word")]).groupBy(*companies.columns)
-    return votes.agg(_with_most("industry", "confidence").alias("predicted_industry"))
+    return votes.agg(with_most("industry", "confidence").alias("predicted_industry"))
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:
     """The accuracy on the test companies, beside that of the commonest training industry."""
     keyed = predictions.withColumn("industry", match_key("known_industry"))
     sizes = keyed.where("data_split = 'train'").groupBy("industry").count()
-    commonest = sizes.agg(_with_most("industry", "count")).scalar()
+    commonest = sizes.agg(with_most("industry", "count")).scalar()
     hits = keyed.where("data_split = 'test'").select(
         (F.col("industry") == match_key("predicted_industry")).cast("int").alias("model"),
         (F.col("industry") == commonest).cast("int").alias("constant"),
@@ -56,7 +56,7 @@ def evaluate(predictions: DataFrame) -> DataFrame:
 def _companies(reports: DataFrame) -> DataFrame:
     labelled = named_reports(reports).select("company", empty_to_null("industry").alias("industry"))
     counted = group_by(labelled, ["company", Exact("industry")], reports=F.count("industry"))
-    companies = group_by(counted, ["company"], known_industry=_with_most("industry", "reports"))
+    companies = group_by(counted, ["company"], known_industry=with_most("industry", "reports"))
     held_out = F.pmod(F.xxhash64(match_key("company")), _FOLDS) == 0
     split = F.when(F.isnull("known_industry"), "missing").when(held_out, "test").otherwise("train")
     return companies.withColumn("data_split", split)
@@ -65,11 +65,6 @@ def _companies(reports: DataFrame) -> DataFrame:
 def _decision_list(uses: DataFrame) -> DataFrame:
     hits = group_by(uses, [Exact("word"), "known_industry"], hits=F.count("*"))
     return hits.groupBy("word").agg(
-        _with_most("known_industry", "hits").alias("industry"),
+        with_most("known_industry", "hits").alias("industry"),
         (F.max("hits") / (F.sum("hits") + _SMOOTHING)).alias("confidence"),
     )
-
-
-def _with_most(value: str, weight: str) -> Column:
-    """The value of the row with the greatest non-null weight, ties going to the least value."""
-    return F.min_by(value, F.when(F.isnotnull(weight), F.struct(-F.col(weight), value)))

@@ -14,18 +14,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyforce.functions.text import match_key, repaired_encoding
+from tidyforce.operators.grouping import with_most
 from tidyforce.operators.joins import lookup
 from tidyforce.operators.keys import Exact
+from tidyforce.operators.mutate import update_where
 from tidyforce.plans.companies import named_reports
-from tidyforce.sources.workspace import store
+from tidyforce.sources.workspace import checkpoint, store
 
 LABEL_COLUMNS = ("industry", "location", "country")
 
-_MIN_STEM_LENGTH = 4
-# Among the companies that use an extension, at least this many must also use its stem ...
-_MIN_SHARED_COMPANIES = 2
-# ... and their share must be this many times the stem's share among all companies.
-_MIN_LIFT = 4
+# An extension adds at most this many words to a stem of at least this many characters.
+_MAX_ADDED_WORDS, _MIN_STEM_LENGTH = 2, 4
+# At least this many of its companies have other reports, and this share of those use the stem.
+_MIN_COMPANIES, _MIN_STEM_SHARE = 2, 1 / 3
+
+# What a conversion leaves in place of a letter that it cannot represent.
+_LOST_LETTER = r"[?\ufffd]"
 
 _COLUMN, _LABEL, _CORE = Exact("column_name"), Exact("label"), Exact("core")
 
@@ -79,19 +83,34 @@ def apply_rules(
 
 
 def _spellings(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every distinct spelling with its rows and its core, and whether it is garbled."""
     labels = reports.unpivot([], list(columns), _COLUMN, _LABEL)
     counted = labels.groupBy(_COLUMN, _LABEL).agg(F.count("*").alias("variant_rows"))
     # A change of case makes garbled text undecodable, so it borrows the repair of its twin.
     repaired = F.min(repaired_encoding(_LABEL)).over(Window.partitionBy(_COLUMN, F.lower(_LABEL)))
+    decoded = checkpoint(counted.withColumn("text", F.coalesce(repaired, _LABEL)))
     core = F.regexp_replace(F.regexp_replace(match_key("text"), r"\s+", " "), r"^ |[ .]+\z", "")
     return (
-        counted.withColumn("repaired", repaired)
-        .withColumn("text", F.coalesce("repaired", _LABEL))
-        .select(*counted.columns, F.isnotnull("repaired").alias("is_garbled"), core.alias(_CORE))
+        _with_lost_letters(decoded)
+        .select(*counted.columns, F.expr("text != label AS is_garbled"), core.alias(_CORE))
         .where("core != ''")
     )
 
 
+def _with_lost_letters(spellings: DataFrame) -> DataFrame:
+    """Replace a text like "Malm?" with the commonest one that has non-ASCII letters there."""
+    outline = F.regexp_replace(F.lower("text"), rf"[\P{{ASCII}}{_LOST_LETTER}]+", "?")
+    outlined = spellings.withColumn("outline", outline)
+    has_lost_letters = F.col("text").rlike(_LOST_LETTER)
+    intact = (
+        outlined.where(~has_lost_letters & F.col("outline").rlike("[a-z]"))
+        .groupBy(_COLUMN, "outline")
+        .agg(with_most("text", "variant_rows").alias("intact"))
+    )
+    matched = lookup(outlined, intact, [_COLUMN, Exact("outline")])
+    return update_where(matched, has_lost_letters, {"text": F.coalesce("intact", "text")})
+
+
 def _commoner_stems(cores: DataFrame) -> DataFrame:
     """For each core, the commonest core that it starts with, if that is commoner than itself."""
     lengths = F.explode(F.sequence(F.lit(_MIN_STEM_LENGTH), F.length(_CORE) - 1))
@@ -100,37 +119,38 @@ def _commoner_stems(cores: DataFrame) -> DataFrame:
         .withColumn("length", lengths)
         .select(_COLUMN, _CORE, "core_rows", F.left(_CORE, "length").alias("stem"))
     )
+    added_words = F.regexp_count(_CORE, F.lit(" ")) - F.regexp_count("stem", F.lit(" "))
     stems = cores.selectExpr(_COLUMN, "core AS stem", "core_rows AS stem_rows")
     return (
-        lookup(prefixes, stems, [_COLUMN, Exact("stem")], "inner")
+        lookup(prefixes.where(added_words <= _MAX_ADDED_WORDS), stems, [_COLUMN, Exact("stem")])
         .where("stem_rows > core_rows")
         .groupBy(_COLUMN, _CORE)
-        .agg(F.min_by("stem", F.struct(-F.col("stem_rows"), "stem")).alias("stem"))
+        .agg(with_most("stem", "stem_rows").alias("stem"))
     )
 
 
 def _company_cores(reports: DataFrame, columns: Sequence[str], spellings: DataFrame) -> DataFrame:
-    """Which company uses which core."""
+    """How often each company uses each core."""
     keyed = named_reports(reports).withColumn("company", match_key("company"))
     labels = keyed.unpivot("company", list(columns), _COLUMN, _LABEL)
     uses = lookup(labels, spellings, [_COLUMN, _LABEL], "inner")
-    return store(uses.select("company", _COLUMN, _CORE).distinct())
+    return checkpoint(uses.groupBy("company", _COLUMN, _CORE).agg(F.count("*").alias("uses")))
 
 
 def _confirmed(stems: DataFrame, uses: DataFrame) -> DataFrame:
-    """The stems that the companies of an extension use far more often than chance would have it."""
-    stem_uses = uses.withColumnRenamed(_CORE, "stem")
-    shared = (
+    """The stems that an extension's companies use in much of the rest of their reports."""
+    totals = uses.groupBy("company", _COLUMN).agg(F.sum("uses").alias("all_uses"))
+    stem_uses = uses.withColumnsRenamed({_CORE: "stem", "uses": "stem_uses"})
+    share = F.try_divide(F.zeroifnull("stem_uses"), F.col("all_uses") - F.col("uses"))
+    confirmed = store(
         lookup(uses, stems, [_COLUMN, _CORE], "inner")
-        .join(stem_uses.withColumn("uses_stem", F.lit(True)), stem_uses.columns, "left")
-        .groupBy(*stems.columns)
-        .agg(F.count("*").alias("companies"), F.count("uses_stem").alias("shared"))
-    )
-    stem_users = stem_uses.groupBy(_COLUMN, "stem").agg(F.count("*").alias("stem_companies"))
-    all_companies = uses.agg(F.count_distinct("company")).scalar()
-    by_chance = F.col("companies") * F.try_divide("stem_companies", all_companies)
-    return store(
-        shared.join(stem_users, [_COLUMN, "stem"])
-        .where(F.col("shared") >= F.greatest(by_chance * _MIN_LIFT, F.lit(_MIN_SHARED_COMPANIES)))
+        .join(totals, ["company", _COLUMN])
+        .join(stem_uses, ["company", _COLUMN, "stem"], "left")
+        .groupBy(stems.columns)
+        .agg(F.count(share).alias("companies"), F.avg(share).alias("share"))
+        .where((F.col("companies") >= _MIN_COMPANIES) & (F.col("share") >= _MIN_STEM_SHARE))
         .select(stems.columns)
     )
+    # No rule may lead to a label that is a variant itself.
+    extensions = confirmed.selectExpr(_COLUMN, "core AS stem")
+    return confirmed.join(extensions, [_COLUMN, "stem"], "left_anti")

@@ -15,7 +15,7 @@ from tidyforce.functions.text import empty_to_null, match_key
 from tidyforce.operators.grouping import Measure, count, group_by, mean, summarize, total
 from tidyforce.operators.labels import trim_columns
 from tidyforce.operators.ordering import top_ranked
-from tidyforce.operators.profile import stack
+from tidyforce.operators.unions import stack
 from tidyforce.schemas import COUNT, DATE, FRACTION
 from tidyforce.sources.workspace import checkpoint
 

@@ -12,7 +12,7 @@ from tidyforce.operators.dedup import keep_best
 from tidyforce.operators.grouping import count, greatest, least, mean, summarize
 from tidyforce.operators.joins import join_many, lookup
 from tidyforce.operators.ordering import sort_rows, with_position
-from tidyforce.operators.profile import stack
+from tidyforce.operators.unions import stack
 
 NAMES = ("first_name", "last_name")
 
@@ -95,7 +95,7 @@ def roster(demographics: DataFrame) -> DataFrame:
     """The whole staff, numbered, by gender and then from oldest to youngest."""
     keyed = demographics.withColumn("_gender", match_key("gender"))
     numbered = with_position(keyed, ["_gender", F.desc("age"), "employee_id"], "roster_position")
-    return numbered.select("roster_position", *demographics.columns).orderBy("roster_position")
+    return numbered.select("roster_position", *demographics.columns)
 
 
 def page_by_age(demographics: DataFrame, skip: int, take: int) -> DataFrame:

@@ -45,7 +45,7 @@ class Hiring(NamedTuple):
 
 def hire_violations(inserts: DataFrame, demographics: DataFrame) -> DataFrame:
     """Every rule that each insert would break. Repeated deliveries of an insert count once."""
-    return HIRE_RULES.violations(inserts.distinct(), "insert_id", demographics)
+    return HIRE_RULES.violations(inserts, "insert_id", demographics)
 
 
 def settle_hires(inserts: DataFrame, existing: DataFrame) -> Hiring:

@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyforce.operators.profile import stack
+from tidyforce.operators.unions import stack
 from tidyforce.plans import payroll, routines
 from tidyforce.sources.tables import read_staff, read_table
 

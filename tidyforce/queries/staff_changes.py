@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyforce.jobs import staff
 from tidyforce.plans.staff_changes import hire_violations
-from tidyforce.sources.releases import publish
+from tidyforce.sources.releases import latest_release, publish
 from tidyforce.sources.tables import read_table
 from tidyforce.sources.workspace import fresh_folder
 
@@ -38,8 +38,8 @@ def append_departments(
 ) -> DataFrame:
     """Add departments to a stored copy of the table, under the next consecutive ids."""
     output = output or fresh_folder(spark)
-    copy = publish(output, departments=read_table(spark, folder, "departments"))
-    return staff.append_departments(copy.read("departments"), names, output).read("departments")
+    stored = _stored_copy(read_table(spark, folder, "departments"), output, "departments")
+    return staff.append_departments(stored, names, output).read("departments")
 
 
 def apply_demographic_updates(
@@ -57,5 +57,12 @@ def apply_demographic_updates(
 def purge_retirees(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Delete the employees aged 60 or over from a stored copy of the demographics."""
     output = output or fresh_folder(spark)
-    copy = publish(output, demographics=read_table(spark, folder, "employee_demographics"))
-    return staff.purge_retirees(copy.read("demographics"), output).read("demographics")
+    people = read_table(spark, folder, "employee_demographics")
+    stored = _stored_copy(people, output, "demographics")
+    return staff.purge_retirees(stored, output).read("demographics")
+
+
+def _stored_copy(rows: DataFrame, output: str, table: str) -> DataFrame:
+    """The table that is published under ``output``. A first run copies the rows there."""
+    release = latest_release(rows.sparkSession, output) or publish(output, **{table: rows})
+    return release.read(table)

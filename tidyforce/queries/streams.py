@@ -17,64 +17,91 @@ from tidyforce.sources.workspace import fresh_folder
 from tidyforce.streaming import layoffs, staff
 from tidyforce.streaming.tables import LiveTables
 
+# Cuts a large backlog into batches, so that a stop loses the work of one batch at most.
+FILES_PER_BATCH = 10_000
+
 
 def stream_clean_feeds(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the cleaned layoff table current from both feeds as streams."""
     inputs = (
-        stream_table(spark, folder, "layoff_feed_a"),
-        stream_table(spark, folder, "layoff_feed_b"),
+        stream_table(spark, folder, "layoff_feed_a", files_per_batch),
+        stream_table(spark, folder, "layoff_feed_b", files_per_batch),
         read_table(spark, folder, "company_fixes"),
     )
     return _run(layoffs.keep_clean, inputs, output, every).read("layoffs")
 
 
 def stream_dedup_records(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Upsert a stream of reports into a table with the best report of each layoff."""
-    inputs = (stream_table(spark, folder, "layoff_records"),)
+    inputs = (stream_table(spark, folder, "layoff_records", files_per_batch),)
     return _run(layoffs.keep_best_reports, inputs, output, every).read("layoffs")
 
 
 def stream_monthly_layoffs(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the monthly and running totals current from a stream of reports."""
-    inputs = (stream_table(spark, folder, "layoff_records"),)
+    inputs = (stream_table(spark, folder, "layoff_records", files_per_batch),)
     return _run(layoffs.keep_monthly_totals, inputs, output, every).read("months")
 
 
 def stream_propagate_hires(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Add the employee of every new salary row to the demographics, refusing duplicate ids."""
     inputs = (
-        stream_table(spark, folder, "salary_inserts"),
+        stream_table(spark, folder, "salary_inserts", files_per_batch),
         read_table(spark, folder, "employee_demographics"),
     )
     return _run(staff.propagate_hires, inputs, output, every).read("demographics")
 
 
 def stream_retention_purge(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Apply a stream of corrections, and keep removing the employees aged 60 or over."""
     inputs = (
-        stream_table(spark, folder, "demographic_updates"),
+        stream_table(spark, folder, "demographic_updates", files_per_batch),
         read_table(spark, folder, "employee_demographics"),
     )
     return _run(staff.purge_retirees, inputs, output, every).read("demographics")
 
 
 def stream_staff_lifecycle(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Run hiring, corrections and the purge together, and show the state of every post."""
     inputs = (
-        stream_table(spark, folder, "salary_inserts"),
-        stream_table(spark, folder, "demographic_updates"),
+        stream_table(spark, folder, "salary_inserts", files_per_batch),
+        stream_table(spark, folder, "demographic_updates", files_per_batch),
         *read_staff(spark, folder),
     )
     tables = _run(staff.run_lifecycle, inputs, output, every)

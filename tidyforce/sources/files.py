@@ -27,6 +27,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if there is no such file."""
         path = self._new_path(self._path, name)

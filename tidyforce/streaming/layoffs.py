@@ -25,7 +25,8 @@ from tidyforce.streaming.tables import Change, LiveTables, Table
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # One row per month needs few state partitions, however large the cluster.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidyforce.session import using
 from tidyforce.streaming.tables import Change, LiveTables, Table
 
 # How often a job that is left running looks for new rows.
@@ -46,7 +46,7 @@ def maintain(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(run_batch).trigger(**trigger)
-    with _using(stream.sparkSession, settings or {}):
+    with using(stream.sparkSession, settings or {}):
         return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 
 
@@ -59,16 +59,3 @@ def combined(**streams: DataFrame) -> DataFrame:
 def part(batch: DataFrame, name: str) -> DataFrame:
     """One stream's rows in a batch of ``combined`` streams."""
     return batch.where(F.isnotnull(name)).select(f"{name}.*")
-
-
-@contextmanager
-def _using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a moment; a query copies them when it starts."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)

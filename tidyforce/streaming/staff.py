@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidyforce.operators.conform import conform
-from tidyforce.operators.profile import union_all
+from tidyforce.operators.unions import union_all
 from tidyforce.plans.staff_changes import (
     RETIREMENT_AGE,
     after_history,

@@ -8,7 +8,7 @@ new snapshot. All tables of a job move together, and the release records the bat
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +19,13 @@ from tidyforce.operators.grouping import group_by_key
 from tidyforce.operators.joins import lookup
 from tidyforce.operators.mutate import append_rows
 from tidyforce.schemas import schema_of
+from tidyforce.sources.files import Folder
 from tidyforce.sources.releases import Release, latest_release, new_release
 from tidyforce.sources.tables import literal_rows
 
 CHANGES_PER_SNAPSHOT_SETTING = "spark.tidyforce.changesPerSnapshot"
 DEFAULT_CHANGES_PER_SNAPSHOT = 100
+NEGLIGIBLE_CHANGE_BYTES = 16 << 20
 
 _CHANGE_COLUMNS = schema_of(_batch=LongType(), _removed=BooleanType())
 
@@ -49,7 +51,8 @@ class _Layout:
     schema: dict
     key: list[str]
     snapshot: str | None
-    changes: list[str]
+    changes: list[str] = field(default_factory=list)
+    change_bytes: int = 0
 
 
 class LiveTables:
@@ -79,7 +82,7 @@ class LiveTables:
                 filled[name], schema, snapshot = start, start.schema, f"{release.name}/{name}"
             else:
                 schema, snapshot = start, None
-            layouts[name] = asdict(_Layout(schema.jsonValue(), list(key), snapshot, []))
+            layouts[name] = asdict(_Layout(schema.jsonValue(), list(key), snapshot))
         return cls(release.write(**filled).publish(batch_id=-1, tables=layouts))
 
     @property
@@ -101,31 +104,47 @@ class LiveTables:
 
     def commit(self, batch_id: int, changes: Mapping[str, Change]) -> None:
         """Publish a batch's changes to all of the tables, or to none of them."""
-        release = self._release.successor()
-        limit = release.spark.conf.get(
-            CHANGES_PER_SNAPSHOT_SETTING, str(DEFAULT_CHANGES_PER_SNAPSHOT)
-        )
-        written, layouts = {}, {}
-        for name, change in changes.items():
-            layout, folder = self._layout(name), f"{release.name}/{name}"
-            rows = change.rows.select(StructType.fromJson(layout.schema).names)
-            if layout.snapshot is None:
-                written[name], layouts[name] = rows, replace(layout, snapshot=folder)
-            else:
-                written[name] = _change_set(rows, change.removed, layout.key, batch_id)
-                layouts[name] = replace(layout, changes=[*layout.changes, folder])
-        release.write(**written)
-
-        for name, layout in layouts.items():
-            if len(layout.changes) >= int(limit):
-                snapshot = f"{name}_snapshot"
-                release.write(**{snapshot: self._resolve(layout)})
-                layouts[name] = replace(layout, snapshot=f"{release.name}/{snapshot}", changes=[])
-        entries = {name: asdict(layout) for name, layout in layouts.items()}
+        files = {name: self._to_store(name, change, batch_id) for name, change in changes.items()}
+        release = self._release.successor().write(**files)
+        layouts = {name: asdict(self._extended(name, release)) for name in changes}
         self._release = release.publish(
-            batch_id=batch_id, tables={**self._release.notes["tables"], **entries}
+            batch_id=batch_id, tables={**self._release.notes["tables"], **layouts}
         )
 
+    def _to_store(self, name: str, change: Change, batch_id: int) -> DataFrame:
+        """A change as rows to write. An empty table's first change becomes its snapshot."""
+        layout = self._layout(name)
+        rows = change.rows.select(StructType.fromJson(layout.schema).names)
+        if layout.snapshot is None:
+            return rows
+        rows = rows.withColumn("_removed", F.lit(False))
+        if change.removed is not None:
+            removed = change.removed.select(layout.key).withColumn("_removed", F.lit(True))
+            rows = append_rows(rows, removed)
+        return rows.withColumn("_batch", F.lit(batch_id).cast("long"))
+
+    def _extended(self, name: str, release: Release) -> _Layout:
+        """A table's layout with the change in ``release``, folded into a snapshot if it is due."""
+        layout, folder = self._layout(name), f"{release.name}/{name}"
+        if layout.snapshot is None:
+            return replace(layout, snapshot=folder)
+        size = layout.change_bytes + Folder(release.spark, release.path(name)).size()
+        layout = replace(layout, changes=[*layout.changes, folder], change_bytes=size)
+        if not self._is_snapshot_due(layout):
+            return layout
+        release.write(**{f"{name}_snapshot": self._resolve(layout)})
+        return _Layout(layout.schema, layout.key, snapshot=f"{folder}_snapshot")
+
+    def _is_snapshot_due(self, layout: _Layout) -> bool:
+        """Whether the changes are many, or outweigh the snapshot whose rows they replace."""
+        spark, root = self._release.spark, self._release.root
+        limit = spark.conf.get(CHANGES_PER_SNAPSHOT_SETTING, str(DEFAULT_CHANGES_PER_SNAPSHOT))
+        if len(layout.changes) >= int(limit):
+            return True
+        if not layout.key or layout.change_bytes < NEGLIGIBLE_CHANGE_BYTES:
+            return False
+        return layout.change_bytes > Folder(spark, f"{root}/{layout.snapshot}").size()
+
     def _layout(self, name: str) -> _Layout:
         return _Layout(**self._release.notes["tables"][name])
 
@@ -145,12 +164,3 @@ class LiveTables:
             changes = lookup(changes, latest, layout.key, "inner", nulls_match=True)
             changes = changes.where("_batch = _latest AND NOT _removed")
         return snapshot.unionByName(changes.select(schema.names))
-
-
-def _change_set(
-    rows: DataFrame, removed: DataFrame | None, key: Sequence[str], batch_id: int
-) -> DataFrame:
-    changes = rows.withColumn("_removed", F.lit(False))
-    if removed is not None:
-        changes = append_rows(changes, removed.select(*key, F.lit(True).alias("_removed")))
-    return changes.withColumn("_batch", F.lit(batch_id).cast("long"))
