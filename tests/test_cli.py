@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from tests.support import bag
 from tidyforce.cli import main
 from tidyforce.operators.constraints import ConstraintError
 from tidyforce.queries import all_queries
+from tidyforce.queries.staff import distinct_genders
 from tidyforce.sources.releases import read_published
 
 
@@ -40,3 +42,10 @@ def test_csv_files_are_imported_from_a_folder(spark, tmp_path, output):
     (tmp_path / "in" / "one.csv").write_text("stage,company\nSeed,Acme\n")
     main(["import_csv_files", str(tmp_path / "in"), "--any-layout", "--output", output])
     assert read_published(spark, output, "records").first().company == "Acme"
+
+
+def test_sql_sees_the_tables_and_can_match_text_loosely(spark, awkward_folder, output):
+    statement = "SELECT min(gender) FROM employee_demographics GROUP BY match_key(gender)"
+    main(["sql", awkward_folder, statement, "--output", output])
+    genders = distinct_genders(spark, awkward_folder)
+    assert bag(read_published(spark, output, "result")) == bag(genders)

@@ -77,6 +77,12 @@ def test_strict_retyping_fails_and_leaves_the_previous_version(spark, feed_b, ou
     assert companies(read_published(spark, output, "typed")) == ["Eon"]
 
 
+def test_strict_cleaning_publishes_nothing_on_a_bad_row(spark, feed_a, feed_b, fixes, output):
+    with pytest.raises(ConstraintError, match="unreadable"):
+        layoffs.clean_feeds(feed_a, feed_b, fixes, output, strict=True)
+    assert latest_release(spark, output) is None
+
+
 def test_cleaning_after_a_stop_midway(spark, feed_a, feed_b, fixes, output, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(cleaning, "clean", stop)

@@ -12,7 +12,7 @@ from tests.support import bag, final_plan, table
 from tidyforce.operators import labels, mutate
 from tidyforce.operators.dedup import best_so_far, keep_best, surplus_rows
 from tidyforce.operators.entities import ENTITY, HotEntities, split_by_entity
-from tidyforce.operators.fill import fill_from_list, fill_from_peers, override
+from tidyforce.operators.fill import fill_from_list, fill_from_peers, fill_small_groups, override
 from tidyforce.operators.unions import union_all
 
 
@@ -35,6 +35,11 @@ def test_the_best_row_has_the_highest_value_and_then_the_least_spelling(spark):
     assert bag(kept) == bag([("Ana", 5), ("", 1), (None, None)])
 
 
+def test_text_never_leaks_from_one_key_column_into_the_next(spark):
+    rows = [("aS", "b"), ("a", "Sb"), ("N", ""), (None, ""), ("", None), ("", ""), (None, None)]
+    assert bag(keep_best(table(spark, "x string, y string", rows), ["x", "y"])) == bag(rows)
+
+
 def test_deduplication_ignores_order_and_repeats_and_is_idempotent(messy):
     def dedup(rows):
         return keep_best(rows, ["name", "day"], ["share", "n"])
@@ -60,9 +65,10 @@ def test_survivors_and_surplus_add_up_to_the_table(messy):
 
 
 @pytest.mark.usefixtures("at_any_size")
-def test_a_fill_takes_the_greatest_donor_and_skips_null_keys(spark):
+@pytest.mark.parametrize("fill", [fill_from_peers, fill_small_groups])
+def test_a_fill_takes_the_greatest_donor_and_skips_null_keys(spark, fill):
     rows = [("Ana", 1), ("ANA", 5), ("ána", None), ("Bo", None), (None, 9), (None, None)]
-    filled = fill_from_peers(table(spark, "name string, n int", rows * 5), ["name"], ["n"])
+    filled = fill(table(spark, "name string, n int", rows * 5), ["name"], ["n"])
     rows[2] = ("ána", 5)
     assert bag(filled) == bag(rows * 5)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from typing import Any
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidyforce.jobs.imports import import_folder
 from tidyforce.queries import all_queries
 from tidyforce.session import build_session
+from tidyforce.sources.catalog import register_views
 from tidyforce.sources.releases import publish
 from tidyforce.sources.workspace import fresh_folder
 
@@ -23,8 +25,16 @@ def import_csv_files(
     return import_folder(spark, folder, output or fresh_folder(spark), any_layout).read("records")
 
 
+def sql(spark: SparkSession, folder: str, statement: str) -> DataFrame:
+    """Run one Spark SQL statement over the tables; match_key(text) ignores case and accents."""
+    register_views(spark, folder)
+    return spark.sql(statement)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tidyforce").setLevel(logging.INFO)
     options = vars(_parser().parse_args(arguments))
     query, shown, master = options.pop("query"), options.pop("show"), options.pop("master")
     result_folder = options.pop("result_folder", None)
@@ -37,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidyforce", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, query in {"import_csv_files": import_csv_files, **all_queries()}.items():
+    for name, query in {"import_csv_files": import_csv_files, "sql": sql, **all_queries()}.items():
         command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
         command.set_defaults(query=query)
         command.add_argument("folder", help="the folder to read from")
@@ -52,7 +62,9 @@ def _parser() -> argparse.ArgumentParser:
             help="the folder to publish in",
         )
         for option, default in defaults.items():
-            if option != "output":
+            if default is inspect.Parameter.empty:
+                command.add_argument(option)
+            elif option != "output":
                 command.add_argument(f"--{option.replace('_', '-')}", **_option_like(default))
     return parser
 

@@ -8,7 +8,7 @@ than under the ``UNICODE_CI_AI`` collation, and it also works with ``LIKE``, whi
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import Column
@@ -64,6 +64,17 @@ def match_key(column: str) -> Column:
     return F.expr(match_key_sql(column))
 
 
+def packed_match_keys_sql(columns: Sequence[str]) -> str:
+    """Spark SQL for one string that two rows share only if they share all these match keys.
+
+    A match key has no capitals, so those can stand for null and between keys without any doubt.
+    """
+    keys = list(map(match_key_sql, columns))
+    if len(keys) == 1:
+        return keys[0]
+    return "concat_ws('S', " + ", ".join(f"coalesce({key}, 'N')" for key in keys) + ")"
+
+
 def equals(column: str, text: str) -> Column:
     """Whether the column is ``text``, ignoring case and accents."""
     return match_key(column) == literal_key(text)

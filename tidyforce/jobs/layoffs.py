@@ -35,8 +35,8 @@ def retype_feed(feed: DataFrame, output: str, strict: bool = False) -> Release:
     shared = shared_columns(feed.schema, LAYOFF_RECORDS)
     readable, unreadable = feeds.typed(feed, StructType([LAYOFF_RECORDS[name] for name in shared]))
     release = new_release(feed.sparkSession, output).write(typed=readable, quarantine=unreadable)
-    if strict and (example := release.read("quarantine").first()):
-        raise ConstraintError(f"{example.reason}; see {release.path('quarantine')}")
+    if strict:
+        _require_empty_quarantine(release)
     return release.publish()
 
 
@@ -47,13 +47,20 @@ def clean_feeds(
     output: str,
     rules: LabelRules = DEFAULT_RULES,
     run_id: str | None = None,
+    strict: bool = False,
 ) -> Release:
-    """The main job: publish the cleaned ``layoffs``, with staged copies and a quarantine."""
+    """The main job: publish the cleaned ``layoffs``, with staged copies of the feeds.
+
+    Unreadable rows go to ``quarantine``. If ``strict``, they fail the job instead.
+    """
     release, feed_a, feed_b = _stage(feed_a, feed_b, output)
-    return release.write(
+    release.write(
         layoffs=cleaning.clean(feeds.stacked(feed_a, feed_b), fixes, rules),
         quarantine=feeds.unreadable_reports(feed_a, feed_b),
-    ).publish(run_id=run_id)
+    )
+    if strict:
+        _require_empty_quarantine(release)
+    return release.publish(run_id=run_id)
 
 
 def rank_from_feeds(
@@ -122,3 +129,8 @@ def _stage(
     shared_columns(feed_b.schema, feed_a.schema)
     release = new_release(feed_a.sparkSession, output).write(staged_a=feed_a, staged_b=feed_b)
     return release, release.read("staged_a"), release.read("staged_b")
+
+
+def _require_empty_quarantine(release: Release) -> None:
+    if example := release.read("quarantine").first():
+        raise ConstraintError(f"{example.reason}; see {release.path('quarantine')}")

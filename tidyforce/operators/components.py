@@ -61,12 +61,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component`` to rows with a unique ``node``. An unlinked node is its own component."""
-    labelled = nodes.join(connected_components(links), "node", "left")
-    return labelled.withColumn("component", F.coalesce("component", "node"))
-
-
 def as_nodes(rows: DataFrame) -> DataFrame:
     """The rows with a unique ``node`` number, stored so that the numbers cannot change."""
     return store(rows.withColumn("node", F.monotonically_increasing_id()))

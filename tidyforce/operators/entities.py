@@ -10,16 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyforce.functions.text import match_key
 from tidyforce.operators.dedup import keep_best
-from tidyforce.operators.fill import fill_from_peers
-from tidyforce.operators.keys import KEY_HASH, Exact, Keys
+from tidyforce.operators.fill import fill_bounded_groups, fill_from_peers
+from tidyforce.operators.keys import KEY_HASH, Exact
 from tidyforce.operators.skew import HotKeys, find_hot_keys
 from tidyforce.sources.workspace import checkpoint
 
@@ -43,13 +41,7 @@ class OrdinaryEntities:
         return keep_best(rows, [ENTITY, *by], highest)
 
     def fill(self, rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-        keys = Keys(rows, by)
-        peers = Window.partitionBy(KEY_HASH, ENTITY, *keys.compared)
-        has_key = reduce(and_, map(F.isnotnull, by))
-        filled = {
-            name: F.coalesce(name, F.when(has_key, F.max(name).over(peers))) for name in columns
-        }
-        return keys.attach(rows).withColumns(filled).select(rows.columns)
+        return fill_bounded_groups(rows, [ENTITY, *by], columns)
 
     def lookup(self, rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
         (name,) = on

@@ -1,20 +1,22 @@
 """Filling and correcting values from related rows. The number of rows never changes.
 
-Where several rows offer a value the greatest wins, so row order does not matter. Donors are
-reduced to one row per key first; rows are never paired with each other.
+Where several rows offer a value the greatest wins, so row order does not matter. A row with a null
+in its key neither gives nor takes. Rows are never paired with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyforce.operators.grouping import group_by
 from tidyforce.operators.joins import lookup, with_whole_key
+from tidyforce.operators.keys import KEY_HASH, Keys
+from tidyforce.operators.skew import find_hot_keys
 
 Lookup = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
@@ -22,15 +24,37 @@ Lookup = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 def fill_from_peers(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Fill each column's nulls from the rows of the same group.
 
-    A row with a null in its key neither gives nor takes. The rows are read more than once.
+    Only one row per group and the rows with a gap are shuffled, which suits large groups and
+    rare gaps. The rows are read more than once.
     """
-    offers = {
-        _offer(name): F.when(F.count(name) < F.count("*"), F.max(name)) for name in columns
-    }
+    offers = {_offer(name): F.when(F.count(name) < F.count("*"), F.max(name)) for name in columns}
     donors = group_by(with_whole_key(rows, by), by, **offers)
     return _fill_nulls(rows, donors.dropna(how="all", subset=list(offers)), by, columns)
 
 
+def fill_small_groups(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``fill_from_peers`` in one shuffle, for groups too small to gain from aggregating first.
+
+    Groups that turn out to be hot are still aggregated.
+    """
+    keys = Keys(rows, by)
+    keyed = keys.attach(rows)
+    hot = find_hot_keys(keyed)
+    if not hot:
+        return fill_bounded_groups(rows, by, columns)
+    ordinary = fill_bounded_groups(keys.detach(hot.without(keyed)), by, columns)
+    return ordinary.unionByName(fill_from_peers(keys.detach(hot.only(keyed)), by, columns))
+
+
+def fill_bounded_groups(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``fill_from_peers`` as a window, for callers that have already set the hot groups apart."""
+    keys = Keys(rows, by)
+    peers = Window.partitionBy(KEY_HASH, *keys.compared)
+    has_key = reduce(and_, map(F.isnotnull, by))
+    filled = {name: F.coalesce(name, F.when(has_key, F.max(name).over(peers))) for name in columns}
+    return keys.attach(rows).withColumns(filled).select(rows.columns)
+
+
 def fill_from_list(
     rows: DataFrame, listed: DataFrame, on: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyforce.functions.text import match_key
 from tidyforce.operators.keys import KEY_HASH, Exact, Keys
 
 
@@ -70,11 +71,8 @@ def group_by_key(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> Da
 
     With no spelling to pick, Spark can use a hash aggregate.
     """
-    keys = Keys(rows, by)
-    keyed = keys.attach(rows)
-    if not aggregates:
-        return keyed.select(keys.compared).distinct().toDF(*by)
-    return keyed.groupBy(keys.compared).agg(*aggregates.values()).toDF(*by, *aggregates)
+    keyed = rows.withColumns({name: match_key(name) for name in Keys(rows, by).loose})
+    return group_by(keyed, [Exact(name) for name in by], **aggregates)
 
 
 def summarize(rows: DataFrame, by: Sequence[str], **measures: Measure) -> DataFrame:

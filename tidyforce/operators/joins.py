@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyforce.functions.text import quoted
-from tidyforce.operators.keys import KEY_HASH, Keys
+from tidyforce.operators.keys import KEY_HASH, MATCH_KEYS, Keys
 from tidyforce.operators.sizing import is_broadcast_size
 from tidyforce.operators.skew import find_hot_keys
 
@@ -117,7 +117,7 @@ def _join(
     others = {name: f"_other_{position}" for position, name in enumerate(compared)}
     # Where nulls must not match, the right side has none. Match keys still compare null-safely,
     # because under `=` Spark would compute each a second time just to filter out its nulls.
-    null_safe = keys.compared if nulls_match else keys.loose.values()
+    null_safe = keys.compared if nulls_match else [MATCH_KEYS]
     condition = " AND ".join(
         f"{quoted(name)} {'<=>' if name in null_safe else '='} {other}"
         for name, other in others.items()

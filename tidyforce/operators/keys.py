@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
-from tidyforce.functions.text import match_key_sql, quoted
+from tidyforce.functions.text import packed_match_keys_sql, quoted
 
 KEY_HASH = "_key_hash"
+MATCH_KEYS = "_match_keys"
 
 
 class Exact(str):
@@ -19,29 +20,30 @@ class Exact(str):
 class Keys:
     """Key columns of a DataFrame. Text matches ignoring case and accents unless it is ``Exact``.
 
-    ``attach`` adds a match key for each such column, and a hash of the whole key. The hash finds
-    hot keys and lets a sort settle most comparisons on one number. It never decides equality.
+    ``attach`` adds the match keys of those *loose* columns, packed into one string because rows
+    with fewer fields sort faster. It also adds a hash of the whole key, which finds hot keys and
+    lets a sort settle most comparisons on one number. The hash never decides equality.
     """
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]) -> None:
         types = {field.name.lower(): field.dataType for field in rows.schema}
         if absent := [name for name in columns if name.lower() not in types]:
             raise ValueError(f"no such key columns: {absent}; the table has {rows.columns}")
-        self.columns = list(columns)
         self.types = [types[name.lower()] for name in columns]
-        self.loose = {
-            name: f"_match_{position}"
-            for position, (name, data_type) in enumerate(zip(columns, self.types))
+        self.loose = [
+            name
+            for name, data_type in zip(columns, self.types)
             if isinstance(data_type, StringType) and not isinstance(name, Exact)
-        }
-        self.compared = [self.loose.get(name, name) for name in columns]
+        ]
+        exact = [name for name in columns if name not in self.loose]
+        self.compared = [MATCH_KEYS, *exact] if self.loose else exact
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """The rows with their match keys and hash. Group or join them on ``compared``."""
-        match_keys = [f"{match_key_sql(name)} AS {key}" for name, key in self.loose.items()]
+        packed = [f"{packed_match_keys_sql(self.loose)} AS {MATCH_KEYS}"] if self.loose else []
         hashed = ", ".join(map(quoted, self.compared)) or "0"
-        return rows.selectExpr("*", *match_keys, f"xxhash64({hashed}) AS {KEY_HASH}")
+        return rows.selectExpr("*", *packed, f"xxhash64({hashed}) AS {KEY_HASH}")
 
     def detach(self, rows: DataFrame) -> DataFrame:
         """The rows without what ``attach`` added."""
-        return rows.drop(KEY_HASH, *self.loose.values())
+        return rows.drop(KEY_HASH, MATCH_KEYS)

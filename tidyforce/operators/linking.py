@@ -1,6 +1,6 @@
 """Links between similar rows, for ``connected_components``.
 
-Rows that all resemble each other are linked to one of their number rather than in pairs. That
+Rows that all resemble each other are linked to a hub or in a chain, not in all pairs. That
 connects the same rows with a number of links that is linear in the input.
 """
 
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tidyforce.operators.grouping import group_by
 from tidyforce.operators.joins import lookup, with_whole_key
 from tidyforce.operators.keys import KEY_HASH, Keys
+from tidyforce.operators.skew import find_hot_keys
+from tidyforce.operators.unions import union_all
 
 
 def one_edit_links(nodes: DataFrame, text: str) -> DataFrame:
@@ -44,16 +46,18 @@ def one_edit_links(nodes: DataFrame, text: str) -> DataFrame:
 def nearby_date_links(nodes: DataFrame, by: Sequence[str], date: str, max_gap: int) -> DataFrame:
     """Link the nodes of a group whose dates are at most ``max_gap`` days apart.
 
-    Nodes with a null key or date get no link. The window runs over a group's distinct days, so
-    the calendar bounds its size.
+    Each node links to the one before it. A hot group is first thinned to one node per day, so
+    the calendar bounds what a task receives. Nodes with a null key or date get no link.
     """
     usable = with_whole_key(nodes, [*by, date]).select("node", *by, date)
-    keys = Keys(usable, by)
-    days = keys.attach(group_by(usable, [*by, date], _first=F.min("node")))
-    in_order = Window.partitionBy(KEY_HASH, *keys.compared).orderBy(date)
-    gap = F.datediff(date, F.lag(date).over(in_order))
-    run_start = F.when(gap.isNull() | (gap > max_gap), F.col("_first"))
-    hubs = days.withColumn("_start", run_start).select(
-        *by, date, F.last("_start", ignorenulls=True).over(in_order).alias("hub")
-    )
-    return lookup(usable, hubs, [*by, date], "inner").select("node", "hub").where("node != hub")
+    keys, links = Keys(usable, by), []
+    keyed = keys.attach(usable)
+    if hot := find_hot_keys(keyed):
+        crowded = keys.detach(hot.only(keyed))
+        days = group_by(crowded, [*by, date], hub=F.min("node"))
+        links.append(lookup(crowded, days, [*by, date], "inner").select("node", "hub"))
+        keyed = hot.without(keyed).unionByName(keys.attach(days.withColumnRenamed("hub", "node")))
+    in_order = Window.partitionBy(KEY_HASH, *keys.compared).orderBy(date, "node")
+    is_near = F.datediff(date, F.lag(date).over(in_order)) <= max_gap
+    links.append(keyed.select("node", F.when(is_near, F.lag("node").over(in_order)).alias("hub")))
+    return union_all(links).where("node != hub")

@@ -16,6 +16,7 @@ from tidyforce.functions.text import match_key, quoted
 from tidyforce.operators.conform import convert
 from tidyforce.operators.grouping import count, group_by, group_by_key, summarize
 from tidyforce.operators.joins import lookup
+from tidyforce.operators.keys import Keys
 from tidyforce.operators.unions import stack
 
 
@@ -100,8 +101,9 @@ def rows_of_repeating_entities(rows: DataFrame, entity: str, **repeats: Repeat)
     """All rows of each entity that has one of the repeats, with a flag per kind of repeat."""
 
     def entities_with(repeat: Repeat) -> DataFrame:
-        sizes = group_by_key(rows, [entity, *repeat.columns], _rows=F.count("*"))
-        return sizes.where(F.col("_rows") >= repeat.rows).select(entity)
+        keys = Keys(rows, repeat.columns)
+        sizes = keys.attach(rows).groupBy(match_key(entity).alias(entity), *keys.compared).count()
+        return sizes.where(F.col("count") >= repeat.rows).select(entity)
 
     evidence = stack("_repeat", {name: entities_with(repeat) for name, repeat in repeats.items()})
     return _with_flags(rows, evidence, entity, {name: F.col("_repeat") == name for name in repeats})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,8 @@ _COUNTED_AT_THRESHOLD = 400
 # A salted key is cut into pieces of a quarter of the threshold, which even out over the tasks.
 _PIECES_PER_THRESHOLD = 4
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -80,4 +83,5 @@ def find_hot_keys(rows: DataFrame) -> HotKeys | None:
         .orderBy(F.desc("_pieces"))
     )
     found = hottest.take(MAX_HOT_KEYS)
+    _log.info("%d keys have more than about %d rows", len(found), threshold)
     return HotKeys(literal_rows(spark, found, hottest.schema)) if found else None

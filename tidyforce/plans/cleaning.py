@@ -12,7 +12,13 @@ from pyspark.sql.types import StructType
 from tidyforce.functions.text import is_missing
 from tidyforce.operators import labels
 from tidyforce.operators.entities import ENTITY, Entities, split_by_entity
-from tidyforce.operators.fill import Lookup, fill_from_list, fill_from_peers, override
+from tidyforce.operators.fill import (
+    Lookup,
+    fill_from_list,
+    fill_from_peers,
+    fill_small_groups,
+    override,
+)
 from tidyforce.operators.joins import lookup
 from tidyforce.operators.unions import union_all
 from tidyforce.plans import feeds
@@ -84,7 +90,7 @@ def fill_listed_industry(reports: DataFrame, fixes: DataFrame) -> DataFrame:
 
 
 def complete_events(
-    reports: DataFrame, also: Sequence[str] = (FUNDS,), fill: Fill = fill_from_peers
+    reports: DataFrame, also: Sequence[str] = (FUNDS,), fill: Fill = fill_small_groups
 ) -> DataFrame:
     """Fill gaps within each event, drop reports left without figures, and default the stage.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyforce.functions.text import match_key
-from tidyforce.operators.components import as_nodes, with_component
+from tidyforce.operators.components import as_nodes, connected_components
 from tidyforce.operators.grouping import count, summarize, with_most
 from tidyforce.operators.joins import lookup, with_whole_key
 from tidyforce.operators.keys import Exact
@@ -41,12 +41,18 @@ def name_clusters(reports: DataFrame, min_length: int = 8) -> DataFrame:
         .where("company_name != ''")
     )
     links = one_edit_links(names.where(F.length("company_name") >= min_length), "company_name")
-    members = with_component(names, links)
-    most_reported = with_most("company_name", "reports")
-    clusters = members.groupBy("component").agg(
-        most_reported.alias("canonical_name"), F.count("*").alias("cluster_size")
+    components = connected_components(links)
+    members = names.join(components, "node").groupBy("component")
+    clusters = members.agg(
+        with_most("company_name", "reports").alias("canonical_name"),
+        F.count("*").alias("cluster_size"),
+    )
+    return names.join(lookup(components, clusters, ["component"]), "node", "left").select(
+        "company_name",
+        "reports",
+        F.coalesce("canonical_name", "company_name").alias("canonical_name"),
+        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
-    return lookup(members, clusters, ["component"]).drop("node", "component")
 
 
 def linked_reports(reports: DataFrame, max_days_apart: int = 3) -> DataFrame:
@@ -71,9 +77,11 @@ def linked_reports(reports: DataFrame, max_days_apart: int = 3) -> DataFrame:
         nearby_date_links(nodes, [Exact("company_key"), shared], DATE, max_days_apart)
         for shared in (Exact("location_key"), COUNT)
     )
-    groups = with_component(nodes, links).groupBy("component")
     return (
-        groups.agg(
+        nodes.join(connected_components(links), "node", "left")
+        .where("component IS NOT NULL OR reports > 1")
+        .groupBy(F.coalesce("component", "node").alias("chain"))
+        .agg(
             F.min("company").alias("company"),
             F.min(DATE).alias("first_date"),
             F.max(DATE).alias("last_date"),
@@ -81,6 +89,5 @@ def linked_reports(reports: DataFrame, max_days_apart: int = 3) -> DataFrame:
             F.count_distinct("location_key").alias("locations"),
             F.max(COUNT).alias("max_laid_off"),
         )
-        .where("reports > 1")
-        .drop("component")
+        .drop("chain")
     )

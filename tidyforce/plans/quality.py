@@ -106,10 +106,11 @@ def industry_donors(reports: DataFrame) -> DataFrame:
 def event_donors(reports: DataFrame) -> DataFrame:
     """For each report that lacks a count or a fraction, the range of values its event offers."""
     lacks_count, lacks_fraction = F.isnull(COUNT), F.isnull(FRACTION)
-    offers = group_by_key(
-        reports.where(~(lacks_count & lacks_fraction)),
+    events = group_by_key(
+        reports,
         SAME_EVENT,
-        with_either=F.count("*"),
+        size=F.count("*"),
+        with_either=F.count_if(~(lacks_count & lacks_fraction)),
         with_count=F.count(COUNT),
         with_fraction=F.count(FRACTION),
         min_count=F.min(COUNT),
@@ -117,6 +118,7 @@ def event_donors(reports: DataFrame) -> DataFrame:
         min_fraction=F.min(FRACTION),
         max_fraction=F.max(FRACTION),
     )
+    offers = events.where("with_count NOT IN (0, size) OR with_fraction NOT IN (0, size)")
     partial = reports.where(lacks_count | lacks_fraction).select(
         "company", "location", DATE, *MEASURES
     )

@@ -12,10 +12,14 @@ from tidyforce.sources.tables import read_feeds, read_records, read_table
 from tidyforce.sources.workspace import fresh_folder
 
 
-def clean_layoff_feeds(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def clean_layoff_feeds(
+    spark: SparkSession, folder: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Turn both raw feeds into one typed, deduplicated, standardised and filled table."""
     fixes = read_table(spark, folder, "company_fixes")
-    release = layoffs.clean_feeds(*read_feeds(spark, folder), fixes, output or fresh_folder(spark))
+    release = layoffs.clean_feeds(
+        *read_feeds(spark, folder), fixes, output or fresh_folder(spark), strict=strict
+    )
     return release.read("layoffs")
 
 

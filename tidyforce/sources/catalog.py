@@ -4,14 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tidyforce.functions.text import quoted
+from tidyforce.functions.text import match_key_sql, quoted
+from tidyforce.schemas import TABLES
 from tidyforce.sources.files import Folder
 from tidyforce.sources.releases import Release
+from tidyforce.sources.tables import read_table
 from tidyforce.sources.workspace import checkpoint
 
 
+def register_views(spark: SparkSession, folder: str) -> None:
+    """Give SQL a view of each input table in a folder, and the function ``match_key(text)``.
+
+    Comparing, grouping or sorting by ``match_key`` ignores case and accents.
+    """
+    present = set(Folder(spark, folder).names())
+    for name in TABLES:
+        if f"{name}.parquet" in present:
+            read_table(spark, folder, name).createOrReplaceTempView(name)
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION match_key(text STRING) RETURNS STRING "
+        f"RETURN {match_key_sql('text')}"
+    )
+
+
 def create_session_table(name: str, rows: DataFrame) -> DataFrame:
     """Keep rows under a name until the session ends. Unlike a view, they no longer change."""
     checkpoint(rows).createOrReplaceTempView(name)

@@ -9,6 +9,7 @@ takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -24,6 +25,8 @@ from tidyforce.sources.files import Folder
 MANIFEST = "_release.json"
 _RELEASE_NAME = re.compile(r"v([0-9]{9})-[0-9a-f]{8}")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass
 class Release:
@@ -70,6 +73,7 @@ class Release:
         schemas = {table: schema.jsonValue() for table, schema in self.schemas.items()}
         manifest = json.dumps({"schemas": schemas, "notes": notes})
         Folder(self.spark, f"{self.root}/{self.name}").write_text(MANIFEST, manifest)
+        _log.info("published %s in %s/%s", list(self.schemas), self.root, self.name)
         return self
 
     def predecessors(self) -> list[str]:
