@@ -83,7 +83,8 @@ def assert_matches_sql(result, folder, sql):
 def final_plan(rows):
     """The physical plan that Spark ends up running for a DataFrame."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = rows._jdf.queryExecution().executedPlan()
+    return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
 def fold(text):

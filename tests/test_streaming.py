@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import datetime
 
@@ -39,6 +40,7 @@ class Inbox:
         self.deliveries += 1
         file = self.path / f"{name}.parquet" / f"delivery-{self.deliveries}.parquet"
         write_file(file, TABLES[name], rows)
+        return file
 
 
 def on(day):
@@ -119,6 +121,18 @@ def test_a_late_report_brings_back_a_dropped_row_of_its_company_only(spark, tmp_
     assert LiveTables.open(spark, output).read("quarantine").count() == 1
 
 
+def test_a_file_counts_however_old_its_timestamp(spark, tmp_path, output):
+    inbox = Inbox(tmp_path / "in")
+    assert streams.stream_dedup_records(spark, inbox.folder, output).isEmpty()
+    os.utime(inbox.deliver("layoff_records", [("Acme", *[None] * 8)]), (1e9, 1e9))
+    assert streams.stream_dedup_records(spark, inbox.folder, output).count() == 1
+
+
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="layoff_records"):
+        stream_table(spark, str(tmp_path), "layoff_records")
+
+
 def test_a_job_left_running_purges_at_the_start_and_on_its_timer(spark, tmp_path, output):
     people = [(n, "Ana", "Roe", age, None, None) for n, age in enumerate([60, 59, None])]
     inbox = Inbox(tmp_path / "in", employee_demographics=people)

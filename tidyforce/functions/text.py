@@ -1,7 +1,7 @@
 """Text comparison that ignores case and accents, while spaces count.
 
 Text is compared through a *match key*: lower case, with combining marks dropped. The key is an
-ordinary string, so it hashes and sorts as bytes. That makes deduplication about ten times faster
+ordinary string, so it hashes and sorts as bytes. That makes deduplication about six times faster
 than under the ``UNICODE_CI_AI`` collation, and it also works with ``LIKE``, which that does not.
 """
 

@@ -110,7 +110,8 @@ def largest_company_years(totals: DataFrame) -> DataFrame:
 
 def top_company_years(totals: DataFrame, n: int = 5) -> DataFrame:
     """The ``company_years`` with one of their year's ``n`` greatest totals, ties included."""
-    return top_ranked(totals.where(F.isnotnull(YEAR)), [YEAR], "total_letgo", n, "ranking")
+    top = top_ranked(totals.where(F.isnotnull(YEAR)), [YEAR], "total_letgo", n, "ranking")
+    return top.orderBy(YEAR, "ranking", "company")
 
 
 def top_companies(reports: DataFrame, n: int = 5) -> DataFrame:

@@ -17,6 +17,7 @@ from tidyforce.functions.csv_fields import field_value, split_fields
 from tidyforce.operators.conform import compute_once
 from tidyforce.operators.joins import lookup
 from tidyforce.operators.keys import Exact
+from tidyforce.operators.mutate import append_rows
 from tidyforce.schemas import schema_of
 from tidyforce.sources.files import Folder
 from tidyforce.sources.workspace import store
@@ -120,8 +121,8 @@ def _parse(
 
 
 def _judged_files(lines: DataFrame, positions: Column, objection: Column) -> DataFrame:
-    first_line = F.when(F.col("line_no") == 1, F.col("line_text")).alias("header")
-    candidates = lines.select(_FILE, first_line).distinct()
+    headers = lines.where("line_no = 1").selectExpr(_FILE, "line_text AS header")
+    candidates = append_rows(headers, lines.select(_FILE).distinct())
     reason = F.coalesce(
         F.when(F.isnull("header"), "header is missing"),
         F.when(F.isnull("header_fields"), "header is ill formed"),

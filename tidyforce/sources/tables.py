@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidyforce.schemas import TABLES
+from tidyforce.sources.files import Folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,7 +43,10 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream of its files, under its declared schema."""
-    reader = spark.readStream.schema(TABLES[name])
+    if f"{name}.parquet" not in Folder(spark, folder).names():
+        raise FileNotFoundError(f"there is no {name}.parquet in {folder}")
+    # By default Spark skips a file that is dated over a week before the newest one it has seen.
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses a path that is a single file, but takes a pattern that matches one.

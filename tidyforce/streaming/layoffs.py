@@ -43,19 +43,19 @@ def keep_clean(
     """Keep the cleaned ``layoffs`` and the ``quarantine`` current from two streaming feeds.
 
     A new row can change any cleaned row of its company, and none of another. So the raw rows are
-    kept in ``received``, and a batch cleans again just the companies that it names.
+    kept in ``received``, and a batch cleans again just the companies that it names. ``fixes`` and
+    ``rules`` must stay the same for as long as an ``output`` is in use.
     """
 
     def step(batch: DataFrame, tables: LiveTables) -> dict[str, Change]:
         new_a, new_b = part(batch, "feed_a"), part(batch, "feed_b")
-        arrived = feeds.stacked(new_a, new_b).withColumn(ENTITY, entity_key("company"))
-        arrived = checkpoint(arrived)
+        arrived = checkpoint(feeds.stacked(new_a, new_b).withColumn(ENTITY, entity_key("company")))
         named = store(arrived.select(ENTITY).distinct())
         earlier = lookup(tables.read("received"), named, [ENTITY], "left_semi", nulls_match=True)
-        cleaned = cleaning.clean(earlier.unionByName(arrived).drop(ENTITY), fixes, rules)
+        raw = arrived.unionByName(checkpoint(earlier)).drop(ENTITY)
         companies = trim_columns(arrived.select("company"), ["company"]).distinct()
         return {
-            "layoffs": Change(cleaned, removed=companies),
+            "layoffs": Change(cleaning.clean(raw, fixes, rules), removed=companies),
             "received": Change(arrived),
             "quarantine": Change(feeds.unreadable_reports(new_a, new_b)),
         }
