@@ -121,6 +121,27 @@ def test_a_late_report_brings_back_a_dropped_row_of_its_company_only(spark, tmp_
     assert LiveTables.open(spark, output).read("quarantine").count() == 1
 
 
+def test_a_company_is_cleaned_whole_only_when_its_filled_industry_changes(spark, tmp_path, output):
+    inbox = Inbox(tmp_path / "in")
+
+    def deliver(industries):
+        """The industry that the first day was filled with, and the days that were rewritten."""
+        rows = [("Acme", "", i, 5, "", f"1/{day}/2023", "", "", 1) for day, i in industries.items()]
+        inbox.deliver("layoff_feed_a", rows)
+        cleaned = streams.stream_clean_feeds(spark, inbox.folder, output)
+        assert_matches_sql(cleaned, inbox.folder, streams_sql.STREAM_CLEAN_FEEDS)
+        rewritten = latest_release(spark, output).read("layoffs").collect()
+        filled = cleaned.orderBy("layoff_date").first().industry
+        return filled, {row.layoff_date.day for row in rewritten}
+
+    deliver({1: None, 2: "food"})
+    deliver({3: "Art"})
+    assert deliver({4: None}) == ("food", {2, 4})
+    # A copy in a lesser spelling replaces the donor, so the filled value falls.
+    assert deliver({2: "Food"}) == ("Food", {1, 2, 3, 4})
+    assert deliver({5: "Media"}) == ("Media", {1, 2, 3, 4, 5})
+
+
 def test_a_file_counts_however_old_its_timestamp(spark, tmp_path, output):
     inbox = Inbox(tmp_path / "in")
     assert streams.stream_dedup_records(spark, inbox.folder, output).isEmpty()

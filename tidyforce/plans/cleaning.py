@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,15 +103,18 @@ def complete_events(
     return filled.dropna(how="all", subset=MEASURES).fillna({"stage": UNKNOWN_STAGE})
 
 
-def clean(raw: DataFrame, fixes: DataFrame, rules: LabelRules = DEFAULT_RULES) -> DataFrame:
+def clean(
+    raw: DataFrame, fixes: DataFrame, rules: LabelRules = DEFAULT_RULES, last_step: str = "final"
+) -> DataFrame:
     """Turn ``feeds.stacked`` rows into typed, deduplicated, standardised and filled layoffs.
 
     No step looks beyond one company, so all but the largest companies are shuffled just once.
+    ``last_step`` can stop the flow after "merged", "typed", "deduplicated" or "filled".
     """
     cleaned = []
     for companies in split_by_entity(raw, "company"):
-        rows = companies.rows
-        for step in _steps(companies, fixes, rules).values():
+        rows, steps = companies.rows, _steps(companies, fixes, rules)
+        for step in islice(steps.values(), list(steps).index(last_step) + 1):
             rows = step(rows)
         cleaned.append(rows.drop(ENTITY))
     return union_all(cleaned)

@@ -9,15 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tidyforce.operators.dedup import best_so_far
-from tidyforce.operators.entities import ENTITY, entity_key
-from tidyforce.operators.joins import lookup
-from tidyforce.operators.labels import trim_columns
-from tidyforce.plans import cleaning, feeds, reports
+from tidyforce.plans import cleaning, feeds, recleaning, reports
 from tidyforce.schemas import LAYOFF_RECORDS
-from tidyforce.sources.workspace import checkpoint, store
+from tidyforce.sources.workspace import checkpoint
 from tidyforce.streaming.runner import DEFAULT_INTERVAL, combined, maintain, part
 from tidyforce.streaming.tables import Change, LiveTables, Table
 
@@ -42,28 +38,33 @@ def keep_clean(
 ) -> StreamingQuery:
     """Keep the cleaned ``layoffs`` and the ``quarantine`` current from two streaming feeds.
 
-    A new row can change any cleaned row of its company, and none of another. So the raw rows are
-    kept in ``received``, and a batch cleans again just the companies that it names. ``fixes`` and
-    ``rules`` must stay the same for as long as an ``output`` is in use.
+    A new row can change rows that were cleaned before. So the raw rows are kept in ``received``,
+    and a batch cleans again the events that ``plans.recleaning`` reopens. ``fixes`` and ``rules``
+    must stay the same for as long as an ``output`` is in use.
     """
 
     def step(batch: DataFrame, tables: LiveTables) -> dict[str, Change]:
         new_a, new_b = part(batch, "feed_a"), part(batch, "feed_b")
-        arrived = checkpoint(feeds.stacked(new_a, new_b).withColumn(ENTITY, entity_key("company")))
-        named = store(arrived.select(ENTITY).distinct())
-        earlier = lookup(tables.read("received"), named, [ENTITY], "left_semi", nulls_match=True)
-        raw = arrived.unionByName(checkpoint(earlier)).drop(ENTITY)
-        companies = trim_columns(arrived.select("company"), ["company"]).distinct()
-        return {
-            "layoffs": Change(cleaning.clean(raw, fixes, rules), removed=companies),
-            "received": Change(arrived),
+        rows = checkpoint(recleaning.with_event(feeds.stacked(new_a, new_b)))
+        changes = {
+            "received": Change(rows),
             "quarantine": Change(feeds.unreadable_reports(new_a, new_b)),
         }
+        replaced = None
+        if tables.batch_id >= 0:
+            history = tables.read("received"), tables.read("offers")
+            events = rows.select(*recleaning.EVENT).distinct()
+            rows, offers = recleaning.reopen(rows, *history, fixes, rules)
+            changes["offers"] = Change(offers, removed=events)
+            replaced = recleaning.cleaned_keys(rows, fixes, rules)
+        cleaned = cleaning.clean(rows.drop(*recleaning.EVENT), fixes, rules)
+        return {**changes, "layoffs": Change(cleaned, removed=replaced)}
 
     tables = {
-        "layoffs": Table(LAYOFF_RECORDS, key=["company"]),
-        "received": Table(StructType([*feed_a.schema, StructField(ENTITY, StringType())])),
+        "layoffs": Table(LAYOFF_RECORDS, cleaning.SAME_EVENT),
         "quarantine": Table(feeds.unreadable_reports(feed_a, feed_b).schema),
+        "received": Table(recleaning.with_event(feed_a).schema),
+        "offers": Table(recleaning.OFFERS, recleaning.EVENT),
     }
     return maintain(combined(feed_a=feed_a, feed_b=feed_b), tables, step, output, every)
 
