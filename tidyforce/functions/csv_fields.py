@@ -16,7 +16,8 @@ _FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
 def split_fields(line: Column) -> Column:
     """The line's fields with their quoting still on, or null if the line is ill formed."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_FIELD},"), 1)
-    return F.when(line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), fields)
+    is_well_formed = line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_formed, fields)
 
 
 def field_value(field: Column, null_token: str) -> Column:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -22,7 +22,7 @@ def keep_best(rows: DataFrame, by: Sequence[str], highest: Sequence[str] = ()) -
     limit, so each task passes on one row per group and a flood of copies is never shuffled.
     """
     keys = Keys(rows, by)
-    window = Window.partitionBy(KEY_HASH, *keys.compared).orderBy(*_preference(rows, highest))
+    window = keys.window().orderBy(*_preference(rows, highest))
     ranked = keys.attach(rows).withColumn("_rank", F.row_number().over(window))
     return ranked.where("_rank = 1").select(rows.columns)
 

@@ -8,6 +8,7 @@ results, and a chain is written once for both.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ from tidyforce.sources.workspace import checkpoint
 
 ENTITY = Exact("_entity")
 
+Columns = Sequence[str]
+
 
 def entity_key(name: str) -> Column:
     """What all spellings of an entity's name share, also those that differ in padding."""
@@ -30,54 +33,62 @@ def entity_key(name: str) -> Column:
 
 
 @dataclass(frozen=True)
-class OrdinaryEntities:
-    """Entities of bounded size, each gathered in one task. No operation shuffles them again."""
+class Entities(ABC):
+    """The ``rows`` of some entities, and the way to run group operations on what comes of them."""
 
     rows: DataFrame
 
-    def keep_best(
-        self, rows: DataFrame, by: Sequence[str], highest: Sequence[str] = ()
-    ) -> DataFrame:
+    @abstractmethod
+    def keep_best(self, rows: DataFrame, by: Columns, highest: Columns = ()) -> DataFrame:
+        """As ``dedup.keep_best``."""
+
+    @abstractmethod
+    def fill(self, rows: DataFrame, by: Columns, columns: Columns) -> DataFrame:
+        """As ``fill.fill_from_peers``."""
+
+    @abstractmethod
+    def lookup(self, rows: DataFrame, table: DataFrame, on: Columns) -> DataFrame:
+        """As ``joins.lookup``, on the entity's name alone, in a table with one row per name."""
+
+
+class OrdinaryEntities(Entities):
+    """Entities of bounded size, each gathered in one task. No operation shuffles them again."""
+
+    def keep_best(self, rows: DataFrame, by: Columns, highest: Columns = ()) -> DataFrame:
         return keep_best(rows, [ENTITY, *by], highest)
 
-    def fill(self, rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    def fill(self, rows: DataFrame, by: Columns, columns: Columns) -> DataFrame:
         return fill_bounded_groups(rows, [ENTITY, *by], columns)
 
-    def lookup(self, rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    def lookup(self, rows: DataFrame, table: DataFrame, on: Columns) -> DataFrame:
         (name,) = on
         return _join_by_entity(rows, _keyed_table(table, name), name)
 
 
 @dataclass(frozen=True)
-class HotEntities:
+class HotEntities(Entities):
     """Entities of any size. Their rows stay spread out, and only aggregates are exchanged."""
 
-    rows: DataFrame
     hot: HotKeys
 
-    def keep_best(
-        self, rows: DataFrame, by: Sequence[str], highest: Sequence[str] = ()
-    ) -> DataFrame:
+    def keep_best(self, rows: DataFrame, by: Columns, highest: Columns = ()) -> DataFrame:
         return keep_best(rows, by, highest)
 
-    def fill(self, rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    def fill(self, rows: DataFrame, by: Columns, columns: Columns) -> DataFrame:
         return fill_from_peers(checkpoint(rows), by, columns)
 
-    def lookup(self, rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    def lookup(self, rows: DataFrame, table: DataFrame, on: Columns) -> DataFrame:
         (name,) = on
         hashed = _keyed_table(table, name).withColumn(KEY_HASH, F.xxhash64(ENTITY))
         # The table has one row per name, and the number of hot entities is bounded.
         return _join_by_entity(rows, F.broadcast(self.hot.only(hashed).drop(KEY_HASH)), name)
 
 
-Entities = OrdinaryEntities | HotEntities
-
-
 def split_by_entity(rows: DataFrame, name: str) -> list[Entities]:
     """The ordinary entities named in a column and, if there are any, the hot ones.
 
     The rows of each part carry the extra column ``ENTITY``, which a chain must keep to its end.
-    Every key in the chain must include the name column, and lookups go by that column alone.
+    Every key in the chain must include the name column.
     """
     keyed = rows.withColumn(ENTITY, entity_key(name))
     hashed = keyed.withColumn(KEY_HASH, F.xxhash64(ENTITY))

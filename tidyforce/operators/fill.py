@@ -10,13 +10,13 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyforce.operators.grouping import group_by
 from tidyforce.operators.joins import lookup, with_whole_key
-from tidyforce.operators.keys import KEY_HASH, Keys
-from tidyforce.operators.skew import find_hot_keys
+from tidyforce.operators.keys import Keys
+from tidyforce.operators.skew import split_off_hot_groups
 
 Lookup = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
@@ -37,19 +37,15 @@ def fill_small_groups(rows: DataFrame, by: Sequence[str], columns: Sequence[str]
 
     Groups that turn out to be hot are still aggregated.
     """
-    keys = Keys(rows, by)
-    keyed = keys.attach(rows)
-    hot = find_hot_keys(keyed)
-    if not hot:
-        return fill_bounded_groups(rows, by, columns)
-    ordinary = fill_bounded_groups(keys.detach(hot.without(keyed)), by, columns)
-    return ordinary.unionByName(fill_from_peers(keys.detach(hot.only(keyed)), by, columns))
+    ordinary, hot = split_off_hot_groups(rows, by)
+    filled = fill_bounded_groups(ordinary, by, columns)
+    return filled if hot is None else filled.unionByName(fill_from_peers(hot, by, columns))
 
 
 def fill_bounded_groups(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """``fill_from_peers`` as a window, for callers that have already set the hot groups apart."""
     keys = Keys(rows, by)
-    peers = Window.partitionBy(KEY_HASH, *keys.compared)
+    peers = keys.window()
     has_key = reduce(and_, map(F.isnotnull, by))
     filled = {name: F.coalesce(name, F.when(has_key, F.max(name).over(peers))) for name in columns}
     return keys.attach(rows).withColumns(filled).select(rows.columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql.types import StringType
 
 from tidyforce.functions.text import packed_match_keys_sql, quoted
@@ -44,6 +44,10 @@ class Keys:
         hashed = ", ".join(map(quoted, self.compared)) or "0"
         return rows.selectExpr("*", *packed, f"xxhash64({hashed}) AS {KEY_HASH}")
 
+    def window(self) -> WindowSpec:
+        """A window over each group, for rows that went through ``attach``."""
+        return Window.partitionBy(KEY_HASH, *self.compared)
+
     def detach(self, rows: DataFrame) -> DataFrame:
         """The rows without what ``attach`` added."""
         return rows.drop(KEY_HASH, MATCH_KEYS)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tidyforce.operators.grouping import group_by
 from tidyforce.operators.joins import lookup, with_whole_key
-from tidyforce.operators.keys import KEY_HASH, Keys
-from tidyforce.operators.skew import find_hot_keys
+from tidyforce.operators.keys import Keys
+from tidyforce.operators.skew import split_off_hot_groups
 from tidyforce.operators.unions import union_all
 
 
@@ -50,14 +50,15 @@ def nearby_date_links(nodes: DataFrame, by: Sequence[str], date: str, max_gap: i
     the calendar bounds what a task receives. Nodes with a null key or date get no link.
     """
     usable = with_whole_key(nodes, [*by, date]).select("node", *by, date)
-    keys, links = Keys(usable, by), []
-    keyed = keys.attach(usable)
-    if hot := find_hot_keys(keyed):
-        crowded = keys.detach(hot.only(keyed))
-        days = group_by(crowded, [*by, date], hub=F.min("node"))
-        links.append(lookup(crowded, days, [*by, date], "inner").select("node", "hub"))
-        keyed = hot.without(keyed).unionByName(keys.attach(days.withColumnRenamed("hub", "node")))
-    in_order = Window.partitionBy(KEY_HASH, *keys.compared).orderBy(date, "node")
+    chained, hot = split_off_hot_groups(usable, by)
+    links = []
+    if hot is not None:
+        days = group_by(hot, [*by, date], hub=F.min("node"))
+        links.append(lookup(hot, days, [*by, date], "inner").select("node", "hub"))
+        chained = chained.unionByName(days.withColumnRenamed("hub", "node"))
+    keys = Keys(usable, by)
+    in_order = keys.window().orderBy(date, "node")
     is_near = F.datediff(date, F.lag(date).over(in_order)) <= max_gap
-    links.append(keyed.select("node", F.when(is_near, F.lag("node").over(in_order)).alias("hub")))
+    previous = F.when(is_near, F.lag("node").over(in_order))
+    links.append(keys.attach(chained).select("node", previous.alias("hub")))
     return union_all(links).where("node != hub")

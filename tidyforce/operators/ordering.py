@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tidyforce.operators.grouping import group_by_key
 from tidyforce.operators.joins import broadcast_lookup, lookup
-from tidyforce.operators.keys import KEY_HASH, Exact, Keys
+from tidyforce.operators.keys import Exact, Keys
 from tidyforce.operators.sizing import partition_count
-from tidyforce.operators.skew import find_hot_keys
+from tidyforce.operators.skew import split_off_hot_groups
 from tidyforce.sources.workspace import checkpoint, store
 
 _SLICE, _INDEX, _ORIGIN = "_slice", "_index", "_origin"
@@ -41,16 +41,14 @@ def with_row_number(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Number each group's rows from 1. Only the hot groups need slices; the rest use a window."""
+    ordinary, hot = split_off_hot_groups(rows, by)
     keys = Keys(rows, by)
-    keyed = keys.attach(rows)
-    window = Window.partitionBy(KEY_HASH, *keys.compared).orderBy(*order)
-    hot = find_hot_keys(keyed)
-    ordinary = hot.without(keyed) if hot else keyed
-    numbered = keys.detach(ordinary.withColumn(name, F.row_number().over(window).cast("long")))
-    if not hot:
+    number = F.row_number().over(keys.window().orderBy(*order)).cast("long")
+    numbered = keys.attach(ordinary).select(*rows.columns, number.alias(name))
+    if hot is None:
         return numbered
 
-    large, group = _with_group(keys.detach(hot.only(keyed)), by)
+    large, group = _with_group(hot, by)
     placed = with_position(large, [*group, *order], name)
     # There is one start per hot key, and the number of those is bounded.
     starts = placed.groupBy(group).agg(F.min(name).alias("_start"))

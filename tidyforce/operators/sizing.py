@@ -18,11 +18,15 @@ def has_small_input(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= _broadcast_threshold(rows)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's ``spark.sql.shuffle.partitions``."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def partition_count(rows: DataFrame) -> int:
     """The session's shuffle partitions, or as few as one per core if the input is small."""
-    spark = rows.sparkSession
-    wanted = max(_input_bytes(rows) // _BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(_input_bytes(rows) // _BYTES_PER_PARTITION, cores), shuffle_partitions(rows))
 
 
 def _broadcast_threshold(rows: DataFrame) -> int:

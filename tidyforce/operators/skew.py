@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyforce.operators.keys import KEY_HASH
-from tidyforce.operators.sizing import has_small_input
+from tidyforce.operators.keys import KEY_HASH, Keys
+from tidyforce.operators.sizing import has_small_input, shuffle_partitions
 from tidyforce.sources.tables import literal_rows
 
 HOT_KEY_ROWS_SETTING = "spark.tidyforce.hotKeyRows"
@@ -23,7 +24,8 @@ MAX_HOT_KEYS = 10_000
 _COUNTED_AT_THRESHOLD = 400
 
 # A salted key is cut into pieces of a quarter of the threshold, which even out over the tasks.
-_PIECES_PER_THRESHOLD = 4
+# Beyond a few pieces per shuffle partition, more would only add copies of the other side.
+_PIECES_PER_THRESHOLD, _MAX_PIECES_PER_PARTITION = 4, 8
 
 _log = logging.getLogger(__name__)
 
@@ -67,21 +69,32 @@ def find_hot_keys(rows: DataFrame) -> HotKeys | None:
 
     This runs one job, which reads only the key columns and counts a random share of them. The
     estimate merely picks the way that a key's rows take; all rows are processed either way.
+    An input small enough to broadcast fits in any task, so it is not searched.
     """
     if has_small_input(rows):
         return None
     spark = rows.sparkSession
     threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     counted = min(threshold, _COUNTED_AT_THRESHOLD)
-    pieces = F.ceil(F.col("count") * _PIECES_PER_THRESHOLD / counted)
+    max_pieces = _MAX_PIECES_PER_PARTITION * shuffle_partitions(rows)
+    pieces = F.least(F.ceil(F.col("count") * _PIECES_PER_THRESHOLD / counted), F.lit(max_pieces))
     hottest = (
         rows.sample(counted / threshold, seed=0)
         .groupBy(KEY_HASH)
         .count()
         .where(F.col("count") > counted)
+        .orderBy(F.desc("count"))
         .select(KEY_HASH, pieces.alias("_pieces"))
-        .orderBy(F.desc("_pieces"))
     )
     found = hottest.take(MAX_HOT_KEYS)
     _log.info("%d keys have more than about %d rows", len(found), threshold)
     return HotKeys(literal_rows(spark, found, hottest.schema)) if found else None
+
+
+def split_off_hot_groups(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that are safe in a window, and those of the hot groups, if any."""
+    keys = Keys(rows, by)
+    keyed = keys.attach(rows)
+    if hot := find_hot_keys(keyed):
+        return keys.detach(hot.without(keyed)), keys.detach(hot.only(keyed))
+    return rows, None
