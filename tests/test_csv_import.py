@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import csv
 import gzip
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import bag, table
+from tidyforce.functions.csv_fields import split_fields
 from tidyforce.jobs.imports import import_any_layout, import_first_source
 from tidyforce.schemas import FILE_LINES, LAYOFF_FEED_A
 from tidyforce.session import using
@@ -28,6 +31,29 @@ def lines_of(spark, **files):
     return table(spark, FILE_LINES, [line for line in numbered if line[2] is not None])
 
 
+def split_by_hand(line):
+    """Cut at the commas that follow an even number of quotes, then check each field."""
+    fields = [""]
+    for char in line:
+        if char == "," and fields[-1].count('"') % 2 == 0:
+            fields.append("")
+        else:
+            fields[-1] += char
+
+    def is_sound(field):
+        is_enclosed = len(field) > 1 and field[0] == field[-1] == '"'
+        return '"' not in (field[1:-1].replace('""', "") if is_enclosed else field)
+
+    return fields if all(map(is_sound, fields)) else None
+
+
+def test_every_short_line_of_quotes_and_commas_splits_as_by_hand(spark):
+    lines = ["".join(chars) for length in range(9) for chars in product('a,"', repeat=length)]
+    rows = table(spark, "line string", [(line,) for line in lines])
+    split = dict(rows.select("line", split_fields(F.col("line"))).collect())
+    assert split == {line: split_by_hand(line) for line in lines}
+
+
 def test_a_feed_survives_export_and_import_and_a_rerun(spark, small_folder, inbox, output):
     feed = read_table(spark, small_folder, "layoff_feed_a").collect()
     with open(inbox / "feed.csv", "w", newline="", encoding="utf-8") as file:

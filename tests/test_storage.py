@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -62,6 +64,21 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert folder in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_scope_removes_only_the_intermediate_results_made_in_it(spark, output):
+    def exists(rows):
+        return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
+
+    before = workspace.store(spark.range(3))
+    with workspace.scratch_scope():
+        inside = workspace.store(before)
+        with workspace.scratch_scope():
+            nested = workspace.store(inside)
+        assert exists(inside) and not exists(nested)
+        release = publish(output, numbers=inside)
+    assert exists(before) and not exists(inside)
+    assert release.read("numbers").count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = session_without_a_folder("yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

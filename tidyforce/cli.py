@@ -15,7 +15,7 @@ from tidyforce.queries import all_queries
 from tidyforce.session import build_session
 from tidyforce.sources.catalog import register_views
 from tidyforce.sources.releases import publish
-from tidyforce.sources.workspace import fresh_folder
+from tidyforce.sources.workspace import fresh_folder, scratch_scope
 
 
 def import_csv_files(
@@ -31,6 +31,7 @@ def sql(spark: SparkSession, folder: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+@scratch_scope()
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tidyforce.schemas import LAYOFF_FEED_A
 from tidyforce.sources.csv_files import parse_by_header, parse_declared, read_lines
 from tidyforce.sources.releases import Release, publish
+from tidyforce.sources.workspace import scratch_scope
 
 
+@scratch_scope()
 def import_folder(
     spark: SparkSession,
     folder: str,
@@ -25,11 +27,13 @@ def import_folder(
     return load(read_lines(spark, folder, line_end), output)
 
 
+@scratch_scope()
 def import_first_source(lines: DataFrame, output: str) -> Release:
     """Load the files that have exactly the first feed's layout, under its declared schema."""
     return publish(output, **parse_declared(lines, LAYOFF_FEED_A)._asdict())
 
 
+@scratch_scope()
 def import_any_layout(lines: DataFrame, output: str) -> Release:
     """Load all files that share a column with the first feed into one table of text."""
     return publish(output, **parse_by_header(lines, LAYOFF_FEED_A.names)._asdict())

@@ -13,7 +13,7 @@ from tidyforce.plans import cleaning, companies, count_model, feeds, industry_mo
 from tidyforce.plans.cleaning import DEFAULT_RULES, MEASURES, LabelRules
 from tidyforce.schemas import DATE, LAYOFF_RECORDS
 from tidyforce.sources.releases import Release, latest_release, new_release, publish
-from tidyforce.sources.workspace import checkpoint
+from tidyforce.sources.workspace import checkpoint, scratch_scope
 
 # A later report revises the stored ones that it matches in these columns.
 UPSERT_KEY = ("company", "location", DATE)
@@ -63,6 +63,7 @@ def clean_feeds(
     return release.publish(run_id=run_id)
 
 
+@scratch_scope()
 def rank_from_feeds(
     feed_a: DataFrame, feed_b: DataFrame, fixes: DataFrame, output: str, run_id: str | None = None
 ) -> Release:
@@ -93,6 +94,7 @@ def upsert_feed(records: DataFrame, feed: DataFrame, output: str) -> Release:
     return publish(output, layoffs=merged, quarantine=unusable)
 
 
+@scratch_scope()
 def run_reports(layoffs: DataFrame, output: str) -> Release:
     """Publish the ten standard reports, each as a table of its own."""
     return publish(output, **reports.suite(layoffs))
@@ -108,6 +110,7 @@ def build_company_table(layoffs: DataFrame, output: str) -> Release:
     return publish(output, companies=companies.company_table(layoffs))
 
 
+@scratch_scope()
 def impute_counts(layoffs: DataFrame, output: str) -> Release:
     """Publish count ``estimates`` and their ``evaluation`` on held-out reports."""
     release = new_release(layoffs.sparkSession, output)
@@ -115,6 +118,7 @@ def impute_counts(layoffs: DataFrame, output: str) -> Release:
     return release.write(evaluation=count_model.evaluate(release.read("estimates"))).publish()
 
 
+@scratch_scope()
 def impute_industries(layoffs: DataFrame, output: str) -> Release:
     """Publish industry ``predictions`` and their ``evaluation`` on held-out companies."""
     release = new_release(layoffs.sparkSession, output)

@@ -38,10 +38,10 @@ FROM salary_inserts UNPIVOT (content FOR column_name IN (first_name, last_name,
 WHERE length(content) > 50
 UNION
 SELECT insert_id, 'employee_id', 'duplicate_key'
-FROM salary_inserts own
+FROM salary_inserts
 WHERE employee_id IN (SELECT employee_id FROM employee_demographics)
-   OR EXISTS (SELECT 1 FROM salary_inserts other
-              WHERE other.employee_id = own.employee_id AND other.insert_id != own.insert_id)
+   OR employee_id IN (SELECT employee_id FROM salary_inserts
+                      GROUP BY employee_id HAVING count(DISTINCT insert_id) > 1)
 """
 
 APPEND_DEPARTMENTS = """

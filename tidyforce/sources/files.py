@@ -46,3 +46,7 @@ class Folder:
             stream.write(text.encode())
         if not self._files.rename(unfinished, self._new_path(self._path, name)):
             raise OSError(f"could not write {name} in {self.location}")
+
+    def remove(self) -> None:
+        """Delete the folder. Only for one that this process made under a fresh, random name."""
+        self._files.delete(self._path, True)

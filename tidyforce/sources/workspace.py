@@ -5,11 +5,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidyforce.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_stored_in_scope: ContextVar[list[Folder]] = ContextVar("stored_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -44,4 +51,21 @@ def store(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = fresh_folder(spark, "step")
     rows.write.parquet(path)
+    _stored_in_scope.get([]).append(Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of a block or decorated function, remove the folders that ``store`` made in it.
+
+    So whatever is built on those must be published by then. Nothing else is ever removed.
+    """
+    folders: list[Folder] = []
+    outer = _stored_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _stored_in_scope.reset(outer)
+        for folder in folders:
+            folder.remove()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidyforce.session import using
+from tidyforce.sources.workspace import scratch_scope
 from tidyforce.streaming.tables import Change, LiveTables, Table
 
 # How often a job that is left running looks for new rows.
@@ -34,6 +35,7 @@ def maintain(
     """
     live = LiveTables.resume_or_start(stream.sparkSession, output, tables)
 
+    @scratch_scope()
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id == live.batch_id:
             # A stop fell between publishing and Spark's own commit. The tables have this batch,
