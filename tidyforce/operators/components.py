@@ -10,6 +10,7 @@ it is connected to within its own partition, not just its neighbours, which save
 from __future__ import annotations
 
 import itertools
+import logging
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ _BATCHES_PER_CHUNK = 200
 
 Batches = Iterator[pa.RecordBatch]
 
+_log = logging.getLogger(__name__)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every ``node`` of the links with its ``component``, which is one of its nodes.
@@ -54,6 +57,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.greatest("component", "other").alias("high"),
         ).distinct()
 
+    _log.info("components settled after %d passes", len(moves))
     labels = moves.pop()
     for move in reversed(moves):
         onward = lookup(move, labels.toDF("component", "final"), ["component"])

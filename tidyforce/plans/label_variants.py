@@ -113,16 +113,17 @@ def _with_lost_letters(spellings: DataFrame) -> DataFrame:
 
 def _commoner_stems(cores: DataFrame) -> DataFrame:
     """For each core, the commonest core that it starts with, if that is commoner than itself."""
-    lengths = F.explode(F.sequence(F.lit(_MIN_STEM_LENGTH), F.length(_CORE) - 1))
+    last_words = F.substring_index(_CORE, " ", -(_MAX_ADDED_WORDS + 1))
+    shortest = F.greatest(F.length(_CORE) - F.length(last_words), F.lit(_MIN_STEM_LENGTH))
+    lengths = F.explode(F.sequence(shortest, F.length(_CORE) - 1))
     prefixes = (
         cores.where(F.length(_CORE) > _MIN_STEM_LENGTH)
         .withColumn("length", lengths)
         .select(_COLUMN, _CORE, "core_rows", F.left(_CORE, "length").alias("stem"))
     )
-    added_words = F.regexp_count(_CORE, F.lit(" ")) - F.regexp_count("stem", F.lit(" "))
     stems = cores.selectExpr(_COLUMN, "core AS stem", "core_rows AS stem_rows")
     return (
-        lookup(prefixes.where(added_words <= _MAX_ADDED_WORDS), stems, [_COLUMN, Exact("stem")])
+        lookup(prefixes, stems, [_COLUMN, Exact("stem")], "inner")
         .where("stem_rows > core_rows")
         .groupBy(_COLUMN, _CORE)
         .agg(with_most("stem", "stem_rows").alias("stem"))

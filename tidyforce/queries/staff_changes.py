@@ -12,8 +12,6 @@ from tidyforce.sources.releases import latest_release, publish
 from tidyforce.sources.tables import read_table
 from tidyforce.sources.workspace import fresh_folder
 
-NEW_DEPARTMENTS = ("Bridges", "Mayor's Office", "Finance")
-
 
 def build_staff_database(
     spark: SparkSession, folder: str, output: str | None = None, namespace: str = "tidyforce_staff"
@@ -31,10 +29,7 @@ def hire_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_departments(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    names: Sequence[str] = NEW_DEPARTMENTS,
+    spark: SparkSession, folder: str, output: str | None = None, names: Sequence[str] = ()
 ) -> DataFrame:
     """Add departments to a stored copy of the table, under the next consecutive ids."""
     output = output or fresh_folder(spark)

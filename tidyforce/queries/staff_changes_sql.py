@@ -44,13 +44,6 @@ WHERE employee_id IN (SELECT employee_id FROM employee_demographics)
                       GROUP BY employee_id HAVING count(DISTINCT insert_id) > 1)
 """
 
-APPEND_DEPARTMENTS = """
-SELECT * FROM departments
-UNION ALL
-SELECT (SELECT greatest(max(department_id), 0) FROM departments) + place, name
-FROM (VALUES (1, 'Bridges'), (2, 'Mayor''s Office'), (3, 'Finance')) added(place, name)
-"""
-
 APPLY_DEMOGRAPHIC_UPDATES = """
 SELECT person.* REPLACE (
            if(update_id IS NULL, person.age, latest.age) AS age,
