@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -88,6 +89,18 @@ def test_the_table_is_current_after_every_batch_despite_stops(
         assert bag(live.read("quarantine").drop("reason")) == bag(refused)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_all_jobs_work_off_a_backlog_side_by_side_with_hot_keys(spark, awkward_folder, output):
+    def work_off(name):
+        root = f"{output}/{name}"
+        result = getattr(streams, name)(spark, awkward_folder, root, files_per_batch=1)
+        assert_matches_sql(result, awkward_folder, getattr(streams_sql, name.upper()))
+        return LiveTables.open(spark, root).batch_id
+
+    with ThreadPoolExecutor(len(STREAMED_TABLES)) as pool:
+        assert set(pool.map(work_off, STREAMED_TABLES)) == {2}
+
+
 def test_a_late_insert_takes_over_and_makes_an_early_update_count(spark, tmp_path, output):
     inbox = Inbox(tmp_path / "in")
 

@@ -13,7 +13,7 @@ from tidyforce.plans import cleaning, companies, count_model, feeds, industry_mo
 from tidyforce.plans.cleaning import DEFAULT_RULES, MEASURES, LabelRules
 from tidyforce.schemas import DATE, LAYOFF_RECORDS
 from tidyforce.sources.releases import Release, latest_release, new_release, publish
-from tidyforce.sources.workspace import checkpoint, scratch_scope
+from tidyforce.sources.workspace import scratch_scope, store
 
 # A later report revises the stored ones that it matches in these columns.
 UPSERT_KEY = ("company", "location", DATE)
@@ -40,6 +40,7 @@ def retype_feed(feed: DataFrame, output: str, strict: bool = False) -> Release:
     return release.publish()
 
 
+@scratch_scope()
 def clean_feeds(
     feed_a: DataFrame,
     feed_b: DataFrame,
@@ -83,13 +84,14 @@ def rank_from_feeds(
     return release.publish(source=cleaned.name)
 
 
+@scratch_scope()
 def upsert_feed(records: DataFrame, feed: DataFrame, output: str) -> Release:
     """Revise known layoffs from a later feed, add its new ones, and publish all as ``layoffs``.
 
     ``records`` may be the ``layoffs`` that an earlier run published in the same folder.
     """
     usable, unusable = feeds.typed(feed, required=["company", DATE])
-    winners = checkpoint(keep_best(usable, UPSERT_KEY, MEASURES))
+    winners = store(keep_best(usable, UPSERT_KEY, MEASURES))
     merged = upsert(records.select(LAYOFF_RECORDS.names), winners, UPSERT_KEY, MEASURES)
     return publish(output, layoffs=merged, quarantine=unusable)
 

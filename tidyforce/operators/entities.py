@@ -20,7 +20,7 @@ from tidyforce.operators.dedup import keep_best
 from tidyforce.operators.fill import fill_bounded_groups, fill_from_peers
 from tidyforce.operators.keys import KEY_HASH, Exact
 from tidyforce.operators.skew import HotKeys, find_hot_keys
-from tidyforce.sources.workspace import checkpoint
+from tidyforce.sources.workspace import store
 
 ENTITY = Exact("_entity")
 
@@ -75,7 +75,7 @@ class HotEntities(Entities):
         return keep_best(rows, by, highest)
 
     def fill(self, rows: DataFrame, by: Columns, columns: Columns) -> DataFrame:
-        return fill_from_peers(checkpoint(rows), by, columns)
+        return fill_from_peers(store(rows), by, columns)
 
     def lookup(self, rows: DataFrame, table: DataFrame, on: Columns) -> DataFrame:
         (name,) = on

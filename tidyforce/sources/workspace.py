@@ -44,9 +44,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: slower to write, and Spark learns the true size.
+    """Like ``checkpoint``, but as Parquet: slower to write, and about a quarter of the size.
 
-    Use it ahead of a join, so that a result that turns out small is broadcast.
+    Spark also learns the true size, so a result that turns out small can be broadcast.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "step")
