@@ -16,6 +16,20 @@ from tidyforce.session import build_session
 from tidyforce.sources.catalog import register_views
 from tidyforce.sources.releases import publish
 from tidyforce.sources.workspace import fresh_folder, scratch_scope
+from tidyforce.streaming.runner import DEFAULT_INTERVAL
+
+_OPTION_DETAILS = {
+    "any_layout": {"help": "match columns by header name and load them as text"},
+    "every": {
+        "help": f"keep running, with a batch at this interval; alone it means {DEFAULT_INTERVAL}",
+        "nargs": "?",
+        "const": DEFAULT_INTERVAL,
+    },
+    "files_per_batch": {"help": "how many files of each input one batch may take"},
+    "namespace": {"help": "the catalog database whose tables are replaced"},
+    "run_id": {"help": "a name for this load; a stopped run resumes only under the same name"},
+    "strict": {"help": "fail on an unreadable row instead of setting it aside"},
+}
 
 
 def import_csv_files(
@@ -66,7 +80,8 @@ def _parser() -> argparse.ArgumentParser:
             if default is inspect.Parameter.empty:
                 command.add_argument(option)
             elif option != "output":
-                command.add_argument(f"--{option.replace('_', '-')}", **_option_like(default))
+                details = _option_like(default) | _OPTION_DETAILS.get(option, {})
+                command.add_argument(f"--{option.replace('_', '-')}", **details)
     return parser
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyforce.functions.text import empty_to_null, match_key
-from tidyforce.operators.grouping import group_by, with_most
+from tidyforce.operators.grouping import count, group_by, summarize, with_most
 from tidyforce.operators.joins import lookup
 from tidyforce.operators.keys import Exact
 from tidyforce.plans.companies import named_reports
@@ -55,7 +55,7 @@ def evaluate(predictions: DataFrame) -> DataFrame:
 
 def _companies(reports: DataFrame) -> DataFrame:
     labelled = named_reports(reports).select("company", empty_to_null("industry").alias("industry"))
-    counted = group_by(labelled, ["company", Exact("industry")], reports=F.count("industry"))
+    counted = summarize(labelled, ["company", Exact("industry")], reports=count("industry"))
     companies = group_by(counted, ["company"], known_industry=with_most("industry", "reports"))
     held_out = F.pmod(F.xxhash64(match_key("company")), _FOLDS) == 0
     split = F.when(F.isnull("known_industry"), "missing").when(held_out, "test").otherwise("train")
