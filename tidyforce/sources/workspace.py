@@ -15,7 +15,8 @@ from tidyforce.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_stored_in_scope: ContextVar[list[Folder]] = ContextVar("stored_in_scope")
+# What ``store`` has written in each of the open scratch scopes, innermost first.
+_scopes: ContextVar[tuple[list[Folder], ...]] = ContextVar("scratch_scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,15 +44,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, *, outlive_scope: bool = False) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: slower to write, and about a quarter of the size.
 
-    Spark also learns the true size, so a result that turns out small can be broadcast.
+    Spark also learns the true size, so a result that turns out small can be broadcast. With
+    ``outlive_scope`` the table belongs to the ``scratch_scope`` around the innermost one, if any.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "step")
     rows.write.parquet(path)
-    _stored_in_scope.get([]).append(Folder(spark, path))
+    if owners := _scopes.get()[1 if outlive_scope else 0 :]:
+        owners[0].append(Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -62,10 +65,10 @@ def scratch_scope() -> Iterator[None]:
     So whatever is built on those must be published by then. Nothing else is ever removed.
     """
     folders: list[Folder] = []
-    outer = _stored_in_scope.set(folders)
+    outer = _scopes.set((folders, *_scopes.get()))
     try:
         yield
     finally:
-        _stored_in_scope.reset(outer)
+        _scopes.reset(outer)
         for folder in folders:
             folder.remove()
