@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyforce.llm import extraction, mixing, packing, quality, tokens, warc
+from tidyforce.llm import (
+    extraction,
+    jaccard,
+    language_model,
+    mixing,
+    packing,
+    quality,
+    secret_scan,
+    tokens,
+    toxicity,
+    warc,
+)
 from tidyforce.llm.expressions import in_fold, word_count
 from tidyforce.operators.joins import lookup
 from tidyforce.operators.keys import Exact
@@ -16,6 +27,7 @@ from tidyforce.sources.workspace import fresh_folder, store
 SEQUENCE_LENGTH = 2048
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
 SOURCE_WEIGHTS = (5, 2, 1)
+TOXIC_SCORE = 0.3
 MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
 
 
@@ -49,6 +61,60 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pack_documents(read_corpus_table(spark, sf_dir))
 
 
+def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The groups of documents whose five-word shingles are at least 75% alike."""
+    return jaccard.similar_components(read_corpus_table(spark, sf_dir))
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those of known shape."""
+    secrets = F.col("secrets")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter(secrets, lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return secret_scan.find_secrets(read_corpus_table(spark, sf_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+        F.sha2(listed(of_kind(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        listed(secrets).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How toxic each document is and where, learned without the labels of a held-out quarter."""
+    docs, held_out = read_corpus_table(spark, sf_dir), in_fold("doc_id", 4, 2)
+    labels = read_corpus_table(spark, sf_dir, "labels").where(~held_out)
+    return toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        F.to_json("offending").alias("offending"),
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """How likely each document is under a trigram model of all but a held-out seventh."""
+    docs, held_out = read_corpus_table(spark, sf_dir), in_fold("doc_id", 7, 2)
+    model = language_model.train_language_model(
+        docs.where(~held_out), output or fresh_folder(spark)
+    )
+    return language_model.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def archived_pages(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Archive all pages as WARC, then list the records as they are read back."""
     pages = read_corpus_table(spark, sf_dir, "pages")
