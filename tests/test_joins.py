@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, final_plan, fold, table
 from tidyforce.operators import skew
-from tidyforce.operators.joins import join_many, lookup
+from tidyforce.operators.joins import join_many, lookup, outer_lookup
 from tidyforce.operators.keys import Exact, Keys
 from tidyforce.session import using
 
@@ -67,11 +67,26 @@ def test_copies_that_make_up_most_of_a_table_are_spread_over_the_tasks(spark, ho
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_keys_beyond_the_bounded_hot_list_still_get_whole_results(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+def test_no_hot_key_is_left_off_a_list_that_is_too_long_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1)
     rows, details = inputs(spark)
-    assert skew.find_hot_keys(Keys(rows, ["name"]).attach(rows)).pieces.count() == 1
+    keyed = Keys(rows, ["name"]).attach(rows)
+    hot = skew.find_hot_keys(keyed)
+    assert hot.pieces.count() == 2
+    assert bag(hot.without(keyed).select("name")) == bag([("asa ",), ("Bo",)])
+    assert "Broadcast" not in final_plan(hot.only(keyed))
     assert lookup(rows, details, ["name"], "inner", nulls_match=True).count() == 16
+    assert outer_lookup(rows, details, ["name"]).count() == len(ROWS) + 1
+
+
+def test_millions_of_copies_in_a_tiny_file_are_split_under_default_settings(spark, tmp_path):
+    company = F.when(F.col("id") < 3, "Small").otherwise("Giant").alias("company")
+    spark.range(2_000_003).select(company).write.parquet(str(tmp_path / "copies"))
+    assert sum(file.stat().st_size for file in (tmp_path / "copies").iterdir()) < 100_000
+    ordinary, hot = skew.split_off_hot_groups(
+        spark.read.parquet(str(tmp_path / "copies")), ["company"]
+    )
+    assert (ordinary.count(), hot.count()) == (3, 2_000_000)
 
 
 @pytest.mark.usefixtures("at_any_size")

@@ -5,7 +5,8 @@ All of them keep the left side's columns and add the right side's, less its key
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,19 +58,19 @@ def broadcast_lookup(
 def outer_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """A full outer join to a table with one row per key. Null keys match.
 
-    Salted copies of a table row would look unmatched, so hot keys are joined by broadcast instead.
+    Salted copies of a table row would look unmatched, so hot keys are joined in two halves.
     """
     keys = _shared_keys(rows, table, on)
     if is_broadcast_size(table):
-        return _outer_by_broadcast(rows, table, on)
+        return _outer_in_halves(rows, table, on, broadcast_lookup)
     left, right = keys.attach(rows), keys.attach(table)
     hot = find_hot_keys(left)
     if not hot:
         return _join(left, right, keys, "full", nulls_match=True)
     ordinary = _join(hot.without(left), hot.without(right), keys, "full", nulls_match=True)
-    # The table has one row per hot key, and the number of those is bounded.
     hot_rows, hot_table = keys.detach(hot.only(left)), keys.detach(hot.only(right))
-    return ordinary.unionByName(_outer_by_broadcast(hot_rows, hot_table, on))
+    join = broadcast_lookup if hot.are_few else partial(lookup, nulls_match=True)
+    return ordinary.unionByName(_outer_in_halves(hot_rows, hot_table, on, join))
 
 
 def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -98,11 +99,13 @@ def _shared_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Keys:
     return keys
 
 
-def _outer_by_broadcast(rows: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Spark cannot broadcast for a full outer join, but it can for its two halves."""
-    found = broadcast_lookup(rows.select(*on), small, on, "left_semi").distinct()
-    unmatched = lookup(small, found, on, "left_anti", nulls_match=True).drop(*on)
-    return broadcast_lookup(rows, small, on).unionByName(unmatched, allowMissingColumns=True)
+def _outer_in_halves(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], join: Callable[..., DataFrame]
+) -> DataFrame:
+    """A full outer join can be neither broadcast nor salted, but its two halves can."""
+    found = join(rows.select(*on), table, on, "left_semi").distinct()
+    unmatched = lookup(table, found, on, "left_anti", nulls_match=True).drop(*on)
+    return join(rows, table, on).unionByName(unmatched, allowMissingColumns=True)
 
 
 def _join(

@@ -1,13 +1,13 @@
 """Positions, running totals and ranks over groups of any size.
 
 A plain window sends a whole group to one task, and a window without groups the whole table.
-Here the rows are range-partitioned into *slices* instead. Each slice works on its own rows, and
-only one small total per slice is carried into the later ones.
+Here the rows are cut into ranges, or *slices*, instead. Each slice works on its own rows, and only
+one small total per slice is carried into the later ones. The rows are shuffled once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from tidyforce.operators.grouping import group_by_key
 from tidyforce.operators.joins import broadcast_lookup, lookup
 from tidyforce.operators.keys import Exact, Keys
-from tidyforce.operators.sizing import partition_count
+from tidyforce.operators.sizing import shuffle_partitions
 from tidyforce.operators.skew import split_off_hot_groups
+from tidyforce.operators.slicing import Bounds
 from tidyforce.sources.workspace import checkpoint, store
 
-_SLICE, _INDEX, _ORIGIN = "_slice", "_index", "_origin"
+_SLICE, _INDEX, _ORIGIN, _STEP = "_slice", "_index", "_origin", "_step"
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _INDEX_MASK = (1 << 33) - 1
@@ -27,14 +28,26 @@ _INDEX_MASK = (1 << 33) - 1
 
 def sort_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """``orderBy`` that can split a long run of tied rows over several tasks."""
-    return rows.withColumn(_ORIGIN, F.spark_partition_id()).orderBy(*order, _ORIGIN).drop(_ORIGIN)
+    return _with_origin(rows).orderBy(*order, _ORIGIN).drop(_ORIGIN)
 
 
 def with_position(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
 ) -> DataFrame:
     """Sort all rows and number them consecutively, as an auto-increment id would."""
-    return _numbered(_sliced(rows, order), name, start).drop(_SLICE)
+    # The number of slices is stated, or Spark would merge slices of copies, which compress to very
+    # little. It draws their bounds at random, so the checkpoint makes all readers see the same.
+    ranged = _with_origin(rows).repartitionByRange(shuffle_partitions(rows), *order, _ORIGIN)
+    index = F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
+    sliced = checkpoint(
+        ranged.sortWithinPartitions(*order).select(
+            *rows.columns, F.spark_partition_id().alias(_SLICE), index.alias(_INDEX)
+        )
+    )
+    before = F.sum("count").over(Window.orderBy(_SLICE)) - F.col("count")
+    offsets = sliced.groupBy(_SLICE).count().select(_SLICE, (before + start).alias("_offset"))
+    position = F.col("_offset") + F.col(_INDEX)
+    return sliced.join(F.broadcast(offsets), _SLICE).select(*rows.columns, position.alias(name))
 
 
 def with_row_number(
@@ -50,9 +63,8 @@ def with_row_number(
 
     large, group = _with_group(hot, by)
     placed = with_position(large, [*group, *order], name)
-    # There is one start per hot key, and the number of those is bounded.
-    starts = placed.groupBy(group).agg(F.min(name).alias("_start"))
-    restarted = broadcast_lookup(placed, starts, group).select(
+    starts = store(placed.groupBy(group).agg(F.min(name).alias("_start")))
+    restarted = lookup(placed, starts, group, nulls_match=True).select(
         *rows.columns, (F.col(name) - F.col("_start") + 1).alias(name)
     )
     return numbered.unionByName(restarted)
@@ -61,23 +73,35 @@ def with_row_number(
 def with_running_total(
     rows: DataFrame, value: str, order: str, name: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``SUM(value) OVER (PARTITION BY by ORDER BY order)``. Tied rows share one total."""
+    """Add ``SUM(value) OVER (PARTITION BY by ORDER BY order)``. Tied rows share one total.
+
+    The rows between two bounds are a *step*, and so are those that tie with a bound. Every large
+    tie does, and as its rows need only their step's total, they can lie in any slice.
+    """
     grouped, group = _with_group(rows, by)
-    tie = [*group, Exact(order)]
-    sliced = _sliced(grouped, tie).withColumn(name, F.col(value))
-    carries = _carries(sliced, group, [name])
-    one_per_task = sliced.repartitionById(partition_count(rows), _SLICE)
-    totals = _plus_carries(_summed_in_slices(one_per_task, group, order, [name]), carries, group)
-
-    # Tied rows may reach over several slices. They then open the last of those, and the total
-    # there is the one for all of them. That makes at most one such total per slice.
-    openers = sliced.where(F.col(_INDEX) == 0).select(_SLICE, *tie)
-    opening_rows = broadcast_lookup(sliced, openers, [_SLICE, *tie], "left_semi")
-    openings = opening_rows.groupBy(_SLICE, *tie).agg(F.sum(name).alias(name))
-    latest = F.max_by(name, _SLICE).alias("_whole")
-    spanning = _plus_carries(openings, carries, group).groupBy(tie).agg(latest)
-    whole = F.coalesce("_whole", name).alias(name)
-    return broadcast_lookup(totals, spanning, tie).select(*rows.columns, whole)
+    stored = store(_with_origin(grouped))
+    bounds = Bounds(stored, [*group, order])
+    first, last = F.col("_first"), F.col("_last")
+    placed = stored.withColumns({"_first": bounds.passed(), "_last": bounds.passed(or_met=True)})
+    placed = placed.withColumns(
+        {_STEP: first + last, _SLICE: first + F.col(_ORIGIN) % (last - first + 1)}
+    )
+
+    steps = Window.partitionBy(*group).orderBy(_STEP)
+    total = F.sum(F.sum(value))
+    carries = placed.groupBy(_STEP, *group).agg(
+        total.over(steps.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        total.over(steps).alias("_through"),
+        (F.max(first < last) | (F.row_number().over(steps) > 1)).alias("_is_needed"),
+    )
+    # Only a step's first group can have begun earlier, so this leaves one row per step at most.
+    carries = carries.where("_is_needed")
+    within = F.sum(value).over(Window.partitionBy(_SLICE, _STEP, *group).orderBy(order))
+    summed = placed.repartitionById(bounds.slices, _SLICE).withColumn("_within", within)
+    carried = F.coalesce(F.col("_before") + F.col("_within"), "_before", "_within")
+    return broadcast_lookup(summed, carries, [_STEP, *group]).select(
+        *rows.columns, F.when(first < last, F.col("_through")).otherwise(carried).alias(name)
+    )
 
 
 def with_ranks(
@@ -89,34 +113,52 @@ def with_ranks(
     ties; and ``dense_rank_num``, which does not.
     """
     grouped, group = _with_group(rows, by)
-    tie = [*group, Exact(value)]
-    placed = _numbered(_sliced(grouped, [*group, F.desc(value), *tie_break]), "_position")
-    ties = placed.groupBy(tie).agg(
-        F.min(_SLICE).alias(_SLICE), F.min("_position").alias("_first"), F.count("*").alias("_tied")
+    stored = store(_with_origin(grouped))
+    bounds = Bounds(stored, [*group, value, *tie_break, _ORIGIN], descending={value})
+    placed = stored.withColumn(_SLICE, bounds.passed())
+
+    by_value = Window.partitionBy(_SLICE, *group).orderBy(F.desc(value))
+    in_slices = (
+        placed.repartitionById(bounds.slices, _SLICE)
+        .withColumn("_row", F.row_number().over(by_value.orderBy(F.desc(value), *tie_break)))
+        .withColumns({"_rank": F.rank().over(by_value), "_dense": F.dense_rank().over(by_value)})
     )
-    counters = {"_through": F.col("_tied"), "dense_rank_num": F.lit(1)}
-    counted = ties.withColumns(counters)
-    in_slices = _summed_in_slices(counted, group, F.desc(value), counters)
-    ranks = _plus_carries(in_slices, _carries(counted, group, counters), group).drop(_SLICE)
-    rank = F.col("_through") - F.col("_tied") + 1
-    return lookup(placed, store(ranks), tie, nulls_match=True).select(
+    # Only a slice's first group can have begun earlier, so there is one carry per slice at most.
+    carries = _rank_carries(placed, group, value).where("_rows_before > 0")
+    carried = broadcast_lookup(in_slices, carries, [_SLICE, *group])
+    return carried.fillna(0, ["_rows_before", "_values_before", "_tied_before"]).select(
         *rows.columns,
-        (rank + F.col("_position") - F.col("_first")).alias("row_num"),
-        rank.alias("rank_num"),
-        "dense_rank_num",
+        F.expr("_rows_before + _row AS row_num"),
+        F.expr("_rows_before + _rank - if(_rank = 1, _tied_before, 0) AS rank_num"),
+        F.expr("_values_before + _dense AS dense_rank_num"),
     )
 
 
 def top_ranked(rows: DataFrame, by: Sequence[str], value: str, n: int, name: str) -> DataFrame:
     """The rows with one of their group's ``n`` highest distinct values, and that dense rank.
 
-    Only distinct values are ranked, and each task passes on at most ``n`` of them per group, so
-    no task receives a whole group even if all of its rows tie. The rows are read twice.
+    The rows are read once, and each task passes on only its own best. Should a group still be hot
+    because its rows tie, only its distinct values are ranked.
     """
-    tie = [*by, Exact(value)]
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc(value)))
-    best = group_by_key(rows, tie).withColumn(name, rank).where(F.col(name) <= n)
-    return lookup(rows, store(best), tie, "inner", nulls_match=True)
+    grouped, group = _with_group(rows, by)
+
+    def best(candidates: DataFrame, *also_by: str) -> DataFrame:
+        rank = F.dense_rank().over(Window.partitionBy(*group, *also_by).orderBy(F.desc(value)))
+        return candidates.withColumn(name, rank).where(F.col(name) <= n)
+
+    candidates = store(best(_with_origin(grouped), _ORIGIN).select(grouped.columns))
+    ordinary, hot = split_off_hot_groups(candidates, group)
+    top = best(ordinary)
+    if hot is not None:
+        tie = [*group, Exact(value)]
+        values = store(best(group_by_key(hot, tie)))
+        top = top.unionByName(lookup(hot, values, tie, "inner", nulls_match=True))
+    return top.select(*rows.columns, name)
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    """The rows with their input partition, which tells exact copies apart."""
+    return rows.withColumn(_ORIGIN, F.spark_partition_id())
 
 
 def _with_group(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[Exact]]:
@@ -126,57 +168,33 @@ def _with_group(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[Exa
     return keys.detach(keys.attach(rows).withColumns(copies)), list(copies)
 
 
-def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """The rows in sorted slices of even size, each with its slice and its index in that.
+def _rank_carries(placed: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """What a group has in earlier slices: rows, greater values, and rows tied with its first here.
 
-    Their number is fixed, or Spark would merge slices of copies, which compress to very little.
-    It draws the bounds at random, so the checkpoint makes all readers see the same ones.
+    All come from one count per value. The windows see one row per slice and group.
     """
-    ranged = (
-        rows.withColumn(_ORIGIN, F.spark_partition_id())
-        .repartitionByRange(partition_count(rows), *order, _ORIGIN)
-        .sortWithinPartitions(*order)
+    lowest = F.min(F.struct(F.col(value).alias("value"), "count"))
+    parts = (
+        placed.groupBy(_SLICE, *group, value)
+        .count()
+        .groupBy(_SLICE, *group)
+        .agg(
+            F.sum("count").alias("rows"),
+            F.count("*").alias("values"),
+            F.max(value).alias("highest"),
+            lowest.alias("lowest"),
+        )
     )
-    index = F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
-    return checkpoint(
-        ranged.select(*rows.columns, F.spark_partition_id().alias(_SLICE), index.alias(_INDEX))
-    )
-
-
-def _numbered(sliced: DataFrame, name: str, start: int = 1) -> DataFrame:
-    """Turn indexes within slices into overall positions, with one broadcast row per slice."""
-    before = F.sum("count").over(Window.orderBy(_SLICE)) - F.col("count")
-    offsets = sliced.groupBy(_SLICE).count().select(_SLICE, (before + start).alias("_offset"))
-    position = F.col("_offset") + F.col(_INDEX)
-    numbered = sliced.join(F.broadcast(offsets), _SLICE).withColumn(name, position)
-    return numbered.drop("_offset", _INDEX)
-
-
-def _summed_in_slices(
-    sliced: DataFrame, group: Sequence[str], order: Column | str, columns: Iterable[str]
-) -> DataFrame:
-    """Replace ``columns`` with their running sums within each slice and group."""
-    within = Window.partitionBy(_SLICE, *group).orderBy(order)
-    return sliced.withColumns({name: F.sum(name).over(within) for name in columns})
-
-
-def _carries(sliced: DataFrame, group: Sequence[str], columns: Iterable[str]) -> DataFrame:
-    """The sums that a group brings along from earlier slices.
-
-    Only a slice's first group can have begun earlier, so there is at most one row per slice.
-    """
-    earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    sums = F.struct(*(F.sum(F.sum(name)).over(earlier).alias(name) for name in columns))
-    parts = sliced.groupBy(_SLICE, *group).agg(
-        sums.alias("_carry"), F.count("*").over(earlier).alias("_earlier_slices")
+    slices = Window.partitionBy(*group).orderBy(_SLICE)
+    tail = F.sum("lowest.count").over(Window.partitionBy(*group, "lowest.value").orderBy(_SLICE))
+    continues = F.lag("lowest.value").over(slices).eqNullSafe(F.col("highest"))
+    tied = parts.withColumn("tail", tail)
+    tied = tied.withColumn("_tied_before", F.when(continues, F.lag("tail").over(slices)))
+    repeated_values = F.count("_tied_before").over(slices)
+    return tied.select(
+        _SLICE,
+        *group,
+        (F.sum("rows").over(slices) - F.col("rows")).alias("_rows_before"),
+        (F.sum("values").over(slices) - F.col("values") - repeated_values).alias("_values_before"),
+        "_tied_before",
     )
-    return parts.where("_earlier_slices > 0").drop("_earlier_slices")
-
-
-def _plus_carries(sums: DataFrame, carries: DataFrame, group: Sequence[str]) -> DataFrame:
-    carry = F.col("_carry")
-    totals = {
-        name: F.coalesce(F.col(name) + carry[name], name, carry[name])
-        for name in carries.schema["_carry"].dataType.names
-    }
-    return broadcast_lookup(sums, carries, [_SLICE, *group]).withColumns(totals).drop("_carry")

@@ -1,38 +1,16 @@
-"""Choices that depend on the size of a DataFrame, made from Spark's statistics without a job."""
+"""What the session and Spark's statistics say about sizes, without running a job."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-_BYTES_PER_PARTITION = 1 << 20
-
 
 def is_broadcast_size(rows: DataFrame) -> bool:
     """Whether Spark's estimate for the rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= _broadcast_threshold(rows)
-
-
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether all tables behind the rows are together within the broadcast threshold."""
-    return _input_bytes(rows) <= _broadcast_threshold(rows)
+    return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's ``spark.sql.shuffle.partitions``."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def partition_count(rows: DataFrame) -> int:
-    """The session's shuffle partitions, or as few as one per core if the input is small."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(_input_bytes(rows) // _BYTES_PER_PARTITION, cores), shuffle_partitions(rows))
-
-
-def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))

@@ -10,15 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyforce.operators.keys import KEY_HASH, Keys
-from tidyforce.operators.sizing import has_small_input, shuffle_partitions
+from tidyforce.operators.sizing import shuffle_partitions
 from tidyforce.sources.tables import literal_rows
+from tidyforce.sources.workspace import store
 
 HOT_KEY_ROWS_SETTING = "spark.tidyforce.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
 
-# Bounds what is collected and broadcast. A key that misses the list takes the ordinary path, with
-# the same result, and holds less than a ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
+# A list of up to this many hot keys is collected and broadcast. A longer one is stored whole.
+MAX_BROADCAST_KEYS = 10_000
 
 # Counting this many rows of a key at the threshold estimates its size to about 5%.
 _COUNTED_AT_THRESHOLD = 400
@@ -32,20 +32,28 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class HotKeys:
-    """At most ``MAX_HOT_KEYS`` key hashes, each with the number of pieces to cut its rows into.
+    """Every hot key's hash, with the number of pieces to cut its rows into.
 
-    All methods take rows that carry ``KEY_HASH``.
+    The methods that take rows need them to carry ``KEY_HASH``.
     """
 
     pieces: DataFrame
+    are_few: bool
+
+    def sized(self, table: DataFrame) -> DataFrame:
+        """A table with one row per hot key, ready to join: broadcast if those are few.
+
+        Otherwise Spark goes by the table's size, and splits the hot partitions if it shuffles.
+        """
+        return F.broadcast(table) if self.are_few else table
 
     def only(self, rows: DataFrame) -> DataFrame:
         """The rows of the hot keys."""
-        return rows.join(F.broadcast(self.pieces), KEY_HASH, "left_semi").select(rows.columns)
+        return rows.join(self.sized(self.pieces), KEY_HASH, "left_semi").select(rows.columns)
 
     def without(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys."""
-        return rows.join(F.broadcast(self.pieces), KEY_HASH, "left_anti").select(rows.columns)
+        return rows.join(self.sized(self.pieces), KEY_HASH, "left_anti").select(rows.columns)
 
     def salt(self, rows: DataFrame, name: str) -> DataFrame:
         """Give each row the number of one of its key's pieces.
@@ -60,7 +68,7 @@ class HotKeys:
         return self._with_salt(rows, name, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
 
     def _with_salt(self, rows: DataFrame, name: str, salt: Column) -> DataFrame:
-        counted = rows.join(F.broadcast(self.pieces), KEY_HASH, "left").fillna({"_pieces": 1})
+        counted = rows.join(self.sized(self.pieces), KEY_HASH, "left").fillna({"_pieces": 1})
         return counted.select(*rows.columns, salt.alias(name))
 
 
@@ -69,10 +77,7 @@ def find_hot_keys(rows: DataFrame) -> HotKeys | None:
 
     This runs one job, which reads only the key columns and counts a random share of them. The
     estimate merely picks the way that a key's rows take; all rows are processed either way.
-    An input small enough to broadcast fits in any task, so it is not searched.
     """
-    if has_small_input(rows):
-        return None
     spark = rows.sparkSession
     threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     counted = min(threshold, _COUNTED_AT_THRESHOLD)
@@ -83,12 +88,14 @@ def find_hot_keys(rows: DataFrame) -> HotKeys | None:
         .groupBy(KEY_HASH)
         .count()
         .where(F.col("count") > counted)
-        .orderBy(F.desc("count"))
         .select(KEY_HASH, pieces.alias("_pieces"))
     )
-    found = hottest.take(MAX_HOT_KEYS)
+    found = hottest.take(MAX_BROADCAST_KEYS + 1)
+    if len(found) > MAX_BROADCAST_KEYS:
+        _log.warning("over %d keys are hot; raise %s", MAX_BROADCAST_KEYS, HOT_KEY_ROWS_SETTING)
+        return HotKeys(store(hottest), are_few=False)
     _log.info("%d keys have more than about %d rows", len(found), threshold)
-    return HotKeys(literal_rows(spark, found, hottest.schema)) if found else None
+    return HotKeys(literal_rows(spark, found, hottest.schema), are_few=True) if found else None
 
 
 def split_off_hot_groups(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
