@@ -14,9 +14,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidyforce.llm.expressions import array_sum
 from tidyforce.llm.frames import boxed, stores_result, unboxed
 from tidyforce.operators.joins import lookup
 from tidyforce.operators.keys import Exact
@@ -29,6 +30,9 @@ _SOURCE = Exact("source")
 _TOLERANCE = 1e-4
 _MAX_NEWTON_STEPS = 60
 
+# Rounding tries every combination of this many documents on each side of a queue's cut.
+_MARGIN = 5
+
 _log = logging.getLogger(__name__)
 
 
@@ -70,7 +74,7 @@ def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """
     planned = _join_sources(boxed(docs, **_inputs()), plan, "left")
     draw = _draw()
-    rounds_up = (draw <= F.col("last_draw")) | (draw == F.col("extra_draw"))
+    rounds_up = (draw < F.col("margin_start")) | F.array_contains("margin_draws", draw)
     copies = F.floor(_rate()) + F.when(rounds_up, 1).otherwise(0)
     return unboxed(
         planned,
@@ -191,7 +195,7 @@ def _draw() -> Column:
 
 
 def _with_rounding(sized: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add how far each source's queue fits its target, and the draw that best fills the rest."""
+    """Cut each source's queue at its target, and settle the margin around the cut by best fit."""
     size, draw, gap = F.col("size"), F.col("draw"), F.col("gap")
     queue = store(
         _join_sources(sized, sources)
@@ -206,12 +210,23 @@ def _with_rounding(sized: DataFrame, sources: DataFrame) -> DataFrame:
     queued = _join_sources(
         with_running_total(waiting, "size", "draw", "through", [_SOURCE]), store(gaps)
     )
-    fits = F.col("through") <= gap
-    fronts = queued.groupBy("source").agg(
-        F.max(F.when(fits, draw)).alias("last_draw"),
-        F.min(F.when(fits, gap - F.col("through")).otherwise(gap)).alias("gap"),
+    overshoot = F.col("through") - gap
+    from_the_cut = Window.partitionBy("source", overshoot > 0).orderBy(F.abs(overshoot))
+    margins = (
+        queued.withColumn("place", F.row_number().over(from_the_cut))
+        .where(F.col("place") <= _MARGIN)
+        .groupBy("source")
+        .agg(
+            F.min(draw).alias("margin_start"),
+            F.max(size - overshoot).alias("gap"),
+            F.sort_array(F.collect_list(F.struct(draw, size))).alias("margin"),
+        )
     )
-    helps = (F.isnull("last_draw") | (draw > F.col("last_draw"))) & (size < 2 * gap)
-    best = F.min(F.when(helps, F.struct(F.abs(gap - size), draw)))["draw"]
-    rounding = _join_sources(waiting, store(fronts)).groupBy("source", "last_draw")
-    return _join_sources(sources, rounding.agg(best.alias("extra_draw")), "left")
+
+    def combination(bits: Column) -> Column:
+        chosen = F.filter("margin", lambda _, index: F.getbit(bits, index) == 1)
+        return F.struct(F.abs(gap - array_sum(chosen["size"])), chosen["draw"].alias("draws"))
+
+    every = F.sequence(F.lit(0), F.pow(2, F.size("margin")).cast("int") - 1)
+    best = F.array_min(F.transform(every, combination))["draws"].alias("margin_draws")
+    return _join_sources(sources, margins.select("source", "margin_start", best), "left")
