@@ -45,7 +45,7 @@ class ToxicityModel:
         return -np.expm1(-total), -np.expm1(-hazards)
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, penalty: float = 1.0) -> ToxicityModel:
+def fit(texts: pa.Array, toxic: np.ndarray, penalty: float = 1.5) -> ToxicityModel:
     """Maximise the likelihood of the labels by Adam, with weights that are sparse and positive."""
     cues = _promising_cues(texts, toxic)
     if not len(cues):
@@ -97,7 +97,16 @@ def _promising_cues(texts: pa.Array, toxic: np.ndarray) -> pa.Array:
         in_toxic += _sums(cue, toxic[text], len(cues))
         in_clean += _sums(cue, ~toxic[text], len(cues))
     is_telling = in_toxic * np.sum(~toxic) >= _MIN_ODDS_RATIO * in_clean * np.sum(toxic)
-    return cues.filter((in_toxic >= _MIN_TOXIC_TEXTS) & is_telling)
+    kept = (in_toxic >= _MIN_TOXIC_TEXTS) & is_telling
+    support = dict(zip(cues.filter(kept).to_pylist(), in_toxic[kept]))
+    # A stem that finds no more toxic texts than a longer cue could only add false alarms.
+    needless = {
+        cue[:size]
+        for cue, count in support.items()
+        for size in range(len(cue.rstrip()))
+        if support.get(cue[:size]) == count
+    }
+    return pa.array(sorted(support.keys() - needless), pa.string())
 
 
 def _occurrences(texts: pa.Array, cues: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:

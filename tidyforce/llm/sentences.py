@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 
 from tidyforce.llm.batches import Words, split_words
 
-# A cue is the start of a word, so that inflected forms share it, or a whole word and a space.
-STEM_LENGTHS = (4, 5, 6, 7)
+# A cue is a whole word and a space, or the start of a longer word, which inflected forms share.
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OTHER_PUNCTUATION = "¡¿«»‘’“”„…–—"
@@ -52,7 +52,7 @@ def cues_of(vocabulary: pa.Array) -> list[pa.Array]:
     words = pc.utf8_lower(pc.utf8_trim(vocabulary.cast(pa.string()), _OTHER_PUNCTUATION))
     lengths = pc.utf8_length(words)
     stems = [
-        pc.if_else(pc.greater_equal(lengths, size), pc.utf8_slice_codeunits(words, 0, size), None)
+        pc.if_else(pc.greater(lengths, size), pc.utf8_slice_codeunits(words, 0, size), None)
         for size in STEM_LENGTHS
     ]
     return [pc.binary_join_element_wise(words, "", " "), *stems]
