@@ -43,8 +43,7 @@ def solve_relaxation(
     This is the revised simplex method. The dual prices of the widths feed a knapsack, and its best
     pattern enters the basis while it is worth more than the one bin that it costs.
     """
-    patterns, bins = _first_basis(widths, demand, capacity)
-    inverse = np.linalg.inv(patterns.T.astype(float))
+    patterns, bins, inverse = _first_basis(widths, demand, capacity)
     lower_bound = widths @ demand.astype(float) / capacity
     # Every basis is feasible, so the limit, which guards against cycling, can cost only padding.
     for _ in range(50 * len(widths)):
@@ -53,14 +52,13 @@ def solve_relaxation(
         lower_bound = max(lower_bound, prices @ demand / max(worth, 1))
         if bins.sum() <= lower_bound * (1 + gap) + _EPSILON:
             break
-        used = np.flatnonzero(pattern)
-        direction = inverse[:, used] @ pattern[used]
+        direction = _in_basis(inverse, pattern)
         shrinking = np.flatnonzero(direction > 1e-7)
         leaving = shrinking[np.argmin((bins[shrinking] + _EPSILON) / direction[shrinking])]
-        step, row = bins[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
+        step = bins[leaving] / direction[leaving]
         bins = np.maximum(bins - step * direction, 0)
-        inverse -= np.outer(direction, row)
-        patterns[leaving], bins[leaving], inverse[leaving] = pattern, step, row
+        patterns[leaving], bins[leaving] = pattern, step
+        _pivot(inverse, direction, leaving)
     return patterns, bins
 
 
@@ -82,8 +80,9 @@ def best_pattern(widths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple
 
 def _first_basis(
     widths: np.ndarray, demand: np.ndarray, capacity: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A greedy fractional solution. Each pattern uses up one width, so they are independent."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Greedy patterns, their bins and their inverse. Each uses up a width, so that exists."""
+    inverse = np.eye(len(widths))
     left, supply = demand.astype(float), np.full(len(widths), capacity)
     patterns, bins = np.zeros((len(widths), len(widths)), np.int64), np.zeros(len(widths))
     for _ in widths:
@@ -92,7 +91,20 @@ def _first_basis(
         spent = used[np.argmin(left[used] / pattern[used])]
         patterns[spent], bins[spent], supply[spent] = pattern, left[spent] / pattern[spent], 0
         left = np.maximum(left - bins[spent] * pattern, 0)
-    return patterns, bins
+        _pivot(inverse, _in_basis(inverse, pattern), spent)
+    return patterns, bins, inverse
+
+
+def _in_basis(inverse: np.ndarray, pattern: np.ndarray) -> np.ndarray:
+    # No threaded linear algebra: it can deadlock in a process that has forked to launch Spark.
+    used = np.flatnonzero(pattern)
+    return (inverse[:, used] * pattern[used]).sum(axis=1)
+
+
+def _pivot(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    row = inverse[leaving] / direction[leaving]
+    inverse -= np.outer(direction, row)
+    inverse[leaving] = row
 
 
 def _widest_first(widths: np.ndarray, supply: np.ndarray, room: int) -> np.ndarray:

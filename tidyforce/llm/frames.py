@@ -26,10 +26,9 @@ def unboxed(rows: DataFrame, **columns: Column) -> DataFrame:
     """The columns that ``boxed`` put away, and new ones, which replace any of the same name."""
     replaced = {name.lower() for name in columns}
     kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in replaced]
-    return rows.select(
-        *(F.col("row")[name].alias(name) for name in kept),
-        *(column.alias(name) for name, column in columns.items()),
-    )
+    # In two steps, or Spark could resolve a name in a new column to one that is being unpacked.
+    added = rows.select("row", *(column.alias(name) for name, column in columns.items()))
+    return added.select(*(added["row"][name].alias(name) for name in kept), *columns)
 
 
 def one_row_per_id(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:

@@ -43,6 +43,7 @@ FURNITURE_MARKS = frozenset(
 HEADER_MARKS = frozenset({"header"})
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -71,7 +72,7 @@ class Block:
 def read_blocks(html: str) -> list[Block]:
     """The non-empty blocks of a page, in order. Unclosed and stray tags are tolerated."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_HUGE_REFERENCE.sub("\ufffd", html))
     reader.close()
     reader.end_block()
     root, *elements = reader.elements
@@ -140,6 +141,10 @@ class _BlockReader(HTMLParser):
             if self.in_link:
                 self.link_characters += len(data.strip())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![...>`` as a comment, as browsers do, where the base class would raise."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
             self.blocks.append(Block(text, min(self.link_characters / len(text), 1), self.current))
