@@ -43,14 +43,16 @@ def pack_pieces(
         raise ValueError(f"the grain {grain} must divide the sequence length {max_length}")
     length = F.col("length")
     width = F.when(length.between(1, max_length), F.ceil(length / grain))
-    sized = store(boxed(pieces, width=width, draw=F.xxhash64(*key)))
+    working = {"length": length, "width": width, "draw": F.xxhash64(*key)}
+    # Pieces are numbered as they are stored, so that their ids can stay behind until the end.
+    sized = store(boxed(pieces, **working, piece=F.monotonically_increasing_id()))
     histogram = dict(sized.groupBy("width").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {max_length}")
     slots = _slots(histogram, max_length // grain) if histogram else []
 
-    row, rank = F.col("row"), F.col("rank")
-    ranked = with_position(sized, ["width", "draw", *(row[name] for name in key)], "rank", start=0)
+    rank = F.col("rank")
+    ranked = with_position(sized.drop("row"), ["width", "draw", "piece"], "rank", start=0)
     # There are a few slots per width, whatever the size of the corpus.
     slotted = ranked.join(
         F.broadcast(literal_rows(pieces.sparkSession, slots, StructType.fromDDL(_SLOTS))), "width"
@@ -58,8 +60,10 @@ def pack_pieces(
     placed = slotted.withColumn(
         "sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence")
     )
-    through = F.sum(row["length"]).over(Window.partitionBy("sequence_id").orderBy("draw", "rank"))
-    return unboxed(placed, sequence_id=F.col("sequence_id"), offset=through - row["length"])
+    through = F.sum(length).over(Window.partitionBy("sequence_id").orderBy("draw", "rank"))
+    places = placed.select("piece", "sequence_id", (through - length).alias("offset"))
+    joined = sized.select("piece", "row").join(places, "piece")
+    return unboxed(joined, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def assemble_sequences(placed: DataFrame, max_length: int, pad_id: int = 0) -> DataFrame:

@@ -42,8 +42,10 @@ def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, and its checksum.
+def pack_documents(
+    docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False
+) -> DataFrame:
+    """Where each piece of each document lies in the sequences, its checksum and, if asked, its ids.
 
     The folder of tokenizers defaults to the environment variable ``TOKENIZER_DIR``.
     """
@@ -51,9 +53,10 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     pieces = tokens.cut_pieces(
         docs, tokenizer, end_id=END_ID, max_length=SEQUENCE_LENGTH, by_word=True
     )
-    checksum = F.crc32("ids").alias("ids_crc32")
-    described = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return packing.pack_pieces(described, SEQUENCE_LENGTH)
+    checksum, ids = F.crc32("ids").alias("ids_crc32"), ["ids"] if with_ids else []
+    described = pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *ids)
+    placed = packing.pack_pieces(described, SEQUENCE_LENGTH)
+    return placed.select(*placed.drop("ids").columns, *ids)
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
