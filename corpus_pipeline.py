@@ -1,4 +1,4 @@
-"""From raw documents to the layout of training sequences, in five stages.
+"""From raw documents to token ids placed in training sequences, in five stages.
 
 Each stage takes a session, what the stage before it kept, and the folder of tables. All but the
 last return the columns that they were given. The operators' docstrings define the result for
@@ -50,7 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row, each copy anew, and place its pieces in sequences of 2,048 tokens."""
-    return pack_documents(docs)
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [
