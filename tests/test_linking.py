@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import unicodedata
 from collections import Counter
 from datetime import date, timedelta
 
@@ -100,6 +101,16 @@ def test_name_clusters_in_a_crowded_alphabet(spark):
     assert bag(name_clusters(reports)) == bag(expected)
 
 
+def test_name_clusters_with_a_final_sigma_and_hangul_in_both_forms(spark):
+    names = ["Ολυμπιακός", "ΟΛΥΜΠΙΑΚΟΣ", "ολυμπιακοσ", "한빛전자서비스", "한빛전자서비소", "한빛"]
+    names += [unicodedata.normalize("NFD", name) for name in names]
+    reports = records(spark, *({"company": name} for name in names))
+    expected = expected_clusters(reports)
+    assert sorted(size for *_, size in expected) == [1, 2, 2, 2, 2]
+    assert ("ολυμπιακοσ", 2, "ολυμπιακος", 2) in expected
+    assert bag(name_clusters(reports)) == bag(expected)
+
+
 def test_swapped_letters_are_two_edits(spark):
     reports = records(spark, {"company": "Northwind"}, {"company": "Northwidn"})
     assert {row.cluster_size for row in name_clusters(reports).collect()} == {1}

@@ -25,6 +25,19 @@ def test_match_key_agrees_with_unicode_decomposition(spark):
     assert list(map(text.literal_key, values)) == list(map(fold, values))
 
 
+def test_canonically_equal_east_asian_text_has_one_match_key(spark):
+    points = [*range(0xAC00, 0xD7A4), *range(0xF900, 0xFA6E), *range(0x2F800, 0x2FA1E)]
+    values = ["É " + "".join(map(chr, points[start::40])) for start in range(40)]
+    values += [unicodedata.normalize("NFD", value) for value in values]
+    assert evaluate(spark, values, text.match_key("value")) == list(map(fold, values))
+    assert list(map(text.literal_key, values)) == list(map(fold, values))
+
+
+def test_plain_spelling_is_exactly_the_decomposition_in_lower_case(spark):
+    values = [None, "", "Ολυμπιακός", "ΟΔΟΣ", "삼성", "İÅ"]
+    assert evaluate(spark, values, text.plain_spelling("value")) == list(map(fold, values))
+
+
 def test_match_key_keeps_spaces_nulls_and_other_scripts(spark):
     values = [None, "", " A\t ", "商会😀", "ΟΔΟΣ", "οδός"]
     keys = [None, "", " a\t ", "商会😀", "οδοσ", "οδοσ"]

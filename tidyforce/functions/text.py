@@ -11,11 +11,20 @@ import unicodedata
 from collections.abc import Iterable, Sequence
 from functools import cache
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode has no accented letters beyond its first two planes.
-_NON_ASCII_LETTERS = range(0x80, 0x20000)
+# Unicode has no letters with a decomposition beyond its first three planes.
+_NON_ASCII_LETTERS = range(0x80, 0x30000)
+
+# A Hangul syllable is numbered by its three letters, of which the last may be missing.
+_FIRST_SYLLABLE = 0xAC00
+_INITIALS, _VOWELS, _FINALS = range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3)
+_SYLLABLES = len(_INITIALS) * len(_VOWELS) * (len(_FINALS) + 1)
+# The syllables and the compatibility ideographs, which take a slower way than other letters.
+_EAST_ASIAN = r"[\uac00-\ud7a3\uf900-\ufaff\x{2f800}-\x{2fa1f}]"
 
 
 def quoted(name: str) -> str:
@@ -32,47 +41,83 @@ def _character_class(characters: Iterable[str]) -> str:
 
 
 @cache
-def _base_letters() -> dict[str, str]:
+def _base_letters(ideographs: bool = False) -> dict[str, str]:
     """Every precomposed lower-case letter with its base letter; Spark has no NFD function."""
-    bases = {"ς": "σ"}
-    for letter in map(chr, _NON_ASCII_LETTERS):
-        if unicodedata.decomposition(letter) and letter == letter.lower():
+    bases = {} if ideographs else {"ς": "σ"}
+    for letter in filter(unicodedata.decomposition, map(chr, _NON_ASCII_LETTERS)):
+        if letter == letter.lower() and ("IDEOGRAPH" in unicodedata.name(letter)) == ideographs:
             base = _without_marks(unicodedata.normalize("NFD", letter))
-            if len(base) == 1 and base != letter and "IDEOGRAPH" not in unicodedata.name(letter):
+            if len(base) == 1 and base != letter:
                 bases[letter] = base
     return bases
 
 
+def _translated_sql(text: str, bases: dict[str, str]) -> str:
+    return f"translate({text}, '{''.join(bases)}', '{''.join(bases.values())}')"
+
+
+def _hangul_letters_sql(text: str) -> str:
+    def letter(letters: range, index: str) -> str:
+        return f"substr('{''.join(map(chr, letters))}', {index} + 1, 1)"
+
+    number, endings = f"(ascii(_char) - {_FIRST_SYLLABLE})", len(_FINALS) + 1
+    letters = (
+        letter(_INITIALS, f"{number} DIV {len(_VOWELS) * endings}"),
+        letter(_VOWELS, f"{number} DIV {endings} % {len(_VOWELS)}"),
+        f"if({number} % {endings} = 0, '', {letter(_FINALS, f'{number} % {endings} - 1')})",
+    )
+    spelled = f"if({number} >= 0 AND {number} < {_SYLLABLES}, concat({', '.join(letters)}), _char)"
+    return f"array_join(transform(split({text}, ''), _char -> {spelled}), '')"
+
+
 def literal_key(text: str) -> str:
     """The match key of a constant, such as a prefix to look for."""
-    bases = _base_letters()
-    return _without_marks("".join(bases.get(char, char) for char in text.lower()))
+    return _without_marks(unicodedata.normalize("NFD", text.lower())).replace("ς", "σ")
 
 
-def match_key_sql(column: str) -> str:
-    """``match_key`` as Spark SQL text. ASCII values, the usual case, only get lower-cased."""
-    name, bases = quoted(column), _base_letters()
-    unaccented = f"translate(lower({name}), '{''.join(bases)}', '{''.join(bases.values())}')"
+def unaccented_sql(lowered: str) -> str:
+    """Spark SQL that turns lower-case text into its match key, which ASCII already is."""
+    east_asian = _hangul_letters_sql(_translated_sql(lowered, _base_letters(ideographs=True)))
+    text = f"if({lowered} RLIKE r'{_EAST_ASIAN}', {east_asian}, {lowered})"
     return (
-        f"CASE WHEN octet_length({name}) = length({name}) THEN lower({name}) "
-        rf"ELSE regexp_replace({unaccented}, r'\p{{M}}', '') END"
+        f"CASE WHEN octet_length({lowered}) = length({lowered}) THEN {lowered} "
+        rf"ELSE regexp_replace({_translated_sql(text, _base_letters())}, r'\p{{M}}', '') END"
     )
 
 
+def match_key_sql(column: str) -> str:
+    """``match_key`` as Spark SQL text."""
+    return unaccented_sql(f"lower({quoted(column)})")
+
+
 def match_key(column: str) -> Column:
     """The column in lower case and without accents, whether those were composed or not."""
     return F.expr(match_key_sql(column))
 
 
-def packed_match_keys_sql(columns: Sequence[str]) -> str:
-    """Spark SQL for one string that two rows share only if they share all these match keys.
+def plain_spelling(column: str) -> Column:
+    """The text decomposed, without marks and in lower case: a match key that is fit to be shown.
+
+    Unlike the key it keeps a final sigma. It runs in Python, so use it on distinct values.
+    """
+
+    @F.arrow_udf("string")
+    def spell(texts: pa.Array) -> pa.Array:
+        bare = pc.replace_substring_regex(pc.utf8_normalize(texts, "NFD"), r"\p{M}", "")
+        return pa.array([text and text.lower() for text in bare.to_pylist()], pa.string())
+
+    return spell(column)
+
+
+def packed_sql(columns: Sequence[str]) -> str:
+    """Spark SQL for the columns in lower case as one string, so that one pass unaccents them all.
 
-    A match key has no capitals, so those can stand for null and between keys without any doubt.
+    Capitals can then stand for null and between the columns without any doubt.
     """
-    keys = list(map(match_key_sql, columns))
-    if len(keys) == 1:
-        return keys[0]
-    return "concat_ws('S', " + ", ".join(f"coalesce({key}, 'N')" for key in keys) + ")"
+    texts = [f"lower({quoted(name)})" for name in columns]
+    if len(texts) == 1:
+        return texts[0]
+    return "concat_ws('S', " + ", ".join(f"coalesce({text}, 'N')" for text in texts) + ")"
 
 
 def equals(column: str, text: str) -> Column:

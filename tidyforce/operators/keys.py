@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql.types import StringType
 
-from tidyforce.functions.text import packed_match_keys_sql, quoted
+from tidyforce.functions.text import packed_sql, quoted, unaccented_sql
 
 KEY_HASH = "_key_hash"
 MATCH_KEYS = "_match_keys"
@@ -40,9 +40,12 @@ class Keys:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """The rows with their match keys and hash. Group or join them on ``compared``."""
-        packed = [f"{packed_match_keys_sql(self.loose)} AS {MATCH_KEYS}"] if self.loose else []
-        hashed = ", ".join(map(quoted, self.compared)) or "0"
-        return rows.selectExpr("*", *packed, f"xxhash64({hashed}) AS {KEY_HASH}")
+        hashed = f"xxhash64({', '.join(map(quoted, self.compared)) or 0}) AS {KEY_HASH}"
+        if not self.loose:
+            return rows.selectExpr("*", hashed)
+        packed = f"{packed_sql(self.loose)} AS _packed"
+        keys = f"{unaccented_sql('_packed')} AS {MATCH_KEYS}"
+        return rows.selectExpr("*", packed, keys, hashed).drop("_packed")
 
     def window(self) -> WindowSpec:
         """A window over each group, for rows that went through ``attach``."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyforce.functions.text import match_key
+from tidyforce.functions.text import match_key, plain_spelling
 from tidyforce.operators.components import as_nodes, connected_components
 from tidyforce.operators.grouping import count, summarize, with_most
 from tidyforce.operators.joins import lookup, with_whole_key
@@ -34,10 +34,11 @@ def name_clusters(reports: DataFrame, min_length: int = 8) -> DataFrame:
 
     Names shorter than ``min_length`` stay alone: one edit too easily makes them another name.
     """
+    spellings = named_reports(reports).groupBy("company").count()
     names = as_nodes(
-        named_reports(reports)
-        .groupBy(match_key("company").alias("company_name"))
-        .agg(F.count("*").alias("reports"))
+        spellings.select(plain_spelling("company").alias("company_name"), "count")
+        .groupBy("company_name")
+        .agg(F.sum("count").alias("reports"))
         .where("company_name != ''")
     )
     links = one_edit_links(names.where(F.length("company_name") >= min_length), "company_name")
