@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.support import bag, records
-from tidyforce.plans.label_variants import LABEL_COLUMNS, learn_rules
+from tidyforce.plans.label_variants import LABEL_COLUMNS, apply_rules, learn_rules, safe_rules
 from tidyforce.queries.enrichment import learn_label_variants, repair_label_variants
 from tidyforce.sources.tables import read_records
+from tidyforce.sources.workspace import store
 
 
 def learned(spark, reports):
@@ -42,6 +43,30 @@ def test_an_extension_is_a_variant_only_if_the_same_companies_use_its_stem(spark
     assert learned(spark, reports) == {"Solar Panels": ("Solar", "extension")}
 
 
+def test_stems_of_any_length_are_learned_but_places_and_lists_survive_the_repair(spark):
+    usual = [("Crypto", "Berlin", "Guinea"), ("HR", "Oslo", "Peru")]
+    rare = [("Crypto Asset Trading Platform", "Berlin, Paris", "Guinea-Bissau")]
+    rare += [("HR Tech", "Oslo", "Peru")]
+    reports = records(
+        spark,
+        *(
+            {"company": f"Firm {n}", **dict(zip(LABEL_COLUMNS, labels))}
+            for n in range(6)
+            for labels in (usual[n % 2], usual[n % 2], rare[n % 2])
+        ),
+    )
+    rules = store(learn_rules(reports))
+    assert bag(rules.select("variant", "canonical", "support", "share")) == bag(
+        [
+            ("Crypto Asset Trading Platform", "Crypto", 3, 1.0),
+            ("HR Tech", "HR", 3, 1.0),
+            ("Guinea-Bissau", "Guinea", 3, 1.0),
+        ]
+    )
+    repaired = apply_rules(reports, safe_rules(rules)).select(*LABEL_COLUMNS)
+    assert set(bag(repaired)) == {*usual, ("Crypto", "Berlin, Paris", "Guinea-Bissau")}
+
+
 def test_the_hand_written_rules_are_rediscovered(spark, medium_folder):
     rules = learn_label_variants(spark, medium_folder).collect()
     canonical = {rule.variant: rule.canonical for rule in rules}
@@ -63,4 +88,4 @@ def test_repairing_applies_each_rule_once_and_changes_nothing_else(spark, reques
         [canonical.get(cell, cell[1]) for cell in row.asDict().items()]
         for row in read_records(spark, folder).collect()
     ]
-    assert bag(repair_label_variants(spark, folder)) == bag(expected)
+    assert bag(repair_label_variants(spark, folder, place_extensions=True)) == bag(expected)

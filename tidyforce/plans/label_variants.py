@@ -3,7 +3,7 @@
 Two kinds of evidence are used. Spellings are variants if they have the same *core*: the label
 with wrongly decoded characters repaired, and without case, accents, padding or final periods.
 A core that merely extends a commoner one ("crypto assets", "crypto") is a variant only if the
-same companies use both, which keeps "nigeria" apart from "niger".
+same companies use both, which keeps "nigeria" apart from "niger". A list is never a variant.
 """
 
 from __future__ import annotations
@@ -22,11 +22,12 @@ from tidyforce.plans.companies import named_reports
 from tidyforce.sources.workspace import checkpoint, store
 
 LABEL_COLUMNS = ("industry", "location", "country")
+# A longer place name is often another place, so those extensions are applied only on request.
+PLACE_COLUMNS = ("location", "country")
 
-# An extension adds at most this many words to a stem of at least this many characters.
-_MAX_ADDED_WORDS, _MIN_STEM_LENGTH = 2, 4
-# At least this many of its companies have other reports, and this share of those use the stem.
-_MIN_COMPANIES, _MIN_STEM_SHARE = 2, 1 / 3
+_LIST_SEPARATOR = "[,;/|]"
+# This many of an extension's companies have other reports, and this share of those use the stem.
+_MIN_COMPANIES, _MIN_STEM_SHARE = 2, 0.333333
 
 # What a conversion leaves in place of a letter that it cannot represent.
 _LOST_LETTER = r"[?\ufffd]"
@@ -37,7 +38,9 @@ _COLUMN, _LABEL, _CORE = Exact("column_name"), Exact("label"), Exact("core")
 def learn_rules(reports: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     """One proposed rule per variant spelling: its ``canonical`` label and the ``kind`` of fault.
 
-    The canonical label is the commonest ungarbled spelling, and is never a variant itself.
+    The canonical label is the commonest ungarbled spelling, and is never a variant itself. An
+    extension shows its evidence: its ``support`` in companies, and the ``share`` of their other
+    reports that use the canonical label.
     """
     spellings = store(_spellings(reports, columns))
     soundest = F.struct("is_garbled", -F.col("variant_rows"), _LABEL)
@@ -67,10 +70,17 @@ def learn_rules(reports: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> D
             kind.alias("kind"),
             "variant_rows",
             "canonical_rows",
+            "support",
+            "share",
         )
     )
 
 
+def safe_rules(rules: DataFrame) -> DataFrame:
+    """The rules that need no review: all but the extensions of places."""
+    return rules.where((F.col("kind") != "extension") | ~F.col(_COLUMN).isin(*PLACE_COLUMNS))
+
+
 def apply_rules(
     reports: DataFrame, rules: DataFrame, columns: Sequence[str] = LABEL_COLUMNS
 ) -> DataFrame:
@@ -112,21 +122,27 @@ def _with_lost_letters(spellings: DataFrame) -> DataFrame:
 
 
 def _commoner_stems(cores: DataFrame) -> DataFrame:
-    """For each core, the commonest core that it starts with, if that is commoner than itself."""
-    last_words = F.substring_index(_CORE, " ", -(_MAX_ADDED_WORDS + 1))
-    shortest = F.greatest(F.length(_CORE) - F.length(last_words), F.lit(_MIN_STEM_LENGTH))
-    lengths = F.explode(F.sequence(shortest, F.length(_CORE) - 1))
+    """For each core, every commoner core that it starts with and does not merely list first.
+
+    Prefixes are cut only at the lengths that cores have, and travel as hashes, so long labels
+    stay cheap. Labels of n characters in all have fewer than the root of 2n distinct lengths.
+    """
+    lengths = store(cores.groupBy(_COLUMN).agg(F.collect_set(F.length(_CORE)).alias("lengths")))
+    shorter = F.explode(F.filter("lengths", lambda length: length < F.length(_CORE)))
+    hashed = cores.withColumn("core_hash", F.xxhash64(_COLUMN, _CORE))
     prefixes = (
-        cores.where(F.length(_CORE) > _MIN_STEM_LENGTH)
-        .withColumn("length", lengths)
-        .select(_COLUMN, _CORE, "core_rows", F.left(_CORE, "length").alias("stem"))
+        lookup(hashed, lengths, [_COLUMN])
+        .select("*", shorter.alias("length"))
+        .select("core_hash", F.xxhash64(_COLUMN, F.left(_CORE, "length")).alias("stem_hash"))
     )
-    stems = cores.selectExpr(_COLUMN, "core AS stem", "core_rows AS stem_rows")
+    stems = hashed.selectExpr("core_hash AS stem_hash", "core AS stem", "core_rows AS stem_rows")
+    added = F.substr(_CORE, F.length("stem") + 1)
     return (
-        lookup(prefixes, stems, [_COLUMN, Exact("stem")], "inner")
+        lookup(prefixes, stems, ["stem_hash"], "inner")
+        .join(hashed, "core_hash")
+        .where(F.startswith(_CORE, "stem") & ~added.rlike(_LIST_SEPARATOR))
         .where("stem_rows > core_rows")
-        .groupBy(_COLUMN, _CORE)
-        .agg(with_most("stem", "stem_rows").alias("stem"))
+        .select(_COLUMN, _CORE, "stem", "stem_rows")
     )
 
 
@@ -139,7 +155,7 @@ def _company_cores(reports: DataFrame, columns: Sequence[str], spellings: DataFr
 
 
 def _confirmed(stems: DataFrame, uses: DataFrame) -> DataFrame:
-    """The stems that an extension's companies use in much of the rest of their reports."""
+    """For each extension, the commonest stem that its companies use in many other reports."""
     totals = uses.groupBy("company", _COLUMN).agg(F.sum("uses").alias("all_uses"))
     stem_uses = uses.withColumnsRenamed({_CORE: "stem", "uses": "stem_uses"})
     share = F.try_divide(F.zeroifnull("stem_uses"), F.col("all_uses") - F.col("uses"))
@@ -148,9 +164,11 @@ def _confirmed(stems: DataFrame, uses: DataFrame) -> DataFrame:
         .join(totals, ["company", _COLUMN])
         .join(stem_uses, ["company", _COLUMN, "stem"], "left")
         .groupBy(stems.columns)
-        .agg(F.count(share).alias("companies"), F.avg(share).alias("share"))
-        .where((F.col("companies") >= _MIN_COMPANIES) & (F.col("share") >= _MIN_STEM_SHARE))
-        .select(stems.columns)
+        .agg(F.count(share).alias("support"), F.round(F.avg(share), 6).alias("share"))
+        .where((F.col("support") >= _MIN_COMPANIES) & (F.col("share") >= _MIN_STEM_SHARE))
+        .groupBy(_COLUMN, _CORE)
+        .agg(F.min(F.struct(-F.col("stem_rows"), "stem", "support", "share")).alias("best"))
+        .select(_COLUMN, _CORE, "best.stem", "best.support", "best.share")
     )
     # No rule may lead to a label that is a variant itself.
     extensions = confirmed.selectExpr(_COLUMN, "core AS stem")

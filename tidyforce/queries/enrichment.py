@@ -43,7 +43,11 @@ def learn_label_variants(spark: SparkSession, folder: str) -> DataFrame:
     return label_variants.learn_rules(read_records(spark, folder))
 
 
-def repair_label_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """The records with all learned repair rules applied."""
+def repair_label_variants(
+    spark: SparkSession, folder: str, place_extensions: bool = False
+) -> DataFrame:
+    """The records with the learned repair rules applied."""
     records = read_records(spark, folder)
-    return label_variants.apply_rules(records, store(label_variants.learn_rules(records)))
+    rules = store(label_variants.learn_rules(records))
+    chosen = rules if place_extensions else label_variants.safe_rules(rules)
+    return label_variants.apply_rules(records, chosen)
