@@ -8,7 +8,10 @@ from decimal import Decimal
 import pytest
 
 from tests.support import bag, final_plan, table
+from tidyforce.jobs.layoffs import report_from_feeds
 from tidyforce.plans import cleaning, feeds, reports
+from tidyforce.queries.quality import multi_location_double_counts
+from tidyforce.queries.reports import layoffs_by_stage
 from tidyforce.schemas import COMPANY_FIXES, LAYOFF_FEED_A, LAYOFF_RECORDS
 from tidyforce.session import using
 from tidyforce.sources.tables import read_feeds, read_table
@@ -44,9 +47,14 @@ CLEANED = [
 
 
 @pytest.fixture
-def raw(spark):
+def both_feeds(spark):
     all_text = ", ".join(f"{name} string" for name in LAYOFF_FEED_A.names[:-1])
-    return feeds.stacked(table(spark, LAYOFF_FEED_A, FEED_A), table(spark, all_text, FEED_B))
+    return table(spark, LAYOFF_FEED_A, FEED_A), table(spark, all_text, FEED_B)
+
+
+@pytest.fixture
+def raw(both_feeds):
+    return feeds.stacked(*both_feeds)
 
 
 @pytest.fixture
@@ -114,6 +122,59 @@ def test_reports_on_the_worked_case(spark):
     )
 
 
+def test_from_the_feeds_to_all_reports_and_on_from_the_published_table(
+    spark, both_feeds, no_fixes, output
+):
+    top = [("BOLT", "2023", 260), ("Acme", "2023", 100), ("Cog", "2023", 100)]
+    top += [("Acme", "2024", 30), ("Eon", "2024", None)]
+    by_label = {
+        "extremes": {"count": 130, "fraction": 1},
+        "industry": {"Crypto": 260, "Retail": 130, "Food": 100, "Media": 7, "Energy": None},
+        "stage": {"Unknown": 290, "Seed": 107, "Series B": 100},
+        "stage_fraction": {"Seed": 3 * QUARTER, "Unknown": QUARTER, "Series B": Decimal("0.1")},
+        "month": {"2023-03": 360, "2023-05": 100, "2024-01": 30, "2024-02": None},
+        "cumulative": {"2023-03": 360, "2023-05": 460, "2024-01": 490, "2024-02": 490},
+        "summary": dict.fromkeys(["records", "companies", "non_null_stages", "locations"], 7)
+        | {"non_null_layoffs": 6, "non_null_funds": 5},
+    }
+    with_detail = {
+        "span": [("2023-03-06", "2024-02-01", None)],
+        "country_industry": [
+            ("Germany", "Crypto", 260),
+            (US, "Retail", 130),
+            ("Norway", "Food", 100),
+            ("Peru", "Media", 7),
+            ("Sweden", "Energy", None),
+        ],
+        "company_year": [*top, ("Dyn", None, 7)],
+        "top_five": top,
+    }
+    expected = [(name, *row) for name, rows in with_detail.items() for row in rows]
+    expected += [(name, k, None, v) for name, rows in by_label.items() for k, v in rows.items()]
+    release = report_from_feeds(*both_feeds, no_fixes, output)
+    stacked = reports.long_form({name: release.read(name) for name in release.schemas})
+    assert bag(stacked) == bag(expected)
+
+    assert dict(layoffs_by_stage(spark, output).collect()) == by_label["stage"]
+    doubles = multi_location_double_counts(spark, f"{output}/cleaned")
+    assert doubles.collect() == [("BOLT", MARCH_20, 130, 2, 2, 130)]
+
+
+@pytest.mark.usefixtures("at_any_size")
+def test_a_change_set_pairs_layoffs_loosely_and_lists_only_differences(spark):
+    old = [CLEANED[1], CLEANED[4], CLEANED[5]]
+    new = [("ÁCME", *CLEANED[1][1:6], "UNKNOWN", US, None), ("DYN", *CLEANED[5][1:8], 2)]
+    new.append(CLEANED[6])
+    changes = cleaning.change_set(*(table(spark, LAYOFF_RECORDS, rows) for rows in (old, new)))
+    assert bag(changes.select("company", "change", "old_funds", "new_funds", "new_stage")) == bag(
+        [
+            ("Cog", "removed", 5, None, None),
+            ("DYN", "revised", 1, 2, "Seed"),
+            ("Eon", "added", None, None, "Seed"),
+        ]
+    )
+
+
 @pytest.mark.parametrize("threshold", ["10MB", "-1"], ids=["small_fixes", "large_fixes"])
 def test_the_reports_are_shuffled_once(spark, small_folder, threshold):
     raw = feeds.stacked(*read_feeds(spark, small_folder))

@@ -7,10 +7,12 @@ from datetime import date
 
 import pytest
 
-from tests.support import bag, records, table
+from tests.support import bag, records, table, write_tables
+from tidyforce.cli import main
 from tidyforce.jobs import layoffs
 from tidyforce.operators.constraints import ConstraintError
 from tidyforce.plans import cleaning, reports
+from tidyforce.queries.cleaning import upsert_feed_into_records
 from tidyforce.schemas import COMPANY_FIXES, LAYOFF_FEED_A
 from tidyforce.sources.releases import latest_release, read_published
 
@@ -109,6 +111,64 @@ def test_ranking_resumes_from_the_finished_cleaning_of_the_same_load(
     assert companies(release.read("top_companies")) == ["Acme", "Cog"]
 
 
+@pytest.mark.parametrize(
+    ("change", "cleanings", "ranked"),
+    [
+        ("nothing", 1, [("Cog", 2023), ("Acme", 2023)]),
+        ("feed", 2, [("Acme", 2023)]),
+        ("fixes", 2, [("Cog", 2020), ("Acme", 2023)]),
+    ],
+)
+def test_an_unnamed_run_resumes_only_if_feeds_and_fixes_are_unchanged(
+    spark, feed_a, feed_b, fixes, output, monkeypatch, change, cleanings, ranked
+):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(reports, "top_companies", stop)
+        layoffs.rank_from_feeds(feed_a, feed_b, fixes, output)
+    feed_b = feed_b.where("company != 'Cog'") if change == "feed" else feed_b.repartition(2)
+    if change == "fixes":
+        fixes = table(spark, COMPANY_FIXES, [("Cog", None, None, date(2020, 1, 1), None)])
+    release = layoffs.rank_from_feeds(feed_a, feed_b, fixes, output)
+    assert latest_release(spark, f"{output}/cleaned").number == cleanings
+    assert bag(release.read("top_companies").select("company", "layoff_year")) == bag(ranked)
+
+
+def test_two_upserts_of_different_feeds_keep_both_sets_of_inserts(spark, tmp_path, output):
+    for name in ("Cog", "Dyn"):
+        tables = {
+            "layoff_records": [("Acme", *[None] * 8)],
+            "layoff_feed_b": [(name, "Pisa", "5", "1/3/2023", *[None] * 7)],
+        }
+        stored = upsert_feed_into_records(spark, write_tables(tmp_path / name, tables), output)
+    outcomes = dict(stored.select("company", "outcome").collect())
+    assert outcomes == {"Acme": "unchanged", "Cog": "unchanged", "Dyn": "inserted"}
+
+
+def test_csv_files_of_different_layouts_are_cleaned_together(spark, fixes, tmp_path, output):
+    files = {
+        "a.csv": "company,total_laid_off,layoff_date\nAcme, 9.5 ,1/2/2023\nBolt,~5,\nCog\n",
+        "b.csv": "LAYOFF_DATE,Industry,Company\n01/02/2023,Food,ACME\n",
+        "c.csv": "colour\nred\n",
+    }
+    (folder := tmp_path / "in").mkdir()
+    for name, content in files.items():
+        (folder / name).write_text(content)
+    fixes.write.parquet(str(tmp_path / "fixes"))
+
+    def stored(name, *columns):
+        return read_published(spark, output, name).select(*columns).collect()
+
+    main(["clean_csv_files", str(folder), str(tmp_path / "fixes"), "--output", output])
+    assert stored("layoffs", "company", "industry", "total_laid_off") == [("ACME", "Food", 10)]
+    assert stored("quarantine", "file_name", "reason") == [("a.csv", "unreadable total_laid_off")]
+    assert stored("bad_lines", "file_name", "reason") == [("a.csv", "wrong number of fields")]
+    assert stored("rejected_files", "*") == [("c.csv", "header shares no column")]
+
+    (folder / "b.csv").write_text(files["a.csv"])
+    layoffs.clean_csv_folder(str(folder), fixes, output)
+    assert stored("layoffs", "company", "industry", "total_laid_off") == [("Acme", None, 10)]
+
+
 def test_ranking_after_a_finished_run_cleans_afresh(feed_a, feed_b, fixes, output):
     layoffs.rank_from_feeds(feed_a, feed_b, fixes, output)
     release = layoffs.rank_from_feeds(feed_a, feed_b.limit(0), fixes, output)

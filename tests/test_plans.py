@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, bag, final_plan, table
-from tidyforce.operators import components
+from tidyforce.operators import components, ordering
 from tidyforce.operators.conform import conform
 from tidyforce.operators.dedup import surplus_rows
 from tidyforce.operators.mutate import upsert
@@ -69,6 +69,37 @@ def test_every_join_is_an_equi_join_and_no_row_passes_through_python(spark, smal
     assert not re.search("Cartesian|NestedLoop|Python|MapInArrow", plan)
 
 
+@pytest.mark.parametrize("name", ["running_payroll_by_gender", "salary_ranks_by_gender"])
+def test_sliced_rows_are_shuffled_once_and_their_carries_come_from_one_more_scan(
+    spark, small_folder, name
+):
+    plan = final_plan(QUERIES[name](spark, small_folder))
+    of_the_rows, _, of_the_carries = plan.partition("BroadcastQueryStage")
+    assert (of_the_rows.count("Exchange"), of_the_rows.count("FileScan")) == (1, 1)
+    assert of_the_carries.count("FileScan") == 1 and "first_name" not in of_the_carries
+
+
+def test_filling_from_few_donors_reads_the_rows_once_more_without_a_shuffle(spark, small_folder):
+    plan = final_plan(QUERIES["fill_industry_from_company"](spark, small_folder))
+    assert plan.count("layoff_records") == 1 and "ShuffleQueryStage" not in plan
+
+
+def test_ranking_companies_scans_once_and_stores_only_each_tasks_best(
+    spark, small_folder, monkeypatch
+):
+    plans, store = [], ordering.store
+
+    def watched(rows):
+        plans.append(final_plan(rows))
+        return store(rows)
+
+    monkeypatch.setattr(ordering, "store", watched)
+    last = final_plan(QUERIES["top_companies_per_year"](spark, small_folder))
+    (stored,) = plans
+    assert (stored + last).count("layoff_records") == 1
+    assert stored.count("Exchange") == 2 and re.search("WindowGroupLimit .* Partial", stored)
+
+
 def typed(raw):
     return conform(raw, LAYOFF_RECORDS).rows
 

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tests.support import bag, table
+from tests.support import bag, table, write_tables
+from tidyforce.cli import main
 from tidyforce.jobs import staff
-from tidyforce.operators.constraints import ConstraintError
+from tidyforce.operators.constraints import ConstraintError, Constraints
 from tidyforce.plans import routines
+from tidyforce.queries import staff_changes
 from tidyforce.schemas import DEMOGRAPHIC_UPDATES, DEPARTMENTS, EMPLOYEE_SALARY, TABLES
-from tidyforce.sources.releases import latest_release
+from tidyforce.sources.releases import Release, latest_release, publish, read_published
+from tidyforce.sources.session_tables import SessionTable
 
+NOON = datetime(2026, 1, 1, 12)
 ROWS = {
     "employee_demographics": [
         (1, "é" * 50, None, 59, "Female", None),
@@ -85,31 +91,127 @@ def test_a_namespace_that_owns_data_is_not_replaced(spark, inputs, namespace, ou
     ("existing", "next_id"), [([], 1), ([(-4, "Old")], 1), ([(7, "Water")], 8)]
 )
 def test_new_departments_follow_the_greatest_positive_id(spark, output, existing, next_id):
-    departments = table(spark, DEPARTMENTS, existing)
-    release = staff.append_departments(departments, ["Zoo", "Water"], output)
+    publish(output, departments=table(spark, DEPARTMENTS, existing))
+    release = staff.append_departments(spark, ["Zoo", "Water"], output)
     added = [(next_id, "Zoo"), (next_id + 1, "Water")]
     assert bag(release.read("departments")) == bag(existing + added)
 
 
 @pytest.mark.parametrize("name", [None, "x" * 51])
 def test_a_bad_department_name_refuses_the_whole_append(spark, inputs, output, name):
+    before = publish(output, **inputs)
     with pytest.raises(ConstraintError, match="department_name"):
-        staff.append_departments(inputs["departments"], ["Zoo", name], output)
-    assert latest_release(spark, output) is None
+        staff.append_departments(spark, ["Zoo", name], output)
+    assert latest_release(spark, output).name == before.name
 
 
 def test_updates_and_the_purge_can_run_again_on_their_own_output(spark, inputs, output):
-    noon = datetime(2026, 1, 1, 12)
-    updates = table(spark, DEMOGRAPHIC_UPDATES, [(2, noon, 1, 61, None), (1, noon, 1, 30, None)])
-    people = inputs["employee_demographics"]
+    updates = table(spark, DEMOGRAPHIC_UPDATES, [(2, NOON, 1, 61, None), (1, NOON, 1, 30, None)])
+    publish(output, **inputs)
     for _ in range(2):
-        people = staff.apply_updates(people, updates, output).read("demographics")
+        people = staff.apply_updates(updates, output).read("employee_demographics")
         assert dict(people.select("employee_id", "age").collect()) == {1: 61, 2: 60, 3: None}
     for _ in range(2):
-        people = staff.purge_retirees(people, output).read("demographics")
+        people = staff.purge_retirees(spark, output).read("employee_demographics")
         assert [row.employee_id for row in people.collect()] == [3]
 
 
+def test_every_command_keeps_all_earlier_changes_in_all_three_tables(
+    spark, tmp_path, namespace, output
+):
+    ana, bo = (1, "Ana", "Doe", 30, "Female", None), (2, "Bo", "Poe", 60, "Male", None)
+    post, new_post = (2, "Bo", "Poe", "Aide", 10, 1), (5, "Eve", "Roe", "Clerk", 20, 1)
+    raw = {
+        "employee_demographics": [ana, bo],
+        "employee_salary": [post],
+        "departments": [(1, "Fleet")],
+        "salary_inserts": [(1, NOON, *new_post), (1, NOON, *new_post), (2, NOON, *post)],
+        "demographic_updates": [(1, NOON, 2, 40, None), (2, NOON, 5, 25, None)],
+    }
+    folder = write_tables(tmp_path / "in", raw)
+    expected = {name: raw[name] for name in staff.STAFF_TABLES}
+
+    def run(command, *options, **changed):
+        main([command, folder, "--output", output, *options])
+        expected.update(changed)
+        for name, rows in expected.items():
+            stored = spark.table(f"{namespace}.{name}"), read_published(spark, output, name)
+            assert [(bag(t), t.columns) for t in stored] == [(bag(rows), TABLES[name].names)] * 2
+
+    def with_eve(age=None, gender=None):
+        return {"employee_demographics": [ana, (5, "Eve", "Roe", age, gender, None)]}
+
+    run("build_staff_database", "--namespace", namespace)
+    run("append_departments", "--names", "Zoo", departments=[(1, "Fleet"), (2, "Zoo")])
+    run("purge_retirees", employee_demographics=[ana])
+    run("hire_employees", **with_eve(), employee_salary=[post, new_post])
+    run("apply_demographic_updates", **with_eve(25))
+    spark.sql(f"DROP TABLE {namespace}.departments")
+    options = "--where", "first_name=ÉVE", "age=25", "--values", "gender=Other"
+    run("update_staff_where", *options, **with_eve(25, "Other"))
+    refused = read_published(spark, output, "insert_quarantine").select("insert_id", "reason")
+    assert refused.collect() == [(2, "employee_id duplicate_key")]
+
+
+def test_a_hire_that_stops_before_publishing_reaches_neither_table(
+    spark, small_folder, namespace, output, monkeypatch
+):
+    def sizes():
+        return [spark.table(f"{namespace}.{name}").count() for name in staff.STAFF_TABLES]
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    staff_changes.build_staff_database(spark, small_folder, output, namespace)
+    before = sizes()
+    monkeypatch.setattr(Release, "publish", stop)
+    with pytest.raises(InterruptedError):
+        staff_changes.hire_employees(spark, small_folder, output)
+    assert sizes() == before and latest_release(spark, output).number == 1
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        {"age": "old"},
+        {"age": 64.5},
+        {"age": 2**31},
+        {"birth_date": "1960"},
+        {"gender": "x" * 11},
+        {"employee_id": None},
+        {"employee_id": 2},
+    ],
+    ids=str,
+)
+def test_a_value_that_breaks_a_type_or_rule_refuses_the_update(spark, inputs, output, values):
+    publish(output, employee_demographics=inputs["employee_demographics"])
+    with pytest.raises(ConstraintError, match=next(iter(values))):
+        staff.update_where(spark, "employee_demographics", F.expr("age = 59"), values, output)
+    assert latest_release(spark, output).number == 1
+
+
+def test_an_update_skips_rows_whose_condition_is_unknown(spark, inputs, output):
+    publish(output, **inputs)
+    values = {"age": None, "birth_date": date(1960, 8, 24)}
+    release = staff.update_where(spark, "employee_demographics", F.expr("age < 60"), values, output)
+    changed = (1, "é" * 50, None, None, "Female", date(1960, 8, 24))
+    expected = [changed, *ROWS["employee_demographics"][1:]]
+    assert bag(release.read("employee_demographics")) == bag(expected)
+
+
+def test_a_declared_session_table_takes_inserts_and_refuses_overlong_rows(spark):
+    schema, rules = StructType.fromDDL("name string, n long"), Constraints(max_length={"name": 3})
+    visitors = SessionTable(spark, "visitors", schema, rules)
+    assert spark.table("visitors").collect() == []
+    names = [("😀😀😀",), ("abc ",), ("",), (None,), ("",)]
+    refused = visitors.insert(table(spark, "name string", names))
+    assert refused.collect() == [("abc ", None, "name too_long")]
+    assert visitors.insert(table(spark, "n int, name string", [(1, "Bo")])).isEmpty()
+    expected = [("😀😀😀", None), ("", None), (None, None), ("", None), ("Bo", 1)]
+    assert bag(spark.sql("SELECT * FROM visitors")) == bag(expected)
+    assert not spark.newSession().catalog.tableExists("visitors")
+
+
 def test_saved_queries_can_be_called_from_sql_and_redefined(spark, inputs):
     routines.define_salary_routines(inputs["employee_salary"])
     sizes = {bound: rows.count() for bound, rows in routines.large_salary_sets(spark).items()}

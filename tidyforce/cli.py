@@ -5,13 +5,16 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyforce.jobs.imports import import_folder
-from tidyforce.queries import all_queries
+from tidyforce.jobs.layoffs import clean_csv_folder
+from tidyforce.jobs.staff import STAFF_TABLES
+from tidyforce.queries import Query, all_queries
+from tidyforce.schemas import COMPANY_FIXES
 from tidyforce.session import build_session
 from tidyforce.sources.catalog import register_views
 from tidyforce.sources.releases import publish
@@ -26,9 +29,14 @@ _OPTION_DETAILS = {
         "const": DEFAULT_INTERVAL,
     },
     "files_per_batch": {"help": "how many files of each input one batch may take"},
+    "names": {"help": "the names of the departments to add"},
     "namespace": {"help": "the catalog database whose tables are replaced"},
+    "place_extensions": {"help": "also shorten places, such as Oslo Sentrum to Oslo"},
     "run_id": {"help": "a name for this load; a stopped run resumes only under the same name"},
     "strict": {"help": "fail on an unreadable row instead of setting it aside"},
+    "table": {"help": "the staff table to change", "choices": list(STAFF_TABLES)},
+    "values": {"help": "the new values", "metavar": "COLUMN=VALUE", "required": True},
+    "where": {"help": "what a row must have", "metavar": "COLUMN=VALUE", "required": True},
 }
 
 
@@ -39,6 +47,14 @@ def import_csv_files(
     return import_folder(spark, folder, output or fresh_folder(spark), any_layout).read("records")
 
 
+def clean_csv_files(
+    spark: SparkSession, folder: str, fixes: str, output: str | None = None
+) -> DataFrame:
+    """Turn CSV files of any layout, and a Parquet table of fixes, into clean layoffs."""
+    listed = spark.read.schema(COMPANY_FIXES).parquet(fixes)
+    return clean_csv_folder(folder, listed, output or fresh_folder(spark)).read("layoffs")
+
+
 def sql(spark: SparkSession, folder: str, statement: str) -> DataFrame:
     """Run one Spark SQL statement over the tables; match_key(text) ignores case and accents."""
     register_views(spark, folder)
@@ -46,11 +62,14 @@ def sql(spark: SparkSession, folder: str, statement: str) -> DataFrame:
 
 
 @scratch_scope()
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and show the first rows of its result."""
+def main(
+    arguments: Sequence[str] | None = None, queries: Mapping[str, Query] | None = None
+) -> None:
+    """Run one command, of ``queries`` if those are given, and show the first rows of its result."""
+    own = {command.__name__: command for command in (import_csv_files, clean_csv_files, sql)}
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tidyforce").setLevel(logging.INFO)
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(queries or own | all_queries()).parse_args(arguments))
     query, shown, master = options.pop("query"), options.pop("show"), options.pop("master")
     result_folder = options.pop("result_folder", None)
     result = query(build_session(master), **options)
@@ -59,10 +78,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(shown, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(queries: Mapping[str, Query]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidyforce", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, query in {"import_csv_files": import_csv_files, "sql": sql, **all_queries()}.items():
+    for name, query in queries.items():
         command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
         command.set_defaults(query=query)
         command.add_argument("folder", help="the folder to read from")

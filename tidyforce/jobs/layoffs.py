@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tidyforce.operators.compare import have_same_rows
 from tidyforce.operators.conform import conform, shared_columns
 from tidyforce.operators.constraints import ConstraintError
 from tidyforce.operators.dedup import keep_best
 from tidyforce.operators.mutate import upsert
 from tidyforce.plans import cleaning, companies, count_model, feeds, industry_model, reports
 from tidyforce.plans.cleaning import DEFAULT_RULES, MEASURES, LabelRules
-from tidyforce.schemas import DATE, LAYOFF_RECORDS
-from tidyforce.sources.releases import Release, latest_release, new_release, publish
+from tidyforce.plans.quality import table_summary
+from tidyforce.schemas import DATE, LAYOFF_FEED_A, LAYOFF_RECORDS
+from tidyforce.sources.csv_files import parse_by_header, read_lines
+from tidyforce.sources.releases import Release, amend, latest_release, new_release, publish
+from tidyforce.sources.tables import CLEANED_FOLDER
 from tidyforce.sources.workspace import scratch_scope, store
 
 # A later report revises the stored ones that it matches in these columns.
 UPSERT_KEY = ("company", "location", DATE)
 
+_STAGED = ("staged_a", "staged_b", "staged_fixes")
+
 
 def merge_feeds(feed_a: DataFrame, feed_b: DataFrame, output: str) -> Release:
     """Publish the feeds' distinct union as ``merged``, with staged copies and a quarantine."""
-    release, feed_a, feed_b = _stage(feed_a, feed_b, output)
+    release, (feed_a, feed_b) = _stage(output, feed_a, feed_b)
     return release.write(
         merged=feeds.merged(feed_a, feed_b), quarantine=conform(feed_b, feed_a.schema).rejected
     ).publish()
@@ -50,11 +58,11 @@ def clean_feeds(
     run_id: str | None = None,
     strict: bool = False,
 ) -> Release:
-    """The main job: publish the cleaned ``layoffs``, with staged copies of the feeds.
+    """The main job: publish the cleaned ``layoffs``, with staged copies of the inputs.
 
     Unreadable rows go to ``quarantine``. If ``strict``, they fail the job instead.
     """
-    release, feed_a, feed_b = _stage(feed_a, feed_b, output)
+    release, (feed_a, feed_b, fixes) = _stage(output, feed_a, feed_b, fixes)
     release.write(
         layoffs=cleaning.clean(feeds.stacked(feed_a, feed_b), fixes, rules),
         quarantine=feeds.unreadable_reports(feed_a, feed_b),
@@ -64,36 +72,68 @@ def clean_feeds(
     return release.publish(run_id=run_id)
 
 
+@scratch_scope()
+def clean_csv_folder(
+    folder: str, fixes: DataFrame, output: str, line_end: str | None = None
+) -> Release:
+    """Import the CSV files in and below a folder, whatever their layouts, and clean all their rows.
+
+    Beside ``layoffs`` it publishes the imported ``records``, and the ``rejected_files``, the
+    ``bad_lines`` and the unreadable rows in ``quarantine``, each with its file and a reason.
+    """
+    spark = fixes.sparkSession
+    imported = parse_by_header(read_lines(spark, folder, line_end), LAYOFF_FEED_A.names)
+    release = new_release(spark, output).write(**imported._asdict())
+    records = release.read("records")
+    return release.write(
+        layoffs=cleaning.clean(store(conform(records, LAYOFF_FEED_A).rows), fixes),
+        quarantine=conform(records, LAYOFF_RECORDS).rejected,
+    ).publish()
+
+
 @scratch_scope()
 def rank_from_feeds(
     feed_a: DataFrame, feed_b: DataFrame, fixes: DataFrame, output: str, run_id: str | None = None
 ) -> Release:
     """Clean into ``output/cleaned``, then publish ``top_companies`` in ``output/report``.
 
-    If the last run stopped between the two, this one keeps its cleaning and only reports. Name
-    each load with a ``run_id``, such as its day, so that it never takes over from another load.
+    If the last run stopped between the two, this one keeps its cleaning and only reports, provided
+    that the feeds and fixes still hold the same rows and the ``run_id`` is the same.
     """
-    spark = feed_a.sparkSession
-    cleaned = latest_release(spark, f"{output}/cleaned")
-    report = latest_release(spark, f"{output}/report")
-    awaits_report = cleaned and not (report and report.notes["source"] == cleaned.name)
-    if not (awaits_report and cleaned.notes["run_id"] == run_id):
-        cleaned = clean_feeds(feed_a, feed_b, fixes, f"{output}/cleaned", run_id=run_id)
-    release = new_release(spark, f"{output}/report")
-    release.write(top_companies=reports.top_companies(cleaned.read("layoffs")))
-    return release.publish(source=cleaned.name)
+
+    def rank(layoffs: DataFrame) -> dict[str, DataFrame]:
+        return {"top_companies": reports.top_companies(layoffs)}
+
+    return _clean_and_report((feed_a, feed_b, fixes), rank, output, "report", run_id)
+
+
+@scratch_scope()
+def report_from_feeds(
+    feed_a: DataFrame, feed_b: DataFrame, fixes: DataFrame, output: str, run_id: str | None = None
+) -> Release:
+    """Clean into ``output/cleaned``, then publish the ten reports in ``output/reports``.
+
+    They come with the ``summary`` that signs the table off. It resumes as ``rank_from_feeds`` does.
+    """
+
+    def signed_suite(layoffs: DataFrame) -> dict[str, DataFrame]:
+        return {**reports.suite(layoffs), "summary": table_summary(layoffs)}
+
+    return _clean_and_report((feed_a, feed_b, fixes), signed_suite, output, "reports", run_id)
 
 
 @scratch_scope()
 def upsert_feed(records: DataFrame, feed: DataFrame, output: str) -> Release:
     """Revise known layoffs from a later feed, add its new ones, and publish all as ``layoffs``.
 
-    ``records`` may be the ``layoffs`` that an earlier run published in the same folder.
+    The feed is merged into the ``layoffs`` of ``output``; ``records`` only start that table off.
     """
+    if (stored := latest_release(feed.sparkSession, output)) and "layoffs" in stored.schemas:
+        records = stored.read("layoffs")
     usable, unusable = feeds.typed(feed, required=["company", DATE])
     winners = store(keep_best(usable, UPSERT_KEY, MEASURES))
     merged = upsert(records.select(LAYOFF_RECORDS.names), winners, UPSERT_KEY, MEASURES)
-    return publish(output, layoffs=merged, quarantine=unusable)
+    return amend(output, layoffs=merged, quarantine=unusable)
 
 
 @scratch_scope()
@@ -128,13 +168,37 @@ def impute_industries(layoffs: DataFrame, output: str) -> Release:
     return release.write(evaluation=industry_model.evaluate(release.read("predictions"))).publish()
 
 
-def _stage(
-    feed_a: DataFrame, feed_b: DataFrame, output: str
-) -> tuple[Release, DataFrame, DataFrame]:
-    """Copy both feeds into a new release, so that all later passes see the same rows."""
-    shared_columns(feed_b.schema, feed_a.schema)
-    release = new_release(feed_a.sparkSession, output).write(staged_a=feed_a, staged_b=feed_b)
-    return release, release.read("staged_a"), release.read("staged_b")
+def _stage(output: str, *inputs: DataFrame) -> tuple[Release, list[DataFrame]]:
+    """Copy both feeds, and any fixes, into a new release, so that all passes see the same rows."""
+    shared_columns(inputs[1].schema, inputs[0].schema)
+    staged = dict(zip(_STAGED, inputs))
+    release = new_release(inputs[0].sparkSession, output).write(**staged)
+    return release, list(map(release.read, staged))
+
+
+def _clean_and_report(
+    inputs: tuple[DataFrame, DataFrame, DataFrame],
+    report: Callable[[DataFrame], dict[str, DataFrame]],
+    output: str,
+    report_folder: str,
+    run_id: str | None,
+) -> Release:
+    spark = inputs[0].sparkSession
+    cleaning_root, report_root = f"{output}/{CLEANED_FOLDER}", f"{output}/{report_folder}"
+    cleaned, reported = latest_release(spark, cleaning_root), latest_release(spark, report_root)
+    awaits_report = cleaned and not (reported and reported.notes.get("source") == cleaned.name)
+    if not (awaits_report and cleaned.notes["run_id"] == run_id and _was_made_of(cleaned, inputs)):
+        cleaned = clean_feeds(*inputs, cleaning_root, run_id=run_id)
+    release = new_release(spark, report_root).write(**report(cleaned.read("layoffs")))
+    return release.publish(source=cleaned.name)
+
+
+def _was_made_of(cleaned: Release, inputs: tuple[DataFrame, ...]) -> bool:
+    """Whether a cleaning staged just these rows, and nothing has amended it since."""
+    return not cleaned.carried and all(
+        name in cleaned.schemas and have_same_rows(cleaned.read(name), rows)
+        for name, rows in zip(_STAGED, inputs)
+    )
 
 
 def _require_empty_quarantine(release: Release) -> None:

@@ -1,21 +1,28 @@
-"""The staff jobs. Each publishes all of its tables or none, and returns the release."""
+"""The staff database: building it, and the commands that change it.
+
+Every command starts from the tables that are published in ``output`` and keeps those that it does
+not change. It publishes all of its changes or none, and then points the catalog at them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyforce.functions.text import quoted
+from tidyforce.operators import mutate
 from tidyforce.operators.constraints import ConstraintError
 from tidyforce.operators.mutate import append_rows
 from tidyforce.operators.unions import stack
 from tidyforce.plans import staff_changes
-from tidyforce.schemas import DEPARTMENTS, TABLES
-from tidyforce.sources.catalog import replace_namespace
-from tidyforce.sources.releases import Release, publish
-from tidyforce.sources.tables import literal_rows
+from tidyforce.schemas import DEPARTMENTS, EMPLOYEE_SALARY, TABLES
+from tidyforce.sources.catalog import point_catalog_at, replace_namespace
+from tidyforce.sources.releases import Release, amend, latest_release, new_release, read_published
+from tidyforce.sources.tables import literal_rows, read_table
+from tidyforce.sources.workspace import scratch_scope
 
 STAFF_TABLES = {
     "employee_demographics": staff_changes.DEMOGRAPHICS_RULES,
@@ -35,12 +42,18 @@ def build_database(inputs: Mapping[str, DataFrame], namespace: str, output: str)
         rows = inputs[name].to(TABLES[name])
         rules.require_unique_key(rows)
         tables[name], tables[f"{name}_quarantine"] = rules.screen(rows)
-    release = publish(output, **tables)
-    columns = {name: rules.column_definitions(TABLES[name]) for name, rules in STAFF_TABLES.items()}
-    replace_namespace(release, namespace, columns)
+    release = new_release(tables["departments"].sparkSession, output).write(**tables)
+    replace_namespace(release.publish(namespace=namespace), namespace, _column_definitions())
     return release
 
 
+def adopt_tables(spark: SparkSession, folder: str, tables: Sequence[str], output: str) -> None:
+    """Copy those of a folder's tables that ``output`` lacks, so a command needs no build first."""
+    release = latest_release(spark, output)
+    if missing := [name for name in tables if not release or name not in release.schemas]:
+        amend(output, **{name: read_table(spark, folder, name) for name in missing})
+
+
 def describe_database(release: Release, namespace: str) -> DataFrame:
     """What ``build_database`` stored and rejected, with each table read by its qualified name."""
 
@@ -57,27 +70,103 @@ def describe_database(release: Release, namespace: str) -> DataFrame:
     return stack("table_name", {name: describe(name) for name in STAFF_TABLES})
 
 
-def append_departments(departments: DataFrame, names: Sequence[str], output: str) -> Release:
-    """Publish ``departments`` with new ones added, numbered on from the greatest id.
+def all_rows(spark: SparkSession, namespace: str) -> DataFrame:
+    """The rows of all three tables, read by their qualified names, each with its ``table_name``."""
+    tables = [
+        spark.table(f"{quoted(namespace)}.{name}").select(F.lit(name).alias("table_name"), "*")
+        for name in STAFF_TABLES
+    ]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    # The casts drop the declared lengths, which belong to the stored tables and not to this list.
+    return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in rows.dtypes))
 
-    A null or overlong name fails the job before anything has changed.
-    """
+
+def append_departments(spark: SparkSession, names: Sequence[str], output: str) -> Release:
+    """Add departments, numbered on from the greatest id. A null or overlong name refuses all."""
+    departments = read_published(spark, output, "departments")
     last_id = departments.agg(F.greatest(F.max("department_id"), F.lit(0))).first()[0]
-    added = literal_rows(departments.sparkSession, enumerate(names, last_id + 1), DEPARTMENTS)
-    _, refused = staff_changes.DEPARTMENT_RULES.screen(added)
-    if example := refused.first():
-        raise ConstraintError(f"cannot add {example.department_name!r}: {example.reason}")
-    return publish(output, departments=append_rows(departments, added))
+    added = literal_rows(spark, enumerate(names, last_id + 1), DEPARTMENTS)
+    staff_changes.DEPARTMENT_RULES.require_valid(added)
+    return _commit(output, departments=append_rows(departments, added))
 
 
-def apply_updates(demographics: DataFrame, updates: DataFrame, output: str) -> Release:
-    """Publish ``demographics`` with everyone's latest correction applied."""
-    people = demographics.select(TABLES["employee_demographics"].names)
-    return publish(output, demographics=staff_changes.with_latest_updates(people, updates))
+@scratch_scope()
+def hire(inserts: DataFrame, output: str) -> Release:
+    """Add a salary row and a demographics row for the earliest valid insert of each new id.
+
+    The other inserts of this batch go to ``insert_quarantine`` with their reason.
+    """
+    spark = inserts.sparkSession
+    people = read_published(spark, output, "employee_demographics")
+    posts = read_published(spark, output, "employee_salary")
+    taken_ids = people.select("employee_id").union(_purged_ids(spark, output))
+    hires, refused = staff_changes.settle_hires(inserts, taken_ids)
+    newcomers = hires.select("employee_id", "first_name", "last_name")
+    return _commit(
+        output,
+        employee_demographics=append_rows(people, newcomers),
+        employee_salary=append_rows(posts, hires.select(EMPLOYEE_SALARY.names)),
+        insert_quarantine=refused,
+    )
+
+
+@scratch_scope()
+def apply_updates(updates: DataFrame, output: str) -> Release:
+    """Give everyone who is still on file the age and birth date of their latest correction."""
+    people = read_published(updates.sparkSession, output, "employee_demographics")
+    corrected = staff_changes.with_latest_updates(people, updates)
+    return _commit(output, employee_demographics=corrected.select(people.columns))
 
 
 def purge_retirees(
-    demographics: DataFrame, output: str, age: int = staff_changes.RETIREMENT_AGE
+    spark: SparkSession, output: str, age: int = staff_changes.RETIREMENT_AGE
+) -> Release:
+    """Delete the retirees. Their ids stay in ``purged_ids``, so that no insert brings them back."""
+    people = read_published(spark, output, "employee_demographics")
+    retirees = people.where(F.col("age") >= age).select("employee_id")
+    return _commit(
+        output,
+        employee_demographics=staff_changes.without_retirees(people, age),
+        purged_ids=retirees.union(_purged_ids(spark, output)),
+    )
+
+
+def update_where(
+    spark: SparkSession, table: str, condition: Column, values: Mapping[str, object], output: str
 ) -> Release:
-    """Publish ``demographics`` without the retirees. The input may be the previous release."""
-    return publish(output, demographics=staff_changes.without_retirees(demographics, age))
+    """Set constant ``values``, or their texts, on the rows of a table that meet the condition.
+
+    A value that breaks its column's type, a null or length rule, or the key refuses the update.
+    """
+    rows = read_published(spark, output, table)
+    if unknown := [name for name in values if name not in rows.columns]:
+        raise ValueError(f"{table} has no columns {unknown}")
+    texts = {name: F.lit(value).cast("string") for name, value in values.items()}
+    typed = {name: text.try_cast(rows.schema[name].dataType) for name, text in texts.items()}
+    one_row = spark.range(1)
+    for name, text in texts.items():
+        if not one_row.select(typed[name].cast("string").eqNullSafe(text)).first()[0]:
+            raise ConstraintError(f"{name} cannot hold {values[name]!r}")
+    rules = STAFF_TABLES[table].restricted_to(values)
+    rules.require_valid(one_row.withColumns(typed).select(*typed))
+    updated = mutate.update_where(rows, condition, typed)
+    rules.require_unique_key(updated)
+    return _commit(output, **{table: updated})
+
+
+def _purged_ids(spark: SparkSession, output: str) -> DataFrame:
+    release = latest_release(spark, output)
+    if "purged_ids" in release.schemas:
+        return release.read("purged_ids")
+    return release.read("employee_demographics").select("employee_id").limit(0)
+
+
+def _column_definitions() -> dict[str, str]:
+    return {name: rules.column_definitions(TABLES[name]) for name, rules in STAFF_TABLES.items()}
+
+
+def _commit(output: str, **tables: DataFrame) -> Release:
+    release = amend(output, **tables)
+    if namespace := release.notes.get("namespace"):
+        point_catalog_at(release, namespace, _column_definitions())
+    return release

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -49,6 +49,20 @@ class Constraints:
         judged = rows.withColumn("reason", self.reason())
         return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
 
+    def restricted_to(self, columns: Collection[str]) -> Constraints:
+        """The rules that concern these columns."""
+        return Constraints(
+            [name for name in self.not_null if name in columns],
+            {name: limit for name, limit in self.max_length.items() if name in columns},
+            self.key if self.key in columns else None,
+        )
+
+    def require_valid(self, rows: DataFrame) -> None:
+        """Raise ``ConstraintError`` if a row breaks a null or length rule."""
+        _, refused = self.screen(rows)
+        if example := refused.first():
+            raise ConstraintError(f"{example.reason}: {example[:-1]}")
+
     def require_unique_key(self, rows: DataFrame) -> None:
         """Raise ``ConstraintError`` if a key comes twice."""
         if self.key:

@@ -50,6 +50,10 @@ class Entities(ABC):
     def lookup(self, rows: DataFrame, table: DataFrame, on: Columns) -> DataFrame:
         """As ``joins.lookup``, on the entity's name alone, in a table with one row per name."""
 
+    @abstractmethod
+    def ready_to_fill(self, rows: DataFrame) -> DataFrame:
+        """The same rows, stored if the fills that follow will read them several times."""
+
 
 class OrdinaryEntities(Entities):
     """Entities of bounded size, each gathered in one task. No operation shuffles them again."""
@@ -64,6 +68,9 @@ class OrdinaryEntities(Entities):
         (name,) = on
         return _join_by_entity(rows, _keyed_table(table, name), name)
 
+    def ready_to_fill(self, rows: DataFrame) -> DataFrame:
+        return rows
+
 
 @dataclass(frozen=True)
 class HotEntities(Entities):
@@ -75,13 +82,15 @@ class HotEntities(Entities):
         return keep_best(rows, by, highest)
 
     def fill(self, rows: DataFrame, by: Columns, columns: Columns) -> DataFrame:
-        return fill_from_peers(store(rows), by, columns)
+        return fill_from_peers(rows, by, columns)
 
     def lookup(self, rows: DataFrame, table: DataFrame, on: Columns) -> DataFrame:
         (name,) = on
         hashed = _keyed_table(table, name).withColumn(KEY_HASH, F.xxhash64(ENTITY))
-        # The table has one row per name, and the number of hot entities is bounded.
-        return _join_by_entity(rows, F.broadcast(self.hot.only(hashed).drop(KEY_HASH)), name)
+        return _join_by_entity(rows, self.hot.sized(self.hot.only(hashed).drop(KEY_HASH)), name)
+
+    def ready_to_fill(self, rows: DataFrame) -> DataFrame:
+        return store(rows)
 
 
 def split_by_entity(rows: DataFrame, name: str) -> list[Entities]:

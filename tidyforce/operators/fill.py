@@ -13,10 +13,12 @@ from operator import and_, or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyforce.operators.grouping import group_by
+from tidyforce.operators.grouping import group_by, group_by_key
 from tidyforce.operators.joins import lookup, with_whole_key
-from tidyforce.operators.keys import Keys
+from tidyforce.operators.keys import Exact, Keys
+from tidyforce.operators.sizing import is_broadcast_size
 from tidyforce.operators.skew import split_off_hot_groups
+from tidyforce.sources.workspace import store
 
 Lookup = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
@@ -24,12 +26,14 @@ Lookup = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 def fill_from_peers(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Fill each column's nulls from the rows of the same group.
 
-    Only one row per group and the rows with a gap are shuffled, which suits large groups and
-    rare gaps. The rows are read more than once.
+    The rows are read once to find the donors and once to be filled. Only distinct values and, if
+    the donors are too many to broadcast, the rows with a gap are shuffled. That suits large groups.
     """
+    # A maximum of text makes Spark sort, so a hash aggregate first removes the repeated values.
+    values = group_by_key(with_whole_key(rows, by), [*by, *map(Exact, columns)])
     offers = {_offer(name): F.when(F.count(name) < F.count("*"), F.max(name)) for name in columns}
-    donors = group_by(with_whole_key(rows, by), by, **offers)
-    return _fill_nulls(rows, donors.dropna(how="all", subset=list(offers)), by, columns)
+    donors = group_by(values, list(map(Exact, by)), **offers)
+    return _fill_nulls(rows, store(donors.dropna(how="all", subset=list(offers))), by, columns)
 
 
 def fill_small_groups(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -83,9 +87,13 @@ def _best_offers(listed: DataFrame, on: Sequence[str], columns: Sequence[str]) -
 def _fill_nulls(
     rows: DataFrame, offers: DataFrame, on: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Join only the rows that have a gap; complete rows are not shuffled."""
+    """Unless the offers can be broadcast, join only the rows that have a gap."""
+    values = {name: F.coalesce(name, _offer(name)) for name in columns}
+
+    def filled(some: DataFrame) -> DataFrame:
+        return lookup(some, offers, on).withColumns(values).select(rows.columns)
+
+    if is_broadcast_size(offers):
+        return filled(rows)
     has_gap = reduce(or_, map(F.isnull, columns))
-    filled = lookup(rows.where(has_gap), offers, on).withColumns(
-        {name: F.coalesce(name, _offer(name)) for name in columns}
-    )
-    return rows.where(~has_gap).unionByName(filled.select(rows.columns))
+    return rows.where(~has_gap).unionByName(filled(rows.where(has_gap)))

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tidyforce.functions.text import is_missing
 from tidyforce.operators import labels
+from tidyforce.operators.compare import differences
 from tidyforce.operators.entities import ENTITY, Entities, split_by_entity
 from tidyforce.operators.fill import (
     Lookup,
@@ -140,6 +141,12 @@ def audit(raw: DataFrame, fixes: DataFrame, rules: LabelRules = DEFAULT_RULES) -
     return union_all(described).groupBy("step").agg(*(F.sum(name).alias(name) for name in figures))
 
 
+def change_set(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The layoffs that were added, removed or revised between two versions of the cleaned table."""
+    key = [name for name in LAYOFF_RECORDS.names if name in SAME_LAYOFF]
+    return differences(old, new, key, {"fraction": FRACTION, "stage": "stage", "funds": FUNDS})
+
+
 def _steps(companies: Entities, fixes: DataFrame, rules: LabelRules) -> dict[str, Step]:
     """The steps in order, named for their results.
 
@@ -158,12 +165,12 @@ def _steps(companies: Entities, fixes: DataFrame, rules: LabelRules) -> dict[str
 
     def repair(rows: DataFrame) -> DataFrame:
         corrected = correct(standardize(rows, rules), fixes, rules, companies.lookup)
-        with_industry = fill_industry(corrected, companies.fill)
+        with_industry = fill_industry(companies.ready_to_fill(corrected), companies.fill)
         return complete_events(with_industry, also=(), fill=companies.fill)
 
     def finish(rows: DataFrame) -> DataFrame:
         layoffs = companies.keep_best(rows, SAME_LAYOFF, BEST_OF_LAYOFF)
-        return companies.fill(layoffs, SAME_EVENT, [FUNDS])
+        return companies.fill(companies.ready_to_fill(layoffs), SAME_EVENT, [FUNDS])
 
     return {
         "merged": merge,

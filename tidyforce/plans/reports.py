@@ -116,7 +116,7 @@ def top_company_years(totals: DataFrame, n: int = 5) -> DataFrame:
 
 def top_companies(reports: DataFrame, n: int = 5) -> DataFrame:
     """The hardest-hit companies of each year."""
-    return top_company_years(checkpoint(company_years(_dated(reports))), n)
+    return top_company_years(company_years(_dated(reports)), n)
 
 
 def dashboard_extract(reports: DataFrame) -> DataFrame:
@@ -185,7 +185,10 @@ def suite(reports: DataFrame) -> dict[str, DataFrame]:
 
 
 def long_form(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The reports of ``suite`` in one table of ``report``, ``label``, ``detail`` and ``figure``."""
+    """The reports of ``suite`` in one table of ``report``, ``label``, ``detail`` and ``figure``.
+
+    A ``summary`` among the tables adds a row for each of its counts.
+    """
     layouts = {
         "extremes": ("measure", "NULL", "maximum"),
         "span": ("first_date", "last_date", "NULL"),
@@ -200,6 +203,10 @@ def long_form(tables: Mapping[str, DataFrame]) -> DataFrame:
     }
     maxima = tables["extremes"].toDF("count", "fraction").unpivot([], None, "measure", "maximum")
     tables = {**tables, "extremes": maxima}
+    if "summary" in tables:
+        counts = tables["summary"].drop("min_date", "max_date")
+        tables["summary"] = counts.unpivot([], None, "measure", "counted")
+        layouts["summary"] = ("measure", "NULL", "counted")
     parts = {
         name: tables[name].selectExpr(
             f"CAST({label} AS STRING) AS label",

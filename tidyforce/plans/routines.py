@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyforce.sources.catalog import create_session_table
+from tidyforce.sources.session_tables import create_session_table
 
 # The thresholds of the large-salary lists; the first is the one of the saved view.
 THRESHOLDS = (50_000, 10_000)

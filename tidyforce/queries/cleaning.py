@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyforce.jobs import layoffs
 from tidyforce.operators.dedup import keep_best
-from tidyforce.plans import cleaning, feeds
+from tidyforce.plans import cleaning, feeds, reports
 from tidyforce.schemas import FUNDS
 from tidyforce.sources.tables import read_feeds, read_records, read_table
-from tidyforce.sources.workspace import fresh_folder
+from tidyforce.sources.workspace import fresh_folder, store
 
 
 def clean_layoff_feeds(
@@ -34,6 +34,25 @@ def feeds_to_top_companies(
     return release.read("top_companies")
 
 
+def feeds_to_report_suite(
+    spark: SparkSession, folder: str, output: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Clean and store the feeds, then store the ten reports and a summary, and stack them."""
+    fixes = read_table(spark, folder, "company_fixes")
+    release = layoffs.report_from_feeds(
+        *read_feeds(spark, folder), fixes, output or fresh_folder(spark), run_id
+    )
+    return reports.long_form({name: release.read(name) for name in release.schemas})
+
+
+def second_feed_change_set(spark: SparkSession, folder: str) -> DataFrame:
+    """The layoffs that the second feed adds to the cleaned table, removes from it or revises."""
+    feed_a, feed_b = read_feeds(spark, folder)
+    fixes = read_table(spark, folder, "company_fixes")
+    old, new = (cleaning.clean(raw, fixes) for raw in (feed_a, feeds.stacked(feed_a, feed_b)))
+    return cleaning.change_set(store(old), store(new))
+
+
 def cleaning_step_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How the rows, the gaps and the total laid off change from step to step of the cleaning."""
     raw = feeds.stacked(*read_feeds(spark, folder))
@@ -79,6 +98,6 @@ def dedup_final_events(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_feed_into_records(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """Revise the stored records from the second feed, and add its new layoffs."""
+    """Revise the stored layoffs from the second feed, and add its new ones."""
     records, feed = read_records(spark, folder), read_table(spark, folder, "layoff_feed_b")
     return layoffs.upsert_feed(records, feed, output or fresh_folder(spark)).read("layoffs")

@@ -1,7 +1,8 @@
 """DuckDB SQL for the results of ``queries.cleaning``."""
 
 from tidyforce.queries.feeds_sql import MERGE_LAYOFF_FEEDS, RETYPE_FEED_ATOMICALLY
-from tidyforce.queries.reports_sql import top_companies
+from tidyforce.queries.quality_sql import LAYOFF_TABLE_SUMMARY
+from tidyforce.queries.reports_sql import LAYOFF_REPORT_SUITE, top_companies
 from tidyforce.queries.sql_terms import (
     LEAST_ROW_FIRST,
     PARSED_DATE,
@@ -113,6 +114,42 @@ CLEAN_LAYOFF_FEEDS = f"{_STEPS} SELECT * FROM final"
 
 FEEDS_TO_TOP_COMPANIES = f"{_STEPS} {top_companies('final')}"
 
+FEEDS_TO_REPORT_SUITE = f"""
+WITH layoff_records AS MATERIALIZED ({CLEAN_LAYOFF_FEEDS})
+SELECT * FROM ({LAYOFF_REPORT_SUITE})
+UNION ALL
+SELECT 'summary', label, NULL, figure
+FROM (SELECT * EXCLUDE (min_date, max_date) FROM ({LAYOFF_TABLE_SUMMARY}))
+UNPIVOT (figure FOR label IN (COLUMNS(*)))
+"""
+
+CLEAN_FIRST_FEED = f"""
+WITH layoff_feed_b AS (SELECT * FROM main.layoff_feed_b WHERE false)
+SELECT * FROM ({CLEAN_LAYOFF_FEEDS})
+"""
+
+_KEYED_VERSION = f"""
+*, ({_PLACE}, total_laid_off, layoff_date) AS identity,
+(percentage_laid_off, {key("stage")}, funds_raised_millions) AS content
+"""
+
+SECOND_FEED_CHANGE_SET = f"""
+SELECT coalesce(n.company, o.company) AS company, coalesce(n.location, o.location) AS location,
+       coalesce(n.industry, o.industry) AS industry,
+       coalesce(n.total_laid_off, o.total_laid_off) AS total_laid_off,
+       coalesce(n.layoff_date, o.layoff_date) AS layoff_date,
+       coalesce(n.country, o.country) AS country,
+       CASE WHEN o.identity IS NULL THEN 'added' WHEN n.identity IS NULL THEN 'removed'
+            ELSE 'revised' END AS change,
+       o.percentage_laid_off AS old_fraction, n.percentage_laid_off AS new_fraction,
+       o.stage AS old_stage, n.stage AS new_stage,
+       o.funds_raised_millions AS old_funds, n.funds_raised_millions AS new_funds
+FROM (SELECT {_KEYED_VERSION} FROM ({CLEAN_FIRST_FEED})) o
+FULL JOIN (SELECT {_KEYED_VERSION} FROM ({CLEAN_LAYOFF_FEEDS})) n
+       ON o.identity IS NOT DISTINCT FROM n.identity
+WHERE o.content IS DISTINCT FROM n.content
+"""
+
 CLEANING_STEP_AUDIT = _STEPS + " UNION ALL ".join(
     f"""
     SELECT '{step}' AS step, count(*) AS row_count,

@@ -1,14 +1,20 @@
-"""Building the staff tables and changing them in one run."""
+"""Building the staff tables and changing them.
+
+A change applies to the tables stored in ``output``, with all earlier changes. A table that is not
+there yet is first copied from the folder.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidyforce.functions.text import equals
 from tidyforce.jobs import staff
 from tidyforce.plans.staff_changes import hire_violations
-from tidyforce.sources.releases import latest_release, publish
+from tidyforce.sources.releases import read_published
 from tidyforce.sources.tables import read_table
 from tidyforce.sources.workspace import fresh_folder
 
@@ -31,33 +37,77 @@ def hire_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 def append_departments(
     spark: SparkSession, folder: str, output: str | None = None, names: Sequence[str] = ()
 ) -> DataFrame:
-    """Add departments to a stored copy of the table, under the next consecutive ids."""
-    output = output or fresh_folder(spark)
-    stored = _stored_copy(read_table(spark, folder, "departments"), output, "departments")
-    return staff.append_departments(stored, names, output).read("departments")
+    """Add departments to the stored table, under the next consecutive ids."""
+    output = _with_tables(spark, folder, output, "departments")
+    return staff.append_departments(spark, names, output).read("departments")
+
+
+def hire_employees(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Add each valid salary insert to both stored staff tables, and return the demographics."""
+    output = _with_tables(spark, folder, output, "employee_demographics", "employee_salary")
+    inserts = read_table(spark, folder, "salary_inserts")
+    return staff.hire(inserts, output).read("employee_demographics")
 
 
 def apply_demographic_updates(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """Store the demographics with everyone's latest age and birth date correction."""
-    release = staff.apply_updates(
-        read_table(spark, folder, "employee_demographics"),
-        read_table(spark, folder, "demographic_updates"),
-        output or fresh_folder(spark),
-    )
-    return release.read("demographics")
+    """Give the stored demographics everyone's latest correction, and show who had one."""
+    output = _with_tables(spark, folder, output, "employee_demographics")
+    updates = read_table(spark, folder, "demographic_updates")
+    people = staff.apply_updates(updates, output).read("employee_demographics")
+    named = updates.select("employee_id").distinct().withColumn("was_updated", F.lit(True))
+    return people.join(named, "employee_id", "left").fillna({"was_updated": False})
 
 
 def purge_retirees(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Delete the employees aged 60 or over from a stored copy of the demographics."""
+    """Delete the employees aged 60 or over from the stored demographics."""
+    output = _with_tables(spark, folder, output, "employee_demographics")
+    return staff.purge_retirees(spark, output).read("employee_demographics")
+
+
+def update_staff_where(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    table: str = "employee_demographics",
+    where: Sequence[str] = ("first_name=Feva",),
+    values: Sequence[str] = ("birth_date=1960-08-24", "age=64"),
+) -> DataFrame:
+    """Set new values on the rows of a stored staff table that have all the given ones."""
+    output = _with_tables(spark, folder, output, table)
+    types, condition = dict(read_published(spark, output, table).dtypes), F.lit(True)
+    for name, text in _assignments(where).items():
+        condition &= equals(name, text) if types.get(name) == "string" else F.col(name) == text
+    return staff.update_where(spark, table, condition, _assignments(values), output).read(table)
+
+
+def maintain_staff_database(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    namespace: str = "tidyforce_maintained",
+    names: Sequence[str] = (),
+) -> DataFrame:
+    """Build the staff database, add departments, hire, purge, correct and purge again."""
+    output = output or fresh_folder(spark)
+    inputs = {name: read_table(spark, folder, name) for name in staff.STAFF_TABLES}
+    staff.build_database(inputs, namespace, output)
+    staff.append_departments(spark, names, output)
+    staff.hire(read_table(spark, folder, "salary_inserts"), output)
+    staff.purge_retirees(spark, output)
+    staff.apply_updates(read_table(spark, folder, "demographic_updates"), output)
+    staff.purge_retirees(spark, output)
+    return staff.all_rows(spark, namespace)
+
+
+def _with_tables(spark: SparkSession, folder: str, output: str | None, *tables: str) -> str:
     output = output or fresh_folder(spark)
-    people = read_table(spark, folder, "employee_demographics")
-    stored = _stored_copy(people, output, "demographics")
-    return staff.purge_retirees(stored, output).read("demographics")
+    staff.adopt_tables(spark, folder, tables, output)
+    return output
 
 
-def _stored_copy(rows: DataFrame, output: str, table: str) -> DataFrame:
-    """The table that is published under ``output``. A first run copies the rows there."""
-    release = latest_release(rows.sparkSession, output) or publish(output, **{table: rows})
-    return release.read(table)
+def _assignments(texts: Sequence[str]) -> dict[str, str]:
+    if malformed := [text for text in texts if "=" not in text]:
+        raise ValueError(f"expected column=value, not {malformed}")
+    return dict(text.split("=", 1) for text in texts)

@@ -1,5 +1,7 @@
 """DuckDB SQL for the results of ``queries.staff_changes``."""
 
+from tidyforce.queries.sql_terms import key
+
 VALID_SALARY_ROW = """(
     employee_id IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL
     AND greatest(length(first_name), length(last_name), length(occupation)) <= 50
@@ -57,3 +59,37 @@ FROM employee_demographics person LEFT JOIN (
 """
 
 PURGE_RETIREES = "SELECT * FROM employee_demographics WHERE age < 60 OR age IS NULL"
+
+ACCEPTED_INSERTS = f"""
+SELECT * FROM salary_inserts
+WHERE {VALID_SALARY_ROW} AND employee_id NOT IN (SELECT employee_id FROM employee_demographics)
+QUALIFY 1 = row_number() OVER (PARTITION BY employee_id ORDER BY inserted_at, insert_id)
+"""
+
+HIRE_EMPLOYEES = f"""
+SELECT * FROM employee_demographics
+UNION ALL BY NAME
+SELECT employee_id, first_name, last_name FROM ({ACCEPTED_INSERTS})
+"""
+
+UPDATE_STAFF_WHERE = f"""
+SELECT * REPLACE (if({key("first_name")} = 'feva', 64, age) AS age,
+                  if({key("first_name")} = 'feva', DATE '1960-08-24', birth_date) AS birth_date)
+FROM employee_demographics
+"""
+
+MAINTAIN_STAFF_DATABASE = f"""
+WITH employee_demographics AS (SELECT * FROM main.employee_demographics WHERE {_VALID_PERSON}),
+working AS (SELECT * FROM ({HIRE_EMPLOYEES}) WHERE age < 60 OR age IS NULL),
+corrected AS (
+    WITH employee_demographics AS (SELECT * FROM working) {APPLY_DEMOGRAPHIC_UPDATES}
+),
+post AS (
+    SELECT * FROM employee_salary WHERE {VALID_SALARY_ROW}
+    UNION ALL SELECT * EXCLUDE (insert_id, inserted_at) FROM ({ACCEPTED_INSERTS})
+)
+SELECT 'employee_demographics' AS table_name, * EXCLUDE (was_updated)
+FROM corrected WHERE age < 60 OR age IS NULL
+UNION ALL BY NAME SELECT 'employee_salary' AS table_name, * FROM post
+UNION ALL BY NAME SELECT 'departments' AS table_name, * FROM departments WHERE {_VALID_DEPARTMENT}
+"""

@@ -2,7 +2,11 @@
 
 from tidyforce.queries.cleaning_sql import CLEAN_LAYOFF_FEEDS, DEDUP_FINAL_EVENTS
 from tidyforce.queries.reports_sql import MONTH_FIGURES
-from tidyforce.queries.staff_changes_sql import APPLY_DEMOGRAPHIC_UPDATES, VALID_SALARY_ROW
+from tidyforce.queries.staff_changes_sql import (
+    ACCEPTED_INSERTS,
+    APPLY_DEMOGRAPHIC_UPDATES,
+    HIRE_EMPLOYEES,
+)
 
 STREAM_CLEAN_FEEDS = CLEAN_LAYOFF_FEEDS
 
@@ -10,17 +14,7 @@ STREAM_DEDUP_RECORDS = DEDUP_FINAL_EVENTS
 
 STREAM_MONTHLY_LAYOFFS = MONTH_FIGURES
 
-ACCEPTED_INSERTS = f"""
-SELECT * FROM salary_inserts
-WHERE {VALID_SALARY_ROW} AND employee_id NOT IN (SELECT employee_id FROM employee_demographics)
-QUALIFY 1 = row_number() OVER (PARTITION BY employee_id ORDER BY inserted_at, insert_id)
-"""
-
-STREAM_PROPAGATE_HIRES = f"""
-SELECT * FROM employee_demographics
-UNION ALL BY NAME
-SELECT employee_id, first_name, last_name FROM ({ACCEPTED_INSERTS})
-"""
+STREAM_PROPAGATE_HIRES = HIRE_EMPLOYEES
 
 STREAM_RETENTION_PURGE = f"""
 SELECT * EXCLUDE (was_updated) FROM ({APPLY_DEMOGRAPHIC_UPDATES})

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tidyforce.functions.text import match_key_sql, quoted
 from tidyforce.schemas import TABLES
 from tidyforce.sources.files import Folder
 from tidyforce.sources.releases import Release
 from tidyforce.sources.tables import read_table
-from tidyforce.sources.workspace import checkpoint
 
 
 def register_views(spark: SparkSession, folder: str) -> None:
@@ -29,12 +28,6 @@ def register_views(spark: SparkSession, folder: str) -> None:
     )
 
 
-def create_session_table(name: str, rows: DataFrame) -> DataFrame:
-    """Keep rows under a name until the session ends. Unlike a view, they no longer change."""
-    checkpoint(rows).createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
-
-
 def replace_namespace(release: Release, namespace: str, tables: Mapping[str, str]) -> None:
     """Make a namespace hold just these tables of a release, each given with its column DDL.
 
@@ -42,16 +35,29 @@ def replace_namespace(release: Release, namespace: str, tables: Mapping[str, str
     refused: Spark would delete that table's data along with its entry.
     """
     spark, database = release.spark, quoted(namespace)
-    home = Folder(spark, f"{release.root}/namespace").location
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :home", {"home": home})
+    _create_namespace(release, database)
     present = [table for table in spark.catalog.listTables(database) if not table.isTemporary]
     if managed := [table.name for table in present if table.tableType == "MANAGED"]:
         raise ValueError(f"replacing {namespace} would delete the data of {managed}")
     for table in present:
         kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
         spark.sql(f"DROP {kind} {database}.{quoted(table.name)}")
+    point_catalog_at(release, namespace, tables)
+
+
+def point_catalog_at(release: Release, namespace: str, tables: Mapping[str, str]) -> None:
+    """Make these tables of a namespace show a release, adding any that the catalog lacks."""
+    spark = release.spark
+    _create_namespace(release, quoted(namespace))
     for name, columns in tables.items():
-        spark.sql(
-            f"CREATE TABLE {database}.{quoted(name)} ({columns}) USING parquet LOCATION :path",
-            {"path": Folder(spark, release.path(name)).location},
-        )
+        table = f"{quoted(namespace)}.{quoted(name)}"
+        place = {"path": Folder(spark, release.path(name)).location}
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION :path", place)
+        else:
+            spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION :path", place)
+
+
+def _create_namespace(release: Release, database: str) -> None:
+    home = Folder(release.spark, f"{release.root}/namespace").location
+    release.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :home", {"home": home})

@@ -2,8 +2,8 @@
 
 A job writes its tables into a new numbered folder, then adds a manifest. Readers take the newest
 folder that has one. So a failed run leaves the previous release in place, a rerun never doubles
-rows, and a table can be rebuilt from itself. Nothing is overwritten or deleted. An output folder
-takes one writer at a time.
+rows, and a table can be rebuilt from itself. A release that changes only some tables points to the
+files of the others. Nothing is overwritten or deleted. An output folder takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ import json
 import logging
 import re
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -30,13 +31,17 @@ _log = logging.getLogger(__name__)
 
 @dataclass
 class Release:
-    """One version of a job's tables. Readers of ``root`` see it once it is published."""
+    """One version of a job's tables. Readers of ``root`` see it once it is published.
+
+    ``carried`` names the earlier release that holds the files of each table left unchanged.
+    """
 
     spark: SparkSession
     root: str
     name: str
     schemas: dict[str, StructType] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    carried: dict[str, str] = field(default_factory=dict)
 
     @property
     def number(self) -> int:
@@ -45,17 +50,18 @@ class Release:
 
     def path(self, table: str) -> str:
         """The plain Parquet folder that holds a table."""
-        return f"{self.root}/{self.name}/{table}"
+        return f"{self.root}/{self.carried.get(table, self.name)}/{table}"
 
     def read(self, table: str) -> DataFrame:
         """A table of this release."""
         return self.spark.read.schema(self.schemas[table]).parquet(self.path(table))
 
-    def write(self, **tables: DataFrame) -> Release:
+    def write(self, partition_by: Sequence[str] = (), /, **tables: DataFrame) -> Release:
         """Write tables side by side, so that a small one does not leave the cluster idle."""
+        self.carried = {name: home for name, home in self.carried.items() if name not in tables}
 
         def write_table(table: str) -> None:
-            tables[table].write.parquet(self.path(table))
+            tables[table].write.parquet(self.path(table), partitionBy=list(partition_by) or None)
 
         with ThreadPoolExecutor() as pool:
             writes = [
@@ -71,7 +77,7 @@ class Release:
         """Make all written tables visible at once, along with some JSON notes."""
         self.notes = notes
         schemas = {table: schema.jsonValue() for table, schema in self.schemas.items()}
-        manifest = json.dumps({"schemas": schemas, "notes": notes})
+        manifest = json.dumps({"schemas": schemas, "notes": notes, "carried": self.carried})
         Folder(self.spark, f"{self.root}/{self.name}").write_text(MANIFEST, manifest)
         _log.info("published %s in %s/%s", list(self.schemas), self.root, self.name)
         return self
@@ -85,6 +91,11 @@ class Release:
         """An empty, unpublished release to follow this one."""
         return _draft(self.spark, self.root, self.number + 1)
 
+    def amended(self) -> Release:
+        """An unpublished release to follow this one, with every table that it does not rewrite."""
+        carried = {table: self.carried.get(table, self.name) for table in self.schemas}
+        return replace(self.successor(), schemas=dict(self.schemas), carried=carried)
+
 
 def _number_of(name: str) -> int:
     return int(_RELEASE_NAME.fullmatch(name).group(1))
@@ -109,7 +120,8 @@ def latest_release(spark: SparkSession, root: str) -> Release | None:
             schemas = {
                 table: StructType.fromJson(schema) for table, schema in manifest["schemas"].items()
             }
-            return Release(spark, root, name, schemas, manifest["notes"])
+            carried = manifest.get("carried", {})
+            return Release(spark, root, name, schemas, manifest["notes"], carried)
     return None
 
 
@@ -125,6 +137,14 @@ def publish(root: str, **tables: DataFrame) -> Release:
     return new_release(spark, root).write(**tables).publish()
 
 
+def amend(root: str, **tables: DataFrame) -> Release:
+    """Publish new versions of some tables, keeping the others and the notes as they are."""
+    latest = latest_release(next(iter(tables.values())).sparkSession, root)
+    if latest is None:
+        return publish(root, **tables)
+    return latest.amended().write(**tables).publish(**latest.notes)
+
+
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The current version of a table that a job published under ``root``."""
     release = latest_release(spark, root)

@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidyforce.schemas import TABLES
+from tidyforce.schemas import LAYOFF_RECORDS, TABLES
 from tidyforce.sources.files import Folder
+from tidyforce.sources.releases import latest_release
+
+# Where a job that cleans and then reports keeps the cleaned table, below its output.
+CLEANED_FOLDER = "cleaned"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,7 +23,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed, uncleaned layoff reports."""
+    """The typed layoff reports: ``layoff_records``, or what a cleaning published in the folder."""
+    if "layoff_records.parquet" not in Folder(spark, folder).names():
+        for root in (folder, f"{folder}/{CLEANED_FOLDER}"):
+            if (release := latest_release(spark, root)) and "layoffs" in release.schemas:
+                return release.read("layoffs").select(LAYOFF_RECORDS.names)
     return read_table(spark, folder, "layoff_records")
 
 
