@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -19,7 +20,7 @@ from tidyforce.session import using
 from tidyforce.sources.releases import latest_release
 from tidyforce.sources.tables import read_table, stream_table
 from tidyforce.streaming import staff
-from tidyforce.streaming.tables import CHANGES_PER_SNAPSHOT_SETTING, Change, LiveTables, Table
+from tidyforce.streaming.tables import SMALL_CHANGES_SETTING, Change, LiveTables, Table
 
 STREAMED_TABLES = {
     "stream_clean_feeds": ["layoff_feed_a", "layoff_feed_b"],
@@ -71,7 +72,7 @@ def test_the_table_is_current_after_every_batch_despite_stops(
         dice.shuffle(rows)
     inbox = Inbox(tmp_path / "in", **tables)
 
-    with using(spark, {CHANGES_PER_SNAPSHOT_SETTING: "3"}):
+    with using(spark, {SMALL_CHANGES_SETTING: "3"}):
         for batch, stop in enumerate([None, stopping(False), stopping(True), None, None]):
             for streamed, rows in arrivals.items():
                 inbox.deliver(streamed, rows[batch::5])
@@ -129,7 +130,7 @@ def test_a_late_report_brings_back_a_dropped_row_of_its_company_only(spark, tmp_
     cleaned = streams.stream_clean_feeds(spark, inbox.folder, output)
     counts = cleaned.select("location", "total_laid_off")
     assert dict(counts.collect()) == {"Lima": 9, "Cusco": 9, "Pisa": 5}
-    rewritten = latest_release(spark, output).read("layoffs")
+    rewritten = latest_release(spark, output).read("layoffs_changes")
     assert {row.company for row in rewritten.collect()} == {"Acme", "ACME"}
     assert LiveTables.open(spark, output).read("quarantine").count() == 1
 
@@ -143,12 +144,12 @@ def test_a_company_is_cleaned_whole_only_when_its_filled_industry_changes(spark,
         inbox.deliver("layoff_feed_a", rows)
         cleaned = streams.stream_clean_feeds(spark, inbox.folder, output)
         assert_matches_sql(cleaned, inbox.folder, streams_sql.STREAM_CLEAN_FEEDS)
-        rewritten = latest_release(spark, output).read("layoffs").collect()
+        rewritten = latest_release(spark, output).read("layoffs_changes").collect()
         filled = cleaned.orderBy("layoff_date").first().industry
         return filled, {row.layoff_date.day for row in rewritten}
 
     deliver({1: None, 2: "food"})
-    deliver({3: "Art"})
+    assert deliver({3: "Art"}) == ("food", {2, 3})
     assert deliver({4: None}) == ("food", {2, 4})
     # A copy in a lesser spelling replaces the donor, so the filled value falls.
     assert deliver({2: "Food"}) == ("Food", {1, 2, 3, 4})
@@ -202,8 +203,8 @@ def test_a_job_leaves_the_session_settings_as_they_were(spark, empty_folder):
     assert list(map(spark.conf.get, keys)) == before
 
 
-@pytest.mark.parametrize("changes_per_snapshot", ["2", "100"])
-def test_changes_replace_and_remove_all_rows_of_their_keys(spark, output, changes_per_snapshot):
+@pytest.mark.parametrize("small_changes", ["2", "100"])
+def test_changes_replace_and_remove_all_rows_of_their_keys(spark, output, small_changes):
     def rows(*values):
         return table(spark, "k string, n int", values)
 
@@ -214,7 +215,7 @@ def test_changes_replace_and_remove_all_rows_of_their_keys(spark, output, change
         (Change(rows(), removed=rows(("a", 0), (None, 0))), [("b", 3)]),
         (Change(rows(("a", 6), ("a", 6)), removed=rows(("a", 0))), [("a", 6), ("a", 6), ("b", 3)]),
     ]
-    with using(spark, {CHANGES_PER_SNAPSHOT_SETTING: changes_per_snapshot}):
+    with using(spark, {SMALL_CHANGES_SETTING: small_changes}):
         for batch, (change, expected) in enumerate(steps):
             live.commit(batch, {"t": change})
             assert bag(LiveTables.open(spark, output).read("t")) == bag(expected)
@@ -224,18 +225,73 @@ def test_only_releases_that_no_table_reads_count_as_superseded(spark, output):
     start = {"fixed": Table(spark.range(1)), "growing": Table(spark.range(1))}
     live = LiveTables.resume_or_start(spark, output, start)
     folders = []
-    with using(spark, {CHANGES_PER_SNAPSHOT_SETTING: "3"}):
-        for batch in range(5):
+    with using(spark, {SMALL_CHANGES_SETTING: "3"}):
+        for batch in range(4):
             live.commit(batch, {"growing": Change(spark.range(1))})
             folders.append(f"{output}/{latest_release(spark, output).name}")
-    assert live.read("growing").count() == 6
+    assert live.read("growing").count() == 5
     assert live.superseded_folders() == folders[:2]
 
 
-def test_changes_that_outweigh_the_snapshot_are_folded_into_a_new_one(spark, output, monkeypatch):
-    monkeypatch.setattr("tidyforce.streaming.tables.NEGLIGIBLE_CHANGE_BYTES", 0)
-    live = LiveTables.resume_or_start(spark, output, {"t": Table(spark.range(20_000), ["id"])})
-    live.commit(0, {"t": Change(spark.range(10))})
-    assert "t_snapshot" not in latest_release(spark, output).schemas
-    live.commit(1, {"t": Change(spark.range(30_000))})
-    assert latest_release(spark, output).read("t_snapshot").count() == 30_000
+def buckets_in(files):
+    return {re.search(r"_bucket=(\d+)", file)[1] for file in files}
+
+
+def test_only_a_bucket_that_its_changes_outweigh_is_rewritten(spark, output, monkeypatch):
+    def rows(ids):
+        return ids.selectExpr("id", "sha2(string(id), 256) AS note")
+
+    monkeypatch.setattr("tidyforce.streaming.tables.SMALL_CHANGE_BYTES", 0)
+    live = LiveTables.resume_or_start(spark, output, {"t": Table(rows(spark.range(800)), ["id"])})
+    first = set(live.read("t").inputFiles())
+    live.commit(0, {"t": Change(rows(spark.range(1)))})
+    assert first < set(live.read("t").inputFiles())
+
+    live.commit(1, {"t": Change(rows(spark.range(500)).selectExpr("7L AS id", "note"))})
+    now = set(live.read("t").inputFiles())
+    assert len(buckets_in(first)) == 8
+    assert buckets_in(first - now) == set(map(str, live.buckets_of("t", spark.range(7, 8))))
+    assert live.read("t").count() == 799 + 500
+
+
+def test_a_growing_table_only_ever_merges_its_small_files(spark, output, monkeypatch):
+    monkeypatch.setattr("tidyforce.streaming.tables.SMALL_CHANGE_BYTES", 10_000)
+    live = LiveTables.resume_or_start(spark, output, {"log": Table(spark.range(100))})
+    live.commit(0, {"log": Change(spark.range(50_000))})
+    lasting = set(live.read("log").inputFiles())
+    with using(spark, {SMALL_CHANGES_SETTING: "2"}):
+        for batch in range(1, 5):
+            live.commit(batch, {"log": Change(spark.range(1))})
+            files = set(live.read("log").inputFiles())
+            assert lasting < files and len(files) == len(lasting) + 1
+    assert live.read("log").count() == 50_104
+
+
+@pytest.mark.parametrize(
+    ("name", "streamed", "row", "most_buckets"),
+    [
+        ("stream_staff_lifecycle", "demographic_updates", (1, on(1), 7, 41, None), 1),
+        ("stream_clean_feeds", "layoff_feed_a", ("Giant", "", "", 6, "", "1/2/1950", "", "", 1), 3),
+    ],
+)
+def test_a_batch_of_one_row_reads_only_the_buckets_that_it_needs(
+    spark, tmp_path, output, monkeypatch, name, streamed, row, most_buckets
+):
+    inbox = Inbox(
+        tmp_path / "in",
+        employee_demographics=[(n, "Ana", "Roe", 40, None, None) for n in range(100)],
+        layoff_feed_a=[("Giant", "", "Art", 5, "", f"1/2/19{n:02}", "", "", 1) for n in range(99)],
+    )
+    getattr(streams, name)(spark, inbox.folder, output)
+    inbox.deliver(streamed, [row])
+    read, files = LiveTables.read, []
+
+    def watched(tables, *arguments):
+        rows = read(tables, *arguments)
+        files.extend(rows.inputFiles() if tables.batch_id == 0 else [])
+        return rows
+
+    monkeypatch.setattr(LiveTables, "read", watched)
+    result = getattr(streams, name)(spark, inbox.folder, output)
+    assert_matches_sql(result, inbox.folder, getattr(streams_sql, name.upper()))
+    assert 0 < len(buckets_in(files)) <= most_buckets

@@ -8,6 +8,7 @@ offer to fill from. A company's other events reopen only if its best offer chang
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,9 @@ OFFERS = schema_of(
     **{ENTITY: StringType(), _DAY: DateType()}, company=StringType(), industry=StringType()
 )
 
+# Given some keys, the stored rows among which all rows with those keys are.
+History = Callable[[DataFrame], DataFrame]
+
 
 class Reopened(NamedTuple):
     """The raw ``rows`` of the events to clean again, and the ``offers`` that are new or changed."""
@@ -46,25 +50,27 @@ def with_event(raw: DataFrame) -> DataFrame:
 
 
 def reopen(
-    arrived: DataFrame, earlier: DataFrame, offers: DataFrame, fixes: DataFrame, rules: LabelRules
+    arrived: DataFrame, earlier: History, offers: History, fixes: DataFrame, rules: LabelRules
 ) -> Reopened:
-    """The events that ``arrived`` can change, given all ``earlier`` rows and their ``offers``.
+    """The events that ``arrived`` can change.
 
-    An event without a stored offer always reopens when its company is named.
+    Only the ``offers`` of the named companies and the ``earlier`` rows of those events are read.
+    A date fix joins all days of a company, so those always reopen together.
     """
     events = store(arrived.select(*EVENT).distinct())
     named = events.select(ENTITY)
-    offers = checkpoint(_within(offers, named))
-    settled = store(_outside(offers, events))
-    unsettled = checkpoint(
-        arrived.unionByName(_outside(_within(earlier, named), settled.select(*EVENT)))
-    )
-    fresh = store(_offers_of(unsettled, fixes, rules))
+    known = checkpoint(_within(offers(named), named))
+    redated = fixes.where(F.isnotnull(DATE)).select(entity_key("company").alias(ENTITY)).distinct()
+    opened = store(events.union(_within(known, redated).select(*EVENT)).distinct())
+    settled = _outside(known, opened)
+    unsettled = checkpoint(arrived.unionByName(_within(earlier(opened), opened)))
+    fresh = store(offers_of(unsettled, fixes, rules))
 
     donors = settled.groupBy(ENTITY, "company").agg(F.max_by(_DAY, "industry").alias(_DAY))
-    refilled = _within(settled, store(_with_new_best(offers, settled.unionByName(fresh))))
-    also_open = store(donors.select(*EVENT).union(refilled.select(*EVENT)))
-    return Reopened(unsettled.unionByName(checkpoint(_within(earlier, also_open))), fresh)
+    refilled = _within(settled, store(_with_new_best(known, settled.unionByName(fresh))))
+    also_open = store(_outside(donors.select(*EVENT).union(refilled.select(*EVENT)), opened))
+    their_rows = checkpoint(_within(earlier(also_open), also_open))
+    return Reopened(unsettled.unionByName(their_rows), fresh)
 
 
 def cleaned_keys(raw: DataFrame, fixes: DataFrame, rules: LabelRules) -> DataFrame:
@@ -73,13 +79,12 @@ def cleaned_keys(raw: DataFrame, fixes: DataFrame, rules: LabelRules) -> DataFra
     return reports.select(*cleaning.SAME_EVENT).distinct()
 
 
-def _offers_of(raw: DataFrame, fixes: DataFrame, rules: LabelRules) -> DataFrame:
-    """Each event's greatest industry. A date fix joins a company's days, so those get none."""
+def offers_of(raw: DataFrame, fixes: DataFrame, rules: LabelRules) -> DataFrame:
+    """The greatest industry of each event that has a readable row."""
     survivors = cleaning.clean(raw.drop(*EVENT), fixes, rules, last_step="deduplicated")
     reports = cleaning.standardize(survivors, rules).withColumnRenamed(DATE, _DAY)
     offers = group_by_key(reports, ["company", _DAY], industry=F.max("industry"))
-    redated = fixes.where(F.isnotnull(DATE)).select(entity_key("company").alias(ENTITY)).distinct()
-    return _outside(offers.withColumn(ENTITY, entity_key("company")), redated).select(OFFERS.names)
+    return offers.withColumn(ENTITY, entity_key("company")).select(OFFERS.names)
 
 
 def _with_new_best(before: DataFrame, now: DataFrame) -> DataFrame:

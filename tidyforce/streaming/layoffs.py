@@ -7,15 +7,18 @@ batch form, whatever the order of arrival, the batch sizes and the restarts. Rea
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidyforce.operators.dedup import best_so_far
+from tidyforce.operators.entities import ENTITY
 from tidyforce.plans import cleaning, feeds, recleaning, reports
 from tidyforce.schemas import LAYOFF_RECORDS
 from tidyforce.sources.workspace import checkpoint
 from tidyforce.streaming.runner import DEFAULT_INTERVAL, combined, maintain, part
-from tidyforce.streaming.tables import Change, LiveTables, Table
+from tidyforce.streaming.tables import BUCKETS_SETTING, Change, LiveTables, Table
 
 # The best report of every layoff is far too much state for the executors' memory.
 _STATE_ON_DISK = {
@@ -24,8 +27,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# One row per month needs few state partitions, however large the cluster.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+# One row per month needs few state partitions and one bucket, however large the cluster.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4", BUCKETS_SETTING: "1"}
 
 
 def keep_clean(
@@ -50,21 +53,20 @@ def keep_clean(
             "received": Change(rows),
             "quarantine": Change(feeds.unreadable_reports(new_a, new_b)),
         }
-        replaced = None
-        if tables.batch_id >= 0:
-            history = tables.read("received"), tables.read("offers")
-            events = rows.select(*recleaning.EVENT).distinct()
+        if tables.batch_id < 0:
+            offers, replaced = recleaning.offers_of(rows, fixes, rules), None
+        else:
+            history = (partial(_rows_near, tables, name) for name in ("received", "offers"))
             rows, offers = recleaning.reopen(rows, *history, fixes, rules)
-            changes["offers"] = Change(offers, removed=events)
             replaced = recleaning.cleaned_keys(rows, fixes, rules)
         cleaned = cleaning.clean(rows.drop(*recleaning.EVENT), fixes, rules)
-        return {**changes, "layoffs": Change(cleaned, removed=replaced)}
+        return {**changes, "offers": Change(offers), "layoffs": Change(cleaned, removed=replaced)}
 
     tables = {
         "layoffs": Table(LAYOFF_RECORDS, cleaning.SAME_EVENT),
         "quarantine": Table(feeds.unreadable_reports(feed_a, feed_b).schema),
-        "received": Table(recleaning.with_event(feed_a).schema),
-        "offers": Table(recleaning.OFFERS, recleaning.EVENT),
+        "received": Table(recleaning.with_event(feed_a).schema, bucket_by=recleaning.EVENT),
+        "offers": Table(recleaning.OFFERS, recleaning.EVENT, bucket_by=[ENTITY]),
     }
     return maintain(combined(feed_a=feed_a, feed_b=feed_b), tables, step, output, every)
 
@@ -96,3 +98,7 @@ def keep_monthly_totals(
 
     tables = {"months": Table(reports.with_running_total(months).schema, key=[reports.MONTH])}
     return maintain(months, tables, step, output, every, "complete", _SMALL_STATE)
+
+
+def _rows_near(tables: LiveTables, name: str, keys: DataFrame) -> DataFrame:
+    return tables.read(name, tables.buckets_of(name, keys))

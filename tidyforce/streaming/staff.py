@@ -37,7 +37,7 @@ def propagate_hires(
     """
 
     def step(batch: DataFrame, tables: LiveTables) -> dict[str, Change]:
-        changes = _hire(batch, tables, _named_in(batch))
+        changes = _hire(batch, _Named(tables, batch))
         newcomers = conform(changes["hires"].rows, demographics.schema).rows
         return {**changes, "demographics": Change(newcomers)}
 
@@ -61,10 +61,10 @@ def purge_retirees(
     """
 
     def step(batch: DataFrame, tables: LiveTables) -> dict[str, Change]:
-        named = _named_in(batch)
-        history = checkpoint(update_history(batch, _rows_of(named, tables, "history"), age))
-        remaining = after_history(_rows_of(named, tables, "demographics"), history)
-        return {"demographics": Change(remaining, removed=named), "history": Change(history)}
+        named = _Named(tables, batch)
+        history = checkpoint(update_history(batch, named.rows_in("history"), age))
+        remaining = after_history(named.rows_in("demographics"), history)
+        return {"demographics": Change(remaining, removed=named.ids), "history": Change(history)}
 
     tables = {
         "demographics": Table(without_retirees(demographics, age), _EMPLOYEE),
@@ -90,23 +90,23 @@ def run_lifecycle(
 
     def step(batch: DataFrame, tables: LiveTables) -> dict[str, Change]:
         new_inserts, new_updates = part(batch, "inserts"), part(batch, "updates")
-        named = _named_in(new_inserts, new_updates)
-        changes = _hire(new_inserts, tables, named)
+        named = _Named(tables, new_inserts, new_updates)
+        changes = _hire(new_inserts, named)
         hires = changes["hires"].rows
-        history = checkpoint(update_history(new_updates, _rows_of(named, tables, "history"), age))
-        founders = _rows_of(named, tables, "demographics").join(hires, _EMPLOYEE, "left_anti")
+        history = checkpoint(update_history(new_updates, named.rows_in("history"), age))
+        founders = named.rows_in("demographics").join(hires, _EMPLOYEE, "left_anti")
         people = founders.unionByName(hires, allowMissingColumns=True)
         return {
             **changes,
             "history": Change(history),
-            "demographics": Change(after_history(people, history, "inserted_at"), removed=named),
+            "demographics": Change(after_history(people, history, "inserted_at"), named.ids),
             "salary": Change(hires.withColumn("is_new_hire", F.lit(True))),
         }
 
     posts = salary.withColumn("is_new_hire", F.lit(False))
     tables = {
         "demographics": Table(without_retirees(demographics, age), _EMPLOYEE),
-        "salary": Table(posts, [*_EMPLOYEE, "is_new_hire"]),
+        "salary": Table(posts, [*_EMPLOYEE, "is_new_hire"], bucket_by=_EMPLOYEE),
         "history": Table(update_history(updates).schema, _EMPLOYEE),
         **_hiring_tables(inserts, demographics),
     }
@@ -116,23 +116,26 @@ def run_lifecycle(
 def _hiring_tables(inserts: DataFrame, demographics: DataFrame) -> dict[str, Table]:
     refused = StructType([*inserts.schema, StructField("reason", StringType())])
     return {
-        "starting_ids": Table(demographics.select(_EMPLOYEE)),
+        "starting_ids": Table(demographics.select(_EMPLOYEE), bucket_by=_EMPLOYEE),
         "hires": Table(inserts.schema, _EMPLOYEE),
         "quarantine": Table(refused, ["insert_id"]),
     }
 
 
-def _hire(inserts: DataFrame, tables: LiveTables, named: DataFrame) -> dict[str, Change]:
+def _hire(inserts: DataFrame, named: _Named) -> dict[str, Change]:
     """Let new inserts compete with the ones accepted so far for the named employees."""
-    contenders = inserts.unionByName(_rows_of(named, tables, "hires"))
-    hiring = settle_hires(contenders, _rows_of(named, tables, "starting_ids"))
+    contenders = inserts.unionByName(named.rows_in("hires"))
+    hiring = settle_hires(contenders, named.rows_in("starting_ids"))
     return {"hires": Change(hiring.accepted), "quarantine": Change(hiring.rejected)}
 
 
-def _named_in(*batches: DataFrame) -> DataFrame:
-    """The employee ids in a batch, stored so that Spark can see they are few and broadcast them."""
-    return store(union_all(batch.select(_EMPLOYEE) for batch in batches).distinct())
+class _Named:
+    """The employees that a batch names. All tables of employees have them in the same buckets."""
 
+    def __init__(self, tables: LiveTables, *batches: DataFrame) -> None:
+        # Stored, so that Spark can see that they are few and broadcast them.
+        self.ids = store(union_all(batch.select(_EMPLOYEE) for batch in batches).distinct())
+        self._tables, self._buckets = tables, tables.buckets_of("demographics", self.ids)
 
-def _rows_of(named: DataFrame, tables: LiveTables, name: str) -> DataFrame:
-    return tables.read(name).join(named, _EMPLOYEE, "left_semi")
+    def rows_in(self, table: str) -> DataFrame:
+        return self._tables.read(table, self._buckets).join(self.ids, _EMPLOYEE, "left_semi")

@@ -1,14 +1,15 @@
-"""Parquet tables that a stream keeps current without rewriting them for every batch.
+"""Parquet tables that a stream keeps current, at a cost that follows what a batch changes.
 
-A batch publishes one release, which holds just the changed rows of each table. A table is its
-last snapshot with the later changes laid over it, and now and then the changes are folded into a
-new snapshot. All tables of a job move together, and the release records the batch it came from.
+Every table is partitioned into hash *buckets*. A batch reads only the buckets of the keys that it
+names, and publishes one release with just the changed rows. A bucket is its base with the later
+changes laid over it, and is compacted on its own. All tables of a job move together, and the
+release records the batch it came from.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,24 +18,31 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 
 from tidyforce.operators.grouping import group_by_key
 from tidyforce.operators.joins import lookup
+from tidyforce.operators.keys import KEY_HASH, Keys
 from tidyforce.operators.mutate import append_rows
 from tidyforce.schemas import schema_of
 from tidyforce.sources.files import Folder
 from tidyforce.sources.releases import Release, latest_release, new_release
 from tidyforce.sources.tables import literal_rows
 
-CHANGES_PER_SNAPSHOT_SETTING = "spark.tidyforce.changesPerSnapshot"
-DEFAULT_CHANGES_PER_SNAPSHOT = 100
-NEGLIGIBLE_CHANGE_BYTES = 16 << 20
+BUCKETS_SETTING = "spark.tidyforce.streamBuckets"
+SMALL_CHANGES_SETTING = "spark.tidyforce.smallChangesPerBucket"
+DEFAULT_SMALL_CHANGES = 16
+SMALL_CHANGE_BYTES = 16 << 20
 
+_BUCKET = "_bucket"
 _CHANGE_COLUMNS = schema_of(_batch=LongType(), _removed=BooleanType())
 
 
 class Table(NamedTuple):
-    """A table's first rows, or only its schema, and its key. Without a key it only grows."""
+    """A table's first rows, or only its schema, and its key. Without a key it only grows.
+
+    ``bucket_by`` are the columns that it is looked up by: the key, or a part of it.
+    """
 
     start: DataFrame | StructType
     key: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
 
 
 class Change(NamedTuple):
@@ -44,15 +52,22 @@ class Change(NamedTuple):
     removed: DataFrame | None = None
 
 
+class _Part(NamedTuple):
+    """One bucket's folder in a release, relative to the root, and its bytes."""
+
+    folder: str
+    size: int
+
+
 @dataclass(frozen=True)
 class _Layout:
-    """The manifest's entry for a table. Folders are relative to the root."""
+    """The manifest's entry for a table. A bucket's first part is its base."""
 
     schema: dict
     key: list[str]
-    snapshot: str | None
-    changes: list[str] = field(default_factory=list)
-    change_bytes: int = 0
+    bucket_by: list[str]
+    bucket_count: int
+    buckets: dict[int, list[_Part]]
 
 
 class LiveTables:
@@ -73,94 +88,148 @@ class LiveTables:
     def resume_or_start(
         cls, spark: SparkSession, root: str, tables: Mapping[str, Table]
     ) -> LiveTables:
-        """The tables under ``root``, which get their first rows if they do not exist yet."""
+        """The tables under ``root``, which get their first rows if they do not exist yet.
+
+        That fixes the number of buckets, by default at the session's shuffle partitions.
+        """
         if release := latest_release(spark, root):
             return cls(release)
-        release, filled, layouts = new_release(spark, root), {}, {}
-        for name, (start, key) in tables.items():
+        count = int(spark.conf.get(BUCKETS_SETTING, spark.conf.get("spark.sql.shuffle.partitions")))
+        layouts, first_rows = {}, {}
+        for name, (start, key, bucket_by) in tables.items():
             if isinstance(start, DataFrame):
-                filled[name], schema, snapshot = start, start.schema, f"{release.name}/{name}"
-            else:
-                schema, snapshot = start, None
-            layouts[name] = asdict(_Layout(schema.jsonValue(), list(key), snapshot))
-        return cls(release.write(**filled).publish(batch_id=-1, tables=layouts))
+                first_rows[name] = Change(start)
+            schema = start.schema if name in first_rows else start
+            layouts[name] = _Layout(schema.jsonValue(), [*key], [*(bucket_by or key)], count, {})
+        return cls(_publish(new_release(spark, root), layouts, first_rows, batch_id=-1))
 
     @property
     def batch_id(self) -> int:
         """The last batch that the tables include, or -1 before the first."""
         return self._release.notes["batch_id"]
 
-    def read(self, name: str) -> DataFrame:
-        """A table's current rows."""
-        return self._resolve(self._layout(name))
+    def buckets_of(self, name: str, keys: DataFrame) -> set[int]:
+        """The buckets of a table in which rows with these ``bucket_by`` columns lie."""
+        buckets = _with_bucket(keys, self._layout(name)).select(_BUCKET).distinct()
+        return {bucket for (bucket,) in buckets.collect()}
+
+    def read(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
+        """A table's current rows, or those of some buckets."""
+        layout = self._layout(name)
+        return _resolve(self._release, layout, layout.buckets if buckets is None else buckets)
 
     def superseded_folders(self) -> list[str]:
         """The earlier releases that no table needs any more, for a clean-up job to remove."""
         layouts = map(self._layout, self._release.notes["tables"])
-        folders = [folder for layout in layouts for folder in (layout.snapshot, *layout.changes)]
-        needed = {folder.split("/")[0] for folder in folders if folder}
+        parts = [part for layout in layouts for parts in layout.buckets.values() for part in parts]
+        needed = {part.folder.split("/")[0] for part in parts}
         earlier = self._release.predecessors()
         return [f"{self._release.root}/{name}" for name in earlier if name not in needed]
 
     def commit(self, batch_id: int, changes: Mapping[str, Change]) -> None:
         """Publish a batch's changes to all of the tables, or to none of them."""
-        files = {name: self._to_store(name, change, batch_id) for name, change in changes.items()}
-        release = self._release.successor().write(**files)
-        layouts = {name: asdict(self._extended(name, release)) for name in changes}
-        self._release = release.publish(
-            batch_id=batch_id, tables={**self._release.notes["tables"], **layouts}
-        )
-
-    def _to_store(self, name: str, change: Change, batch_id: int) -> DataFrame:
-        """A change as rows to write. An empty table's first change becomes its snapshot."""
-        layout = self._layout(name)
-        rows = change.rows.select(StructType.fromJson(layout.schema).names)
-        if layout.snapshot is None:
-            return rows
-        rows = rows.withColumn("_removed", F.lit(False))
-        if change.removed is not None:
-            removed = change.removed.select(layout.key).withColumn("_removed", F.lit(True))
-            rows = append_rows(rows, removed)
-        return rows.withColumn("_batch", F.lit(batch_id).cast("long"))
-
-    def _extended(self, name: str, release: Release) -> _Layout:
-        """A table's layout with the change in ``release``, folded into a snapshot if it is due."""
-        layout, folder = self._layout(name), f"{release.name}/{name}"
-        if layout.snapshot is None:
-            return replace(layout, snapshot=folder)
-        size = layout.change_bytes + Folder(release.spark, release.path(name)).size()
-        layout = replace(layout, changes=[*layout.changes, folder], change_bytes=size)
-        if not self._is_snapshot_due(layout):
-            return layout
-        release.write(**{f"{name}_snapshot": self._resolve(layout)})
-        return _Layout(layout.schema, layout.key, snapshot=f"{folder}_snapshot")
-
-    def _is_snapshot_due(self, layout: _Layout) -> bool:
-        """Whether the changes are many, or outweigh the snapshot whose rows they replace."""
-        spark, root = self._release.spark, self._release.root
-        limit = spark.conf.get(CHANGES_PER_SNAPSHOT_SETTING, str(DEFAULT_CHANGES_PER_SNAPSHOT))
-        if len(layout.changes) >= int(limit):
-            return True
-        if not layout.key or layout.change_bytes < NEGLIGIBLE_CHANGE_BYTES:
-            return False
-        return layout.change_bytes > Folder(spark, f"{root}/{layout.snapshot}").size()
+        layouts = {name: self._layout(name) for name in self._release.notes["tables"]}
+        self._release = _publish(self._release.successor(), layouts, changes, batch_id)
 
     def _layout(self, name: str) -> _Layout:
-        return _Layout(**self._release.notes["tables"][name])
-
-    def _resolve(self, layout: _Layout) -> DataFrame:
-        spark, root = self._release.spark, self._release.root
-        schema = StructType.fromJson(layout.schema)
-        if layout.snapshot is None:
-            return literal_rows(spark, [], schema)
-        snapshot = spark.read.schema(schema).parquet(f"{root}/{layout.snapshot}")
-        if not layout.changes:
-            return snapshot
-        reader = spark.read.schema(StructType([*schema, *_CHANGE_COLUMNS]))
-        changes = reader.parquet(*(f"{root}/{folder}" for folder in layout.changes))
+        entry = self._release.notes["tables"][name]
+        buckets = {int(at): list(map(_Part._make, parts)) for at, parts in entry["buckets"].items()}
+        return _Layout(**{**entry, "buckets": buckets})
+
+
+def _publish(
+    release: Release, layouts: Mapping[str, _Layout], changes: Mapping[str, Change], batch_id: int
+) -> Release:
+    files = {
+        f"{name}_changes": _partitioned(_stamped(change, layouts[name], batch_id), layouts[name])
+        for name, change in changes.items()
+    }
+    release.write([_BUCKET], **files)
+    extended = dict(layouts)
+    for name in changes:
+        buckets = dict(layouts[name].buckets)
+        for bucket, part in _parts_in(release, f"{name}_changes").items():
+            buckets[bucket] = [*buckets.get(bucket, []), part]
+        layout = replace(layouts[name], buckets=buckets)
+        extended[name] = _compacted(release, name, layout, batch_id)
+    entries = {name: asdict(layout) for name, layout in extended.items()}
+    return release.publish(batch_id=batch_id, tables=entries)
+
+
+def _compacted(release: Release, name: str, layout: _Layout, batch_id: int) -> _Layout:
+    """Fold changes that outweigh their base into it, and merge small ones that have piled up.
+
+    So a base is rewritten only once as much has changed, and never if the table only grows.
+    """
+    limit = int(release.spark.conf.get(SMALL_CHANGES_SETTING, str(DEFAULT_SMALL_CHANGES)))
+    buckets, outweighed, crowded = dict(layout.buckets), [], []
+    for bucket, (base, *changes) in layout.buckets.items():
+        small = [part for part in changes if part.size < SMALL_CHANGE_BYTES]
+        if layout.key and sum(part.size for part in changes) > max(base.size, SMALL_CHANGE_BYTES):
+            outweighed.append(bucket)
+            del buckets[bucket]
+        elif len(small) >= limit:
+            crowded += small
+            buckets[bucket] = [base, *(part for part in changes if part not in small)]
+
+    rewritten = {}
+    if outweighed:
+        current = Change(_resolve(release, layout, outweighed))
+        rewritten[f"{name}_folded"] = _partitioned(_stamped(current, layout, batch_id), layout)
+    if crowded:
+        rewritten[f"{name}_merged"] = _partitioned(_read_parts(release, layout, crowded), layout)
+    release.write([_BUCKET], **rewritten)
+    for table in rewritten:
+        for bucket, part in _parts_in(release, table).items():
+            buckets[bucket] = [*buckets.get(bucket, []), part]
+    return replace(layout, buckets=buckets)
+
+
+def _stamped(change: Change, layout: _Layout, batch_id: int) -> DataFrame:
+    rows = change.rows.select(StructType.fromJson(layout.schema).names)
+    rows = rows.withColumn("_removed", F.lit(False))
+    if change.removed is not None:
+        rows = append_rows(rows, change.removed.select(*layout.key, F.lit(True).alias("_removed")))
+    return rows.withColumn("_batch", F.lit(batch_id).cast("long"))
+
+
+def _with_bucket(rows: DataFrame, layout: _Layout) -> DataFrame:
+    keys = Keys(rows, layout.bucket_by)
+    bucket = F.pmod(KEY_HASH, F.lit(layout.bucket_count)).cast("int")
+    return keys.detach(keys.attach(rows).withColumn(_BUCKET, bucket))
+
+
+def _partitioned(rows: DataFrame, layout: _Layout) -> DataFrame:
+    """Rebalancing gives a small bucket one file, and shares a large one between tasks."""
+    return _with_bucket(rows, layout).hint("rebalance", _BUCKET)
+
+
+def _parts_in(release: Release, table: str) -> dict[int, _Part]:
+    parts = {}
+    for name in Folder(release.spark, release.path(table)).names():
+        if name.startswith(f"{_BUCKET}="):
+            size = Folder(release.spark, f"{release.path(table)}/{name}").size()
+            parts[int(name.partition("=")[2])] = _Part(f"{release.name}/{table}/{name}", size)
+    return parts
+
+
+def _read_parts(release: Release, layout: _Layout, parts: Sequence[_Part]) -> DataFrame:
+    schema = StructType([*StructType.fromJson(layout.schema), *_CHANGE_COLUMNS])
+    if not parts:
+        return literal_rows(release.spark, [], schema)
+    folders = [f"{release.root}/{part.folder}" for part in parts]
+    return release.spark.read.schema(schema).parquet(*folders)
+
+
+def _resolve(release: Release, layout: _Layout, buckets: Iterable[int]) -> DataFrame:
+    chosen = [layout.buckets[bucket] for bucket in buckets if bucket in layout.buckets]
+    rows = _read_parts(release, layout, [parts[0] for parts in chosen])
+    if later := [part for parts in chosen for part in parts[1:]]:
+        changes = _read_parts(release, layout, later)
         if layout.key:
             latest = group_by_key(changes, layout.key, _latest=F.max("_batch"))
-            snapshot = lookup(snapshot, latest, layout.key, "left_anti", nulls_match=True)
+            rows = lookup(rows, latest, layout.key, "left_anti", nulls_match=True)
             changes = lookup(changes, latest, layout.key, "inner", nulls_match=True)
-            changes = changes.where("_batch = _latest AND NOT _removed")
-        return snapshot.unionByName(changes.select(schema.names))
+            changes = changes.where("_batch = _latest").drop("_latest")
+        rows = rows.unionByName(changes)
+    return rows.where("NOT _removed").drop(*_CHANGE_COLUMNS.names)
