@@ -59,7 +59,8 @@ def test_only_the_article_is_kept(page):
 
 def test_neighbours_overrule_a_weak_verdict_in_both_directions():
     aside = "Ask at the desk for more"
-    page = f"<div><p>{FIRST}<div>Then rain</div><p>{SECOND}</div><ul>{MENU}<li>{aside}. {aside}.{MENU}"
+    page = f"<div><p>{FIRST}<div>Then rain</div><p>{SECOND}</div>"
+    page += f"<ul>{MENU}<li>{aside}. {aside}.{MENU}"
     alone = main_text(page, BlockWeights(adjacency=0, siblings=0))
     assert "Then rain" not in alone and aside in alone
     assert main_text(page) == f"{FIRST}\n\nThen rain\n\n{SECOND}"
@@ -80,13 +81,15 @@ def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<nav>Menu"), (4, deep), (None, FIRST), (None, FIRST)]
     pages = with_clashing_columns(table(spark, "page_id long, html string", rows))
     result = extract_main_text(pages.withColumn("text", F.lit(0))).collect()
-    assert [row.text for row in result] == ["", "", "", "\n\n".join(["Deep."] * 20_000), FIRST, FIRST]
+    deep_text = "\n\n".join(["Deep."] * 20_000)
+    assert [row.text for row in result] == ["", "", "", deep_text, FIRST, FIRST]
     assert_passes_columns_through(result)
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
 def test_the_sample_pages_give_their_articles(spark, small_folder):
-    htmls = dict(read_corpus_table(spark, small_folder, "pages").select("page_id", "html").collect())
+    pages = read_corpus_table(spark, small_folder, "pages")
+    htmls = dict(pages.select("page_id", "html").collect())
     result = page_main_texts(spark, small_folder).collect()
     assert len(result) == len(htmls)
     for row in result:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -48,7 +49,7 @@ def test_likeness_is_the_share_of_subsets_with_equal_terms(
     found = [share for (share,) in pairs.select(likeness("a", "b")).collect()]
 
     def expected(text):
-        one, other = (set(t.lower().replace(",", "").split()) & set(subset_of) for t in (original, text))
+        one, other = (subset_of.keys() & re.findall(r"\w+", t.lower()) for t in (original, text))
         touched, differing = ({subset_of[w] for w in words} for words in (one | other, one ^ other))
         return 1 - len(differing) / len(touched)
 

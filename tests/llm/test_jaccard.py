@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -70,6 +71,17 @@ def test_borderline_families_in_large_and_tiny_tiles(spark, threshold, width, ti
     assert bag(found) == bag(expected_components(dict(enumerate(texts)), threshold, width))
 
 
+def test_pairs_list_every_link_between_different_sets_and_each_copy_once(spark):
+    texts = variations(3, families=6, members=40)
+    sets = list(map(shingles_of, texts))
+    firsts = [doc for doc, shingles in enumerate(sets) if sets.index(shingles) == doc]
+    copies = [(sets.index(sets[doc]), doc, True) for doc in range(len(sets)) if doc not in firsts]
+    pairs = combinations(firsts, 2)
+    links = [(a, b, False) for a, b in pairs if are_linked(sets[a], sets[b], 0.75)]
+    assert copies and links
+    assert bag(jaccard.similar_pairs(documents(spark, texts), tile_size=8)) == bag(copies + links)
+
+
 def test_odd_documents_and_a_tie_with_the_threshold(spark, odd_docs, as_if_large):
     edge = [(20, "a b c d e f g h", ""), (21, "A b c d e f g", ""), (22, "a b c d e f", "")]
     docs = odd_docs.unionByName(documents(spark, edge), allowMissingColumns=True)

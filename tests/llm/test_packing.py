@@ -82,7 +82,9 @@ def test_a_plan_meets_any_demand_exactly(most):
     assert (sum(pattern * bins for pattern, bins in plan) == demand).all()
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)]
+)
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name, by_word):
     dice = random.Random(1)
     parts = [*"aJİΣé 1.'\t\n ̣́̌̈́가Å\x00\x85😀", "'s", "  "]

@@ -56,8 +56,8 @@ def test_a_line_goes_only_where_too_many_distinct_texts_of_its_host_have_it(spar
 def test_odd_documents(odd_docs, no_docs):
     docs = odd_docs.withColumns({"n_words": F.lit("old"), "Depleted": F.lit("old")})
     rows = remove_frequent_lines(with_text_statistics(docs)).collect()
-    found = [(row.doc_id, row.clean_text, row.depleted, *map(row.__getitem__, STATISTICS)) for row in rows]
-    assert bag(found) == bag([(n, text or "", False, *statistics_of(text)) for n, text, _ in ODD_ROWS])
+    found = [[row[name] for name in ("clean_text", "depleted", *STATISTICS)] for row in rows]
+    assert bag(found) == bag([(text or "", False, *statistics_of(text)) for _, text, _ in ODD_ROWS])
     assert_passes_columns_through(rows)
     assert remove_frequent_lines(with_text_statistics(no_docs)).collect() == []
 

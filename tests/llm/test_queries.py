@@ -11,7 +11,10 @@ import pytest
 from pyspark import cloudpickle
 
 from tests.support import bag, final_plan
+from tidyforce.cli import main
 from tidyforce.llm import extraction, jaccard, language_model, queries, queries_sql, toxicity, warc
+from tidyforce.llm.__main__ import COMMANDS
+from tidyforce.sources.releases import read_published
 
 
 @pytest.mark.parametrize("name", ["near_copy_components", "archived_pages"])
@@ -36,6 +39,13 @@ def test_no_row_passes_through_python(spark, small_folder, name):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_a_command_publishes_its_result(spark, small_folder, output):
+    commands = {query.__name__: query for query in COMMANDS}
+    main(["document_fingerprints", small_folder, "--output", output, "--show", "1"], commands)
+    published = read_published(spark, output, "result")
+    assert published.count() == queries.read_corpus_table(spark, small_folder).count()
+
+
 def test_executors_need_not_have_this_package(tmp_path):
     tasks = [extraction.main_text, jaccard.shingle_sets, language_model._Shard]
     tasks += [toxicity._verdicts, warc._read_task, warc._write_task]

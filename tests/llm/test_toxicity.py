@@ -53,7 +53,8 @@ def test_a_text_scores_the_noisy_or_of_its_sentences():
 
 
 def test_length_neither_condemns_a_text_nor_hides_its_last_sentence(spark):
-    clean, rude = score_toxicity(documents(spark, [LONG_TEXT * 40, f"{LONG_TEXT * 40} zorg"]), MODEL).collect()
+    docs = documents(spark, [LONG_TEXT * 40, f"{LONG_TEXT * 40} zorg"])
+    clean, rude = score_toxicity(docs, MODEL).collect()
     assert clean.score < 0.02 and rude.score > 0.9
     assert [rude.text[span.start : span.end] for span in rude.offending] == ["zorg"]
 
@@ -78,7 +79,7 @@ def test_odd_documents_and_labels(spark, odd_docs, no_docs):
     assert score_toxicity(no_docs, MODEL).collect() == []
 
 
-def test_held_out_sample_documents_are_judged_well_without_their_labels(spark, medium_folder, output):
+def test_held_out_documents_are_judged_well_without_their_labels(spark, medium_folder, output):
     labels = read_corpus_table(spark, medium_folder, "labels")
     flipped = F.when(in_fold("doc_id", 4, 2), 1 - labels.toxic).otherwise(labels.toxic)
     labels.withColumn("toxic", flipped).write.parquet(f"{output}/labels.parquet")

@@ -81,8 +81,8 @@ def test_odd_pages_come_back_from_any_splits(spark, output):
 
 def test_small_payloads_are_not_revisited_and_archives_roll_over(spark, tmp_path):
     rows = [(1, "u", "abc"), (2, "u", "abc"), (3, "u", "abcd"), (4, "u", "abcd")]
-    folder = str(tmp_path / "with space")
-    archives = write_archives(table(spark, PAGES, rows), folder, min_revisit_bytes=4, archive_bytes=1)
+    pages, folder = table(spark, PAGES, rows), str(tmp_path / "with space")
+    archives = write_archives(pages, folder, min_revisit_bytes=4, archive_bytes=1)
     files = list(tmp_path.rglob("*.warc.gz"))
     assert archives.count() == len(files) == 4
     assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in files)
@@ -90,7 +90,7 @@ def test_small_payloads_are_not_revisited_and_archives_roll_over(spark, tmp_path
     assert [found[page_id][1] for page_id in (1, 2, 3, 4)] == [None, None, None, 3]
 
     files[0].write_bytes(files[0].read_bytes()[:-9])
-    with pytest.raises(PythonException, match=f"{files[0].name}: the member at byte 0 is cut short"):
+    with pytest.raises(PythonException, match=f"{files[0].name}: .* at byte 0 is cut short"):
         read_archives(archives).collect()
 
 

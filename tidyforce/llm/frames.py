@@ -8,11 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyforce.llm.expressions import or_empty
 from tidyforce.operators.joins import lookup
 from tidyforce.session import using
 from tidyforce.sources.workspace import scratch_scope, store
 
-# Once a step is stored, its shuffle files are of no use. By default they wait for a collection.
+# Once a step is stored, its shuffle files are of no use. By default they wait for the JVM's GC.
 DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -52,6 +53,12 @@ def one_row_per_id(rows: DataFrame, id_column: str, text_column: str) -> DataFra
     )
 
 
+def texts_by_id(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``one_row_per_id`` as just a bigint ``doc`` and a ``text`` that is never null."""
+    doc = F.col(id_column).cast("long").alias("doc")
+    return one_row_per_id(docs.select(doc, or_empty(text_column).alias("text")), "doc", "text")
+
+
 def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator of several steps store its result and clear away what led to it."""
 

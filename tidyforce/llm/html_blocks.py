@@ -49,7 +49,7 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 
 @dataclass(eq=False, repr=False)
 class Element:
-    """A block element. ``characters`` and ``has_title`` cover its descendants too."""
+    """A block element. ``characters``, ``has_title`` and ``has_main`` cover its descendants."""
 
     tag: str
     parent: Element | None = None
@@ -58,6 +58,7 @@ class Element:
     in_furniture: bool = False
     characters: int = 0
     has_title: bool = False
+    has_main: bool = False
 
 
 @dataclass
@@ -79,9 +80,11 @@ def read_blocks(html: str) -> list[Block]:
     for element in reversed(elements):
         element.parent.characters += element.characters
         element.parent.has_title |= element.has_title
+        element.parent.has_main |= element.has_main
     for element in elements:
         # A form or a "with-sidebar" layout around the title and most of the text is only a frame.
-        is_frame = element.has_title and 2 * element.characters > root.characters
+        holds_most = 2 * element.characters > root.characters
+        is_frame = element.has_main or (element.has_title and holds_most)
         if is_frame and element.tag in ("form", "div", "section", "article", "main"):
             element.in_furniture = False
         element.in_furniture |= element.parent.in_furniture
@@ -163,6 +166,7 @@ class _BlockReader(HTMLParser):
         in_article = parent.in_article or bool(marks & ARTICLE_MARKS)
         self.current = Element(tag, parent, parent.depth + 1, in_article, is_furniture)
         self.current.has_title = tag == "h1"
+        self.current.has_main = "main" in (tag, attrs.get("role"))
         self.elements.append(self.current)
         self.open_tags[tag] += 1
 

@@ -28,8 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidyforce.llm.batches import Batches, rows_of, sliced
 from tidyforce.llm.counters import counter_parts, sum_counters
-from tidyforce.llm.expressions import or_empty
-from tidyforce.llm.frames import boxed, one_row_per_id, stores_result, unboxed
+from tidyforce.llm.frames import boxed, one_row_per_id, stores_result, texts_by_id, unboxed
 from tidyforce.llm.shingles import Signed, are_similar, bitmap_of, possible_partners, shingle_sets
 from tidyforce.operators.components import connected_components
 from tidyforce.operators.joins import lookup
@@ -71,17 +70,11 @@ def similar_components(
     Rows without an id are left out, rows that share one count once, with the greatest text, and
     other columns are ignored. An empty table gives an empty result.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    exact, doc = Fraction(str(threshold)), F.col("doc")
-    texts = docs.select(
-        F.col(id_column).cast("long").alias("doc"), or_empty(text_column).alias("text")
-    )
-    texts = one_row_per_id(texts, "doc", "text")
+    exact, doc = _as_fraction(threshold), F.col("doc")
+    texts = texts_by_id(docs, id_column, text_column)
     profiles, sketch = _profiles(texts, width)
     copies = _copies(profiles)
-    blocks = _blocks(texts, copies, sketch, exact, width, tile_size)
-    members = _members(blocks, profiles)
+    members = _members(_blocks(texts, copies, sketch, exact, width, tile_size), profiles)
 
     likeliest = store(_candidates(_random_tiles(members, tile_size), exact, best_only=True))
     # A document whose blocks each fitted one tile, and gave it no candidate, is settled.
@@ -99,6 +92,35 @@ def similar_components(
     )
 
 
+@stores_result
+def similar_pairs(
+    docs: DataFrame,
+    *,
+    threshold: float = 0.75,
+    width: int = 5,
+    tile_size: int = 512,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Every link behind ``similar_components``, as ``low_id``, ``high_id`` and ``is_copy``.
+
+    A copy, whose set equals an earlier one, is linked only with the least id that has this set.
+    All links between those least ids are listed, so ``n`` near copies can give ``n * n / 2`` rows.
+    Odd rows are treated as in ``similar_components``.
+    """
+    exact, texts = _as_fraction(threshold), texts_by_id(docs, id_column, text_column)
+    profiles, sketch = _profiles(texts, width)
+    copies = _copies(profiles)
+    members = _members(_blocks(texts, copies, sketch, exact, width, tile_size), profiles)
+    tiles = _banded_tiles(members.withColumn("component", F.col("doc")), exact, tile_size)
+    pairs = store(_candidates(tiles, exact, best_only=False))
+    involved = store(pairs.select(F.explode(F.array("doc", "partner")).alias("doc")).distinct())
+    links = _verified(pairs, _stored_sets(texts.join(involved, "doc"), width), exact)
+    ends = F.least("doc", "partner").alias("low_id"), F.greatest("doc", "partner").alias("high_id")
+    memberships = copies.select(*ends, F.lit(True).alias("is_copy"))
+    return memberships.union(links.select(*ends, F.lit(False)))
+
+
 def drop_near_copies(
     docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **settings
 ) -> DataFrame:
@@ -110,6 +132,12 @@ def drop_near_copies(
     return unboxed(rows.join(surplus.select(F.col(id_column).alias("doc")), "doc", "left_anti"))
 
 
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+    return Fraction(str(threshold))
+
+
 def _counter_of(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - _SKETCH_BITS)).view(np.int64)
 
@@ -322,8 +350,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     def task(batches: Batches) -> Batches:
         for batch in batches:
             passed = [
-                are_similar(np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64), threshold)
-                for one, other in rows_of([batch.select(["shingles", "others"])])
+                are_similar(*(np.frombuffer(data, np.uint64) for data in pair), threshold)
+                for pair in rows_of([batch.select(["shingles", "others"])])
             ]
             yield batch.select(["doc", "partner"]).filter(pa.array(passed, pa.bool_()))
 

@@ -125,7 +125,8 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
     while True:
         is_full = weight * level >= limit
         to_share = _exact_sum(F.col("source_size")) * share - _exact_sum(F.when(is_full, limit))
-        raised = sources.agg(F.try_divide(to_share, _exact_sum(F.when(~is_full, weight)))).first()[0]
+        open_weight = _exact_sum(F.when(~is_full, weight))
+        raised = sources.agg(F.try_divide(to_share, open_weight)).first()[0]
         if raised is None or raised <= level:
             return sources.withColumn("target", F.least(weight * level, limit))
         level = raised

@@ -69,6 +69,7 @@ def remove_frequent_lines(
     emptied just for being mirrored, and all get the same result. A count that ties with a limit
     is within it. Null is a host of its own. Null and empty texts give empty text and are not
     depleted. Ids play no part. Every row is kept, and columns named like a result are replaced.
+    Texts of any length count whole, and an empty table stays empty.
 
     Counting shuffles hashes only and pre-aggregates, and hot hosts and lines are salted.
     """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidyforce.llm import (
     extraction,
+    fingerprints,
     jaccard,
     language_model,
     mixing,
@@ -65,7 +66,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The groups of documents whose five-word shingles are at least 75% alike."""
+    """The groups of documents whose five-word shingles have a similarity of 0.75 or more."""
     return jaccard.similar_components(read_corpus_table(spark, sf_dir))
 
 
@@ -88,6 +89,12 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The I-Match fingerprint of each document, under the lexicon of them all."""
+    docs = read_corpus_table(spark, sf_dir)
+    return fingerprints.fingerprint_texts(docs, fingerprints.build_lexicon(docs))
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How toxic each document is and where, learned without the labels of a held-out quarter."""
     docs, held_out = read_corpus_table(spark, sf_dir), in_fold("doc_id", 4, 2)

@@ -50,8 +50,8 @@ def battery(token: Column, encoding: Column) -> Column:
     def run(inputs: Column) -> Column:
         text, alphabet = inputs["text"], inputs["alphabet"]
         middle = (F.length(alphabet) + 1) / 2
-        deviation = F.sqrt((F.length(alphabet) ** 2 - 1) / 12)
-        scores = F.transform(F.split(text, ""), lambda c: (F.instr(alphabet, c) - middle) / deviation)
+        spread = F.sqrt((F.length(alphabet) ** 2 - 1) / 12)
+        scores = F.transform(F.split(text, ""), lambda c: (F.instr(alphabet, c) - middle) / spread)
         return let(
             let(scores, _neighbour_products),
             lambda products: F.struct(

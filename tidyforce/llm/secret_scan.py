@@ -18,7 +18,9 @@ from tidyforce.llm.randomness import battery, combined_p_value, inferred_encodin
 
 # The known shapes, in the order in which spans with one start are listed.
 PATTERNS = {
-    "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+    "assign": (
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    ),
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
 }
@@ -67,7 +69,8 @@ def find_secrets(
     finds whole is not listed again. ``cutoffs`` default to those that ``calibrate`` finds here.
 
     Each whole text is scanned in its own row. Null and empty texts have no spans, repeated rows
-    get equal spans, other columns pass through, and an existing ``secrets`` is replaced.
+    get equal spans, other columns pass through, and an existing ``secrets`` is replaced. An empty
+    table stays empty.
     """
     cutoffs = calibrate(docs, text_column) if cutoffs is None else cutoffs
     text = or_empty(text_column)

@@ -62,19 +62,19 @@ def train_toxicity_model(
 
 
 def score_toxicity(
-    docs: DataFrame, model: ToxicityModel, text_column: str = "text", sentence_threshold: float = 0.2
+    docs: DataFrame, model: ToxicityModel, text_column: str = "text", offence: float = 0.2
 ) -> DataFrame:
     """Add the ``score`` of each whole text, from 0 to 1, and its ``offending`` sentences.
 
     Those are the ``start``, ``end`` (in code points, excluded) and ``score`` of the sentences that
-    reach ``sentence_threshold``. Each row is scored on its own, with no shuffle, so equal texts
-    tie and repeated rows stay. Null and empty texts get the least score, about 0.01. Other columns
-    pass through, but those named like a result are replaced.
+    reach ``offence``. Each row is scored on its own, with no shuffle, so equal texts tie and
+    repeated rows stay. Null and empty texts get the least score, about 0.01. Other columns pass
+    through, but those named like a result are replaced. An empty table stays empty.
     """
 
     @F.arrow_udf(_VERDICT)
     def judge(texts: pa.Array) -> pa.Array:
-        verdicts = (_verdicts(texts[rows], model, sentence_threshold) for rows in text_ranges(texts))
+        verdicts = (_verdicts(texts[rows], model, offence) for rows in text_ranges(texts))
         return pa.concat_arrays(list(verdicts))
 
     # Otherwise Spark would score twice when a filter on the score follows.
