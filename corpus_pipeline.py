@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyforce.cli import main
 from tidyforce.llm import jaccard, mixing, secret_scan, toxicity
 from tidyforce.llm.expressions import word_count
 from tidyforce.llm.frames import boxed, unboxed
@@ -74,3 +75,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with scratch_scope():
                 docs = store(stage(spark, docs, sf_dir), outlive_scope=True)
         return store(docs, outlive_scope=True)
+
+
+if __name__ == "__main__":
+    main(queries={"run": run})
