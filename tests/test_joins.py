@@ -70,8 +70,8 @@ def test_copies_that_make_up_most_of_a_table_are_spread_over_the_tasks(spark, ho
 def test_no_hot_key_is_left_off_a_list_that_is_too_long_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1)
     rows, details = inputs(spark)
-    keyed = Keys(rows, ["name"]).attach(rows)
-    hot = skew.find_hot_keys(keyed)
+    keys = Keys(rows, ["name"])
+    keyed, hot = keys.attach(rows), skew.find_hot_keys(rows, keys.attach)
     assert hot.pieces.count() == 2
     assert bag(hot.without(keyed).select("name")) == bag([("asa ",), ("Bo",)])
     assert "Broadcast" not in final_plan(hot.only(keyed))

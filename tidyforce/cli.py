@@ -72,7 +72,7 @@ def main(
     options = vars(_parser(queries or own | all_queries()).parse_args(arguments))
     query, shown, master = options.pop("query"), options.pop("show"), options.pop("master")
     result_folder = options.pop("result_folder", None)
-    result = query(build_session(master), **options)
+    result = query(build_session(master), options.pop("folder"), **options)
     if result_folder:
         result = publish(result_folder, result=result).read("result")
     result.show(shown, truncate=False)

@@ -99,11 +99,13 @@ def split_by_entity(rows: DataFrame, name: str) -> list[Entities]:
     The rows of each part carry the extra column ``ENTITY``, which a chain must keep to its end.
     Every key in the chain must include the name column.
     """
-    keyed = rows.withColumn(ENTITY, entity_key(name))
-    hashed = keyed.withColumn(KEY_HASH, F.xxhash64(ENTITY))
-    hot = find_hot_keys(hashed)
+
+    def with_hash(some: DataFrame) -> DataFrame:
+        return some.withColumn(ENTITY, entity_key(name)).withColumn(KEY_HASH, F.xxhash64(ENTITY))
+
+    hashed, hot = with_hash(rows), find_hot_keys(rows, with_hash)
     if not hot:
-        return [OrdinaryEntities(keyed.repartition(ENTITY))]
+        return [OrdinaryEntities(hashed.drop(KEY_HASH).repartition(ENTITY))]
     return [
         OrdinaryEntities(hot.without(hashed).drop(KEY_HASH).repartition(ENTITY)),
         HotEntities(hot.only(hashed).drop(KEY_HASH), hot),

@@ -41,7 +41,7 @@ def lookup(
     left, right, salts = keys.attach(rows), keys.attach(table), []
     if is_broadcast_size(table):
         right = F.broadcast(right)
-    elif hot := find_hot_keys(left):
+    elif hot := find_hot_keys(rows, keys.attach):
         left, right = hot.salt(left, "_salt"), hot.replicate(right, "_salt")
         salts.append("_salt")
     return _join(left, right, keys, how, nulls_match, salts)
@@ -64,7 +64,7 @@ def outer_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFr
     if is_broadcast_size(table):
         return _outer_in_halves(rows, table, on, broadcast_lookup)
     left, right = keys.attach(rows), keys.attach(table)
-    hot = find_hot_keys(left)
+    hot = find_hot_keys(rows, keys.attach)
     if not hot:
         return _join(left, right, keys, "full", nulls_match=True)
     ordinary = _join(hot.without(left), hot.without(right), keys, "full", nulls_match=True)
@@ -76,8 +76,9 @@ def outer_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFr
 def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which either side, or both, may have hot keys."""
     keys = _shared_keys(left, right, on)
-    left, right, salts = keys.attach(left), keys.attach(with_whole_key(right, on)), []
-    hot_left, hot_right = find_hot_keys(left), find_hot_keys(right)
+    right = with_whole_key(right, on)
+    hot_left, hot_right = find_hot_keys(left, keys.attach), find_hot_keys(right, keys.attach)
+    left, right, salts = keys.attach(left), keys.attach(right), []
     if hot_left:
         left, right = hot_left.salt(left, "_row"), hot_left.replicate(right, "_row")
         salts.append("_row")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -72,11 +72,12 @@ class HotKeys:
         return counted.select(*rows.columns, salt.alias(name))
 
 
-def find_hot_keys(rows: DataFrame) -> HotKeys | None:
+def find_hot_keys(rows: DataFrame, attach: Callable[[DataFrame], DataFrame]) -> HotKeys | None:
     """The keys with more rows than ``spark.tidyforce.hotKeyRows``, or None if there are none.
 
-    This runs one job, which reads only the key columns and counts a random share of them. The
-    estimate merely picks the way that a key's rows take; all rows are processed either way.
+    This runs one job, which reads only the key columns, lets ``attach`` add ``KEY_HASH`` to a
+    random share of the rows, and counts those. The estimate merely picks the way that a key's rows
+    take; all rows are processed either way.
     """
     spark = rows.sparkSession
     threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -84,7 +85,7 @@ def find_hot_keys(rows: DataFrame) -> HotKeys | None:
     max_pieces = _MAX_PIECES_PER_PARTITION * shuffle_partitions(rows)
     pieces = F.least(F.ceil(F.col("count") * _PIECES_PER_THRESHOLD / counted), F.lit(max_pieces))
     hottest = (
-        rows.sample(counted / threshold, seed=0)
+        attach(rows.sample(counted / threshold, seed=0))
         .groupBy(KEY_HASH)
         .count()
         .where(F.col("count") > counted)
@@ -101,7 +102,7 @@ def find_hot_keys(rows: DataFrame) -> HotKeys | None:
 def split_off_hot_groups(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that are safe in a window, and those of the hot groups, if any."""
     keys = Keys(rows, by)
-    keyed = keys.attach(rows)
-    if hot := find_hot_keys(keyed):
+    if hot := find_hot_keys(rows, keys.attach):
+        keyed = keys.attach(rows)
         return keys.detach(hot.without(keyed)), keys.detach(hot.only(keyed))
     return rows, None
