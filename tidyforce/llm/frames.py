@@ -63,8 +63,9 @@ def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
     """Make an operator of several steps store its result and clear away what led to it."""
 
     @functools.wraps(operator)
-    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+    def run(*args, **kwargs) -> DataFrame:
+        rows = next(given for given in (*args, *kwargs.values()) if isinstance(given, DataFrame))
         with using(rows.sparkSession, DROP_FINISHED_SHUFFLES), scratch_scope():
-            return store(operator(rows, *args, **kwargs), outlive_scope=True)
+            return store(operator(*args, **kwargs), outlive_scope=True)
 
     return run
