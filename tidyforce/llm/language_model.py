@@ -6,7 +6,8 @@ The trie predicts classes, and a word takes its share of its class by exact coun
 
 Trigrams are sharded by their middle word. One that is too frequent for a shard, like "the", is
 split by the word before it, and each part smooths its own bigrams. Training sends counts to the
-shards, and scoring sends questions. Both travel as compressed arrays, one per block and shard.
+shards; scoring sends questions there and adds up the answers of each block of documents. All of
+these travel as compressed arrays, one message per block and shard.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ from tidyforce.llm.batches import (
 from tidyforce.llm.counters import COUNTER_COLUMNS, counter_parts, sum_counters
 from tidyforce.llm.elias_fano import EliasFano, encode
 from tidyforce.llm.expressions import or_empty
-from tidyforce.llm.frames import DROP_FINISHED_SHUFFLES, one_row_per_id
+from tidyforce.llm.frames import DROP_FINISHED_SHUFFLES, texts_by_id
 from tidyforce.llm.ngram_trie import ID_BITS, ID_MASK, Trie, build_levels, gram_keys
 from tidyforce.llm.shared_files import new_file, open_file
 from tidyforce.operators.sizing import shuffle_partitions
@@ -51,10 +52,14 @@ from tidyforce.sources.releases import Release, latest_release, new_release
 _CLASSES = 1 << ID_BITS
 _COUNTS = "shard int, grams binary, gram_counts binary, words binary, word_counts binary"
 _QUESTIONS = (
-    "shard int, docs binary, grams binary, gram_docs binary, "
+    "shard int, block binary, doc_ids binary, grams binary, gram_docs binary, "
     "words binary, word_counts binary, word_docs binary"
 )
-_ANSWERS = "doc long, n_tokens long, n_known long, log_counts double, score double"
+_ANSWERS = "block binary, doc_ids binary, docs binary, sums binary"
+_SUMS = ("n_tokens", "n_unknown", "log_counts", "cost")
+
+# Logarithms are added as whole multiples of these, so the order of the answers cannot matter.
+_COUNT_UNIT, _COST_UNIT = 2.0**-30, 2.0**-14
 
 
 @dataclass(frozen=True)
@@ -140,14 +145,11 @@ def score_texts(
     """Each document's id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the log10 probability of the whole text and its end, and ``base_score`` the same
-    under add-one unigrams. A null or empty text is just an end. Equal texts tie, up to rounding.
+    under add-one unigrams. A null or empty text is just an end. Equal texts tie exactly.
     Rows without an id are left out, rows that share one count once, with the greatest text, and
     other columns are ignored. An empty table gives an empty result.
     """
     shared = model.layout
-    texts = docs.select(
-        F.col(id_column).cast("long").alias("doc"), or_empty(text_column).alias("text")
-    )
 
     def ask(batches: Batches) -> Batches:
         for batch in sliced(batches, block_bytes):
@@ -156,24 +158,29 @@ def score_texts(
     def answer(batches: Batches) -> Batches:
         for path, messages in itertools.groupby(rows_of(batches), itemgetter(-1)):
             shard = _Shard(path, _Layout(*shared.value))
-            for _, *arrays, _ in messages:
-                yield shard.answer(*map(unpack, arrays))
+            for _, block, doc_ids, *questions, _ in messages:
+                asking, sums = map(pack, shard.answer(*map(unpack, questions)))
+                yield pa.record_batch([[block], [doc_ids], [asking], [sums]], _names(_ANSWERS))
 
     # Any number of tasks can map one file, so a shard with too many questions is simply split.
     answers = (
-        one_row_per_id(texts, "doc", "text")
+        texts_by_id(docs, id_column, text_column)
         .mapInArrow(ask, _QUESTIONS)
         .join(model.shards.select("shard", "path"), "shard", "left")
         .hint("rebalance", "shard")
         .sortWithinPartitions("shard")
         .mapInArrow(answer, _ANSWERS)
+        .repartition("block")
+        .sortWithinPartitions("block")
+        .mapInArrow(_add_answers, ", ".join(f"{name} long" for name in ("doc", *_SUMS)))
     )
-    log_total = math.log10(model.tokens + model.words + 1)
-    return answers.groupBy(F.col("doc").alias(id_column)).agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum("n_known").alias("n_known"),
-        (F.sum("log_counts") - F.sum("n_tokens") * log_total).alias("base_score"),
-        F.sum("score").alias("score"),
+    n_tokens, log_total = F.col("n_tokens"), math.log10(model.tokens + model.words + 1)
+    return answers.select(
+        F.col("doc").alias(id_column),
+        n_tokens,
+        (n_tokens - F.col("n_unknown")).alias("n_known"),
+        (F.col("log_counts") * _COUNT_UNIT - n_tokens * log_total).alias("base_score"),
+        (-F.col("cost") * _COST_UNIT).alias("score"),
     )
 
 
@@ -233,25 +240,32 @@ class _Shard:
         self._words = np.frombuffer(buffers["words"], np.uint64)
         self._running_counts = EliasFano(buffers["word_counts"])
 
-    def answer(self, docs, grams, gram_docs, words, repeats, word_docs) -> pa.RecordBatch:
+    def answer(self, grams, gram_docs, words, repeats, word_docs) -> tuple[np.ndarray, np.ndarray]:
+        """The documents that ask, by their place in the block, and their ``_SUMS`` end to end."""
         first, end = (np.searchsorted(self._words, words, side) for side in ("left", "right"))
         counts = self._running_counts[end] - self._running_counts[first]
         unigram = self._layout.unigram
         shares = np.maximum(counts, 1) / (unigram[self._layout.ids_of(words)] * self._layout.total)
+        logs = np.log10(counts + 1) / _COUNT_UNIT, -np.log10(shares) / _COST_UNIT
+
+        size = 1 + max(gram_docs.max(initial=0), word_docs.max(initial=0))
+        sums = np.zeros((len(_SUMS), size), np.int64)
+        for total, values in zip(sums, (np.ones(len(words)), counts == 0, *logs)):
+            np.add.at(total, word_docs, np.repeat(np.rint(values).astype(np.int64), repeats))
+        costs = -self._trie.log_probabilities(grams, unigram) / _COST_UNIT
+        np.add.at(sums[-1], gram_docs, np.rint(costs).astype(np.int64))
+        asking = np.flatnonzero(sums.any(axis=0))
+        return asking, sums[:, asking].ravel()
 
-        def per_doc(values: np.ndarray) -> np.ndarray:
-            return np.bincount(word_docs, np.repeat(values, repeats), len(docs)).astype(float)
-
-        of_classes = np.bincount(gram_docs, self._trie.log_probabilities(grams, unigram), len(docs))
-        return pa.record_batch(
-            {
-                "doc": docs,
-                "n_tokens": np.bincount(word_docs, minlength=len(docs)),
-                "n_known": per_doc(counts > 0).astype(np.int64),
-                "log_counts": per_doc(np.log10(counts + 1)),
-                "score": of_classes + per_doc(np.log10(shares)),
-            }
-        )
+
+def _add_answers(batches: Batches) -> Batches:
+    for _, answers in itertools.groupby(rows_of(batches), itemgetter(0)):
+        doc_ids, places, parts = (list(map(unpack, column)) for column in list(zip(*answers))[1:])
+        doc_ids = np.concatenate(doc_ids)
+        sums = np.zeros((len(_SUMS), len(doc_ids)), np.int64)
+        for asking, part in zip(places, parts):
+            sums[:, asking] += part.reshape(len(_SUMS), len(asking))
+        yield pa.record_batch([doc_ids, *sums], ["doc", *_SUMS])
 
 
 def _class_of(hashes: np.ndarray) -> np.ndarray:
@@ -292,8 +306,11 @@ def _by_shard(*shard_columns: np.ndarray) -> Iterator[tuple]:
 
 def _messages(rows: Iterator[tuple], columns: str) -> pa.RecordBatch:
     shards, *packed = zip(*((shard, *map(pack, arrays)) for shard, *arrays in rows))
-    names = [column.split()[0] for column in columns.split(",")]
-    return pa.record_batch([pa.array(shards, pa.int32()), *map(pa.array, packed)], names)
+    return pa.record_batch([pa.array(shards, pa.int32()), *map(pa.array, packed)], _names(columns))
+
+
+def _names(columns: str) -> list[str]:
+    return [column.split()[0] for column in columns.split(",")]
 
 
 def _block_counts(batch: pa.RecordBatch, layout: _Layout) -> Iterator[tuple]:
@@ -308,6 +325,7 @@ def _block_counts(batch: pa.RecordBatch, layout: _Layout) -> Iterator[tuple]:
 def _block_questions(batch: pa.RecordBatch, layout: _Layout) -> Iterator[tuple]:
     words, hashes, counts = _tokens(batch)
     doc_ids, docs = batch["doc"].to_numpy(), owners(words.bounds)
+    block = doc_ids[:1]
     grams = _trigrams(words, layout.ids_of(hashes))
     order = np.argsort(grams)
     grams, gram_docs = grams[order], docs[order]
@@ -316,13 +334,11 @@ def _block_questions(batch: pa.RecordBatch, layout: _Layout) -> Iterator[tuple]:
     word_docs = np.sort(np.argsort(by_hash)[words.indices] << 32 | docs).astype(np.int32)
     hashes, counts, start = hashes[by_hash], counts[by_hash].astype(np.int32), 0
     for shard, at, word_at in _by_shard(layout.gram_shards(grams), layout.word_shards(hashes)):
-        of_grams, of_words = gram_docs[at], word_docs[start : start + counts[word_at].sum()]
-        start += len(of_words)
-        is_asking = np.zeros(len(doc_ids), bool)
-        is_asking[of_grams] = is_asking[of_words] = True
-        number = np.cumsum(is_asking, dtype=np.int32) - 1
-        about_words = hashes[word_at], counts[word_at], number[of_words]
-        yield shard, doc_ids[is_asking], grams[at], number[of_grams], *about_words
+        end = start + counts[word_at].sum()
+        about_words = hashes[word_at], counts[word_at], word_docs[start:end]
+        yield shard, block, doc_ids, grams[at], gram_docs[at], *about_words
+        # A block is named by its first id, and only its first message carries all of them.
+        start, doc_ids = end, doc_ids[:0]
 
 
 def _build_shard(
