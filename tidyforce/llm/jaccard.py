@@ -37,6 +37,7 @@ from tidyforce.sources.workspace import store
 # The sketch of shingle frequencies only orders shingles, and any order gives the same result.
 _SKETCH_BITS = 22
 _PAIRS_PER_BATCH = 100_000
+_LINKS_PER_TASK = 500_000
 
 # One scan yields a row per document and, at the end of each task, its part of the sketch.
 _SCAN = pa.schema(
@@ -84,7 +85,7 @@ def similar_components(
 
     tiles = _banded_tiles(_open_members(members, sets, links), exact, tile_size)
     more_links = _verified(_candidates(tiles, exact, best_only=False), sets, exact)
-    labels = _least_ids(connected_components(copies.union(links).union(more_links)))
+    labels = _least_ids(_components(copies.union(links).union(more_links)))
     return profiles.join(labels, "doc", "left").select(
         doc.alias(id_column),
         F.col("size").alias("n_shingles"),
@@ -257,7 +258,7 @@ def _random_tiles(members: DataFrame, tile_size: int) -> DataFrame:
 @stores_result
 def _open_members(members: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
     """The unsettled members, with their components so far, of blocks that have several of those."""
-    known = connected_components(links).withColumnRenamed("node", "doc")
+    known = _components(links).withColumnRenamed("node", "doc")
     labels = sets.join(known, "doc", "left").select(
         "doc", F.coalesce("component", "doc").alias("component")
     )
@@ -359,6 +360,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     return both.mapInArrow(task, "doc long, partner long")
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """A task contracts all the links that it holds, so fuller tasks need fewer passes."""
+    return connected_components(links.coalesce(1 + links.count() // _LINKS_PER_TASK))
+
+
 def _least_ids(labels: DataFrame) -> DataFrame:
     least = store(labels.groupBy("component").agg(F.min("node").alias("least")))
     return lookup(labels, least, ["component"]).selectExpr("node AS doc", "least")
