@@ -38,6 +38,7 @@ from tidyforce.sources.workspace import store
 _SKETCH_BITS = 22
 _PAIRS_PER_BATCH = 100_000
 _LINKS_PER_TASK = 500_000
+_OVERLAPPING_TILE_SIZE = 32
 
 # One scan yields a row per document and, at the end of each task, its part of the sketch.
 _SCAN = pa.schema(
@@ -239,16 +240,21 @@ def _members(blocks: DataFrame, profiles: DataFrame) -> DataFrame:
     return lookup(blocks, store(sizes), ["block"], "inner").join(profiles.drop("digest"), "doc")
 
 
-def _chunk(count: str, tile_size: int, *seeds: str) -> Column:
+def _chunk(count: str, tile_size: Column | int, *seeds: str) -> Column:
     return F.pmod(F.xxhash64("doc", "block", *seeds), F.ceil(F.col(count) / tile_size))
 
 
 def _random_tiles(members: DataFrame, tile_size: int) -> DataFrame:
-    """A tile per block. A large block is cut up in two ways, so that its tiles overlap."""
-    cuts = F.sequence(F.lit(0), (F.col("members") > tile_size).cast("int"))
+    """A tile per block. A large block is cut up in two ways, so that its tiles overlap.
+
+    Those only have to find each document some partner, so they can be much smaller.
+    """
+    is_large = F.col("members") > tile_size
+    cuts = F.sequence(F.lit(0), is_large.cast("int"))
+    size = F.when(is_large, min(tile_size, _OVERLAPPING_TILE_SIZE)).otherwise(tile_size)
     return members.withColumn("cut", F.explode(cuts)).withColumns(
         {
-            "tile": F.xxhash64("block", "cut", _chunk("members", tile_size, "cut")),
+            "tile": F.xxhash64("block", "cut", _chunk("members", size, "cut")),
             "component": F.col("doc"),
             "side": F.lit(None).cast("long"),
         }
