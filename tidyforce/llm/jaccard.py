@@ -129,9 +129,10 @@ def drop_near_copies(
     """Keep one row of each of the ``similar_components``, that with the least id, unchanged."""
     columns = {"id_column": id_column, "text_column": text_column}
     components = similar_components(docs, **columns, **settings)
-    surplus = components.where(F.col(id_column) != F.col("component_id"))
+    # Stored, so that Spark sees its true size and shuffles the texts only if the list is long.
+    surplus = store(components.where(F.col(id_column) != F.col("component_id")).select(id_column))
     rows = boxed(one_row_per_id(docs, **columns), doc=F.col(id_column))
-    return unboxed(rows.join(surplus.select(F.col(id_column).alias("doc")), "doc", "left_anti"))
+    return unboxed(rows.join(surplus.toDF("doc"), "doc", "left_anti"))
 
 
 def _as_fraction(threshold: float) -> Fraction:
