@@ -19,11 +19,15 @@ from tidyforce.llm.cutting_stock import plan_bins
 from tidyforce.llm.frames import boxed, unboxed
 from tidyforce.llm.tokens import TOKEN
 from tidyforce.operators.ordering import with_position
+from tidyforce.session import using
 from tidyforce.sources.tables import literal_rows
 from tidyforce.sources.workspace import store
 
 _SLOTS = "width long, first_rank long, end_rank long, per_sequence long, first_sequence long"
 
+# Token ids have few long repeats, so only a codec with entropy coding makes them small.
+_DENSE_PARQUET = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 def pack_pieces(
     pieces: DataFrame, max_length: int, *, key: Sequence[str] = ("doc_id", "start"), grain: int = 4
@@ -45,7 +49,8 @@ def pack_pieces(
     width = F.when(length.between(1, max_length), F.ceil(length / grain))
     working = {"length": length, "width": width, "draw": F.xxhash64(*key)}
     # Pieces are numbered as they are stored, so that their ids can stay behind until the end.
-    sized = store(boxed(pieces, **working, piece=F.monotonically_increasing_id()))
+    with using(pieces.sparkSession, _DENSE_PARQUET):
+        sized = store(boxed(pieces, **working, piece=F.monotonically_increasing_id()))
     histogram = dict(sized.groupBy("width").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {max_length}")
