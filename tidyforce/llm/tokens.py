@@ -16,9 +16,9 @@ from tidyforce.llm.expressions import or_empty
 
 TOKEN = np.dtype("<u4")
 
-# Bounds a task's memory. Frequent words come early, and any other is just encoded again.
+# Bounds a worker's memory. Frequent words come early, and any other is just encoded again.
 _REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 500
 
 
 def cut_pieces(
@@ -38,14 +38,15 @@ def cut_pieces(
     is several times faster; it is right only for a tokenizer that drops white space.
 
     Null and empty texts give one piece with just the end. Every row is cut, so repeated rows give
-    repeated pieces and a null id stays null. Other columns are ignored.
+    repeated pieces and a null id stays null. Other columns are ignored, and no rows give none.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    # A worker keeps a broadcast between its tasks, and with it the words that it has encoded.
+    shared = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_file).read_text("utf-8"), {}))
 
     def task(batches: Batches) -> Batches:
         encoder = None
         for batch in sliced(batches):
-            encoder = encoder or _Encoder(definition.value, end_id)
+            encoder = encoder or _Encoder(*shared.value, end_id)
             encode = encoder.by_word if by_word else encoder.by_text
             yield _pieces(batch["id"], *encode(batch["text"]), max_length)
 
@@ -59,12 +60,12 @@ def cut_pieces(
 class _Encoder:
     """Turns texts into one buffer of ids and the bounds of each text's ids in it."""
 
-    def __init__(self, definition: str, end_id: int) -> None:
+    def __init__(self, definition: str, known: dict[str, bytes], end_id: int) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end_id = end_id
-        self._known = {" ": np.array([end_id], TOKEN).tobytes()}
+        self._end_id, self._known = end_id, known
+        known[" "] = np.array([end_id], TOKEN).tobytes()
 
     def by_text(self, texts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
         encodings = (self._tokenizer.encode(t.as_py(), add_special_tokens=False) for t in texts)
@@ -83,9 +84,11 @@ class _Encoder:
         return data, np.frombuffer(offsets, np.int64)[words.bounds] // TOKEN.itemsize
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
         data = np.array(encoding.ids, TOKEN).tobytes()
-        bounds = TOKEN.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        word_starts = bounds_of(np.array(list(map(len, words))) + 1)
+        token_starts = np.array([start for start, _ in encoding.offsets], np.int64)
+        bounds = TOKEN.itemsize * np.searchsorted(token_starts, word_starts)
         ids = [data[start:end] for start, end in pairwise(bounds.tolist())]
         if len(self._known) < _REMEMBERED_WORDS:
             self._known.update(zip(words, ids))
