@@ -76,6 +76,29 @@ def test_broken_markup_does_not_lose_the_text_before_it():
         assert main_text(f"<article><p>{FIRST}</p>{junk}").startswith(FIRST)
 
 
+@pytest.mark.parametrize("tag", ["button", "select", "svg", "video"])
+def test_an_unclosed_control_ends_with_the_block_around_it(tag):
+    assert main_text(f"<nav><{tag}>Open</nav><article><p>{FIRST}</p></article>") == FIRST
+
+
+@pytest.mark.parametrize(("start", "end"), [("span hidden", "span"), ("button", "button")])
+def test_a_block_within_unseen_markup_does_not_close_the_one_around_it(start, end):
+    unseen = f"<{start}><div>one</div>two</{end}>"
+    page = f'<div class="post">{FIRST}{unseen}<p>{SECOND}</p></div>'
+    assert main_text(page) == f"{FIRST}\n\n{SECOND}"
+
+
+def test_the_anchor_of_a_heading_does_not_make_it_furniture():
+    page = f'<article><p>{FIRST}<h2 id="related-work">Related work</h2><p>{SECOND}</article>'
+    assert main_text(page) == f"{FIRST}\n\nRelated work\n\n{SECOND}"
+
+
+@pytest.mark.parametrize("names", ["has-comments", "post category-social-life", "post tag-cookies"])
+def test_classes_that_describe_an_article_do_not_make_it_furniture(names):
+    comments = f'<div class="comments">{f"<p>{SECOND}" * 5}</div>'
+    assert main_text(f'<article class="{names}"><p>{FIRST}</article>{comments}') == FIRST
+
+
 def test_odd_pages(spark):
     deep = "<article>" + "<div>Deep." * 20_000
     rows = [(1, None), (2, ""), (3, "<nav>Menu"), (4, deep), (None, FIRST), (None, FIRST)]

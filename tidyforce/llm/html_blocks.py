@@ -18,6 +18,8 @@ UNREAD_TAGS = frozenset(
     "audio button canvas iframe noframes noscript object script select style svg template "
     "textarea title video".split()
 )
+# The id of a heading is an anchor made of its words, which says nothing about the layout.
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that have no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that end without an end tag when one of the listed ones starts.
@@ -43,6 +45,9 @@ FURNITURE_MARKS = frozenset(
 HEADER_MARKS = frozenset({"header"})
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Class names that say what an element has, or what an article is about, and not what it is.
+_STATE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*")
+_TOPIC_NAME = re.compile(r"(?<!\S)(?:category|tag|topic)[-_]\S*")
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -109,11 +114,13 @@ class _BlockReader(HTMLParser):
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.in_link, self.link_characters = False, 0
-        self.unread_tag, self.unread_depth = "", 0
+        # The element whose text is being skipped, and the tags open from it inwards.
+        self.unread_tag = ""
+        self.unread_tags: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.unread_depth:
-            self.unread_depth += tag == self.unread_tag
+        if self.unread_tags:
+            self.unread_tags[tag] += 1
         elif tag in BLOCK_TAGS:
             self.end_block()
             while tag in ENDED_BY.get(self.current.tag, ()):
@@ -123,23 +130,26 @@ class _BlockReader(HTMLParser):
         elif tag == "br":
             self.pieces.append(" ")
         elif tag in UNREAD_TAGS or (attrs and tag not in VOID_TAGS and _is_hidden(dict(attrs))):
-            self.unread_tag, self.unread_depth = tag, 1
+            self.unread_tag, self.unread_tags = tag, Counter([tag])
         elif tag == "a":
             self.in_link = any(name == "href" for name, _ in attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.unread_depth and (self.unread_tag in UNREAD_TAGS or not self.open_tags[tag]):
-            self.unread_depth -= tag == self.unread_tag
+        if self.unread_tags.get(tag):
+            self.unread_tags[tag] -= 1
+            if not self.unread_tags[self.unread_tag]:
+                self.unread_tags.clear()
         elif tag == "a":
             self.in_link = False
         elif self.open_tags[tag]:
             self.end_block()
-            self.in_link, self.unread_depth = False, 0
+            self.in_link = False
+            self.unread_tags.clear()
             while self._leave() != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self.unread_depth:
+        if not self.unread_tags:
             self.pieces.append(data)
             if self.in_link:
                 self.link_characters += len(data.strip())
@@ -155,11 +165,7 @@ class _BlockReader(HTMLParser):
         self.pieces, self.link_characters = [], 0
 
     def _enter(self, tag: str, attrs: dict[str, str | None]) -> None:
-        marks = {tag}
-        if attrs and tag not in ("html", "body"):
-            names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-            marks.update(map(str.lower, _NAME_WORD.findall(names)))
-        parent = self.current
+        marks, parent = _marks(tag, attrs), self.current
         # The header of an article holds its title; any other is the page's.
         is_furniture = bool(marks & FURNITURE_MARKS) or (bool(attrs) and _is_hidden(attrs))
         is_furniture |= bool(marks & HEADER_MARKS) and not parent.in_article
@@ -176,5 +182,19 @@ class _BlockReader(HTMLParser):
         return tag
 
 
+def _marks(tag: str, attrs: dict[str, str | None]) -> set[str]:
+    """The tag, and the words by which the page names the element's part in the layout."""
+    if not attrs or tag in ("html", "body"):
+        return {tag}
+
+    def words(names: str) -> set[str]:
+        return {tag, *map(str.lower, _NAME_WORD.findall(names))}
+
+    naming = ("class", "role", "itemprop") + (() if tag in HEADING_TAGS else ("id",))
+    names = _STATE_NAME.sub("", " ".join(attrs.get(name) or "" for name in naming))
+    marks = words(names)
+    return words(_TOPIC_NAME.sub("", names)) if marks & ARTICLE_MARKS else marks
+
+
 def _is_hidden(attrs: dict[str, str | None]) -> bool:
     return "hidden" in attrs or bool(_INVISIBLE_STYLE.search(attrs.get("style") or ""))
