@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +29,17 @@ _SENTENCE_ENDS = tuple(".!?…。！？")
 _CAPACITY_UNITS = 100
 
 
+class TextFeatures(NamedTuple):
+    """What a block shows without the page's landmarks. Each has its namesake in the weights."""
+
+    bias: int
+    log_length: float
+    ends_sentence: bool
+    prose_tag: bool
+    title: bool
+    link_share: float
+
+
 @dataclass(frozen=True)
 class BlockWeights:
     """The log-odds that each feature adds to a block, and the costs of parting two blocks."""
@@ -46,10 +58,16 @@ class BlockWeights:
 
 
 def extract_main_text(
-    pages: DataFrame, html_column: str = "html", weights: BlockWeights = BlockWeights()
+    pages: DataFrame,
+    html_column: str = "html",
+    weights: BlockWeights = BlockWeights(),
+    unmarked: BlockWeights | None = None,
 ) -> DataFrame:
     """Add ``text``: the content blocks of each page in order, joined by blank lines.
 
+    A page that does not mark its article is judged by ``unmarked``, if given, instead of
+    ``weights``; ``block_training`` learns those from the other pages.
+
     Pages are labelled one by one, whole, with no shuffle. So repeated rows stay repeated, other
     columns pass through whatever they hold, and an empty table stays empty. Null or empty HTML,
     and a page without content, give empty text. A block that is a tie counts as boilerplate. An
@@ -58,29 +76,40 @@ def extract_main_text(
 
     @F.arrow_udf("string")
     def extract(htmls: pa.Array) -> pa.Array:
-        return pa.array((main_text(html.as_py(), weights) for html in htmls), pa.string())
+        return pa.array((main_text(html.as_py(), weights, unmarked) for html in htmls), pa.string())
 
     return pages.withColumn("text", extract(or_empty(html_column)))
 
 
-def main_text(html: str, weights: BlockWeights = BlockWeights()) -> str:
+def main_text(
+    html: str, weights: BlockWeights = BlockWeights(), unmarked: BlockWeights | None = None
+) -> str:
     """The content blocks of one page."""
     blocks = read_blocks(html)
-    has_article = any(b.element.in_article and not b.element.in_furniture for b in blocks)
+    has_article = any(block.is_marked_content for block in blocks)
+    if unmarked and not has_article:
+        weights = unmarked
     preferences = [round(_CAPACITY_UNITS * _log_odds(b, has_article, weights)) for b in blocks]
     is_content = source_side(preferences, _smoothness_edges(blocks, weights))
     return "\n\n".join(block.text for block, keep in zip(blocks, is_content) if keep)
 
 
+def text_features(block: Block) -> TextFeatures:
+    """The classifier's view of a block."""
+    return TextFeatures(
+        bias=1,
+        log_length=math.log(len(block.text)),
+        ends_sentence=block.text.endswith(_SENTENCE_ENDS),
+        prose_tag=block.element.tag in _PROSE_TAGS,
+        title=block.element.tag == "h1",
+        link_share=block.link_share,
+    )
+
+
 def _log_odds(block: Block, page_has_article: bool, weights: BlockWeights) -> float:
-    element = block.element
+    element, features = block.element, text_features(block)
     return (
-        weights.bias
-        + weights.log_length * math.log(len(block.text))
-        + weights.ends_sentence * block.text.endswith(_SENTENCE_ENDS)
-        + weights.prose_tag * (element.tag in _PROSE_TAGS)
-        + weights.title * (element.tag == "h1")
-        + weights.link_share * block.link_share
+        sum(getattr(weights, name) * value for name, value in zip(features._fields, features))
         + weights.in_article * element.in_article
         + weights.beside_article * (page_has_article and not element.in_article)
         + weights.in_furniture * element.in_furniture

@@ -74,6 +74,11 @@ class Block:
     link_share: float
     element: Element
 
+    @property
+    def is_marked_content(self) -> bool:
+        """Whether the page's own landmarks put the block in its article."""
+        return self.element.in_article and not self.element.in_furniture
+
 
 def read_blocks(html: str) -> list[Block]:
     """The non-empty blocks of a page, in order. Unclosed and stray tags are tolerated."""

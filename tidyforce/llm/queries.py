@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyforce.llm import (
+    block_training,
     extraction,
     fingerprints,
     jaccard,
@@ -38,8 +39,9 @@ def read_corpus_table(spark: SparkSession, sf_dir: str, name: str = "documents")
 
 
 def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The article of every page, without the furniture around it."""
-    pages = extraction.extract_main_text(read_corpus_table(spark, sf_dir, "pages"))
+    """The article of every page, without the furniture. Pages that mark it teach the others."""
+    crawl = read_corpus_table(spark, sf_dir, "pages")
+    pages = extraction.extract_main_text(crawl, unmarked=block_training.train_block_weights(crawl))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
