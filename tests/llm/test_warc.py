@@ -15,6 +15,7 @@ from tidyforce.llm.warc import list_archives, read_archives, write_archives
 from tidyforce.llm.warc_format import GZIP_MAGIC, DamagedArchive, encode_record, records_starting_in
 
 PAGES = "page_id long, url string, html string"
+CHUNKED = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
 
 
 def member(block, level=6):
@@ -63,6 +64,27 @@ def test_damage_is_never_skipped_silently(damaged):
         read_in_splits(b"".join(members), len(members[0]))
 
 
+@pytest.mark.parametrize(
+    ("message", "payload"),
+    [
+        (
+            CHUNKED + b"3\r\n<p>\r\nA;n=1\r\n0\r\n\r\nferry\r\n0\r\nAge: 0\r\n\r\n",
+            b"<p>0\r\n\r\nferry",
+        ),
+        (CHUNKED + b"3\r\ncut\r\nff\r\n short", b"cut short"),
+        (CHUNKED + b"<p>joined already", b"<p>joined already"),
+        (CHUNKED, b""),
+        (b"HTTP/1.0 200 OK\nServer: old\n\n3\r\nabc\r\n\r\n", b"3\r\nabc\r\n\r\n"),
+        (b"HTTP/1.1 304 Not Modified", b""),
+    ],
+    ids=["chunks", "truncated", "not_framed", "no_chunks", "bare_line_feeds", "no_body"],
+)
+def test_the_payload_is_the_body_that_the_server_meant(message, payload):
+    data = encode_record({"Content-Type": "application/http;msgtype=response"}, message, 6)
+    (record,) = records_starting_in(pa.BufferReader(data), 0, len(data))
+    assert record.payload() == payload
+
+
 @pytest.mark.usefixtures("at_any_size")
 def test_odd_pages_come_back_from_any_splits(spark, output):
     rows = [(5, "http://a.example/é x\r\nWARC-Type: forged", "<p>é\r\n\r\n😀"), (6, "u", LONG_TEXT)]

@@ -13,6 +13,9 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 BLANK_LINE = b"\r\n\r\n"
 
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d+\r\n")
+_HTTP_HEADER_END = re.compile(rb"\r?\n\r?\n")
+_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\b", re.IGNORECASE | re.MULTILINE)
+_CHUNK_SIZE_LINE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 _GZIP_WINDOW = 31
 _READ_BYTES = 8 << 10
 
@@ -34,9 +37,12 @@ class Record(NamedTuple):
     block: bytes
 
     def payload(self) -> bytes:
-        """The block, less the HTTP header if it is an HTTP message."""
-        is_http = self.fields.get("content-type", "").startswith("application/http")
-        return self.block.partition(BLANK_LINE)[2] if is_http else self.block
+        """The block or, of an HTTP message, the body without the framing of its chunks."""
+        if not self.fields.get("content-type", "").lower().startswith("application/http"):
+            return self.block
+        header, *rest = _HTTP_HEADER_END.split(self.block, maxsplit=1)
+        body = b"".join(rest)
+        return _joined_chunks(body) if _CHUNKED.search(header) else body
 
 
 def encode_record(fields: Mapping[str, str], block: bytes, level: int) -> bytes:
@@ -62,6 +68,20 @@ def records_starting_in(archive: pa.NativeFile, start: int, end: int) -> Iterato
     _prove_boundary(archive, offset)
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """Some crawlers join the chunks but keep the header, so a body that is not framed stays."""
+    chunks, offset = [], 0
+    while offset < len(body):
+        line = _CHUNK_SIZE_LINE.match(body, offset)
+        if not line:
+            return body if body[offset:].strip() else b"".join(chunks)
+        if not (size := int(line[1], 16)):
+            break
+        offset = line.end() + size
+        chunks.append(body[line.end() : offset])
+    return b"".join(chunks)
+
+
 def _first_member(archive: pa.NativeFile, start: int, end: int) -> int | None:
     for window in range(start, end, _READ_BYTES):
         data = archive.read_at(min(_READ_BYTES, end - window) + len(GZIP_MAGIC) - 1, window)
