@@ -45,14 +45,31 @@ def test_a_line_goes_only_where_too_many_distinct_texts_of_its_host_have_it(spar
         *(("at the limit", f"{body[n]}\n{footer}", None, False) for n in (2, 3)),
         *(("mirror", f"{body[4]}\n{footer}", None, False) for _ in range(6)),
         *((None, f"{body[n]}\n{footer}", body[n], False) for n in (5, 6, 7, 7)),
-        *(("large", f"{body[n]}\n{footer * (n < 11)}", None, False) for n in range(8, 20)),
+        *(("large", f"{body[n]}\n{footer}", body[n], False) for n in range(8, 11)),
+        *(("large", f"{body[n]}\n", None, False) for n in range(11, 20)),
     ]
     docs = documents(spark, [(n, text, host) for n, (host, text, *_) in enumerate(cases)])
-    cleaned = remove_frequent_lines(docs, limits=LineLimits(max_documents=2, max_share=0.25))
+    cleaned = remove_frequent_lines(docs, limits=LineLimits(max_documents=2))
     found = [(row.clean_text, row.depleted) for row in cleaned.orderBy("doc_id").collect()]
     assert found == [(clean or text, depleted) for _, text, clean, depleted in cases]
 
 
+def test_the_default_limit_does_not_grow_with_the_host(spark):
+    licence = "Shared under the licence of the Made-Up Gazette"
+    # Numbers do not tell lines apart, so each id is spelled in letters.
+    own_line = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    shared = {36: licence, 6: "Just over the limit", 5: "At the limit"}
+    text = F.concat_ws("\n", own_line, *(F.when(F.col("id") < n, s) for n, s in shared.items()))
+    small, large = (
+        spark.range(size).select(F.lit(host).alias("source"), text.alias("text"))
+        for host, size in {"small": 50, "large": 100_000}.items()
+    )
+    cleaned = remove_frequent_lines(small.union(large)).where("n_removed_lines > 0")
+    found = cleaned.groupBy("source", "n_removed_lines", "depleted").count().collect()
+    losses = [(1, True, 30), (2, True, 6)]
+    assert bag(found) == bag([(host, *loss) for host in ("small", "large") for loss in losses])
+
+
 def test_odd_documents(odd_docs, no_docs):
     docs = odd_docs.withColumns({"n_words": F.lit("old"), "Depleted": F.lit("old")})
     rows = remove_frequent_lines(with_text_statistics(docs)).collect()

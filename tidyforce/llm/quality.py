@@ -25,13 +25,12 @@ _HOST = Exact("host")
 class LineLimits:
     """When a line is boilerplate, and when a document has lost too much to be kept.
 
-    A line goes if more than ``max_documents`` distinct texts of a host have it and those are more
-    than ``max_share`` of the host's texts. A document that loses lines is depleted if it is left
-    with less than ``min_kept_share`` of its characters, or with fewer than ``min_kept_chars``.
+    A line goes if more than ``max_documents`` distinct texts of a host have it, however large the
+    host is. A document that loses lines is depleted if it is left with less than
+    ``min_kept_share`` of its characters, or with fewer than ``min_kept_chars``.
     """
 
     max_documents: int = 5
-    max_share: float = 0.005
     min_kept_share: float = 0.25
     min_kept_chars: int = 30
 
@@ -71,7 +70,7 @@ def remove_frequent_lines(
     depleted. Ids play no part. Every row is kept, and columns named like a result are replaced.
     Texts of any length count whole, and an empty table stays empty.
 
-    Counting shuffles hashes only and pre-aggregates, and hot hosts and lines are salted.
+    Counting shuffles hashes only and pre-aggregates, and hot lines are salted.
     """
     text = or_empty(text_column)
     host = (F.col(host) if isinstance(host, str) else host).cast("string")
@@ -107,18 +106,13 @@ def _losses(texts: DataFrame, limits: LineLimits) -> DataFrame:
             "host", "digest", "at", line_hash.alias("hash"), (F.length("line") + 1).alias("chars")
         )
     )
-    documents = F.count_distinct("digest")
-    hosts = lines.where("at = 0").groupBy("host").agg(documents.alias("host_documents"))
-    recurring = (
+    frequent = store(
         lines.where("hash IS NOT NULL")
         .groupBy("host", "hash")
-        .agg(documents.alias("documents"))
+        .agg(F.count_distinct("digest").alias("documents"))
         .where(F.col("documents") > limits.max_documents)
+        .select("host", "hash")
     )
-    frequent = lookup(store(recurring), store(hosts), [_HOST], "inner", nulls_match=True).where(
-        F.col("documents") > F.col("host_documents") * limits.max_share
-    )
-    frequent = store(frequent.select("host", "hash"))
     removed = lookup(lines, frequent, [_HOST, "hash"], "left_semi", nulls_match=True).distinct()
     return removed.groupBy("host", "digest").agg(
         F.collect_list("at").alias("removed"), F.sum("chars").alias("removed_chars")
