@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,31 @@ def test_random_tokens_of_every_encoding_are_found_and_ordinary_ones_are_not(spa
     assert not any(found[len(secrets) :])
 
 
+def test_short_keys_and_keys_joined_to_a_prefix_or_path_are_redacted(spark):
+    # The keys are drawn for this test and open nothing.
+    shapes = [
+        ("key-{}", "base36", 32),
+        ("key_{}", "upper_hex", 32),
+        ("https://example.org/api/hooks/services/{}", "base62", 24),
+        ("{}", "base62", 16),
+    ]
+    cases = [(form, drawn(name, n, seed)) for form, name, n in shapes for seed in range(100)]
+    results = scan(spark, [f"😀 see {form.format(key)}." for form, key in cases])
+    hidden = Counter(form for (form, _), (_, clean) in zip(cases, results) if clean.endswith("#."))
+    assert all(hidden[form] >= 97 for form, *_ in shapes), hidden
+    assert all(len(spans) <= 1 for spans, _ in results)
+
+
+def test_each_part_of_a_run_is_calibrated_and_listed_once_at_its_own_place(spark):
+    # The keys are drawn for this test and open nothing.
+    keys = [drawn("base36", 32, 1), drawn("hex", 32, 2), drawn("upper_hex", 32, 3)]
+    text = "😀 old/deploy_key-{}/commit_{}--{}/index".format(*keys)
+    assert {"base36/10", "upper_hex/10"} <= set(secret_scan.calibrate(documents(spark, [text])))
+    ((spans, clean),) = scan(spark, [text], cutoffs={})
+    assert [span.kind for span in spans] == ["random", "hex", "random"]
+    assert clean == "😀 old/deploy_key-#/commit_#--#/index"
+
+
 @pytest.mark.parametrize(
     ("token", "failed"),
     [

@@ -1,7 +1,8 @@
 """Finding and redacting secrets: known shapes by pattern, unknown ones by their randomness.
 
-Every long run of token characters takes the tests in ``randomness``. How high a p-value it needs
-is set for each encoding and length from the whole corpus, so that few findings are false.
+Every long run of token characters takes the tests in ``randomness``, and so do its long parts
+between ``-``, ``_`` and ``/``, since a prefix or path can hide a key. How high a p-value a token
+needs is set for each encoding and length from the whole corpus, so that few findings are false.
 Everything here is a DataFrame function, and the texts are never shuffled.
 """
 
@@ -26,7 +27,10 @@ PATTERNS = {
 }
 MIN_ASSIGNED_LENGTH = 6
 RANDOM = "random"
-CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+# On shorter tokens the tests have too little power to tell keys from words and names.
+MIN_RANDOM_LENGTH = 16
+CANDIDATE = rf"[A-Za-z0-9+/_-]{{{MIN_RANDOM_LENGTH},}}"
+CANDIDATE_PART = rf"[A-Za-z0-9+]{{{MIN_RANDOM_LENGTH},}}"
 
 # The p-values from which the least one for a stratum is chosen.
 CUTOFFS = (0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.35, 0.5)
@@ -45,13 +49,15 @@ def calibrate(
     result is the lowest cutoff at which that excess is not significantly above the wanted rate.
     Tests on short tokens have little power, so their strata get the stricter cutoffs.
 
-    All distinct candidates of all texts count, once each however often they are repeated. Only a
-    few counts per stratum are collected. Without candidates the result is empty.
+    All distinct runs and parts of all texts count, once each however often they are repeated. Only
+    a few counts per stratum are collected. Without candidates the result is empty.
     """
     token = F.col("token")
     found = F.regexp_extract_all(or_empty(text_column), F.lit(CANDIDATE), 0)
+    parts = F.regexp_extract_all("run", F.lit(CANDIDATE_PART), 0)
     tested = (
-        docs.select(F.explode(found).alias("token"))
+        docs.select(F.explode(found).alias("run"))
+        .select(F.explode(F.array_union(F.array("run"), parts)).alias("token"))
         .distinct()
         .select(_stratum(token).alias("stratum"), _p_value(token).alias("p"))
     )
@@ -66,7 +72,9 @@ def find_secrets(
 
     Positions count code points from 0, the end excluded. Spans of different kinds may overlap, and
     ties in the start follow ``PATTERNS``, with ``random`` last. A random token that a pattern
-    finds whole is not listed again. ``cutoffs`` default to those that ``calibrate`` finds here.
+    finds whole is not listed again, nor are the parts of a run that is random as a whole. Tokens
+    under ``MIN_RANDOM_LENGTH`` are found only by pattern. ``cutoffs`` default to those that
+    ``calibrate`` finds here.
 
     Each whole text is scanned in its own row. Null and empty texts have no spans, repeated rows
     get equal spans, other columns pass through, and an existing ``secrets`` is replaced. An empty
@@ -91,7 +99,7 @@ def find_secrets(
         _spans(text, "assign", PATTERNS["assign"], is_long_enough),
         _spans(text, "access", PATTERNS["access"]),
         _spans(text, "hex", PATTERNS["hex"]),
-        _spans(text, RANDOM, CANDIDATE, is_random),
+        _spans(text, RANDOM, CANDIDATE, is_random, CANDIDATE_PART),
     )
     secrets = F.transform(
         F.sort_array(spans),
@@ -151,18 +159,34 @@ def _cutoff(passing: list[int], false_discovery_rate: float) -> float:
 
 
 def _spans(
-    text: Column, kind: str, pattern: str, keep: Callable[[Column], Column] = lambda _: F.lit(True)
+    text: Column,
+    kind: str,
+    pattern: str,
+    keep: Callable[[Column], Column] = lambda _: F.lit(True),
+    part_pattern: str | None = None,
+    offset: Column | int = 0,
 ) -> Column:
-    """The leftmost matches that ``keep`` accepts. Their ends are sums of the lengths before."""
-    order = [*PATTERNS, RANDOM].index(kind)
+    """The leftmost matches that ``keep`` accepts, and of the others the parts that it accepts.
 
-    def span(match: Column, end: Column) -> Column:
-        return F.when(keep(match), F.struct(end - F.length(match), F.lit(order), end, F.lit(kind)))
+    Their ends are sums of the lengths before, counted from ``offset``.
+    """
+    order = [*PATTERNS, RANDOM].index(kind)
+    no_spans = F.array().cast(_SPANS)
+
+    def spans_of(match: Column, reach: Column) -> Column:
+        end = reach + offset
+        start = end - F.length(match)
+        whole = F.array(F.struct(start, F.lit(order), end, F.lit(kind))).cast(_SPANS)
+        found = F.when(keep(match), whole)
+        if part_pattern:
+            has_parts = ~match.rlike(f"^{part_pattern}$")
+            found = found.when(has_parts, _spans(match, kind, part_pattern, keep, offset=start))
+        return found.otherwise(no_spans)
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.filter(F.zip_with(matches, running_sums(steps), span), lambda s: s.isNotNull())
-        return F.when(F.size(matches) > 0, spans.cast(_SPANS)).otherwise(F.array().cast(_SPANS))
+        spans = F.flatten(F.zip_with(matches, running_sums(steps), spans_of))
+        return F.when(F.size(matches) > 0, spans).otherwise(no_spans)
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
