@@ -17,7 +17,7 @@ from tests.support import assert_matches_sql, bag, run_sql, table, write_file, w
 from tidyforce.queries import streams, streams_sql
 from tidyforce.schemas import TABLES
 from tidyforce.session import using
-from tidyforce.sources.releases import latest_release
+from tidyforce.sources.releases import latest_release, new_release
 from tidyforce.sources.tables import read_table, stream_table
 from tidyforce.streaming import staff
 from tidyforce.streaming.tables import SMALL_CHANGES_SETTING, Change, LiveTables, Table
@@ -61,6 +61,19 @@ def stopping(published):
     return commit_and_stop
 
 
+@pytest.fixture
+def recleaned(monkeypatch):
+    """The layoffs that the latest batch wrote or removed."""
+    commit, rows = LiveTables.commit, []
+
+    def watched(tables, batch_id, changes):
+        rows[:] = [row for side in changes["layoffs"] if side is not None for row in side.collect()]
+        commit(tables, batch_id, changes)
+
+    monkeypatch.setattr(LiveTables, "commit", watched)
+    return rows
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_the_table_is_current_after_every_batch_despite_stops(
     spark, tmp_path, output, monkeypatch, name
@@ -119,7 +132,9 @@ def test_a_late_insert_takes_over_and_makes_an_early_update_count(spark, tmp_pat
     assert quarantine.select("insert_id", "reason").collect() == [(2, "employee_id duplicate_key")]
 
 
-def test_a_late_report_brings_back_a_dropped_row_of_its_company_only(spark, tmp_path, output):
+def test_a_late_report_brings_back_a_dropped_row_of_its_company_only(
+    spark, tmp_path, output, recleaned
+):
     def report(company, location, count, day="1/2/2023"):
         return (company, location, "Food", count, None, day, "Seed", "Peru", None)
 
@@ -130,12 +145,13 @@ def test_a_late_report_brings_back_a_dropped_row_of_its_company_only(spark, tmp_
     cleaned = streams.stream_clean_feeds(spark, inbox.folder, output)
     counts = cleaned.select("location", "total_laid_off")
     assert dict(counts.collect()) == {"Lima": 9, "Cusco": 9, "Pisa": 5}
-    rewritten = latest_release(spark, output).read("layoffs_changes")
-    assert {row.company for row in rewritten.collect()} == {"Acme", "ACME"}
+    assert {row.company for row in recleaned} == {"Acme", "ACME"}
     assert LiveTables.open(spark, output).read("quarantine").count() == 1
 
 
-def test_a_company_is_cleaned_whole_only_when_its_filled_industry_changes(spark, tmp_path, output):
+def test_a_company_is_cleaned_whole_only_when_its_filled_industry_changes(
+    spark, tmp_path, output, recleaned
+):
     inbox = Inbox(tmp_path / "in")
 
     def deliver(industries):
@@ -144,9 +160,8 @@ def test_a_company_is_cleaned_whole_only_when_its_filled_industry_changes(spark,
         inbox.deliver("layoff_feed_a", rows)
         cleaned = streams.stream_clean_feeds(spark, inbox.folder, output)
         assert_matches_sql(cleaned, inbox.folder, streams_sql.STREAM_CLEAN_FEEDS)
-        rewritten = latest_release(spark, output).read("layoffs_changes").collect()
         filled = cleaned.orderBy("layoff_date").first().industry
-        return filled, {row.layoff_date.day for row in rewritten}
+        return filled, {row.layoff_date.day for row in recleaned}
 
     deliver({1: None, 2: "food"})
     assert deliver({3: "Art"}) == ("food", {2, 3})
@@ -237,21 +252,32 @@ def buckets_in(files):
     return {re.search(r"_bucket=(\d+)", file)[1] for file in files}
 
 
-def test_only_a_bucket_that_its_changes_outweigh_is_rewritten(spark, output, monkeypatch):
+def test_only_the_touched_buckets_are_rewritten_and_hold_just_the_current_rows(spark, output):
     def rows(ids):
         return ids.selectExpr("id", "sha2(string(id), 256) AS note")
 
-    monkeypatch.setattr("tidyforce.streaming.tables.SMALL_CHANGE_BYTES", 0)
     live = LiveTables.resume_or_start(spark, output, {"t": Table(rows(spark.range(800)), ["id"])})
-    first = set(live.read("t").inputFiles())
-    live.commit(0, {"t": Change(rows(spark.range(1)))})
-    assert first < set(live.read("t").inputFiles())
-
-    live.commit(1, {"t": Change(rows(spark.range(500)).selectExpr("7L AS id", "note"))})
-    now = set(live.read("t").inputFiles())
-    assert len(buckets_in(first)) == 8
-    assert buckets_in(first - now) == set(map(str, live.buckets_of("t", spark.range(7, 8))))
-    assert live.read("t").count() == 799 + 500
+    assert len(buckets_in(live.read("t").inputFiles())) == 8
+    steps = [
+        (0, Change(rows(spark.range(1))), 800),
+        (7, Change(rows(spark.range(500)).selectExpr("7L AS id", "note")), 799 + 500),
+        (7, Change(rows(spark.range(0)), removed=spark.range(7, 8)), 799),
+    ]
+    for batch, (key, change, count) in enumerate(steps):
+        before = set(live.read("t").inputFiles())
+        live.commit(batch, {"t": change})
+        now = set(live.read("t").inputFiles())
+        touched = set(map(str, live.buckets_of("t", spark.range(key, key + 1))))
+        assert buckets_in(before - now) == buckets_in(now - before) == touched
+        plain = spark.read.parquet(*now)
+        assert plain.columns == ["id", "note"]
+        assert plain.count() == live.read("t").count() == count
+
+
+def test_tables_of_another_format_are_refused(spark, output):
+    new_release(spark, output).publish(batch_id=0, tables={})
+    with pytest.raises(ValueError, match="another format"):
+        LiveTables.open(spark, output)
 
 
 def test_a_growing_table_only_ever_merges_its_small_files(spark, output, monkeypatch):

@@ -1,8 +1,8 @@
-"""Parquet tables that a stream keeps current, at a cost that follows what a batch changes.
+"""Parquet tables that a stream keeps current, one partition at a time.
 
 Every table is partitioned into hash *buckets*. A batch reads only the buckets of the keys that it
-names, and publishes one release with just the changed rows. A bucket is its base with the later
-changes laid over it, and is compacted on its own. All tables of a job move together, and the
+names, and writes those partitions anew into one release. Tables without a key are appended to.
+So a table is plain Parquet files of its current rows. All tables of a job move together, and the
 release records the batch it came from.
 """
 
@@ -14,16 +14,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import StructType
 
-from tidyforce.operators.grouping import group_by_key
 from tidyforce.operators.joins import lookup
 from tidyforce.operators.keys import KEY_HASH, Keys
-from tidyforce.operators.mutate import append_rows
-from tidyforce.schemas import schema_of
 from tidyforce.sources.files import Folder
 from tidyforce.sources.releases import Release, latest_release, new_release
 from tidyforce.sources.tables import literal_rows
+from tidyforce.sources.workspace import scratch_scope, store
 
 BUCKETS_SETTING = "spark.tidyforce.streamBuckets"
 SMALL_CHANGES_SETTING = "spark.tidyforce.smallChangesPerBucket"
@@ -31,7 +29,7 @@ DEFAULT_SMALL_CHANGES = 16
 SMALL_CHANGE_BYTES = 16 << 20
 
 _BUCKET = "_bucket"
-_CHANGE_COLUMNS = schema_of(_batch=LongType(), _removed=BooleanType())
+_FORMAT = "plain_partitions"
 
 
 class Table(NamedTuple):
@@ -61,7 +59,7 @@ class _Part(NamedTuple):
 
 @dataclass(frozen=True)
 class _Layout:
-    """The manifest's entry for a table. A bucket's first part is its base."""
+    """The manifest's entry for a table. With a key, each bucket has a single part."""
 
     schema: dict
     key: list[str]
@@ -74,6 +72,8 @@ class LiveTables:
     """The tables of one streaming job, as of its latest finished batch."""
 
     def __init__(self, release: Release) -> None:
+        if release.notes.get("format") != _FORMAT:
+            raise ValueError(f"{release.root} holds tables of another format; use a new output")
         self._release = release
 
     @classmethod
@@ -110,13 +110,12 @@ class LiveTables:
 
     def buckets_of(self, name: str, keys: DataFrame) -> set[int]:
         """The buckets of a table in which rows with these ``bucket_by`` columns lie."""
-        buckets = _with_bucket(keys, self._layout(name)).select(_BUCKET).distinct()
-        return {bucket for (bucket,) in buckets.collect()}
+        return _buckets_of(keys, self._layout(name))
 
     def read(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
         """A table's current rows, or those of some buckets."""
         layout = self._layout(name)
-        return _resolve(self._release, layout, layout.buckets if buckets is None else buckets)
+        return _read(self._release, layout, layout.buckets if buckets is None else buckets)
 
     def superseded_folders(self) -> list[str]:
         """The earlier releases that no table needs any more, for a clean-up job to remove."""
@@ -137,60 +136,62 @@ class LiveTables:
         return _Layout(**{**entry, "buckets": buckets})
 
 
+@scratch_scope()
 def _publish(
     release: Release, layouts: Mapping[str, _Layout], changes: Mapping[str, Change], batch_id: int
 ) -> Release:
-    files = {
-        f"{name}_changes": _partitioned(_stamped(change, layouts[name], batch_id), layouts[name])
-        for name, change in changes.items()
-    }
+    layouts, files = dict(layouts), {}
+    for name, change in changes.items():
+        rows, layouts[name] = _applied(release, layouts[name], change)
+        files[name] = _partitioned(rows, layouts[name])
     release.write([_BUCKET], **files)
-    extended = dict(layouts)
     for name in changes:
-        buckets = dict(layouts[name].buckets)
-        for bucket, part in _parts_in(release, f"{name}_changes").items():
-            buckets[bucket] = [*buckets.get(bucket, []), part]
-        layout = replace(layouts[name], buckets=buckets)
-        extended[name] = _compacted(release, name, layout, batch_id)
-    entries = {name: asdict(layout) for name, layout in extended.items()}
-    return release.publish(batch_id=batch_id, tables=entries)
+        layout = _with_parts(layouts[name], _parts_in(release, name))
+        layouts[name] = layout if layout.key else _with_small_files_merged(release, name, layout)
+    entries = {name: asdict(layout) for name, layout in layouts.items()}
+    return release.publish(format=_FORMAT, batch_id=batch_id, tables=entries)
 
 
-def _compacted(release: Release, name: str, layout: _Layout, batch_id: int) -> _Layout:
-    """Fold changes that outweigh their base into it, and merge small ones that have piled up.
+def _applied(release: Release, layout: _Layout, change: Change) -> tuple[DataFrame, _Layout]:
+    """The rows to write for a change, and the table without the buckets that they replace."""
+    rows = change.rows.select(StructType.fromJson(layout.schema).names)
+    if not layout.key or not layout.buckets:
+        return rows, layout
+    rows = store(rows)
+    keys = rows.select(layout.key)
+    if change.removed is not None:
+        keys = keys.unionByName(change.removed.select(layout.key))
+    keys = store(keys.distinct())
+    touched = _buckets_of(keys, layout)
+    kept = lookup(_read(release, layout, touched), keys, layout.key, "left_anti", nulls_match=True)
+    untouched = {at: parts for at, parts in layout.buckets.items() if at not in touched}
+    return rows.unionByName(kept), replace(layout, buckets=untouched)
 
-    So a base is rewritten only once as much has changed, and never if the table only grows.
-    """
+
+def _with_small_files_merged(release: Release, name: str, layout: _Layout) -> _Layout:
+    """Concatenate the small appends that have piled up, or each batch would add files for good."""
     limit = int(release.spark.conf.get(SMALL_CHANGES_SETTING, str(DEFAULT_SMALL_CHANGES)))
-    buckets, outweighed, crowded = dict(layout.buckets), [], []
-    for bucket, (base, *changes) in layout.buckets.items():
-        small = [part for part in changes if part.size < SMALL_CHANGE_BYTES]
-        if layout.key and sum(part.size for part in changes) > max(base.size, SMALL_CHANGE_BYTES):
-            outweighed.append(bucket)
-            del buckets[bucket]
-        elif len(small) >= limit:
+    buckets, crowded = dict(layout.buckets), []
+    for bucket, parts in layout.buckets.items():
+        small = [part for part in parts[1:] if part.size < SMALL_CHANGE_BYTES]
+        if len(small) >= limit:
             crowded += small
-            buckets[bucket] = [base, *(part for part in changes if part not in small)]
-
-    rewritten = {}
-    if outweighed:
-        current = Change(_resolve(release, layout, outweighed))
-        rewritten[f"{name}_folded"] = _partitioned(_stamped(current, layout, batch_id), layout)
-    if crowded:
-        rewritten[f"{name}_merged"] = _partitioned(_read_parts(release, layout, crowded), layout)
-    release.write([_BUCKET], **rewritten)
-    for table in rewritten:
-        for bucket, part in _parts_in(release, table).items():
-            buckets[bucket] = [*buckets.get(bucket, []), part]
-    return replace(layout, buckets=buckets)
-
-
-def _stamped(change: Change, layout: _Layout, batch_id: int) -> DataFrame:
-    rows = change.rows.select(StructType.fromJson(layout.schema).names)
-    rows = rows.withColumn("_removed", F.lit(False))
-    if change.removed is not None:
-        rows = append_rows(rows, change.removed.select(*layout.key, F.lit(True).alias("_removed")))
-    return rows.withColumn("_batch", F.lit(batch_id).cast("long"))
+            buckets[bucket] = [part for part in parts if part not in small]
+    if not crowded:
+        return layout
+    merged = _partitioned(_read_parts(release, layout, crowded), layout)
+    release.write([_BUCKET], **{f"{name}_merged": merged})
+    return _with_parts(replace(layout, buckets=buckets), _parts_in(release, f"{name}_merged"))
+
+
+def _with_parts(layout: _Layout, parts: Mapping[int, _Part]) -> _Layout:
+    extended = {at: [*layout.buckets.get(at, []), part] for at, part in parts.items()}
+    return replace(layout, buckets=layout.buckets | extended)
+
+
+def _buckets_of(keys: DataFrame, layout: _Layout) -> set[int]:
+    buckets = _with_bucket(keys, layout).select(_BUCKET).distinct()
+    return {bucket for (bucket,) in buckets.collect()}
 
 
 def _with_bucket(rows: DataFrame, layout: _Layout) -> DataFrame:
@@ -214,22 +215,13 @@ def _parts_in(release: Release, table: str) -> dict[int, _Part]:
 
 
 def _read_parts(release: Release, layout: _Layout, parts: Sequence[_Part]) -> DataFrame:
-    schema = StructType([*StructType.fromJson(layout.schema), *_CHANGE_COLUMNS])
+    schema = StructType.fromJson(layout.schema)
     if not parts:
         return literal_rows(release.spark, [], schema)
     folders = [f"{release.root}/{part.folder}" for part in parts]
     return release.spark.read.schema(schema).parquet(*folders)
 
 
-def _resolve(release: Release, layout: _Layout, buckets: Iterable[int]) -> DataFrame:
-    chosen = [layout.buckets[bucket] for bucket in buckets if bucket in layout.buckets]
-    rows = _read_parts(release, layout, [parts[0] for parts in chosen])
-    if later := [part for parts in chosen for part in parts[1:]]:
-        changes = _read_parts(release, layout, later)
-        if layout.key:
-            latest = group_by_key(changes, layout.key, _latest=F.max("_batch"))
-            rows = lookup(rows, latest, layout.key, "left_anti", nulls_match=True)
-            changes = lookup(changes, latest, layout.key, "inner", nulls_match=True)
-            changes = changes.where("_batch = _latest").drop("_latest")
-        rows = rows.unionByName(changes)
-    return rows.where("NOT _removed").drop(*_CHANGE_COLUMNS.names)
+def _read(release: Release, layout: _Layout, buckets: Iterable[int]) -> DataFrame:
+    parts = [part for bucket in buckets for part in layout.buckets.get(bucket, [])]
+    return _read_parts(release, layout, parts)
