@@ -7,20 +7,36 @@ import random
 import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from tests import awkward_tables
-from tests.support import assert_matches_sql, bag, run_sql, table, write_file, write_tables
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    final_plan,
+    run_sql,
+    table,
+    write_file,
+    write_tables,
+)
 from tidyforce.queries import streams, streams_sql
 from tidyforce.schemas import TABLES
 from tidyforce.session import using
-from tidyforce.sources.releases import latest_release, new_release
+from tidyforce.sources.releases import Release, latest_release, new_release
 from tidyforce.sources.tables import read_table, stream_table
 from tidyforce.streaming import staff
-from tidyforce.streaming.tables import SMALL_CHANGES_SETTING, Change, LiveTables, Table
+from tidyforce.streaming.tables import (
+    BUCKETS_SETTING,
+    SMALL_CHANGES_SETTING,
+    Change,
+    LiveTables,
+    Table,
+)
 
 STREAMED_TABLES = {
     "stream_clean_feeds": ["layoff_feed_a", "layoff_feed_b"],
@@ -74,6 +90,19 @@ def recleaned(monkeypatch):
     return rows
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan by which each table was last written."""
+    write, plans = Release.write, {}
+
+    def watched(release, *arguments, **tables):
+        plans.update({name: final_plan(rows) for name, rows in tables.items()})
+        return write(release, *arguments, **tables)
+
+    monkeypatch.setattr(Release, "write", watched)
+    return plans
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_the_table_is_current_after_every_batch_despite_stops(
     spark, tmp_path, output, monkeypatch, name
@@ -171,6 +200,53 @@ def test_a_company_is_cleaned_whole_only_when_its_filled_industry_changes(
     assert deliver({5: "Media"}) == ("Media", {1, 2, 3, 4, 5})
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("buckets", "shuffles"), [(8, 1), (16, 1), (5, 2)])
+def test_best_reports_are_kept_without_state_in_one_file_per_bucket(
+    spark, tmp_path, output, written_plans, buckets, shuffles
+):
+    inbox = Inbox(tmp_path / "in")
+    with using(spark, {BUCKETS_SETTING: str(buckets)}):
+        for funds in (1, 2):
+            inbox.deliver("layoff_records", [(f"Firm {n}", *[None] * 7, funds) for n in range(400)])
+            best = streams.stream_dedup_records(spark, inbox.folder, output)
+            assert bag(best.select("funds_raised_millions")) == {(funds,): 400}
+            assert len(best.inputFiles()) == len(buckets_in(best.inputFiles())) == buckets
+            assert written_plans["layoffs"].count("Exchange") == shuffles
+    assert not Path(output, "checkpoint", "state").exists()
+
+
+@pytest.mark.usefixtures("at_any_size")
+def test_late_reports_compete_with_the_stored_ones_of_their_buckets_only(spark, tmp_path, output):
+    # The companies are made up for the test.
+    def report(company, fraction=None, funds=None):
+        return (company, None, None, None, fraction, None, None, None, funds)
+
+    others = [report(f"Firm {n}") for n in range(100)]
+    first = [report(None), report(None), report(""), report("Ácme", funds=5)]
+    inbox = Inbox(tmp_path / "in", layoff_records=others + first)
+    files = set(streams.stream_dedup_records(spark, inbox.folder, output).inputFiles())
+    worse, tied, better = report("acme"), report("ACME", funds=5), report(None, Decimal(0))
+    for late in ([], [worse], [tied, tied], [better]):
+        inbox.deliver("layoff_records", late)
+        best = streams.stream_dedup_records(spark, inbox.folder, output)
+        assert_matches_sql(best, inbox.folder, streams_sql.STREAM_DEDUP_RECORDS)
+        before, files = files, set(best.inputFiles())
+        assert len(buckets_in(files - before)) == len(set(late))
+    assert bag(best) == bag([*others, report(""), tied, better])
+
+
+def test_a_small_batch_shuffles_only_the_stored_reports_that_it_challenges(
+    spark, tmp_path, output, written_plans
+):
+    inbox = Inbox(tmp_path / "in", layoff_records=[(f"Firm {n}", *[None] * 8) for n in range(99)])
+    streams.stream_dedup_records(spark, inbox.folder, output)
+    inbox.deliver("layoff_records", [("FIRM 7", *[None] * 8)])
+    assert streams.stream_dedup_records(spark, inbox.folder, output).count() == 99
+    _, shuffled = written_plans["layoffs"].split("Exchange hashpartitioning")
+    assert re.search("BroadcastHashJoin .* LeftSemi", shuffled)
+
+
 def test_a_file_counts_however_old_its_timestamp(spark, tmp_path, output):
     inbox = Inbox(tmp_path / "in")
     assert streams.stream_dedup_records(spark, inbox.folder, output).isEmpty()

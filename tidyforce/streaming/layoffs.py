stream_dedup_records: compare batches with the table, not a state store

Symptom: Keeping the best report of each layoff took 1208 CPU seconds per input GB.
Evidence: On 1.5 million reports, 16 of 26 JVM CPU seconds went to the stage that copied every report into RocksDB, sorted and aggregated it three times, and wrote all buckets from every task.
Fix: Reduce each batch and let it compete with the stored table, whose buckets now follow the grouping's partitions. Outputs begun with a state store stay readable but need a new folder to run on.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1239 -> 437 s, shuffle 1.85 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.53 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3442 -> 1521 s, shuffle 11.04 -> 11.04 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.07 GB, longest task 41 -> 39 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1574 -> 402 s, shuffle 1.86 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.50 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -12,21 +12,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tidyforce.operators.dedup import best_so_far
+from tidyforce.operators.dedup import best_so_far, keep_best
 from tidyforce.operators.entities import ENTITY
 from tidyforce.plans import cleaning, feeds, recleaning, reports
 from tidyforce.schemas import LAYOFF_RECORDS
 from tidyforce.sources.workspace import checkpoint
 from tidyforce.streaming.runner import DEFAULT_INTERVAL, combined, maintain, part
-from tidyforce.streaming.tables import BUCKETS_SETTING, Change, LiveTables, Table
-
-# The best report of every layoff is far too much state for the executors' memory.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from tidyforce.streaming.tables import BUCKETS_SETTING, Change, LiveTables, Merge, Table
+
 # One row per month needs few state partitions and one bucket, however large the cluster.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "4", BUCKETS_SETTING: "1"}
 
@@ -76,15 +69,16 @@ def keep_best_reports(
 ) -> StreamingQuery:
     """Keep only the best report of each layoff in ``layoffs``.
 
-    Spark's state holds the best report so far, and passes on only the layoffs in the batch.
+    The table already holds the best report so far, so the query keeps no state of its own. The
+    best reports of a batch compete with the stored ones.
     """
-    best = best_so_far(records, cleaning.SAME_LAYOFF, cleaning.BEST_OF_LAYOFF)
+    rule = {"by": cleaning.SAME_LAYOFF, "highest": cleaning.BEST_OF_LAYOFF}
 
-    def step(batch: DataFrame, _: LiveTables) -> dict[str, Change]:
-        return {"layoffs": Change(batch)}
+    def step(batch: DataFrame, _: LiveTables) -> dict[str, Merge]:
+        return {"layoffs": Merge(best_so_far(batch, **rule), partial(keep_best, **rule))}
 
-    tables = {"layoffs": Table(best.schema, key=cleaning.SAME_LAYOFF)}
-    return maintain(best, tables, step, output, every, "update", _STATE_ON_DISK)
+    tables = {"layoffs": Table(records.schema.toNullable(), cleaning.SAME_LAYOFF, grouped=True)}
+    return maintain(records, tables, step, output, every)
 
 
 def keep_monthly_totals(

@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidyforce.session import using
 from tidyforce.sources.workspace import scratch_scope
-from tidyforce.streaming.tables import Change, LiveTables, Table
+from tidyforce.streaming.tables import Changes, LiveTables, Table
 
 # How often a job that is left running looks for new rows.
 DEFAULT_INTERVAL = "30 seconds"
 
-Step = Callable[[DataFrame, LiveTables], Mapping[str, Change]]
+Step = Callable[[DataFrame, LiveTables], Changes]
 
 
 def maintain(

@@ -8,7 +8,7 @@ release records the batch it came from.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tidyforce.operators.joins import lookup
 from tidyforce.operators.keys import KEY_HASH, Keys
+from tidyforce.operators.sizing import is_broadcast_size, shuffle_partitions
 from tidyforce.sources.files import Folder
 from tidyforce.sources.releases import Release, latest_release, new_release
 from tidyforce.sources.tables import literal_rows
@@ -36,11 +37,14 @@ class Table(NamedTuple):
     """A table's first rows, or only its schema, and its key. Without a key it only grows.
 
     ``bucket_by`` are the columns that it is looked up by: the key, or a part of it.
+    ``grouped`` says that its rows come out of a grouping by the key. The buckets then follow that
+    grouping's partitions, so the rows are written without another shuffle.
     """
 
     start: DataFrame | StructType
     key: Sequence[str] = ()
     bucket_by: Sequence[str] = ()
+    grouped: bool = False
 
 
 class Change(NamedTuple):
@@ -50,6 +54,16 @@ class Change(NamedTuple):
     removed: DataFrame | None = None
 
 
+class Merge(NamedTuple):
+    """``rows``, one per key, compete with the stored ones. ``choose`` keeps one row of each key."""
+
+    rows: DataFrame
+    choose: Callable[[DataFrame], DataFrame]
+
+
+Changes = Mapping[str, Change | Merge]
+
+
 class _Part(NamedTuple):
     """One bucket's folder in a release, relative to the root, and its bytes."""
 
@@ -66,6 +80,7 @@ class _Layout:
     bucket_by: list[str]
     bucket_count: int
     buckets: dict[int, list[_Part]]
+    grouped: bool = False
 
 
 class LiveTables:
@@ -96,11 +111,12 @@ class LiveTables:
             return cls(release)
         count = int(spark.conf.get(BUCKETS_SETTING, spark.conf.get("spark.sql.shuffle.partitions")))
         layouts, first_rows = {}, {}
-        for name, (start, key, bucket_by) in tables.items():
+        for name, (start, key, bucket_by, grouped) in tables.items():
             if isinstance(start, DataFrame):
                 first_rows[name] = Change(start)
             schema = start.schema if name in first_rows else start
-            layouts[name] = _Layout(schema.jsonValue(), [*key], [*(bucket_by or key)], count, {})
+            bucket_by = [*(bucket_by or key)]
+            layouts[name] = _Layout(schema.jsonValue(), [*key], bucket_by, count, {}, grouped)
         return cls(_publish(new_release(spark, root), layouts, first_rows, batch_id=-1))
 
     @property
@@ -125,7 +141,7 @@ class LiveTables:
         earlier = self._release.predecessors()
         return [f"{self._release.root}/{name}" for name in earlier if name not in needed]
 
-    def commit(self, batch_id: int, changes: Mapping[str, Change]) -> None:
+    def commit(self, batch_id: int, changes: Changes) -> None:
         """Publish a batch's changes to all of the tables, or to none of them."""
         layouts = {name: self._layout(name) for name in self._release.notes["tables"]}
         self._release = _publish(self._release.successor(), layouts, changes, batch_id)
@@ -138,7 +154,7 @@ class LiveTables:
 
 @scratch_scope()
 def _publish(
-    release: Release, layouts: Mapping[str, _Layout], changes: Mapping[str, Change], batch_id: int
+    release: Release, layouts: Mapping[str, _Layout], changes: Changes, batch_id: int
 ) -> Release:
     layouts, files = dict(layouts), {}
     for name, change in changes.items():
@@ -152,20 +168,41 @@ def _publish(
     return release.publish(format=_FORMAT, batch_id=batch_id, tables=entries)
 
 
-def _applied(release: Release, layout: _Layout, change: Change) -> tuple[DataFrame, _Layout]:
+def _applied(
+    release: Release, layout: _Layout, change: Change | Merge
+) -> tuple[DataFrame, _Layout]:
     """The rows to write for a change, and the table without the buckets that they replace."""
     rows = change.rows.select(StructType.fromJson(layout.schema).names)
     if not layout.key or not layout.buckets:
         return rows, layout
     rows = store(rows)
+    if isinstance(change, Merge):
+        touched = _buckets_of(rows, layout)
+        winners = _winners(rows, _read(release, layout, touched), layout.key, change.choose)
+        return winners, _without_buckets(layout, touched)
     keys = rows.select(layout.key)
     if change.removed is not None:
         keys = keys.unionByName(change.removed.select(layout.key))
     keys = store(keys.distinct())
     touched = _buckets_of(keys, layout)
     kept = lookup(_read(release, layout, touched), keys, layout.key, "left_anti", nulls_match=True)
-    untouched = {at: parts for at, parts in layout.buckets.items() if at not in touched}
-    return rows.unionByName(kept), replace(layout, buckets=untouched)
+    return rows.unionByName(kept), _without_buckets(layout, touched)
+
+
+def _winners(
+    rows: DataFrame, stored: DataFrame, key: list[str], choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """If the new keys can be broadcast, only the stored rows with those keys are shuffled."""
+    keys = rows.select(key)
+    if not is_broadcast_size(keys):
+        return choose(rows.unionByName(stored))
+    rivals = stored
+    # Numbers and dates are cheap to compare, and spare the rows they rule out their match keys.
+    if exact := [name for name in key if name not in Keys(keys, key).loose]:
+        rivals = lookup(rivals, keys.select(exact), exact, "left_semi", nulls_match=True)
+    rivals = lookup(rivals, keys, key, "left_semi", nulls_match=True)
+    kept = lookup(stored, keys, key, "left_anti", nulls_match=True)
+    return choose(rows.unionByName(rivals)).unionByName(kept)
 
 
 def _with_small_files_merged(release: Release, name: str, layout: _Layout) -> _Layout:
@@ -189,6 +226,11 @@ def _with_parts(layout: _Layout, parts: Mapping[int, _Part]) -> _Layout:
     return replace(layout, buckets=layout.buckets | extended)
 
 
+def _without_buckets(layout: _Layout, buckets: Collection[int]) -> _Layout:
+    others = {at: parts for at, parts in layout.buckets.items() if at not in buckets}
+    return replace(layout, buckets=others)
+
+
 def _buckets_of(keys: DataFrame, layout: _Layout) -> set[int]:
     buckets = _with_bucket(keys, layout).select(_BUCKET).distinct()
     return {bucket for (bucket,) in buckets.collect()}
@@ -196,13 +238,21 @@ def _buckets_of(keys: DataFrame, layout: _Layout) -> set[int]:
 
 def _with_bucket(rows: DataFrame, layout: _Layout) -> DataFrame:
     keys = Keys(rows, layout.bucket_by)
-    bucket = F.pmod(KEY_HASH, F.lit(layout.bucket_count)).cast("int")
+    # Spark deals groups to its shuffle partitions by ``hash`` of the grouping columns.
+    hashed = F.hash(KEY_HASH, *keys.compared) if layout.grouped else KEY_HASH
+    bucket = F.pmod(hashed, F.lit(layout.bucket_count)).cast("int")
     return keys.detach(keys.attach(rows).withColumn(_BUCKET, bucket))
 
 
 def _partitioned(rows: DataFrame, layout: _Layout) -> DataFrame:
-    """Rebalancing gives a small bucket one file, and shares a large one between tasks."""
-    return _with_bucket(rows, layout).hint("rebalance", _BUCKET)
+    """Rebalancing gives a small bucket one file, and shares a large one between tasks.
+
+    Grouped rows need none if each of their partitions holds whole buckets.
+    """
+    bucketed = _with_bucket(rows, layout)
+    if layout.grouped and layout.bucket_count % shuffle_partitions(rows) == 0:
+        return bucketed
+    return bucketed.hint("rebalance", _BUCKET)
 
 
 def _parts_in(release: Release, table: str) -> dict[int, _Part]:
