@@ -15,6 +15,7 @@ from tidyforce.queries.reports import layoffs_by_stage
 from tidyforce.schemas import COMPANY_FIXES, LAYOFF_FEED_A, LAYOFF_RECORDS
 from tidyforce.session import using
 from tidyforce.sources.tables import read_feeds, read_table
+from tidyforce.sources.workspace import scratch_scope
 
 US = "United States"
 
@@ -73,6 +74,15 @@ def test_repeating_and_reordering_the_feeds_changes_nothing(raw, no_fixes):
     assert bag(cleaning.clean(raw.union(raw).repartition(5), no_fixes)) == bag(CLEANED)
 
 
+@pytest.mark.usefixtures("at_any_size")
+def test_a_cleaning_goes_on_from_where_it_was_held(raw, no_fixes):
+    with scratch_scope():
+        halfway = cleaning.advance(raw, no_fixes, cleaning.DEFAULT_RULES, "deduplicated").held()
+        assert bag(cleaning.clean(halfway, no_fixes)) == bag(CLEANED)
+        with pytest.raises(ValueError, match="already past"):
+            cleaning.clean(halfway, no_fixes, last_step="typed")
+
+
 def test_the_audit_follows_the_rows_through_the_steps(raw, no_fixes):
     audit = cleaning.audit(raw, no_fixes)
     assert bag(audit.select("step", "row_count", "missing_count", "total_letgo")) == bag(

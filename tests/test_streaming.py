@@ -6,7 +6,7 @@ import os
 import random
 import re
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -200,6 +200,51 @@ def test_a_company_is_cleaned_whole_only_when_its_filled_industry_changes(
     assert deliver({5: "Media"}) == ("Media", {1, 2, 3, 4, 5})
 
 
+@pytest.mark.parametrize("threshold", ["10MB", "-1"], ids=["small_fixes", "large_fixes"])
+def test_the_first_offers_and_layoffs_share_one_shuffle_by_company(
+    spark, awkward_folder, output, written_plans, threshold
+):
+    held_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with using(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        streams.stream_clean_feeds(spark, awkward_folder, output)
+    for name in ("offers", "layoffs"):
+        own_work, _, shared = written_plans[name].partition("InMemoryRelation")
+        assert re.findall(r"Exchange \w+\((\w+)", own_work) == ["_bucket"]
+        assert "StorageLevel(disk, 1 replicas)" in shared
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held_before
+
+
+@pytest.mark.usefixtures("at_any_size")
+def test_only_readable_survivors_make_offers_and_null_keys_count(spark, tmp_path, output):
+    # The companies are made up for the test, and one date is unreadable on purpose.
+    def report(company, industry, day="1/2/2023", funds=None):
+        return (company, None, industry, 5, None, day, None, None, funds)
+
+    rows = [
+        *[report("Acme", "food")] * 5,
+        report("ÁCME", "Food", funds=1),
+        report(" Acme", "Art"),
+        report("Acme", "Media", "soon"),
+        report("Acme", "", None),
+        report("", "Crypto Coins"),
+        report(None, "Art"),
+        (None,) * 9,
+    ]
+    inbox = Inbox(tmp_path / "in", layoff_feed_a=rows)
+    cleaned = streams.stream_clean_feeds(spark, inbox.folder, output)
+    assert_matches_sql(cleaned, inbox.folder, streams_sql.STREAM_CLEAN_FEEDS)
+    day = date(2023, 1, 2)
+    assert bag(LiveTables.open(spark, output).read("offers")) == bag(
+        [
+            ("acme", day, "acme", "Food"),
+            ("acme", None, "acme", None),
+            ("", day, "", "Crypto"),
+            (None, day, None, "Art"),
+            (None, None, None, None),
+        ]
+    )
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("buckets", "shuffles"), [(8, 1), (16, 1), (5, 2)])
 def test_best_reports_are_kept_without_state_in_one_file_per_bucket(

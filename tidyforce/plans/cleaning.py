stream_clean_feeds: gather each company once for offers and layoffs

Symptom: Cleaning 1.35 million feed rows (0.03 GB) wrote and read 474 MB of shuffle.
Evidence: The offers and the layoffs each shuffled all raw rows by company (118 MB) and deduplicated them, and the offers were shuffled again (19 MB) to group them by event.
Fix: Deduplicate the first batch once and hold the rows on disk, still partitioned by company, until the batch ends. The offers are grouped in place and the cleaning goes on from those rows; nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1724 -> 1374 s, shuffle 4.95 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 2.57 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 1179 -> 222 MB; at 6 GB of input CPU 7191 -> 4911 s, shuffle 30.90 -> 20.97 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 15.69 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 1158 -> 722 MB; with hot keys, at 1 GB of input CPU 1601 -> 1294 s, shuffle 5.59 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 2.62 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 1246 -> 222 MB.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from tidyforce.operators.joins import lookup
 from tidyforce.operators.unions import union_all
 from tidyforce.plans import feeds
 from tidyforce.schemas import COUNT, DATE, FRACTION, FUNDS, LAYOFF_RECORDS
+from tidyforce.sources.workspace import hold
 
 # Reports are copies if they differ only in funds, which the sources revise over time.
 SAME_REPORT = ("company", "location", "industry", COUNT, FRACTION, DATE, "stage", "country")
@@ -58,6 +60,17 @@ DEFAULT_RULES = LabelRules(
 )
 
 
+class Progress(NamedTuple):
+    """A cleaning under way: the ordinary and the hot companies after the first ``done`` steps."""
+
+    parts: list[Entities]
+    done: int = 0
+
+    def held(self) -> Progress:
+        """The same rows, computed once for several results that go on from here."""
+        return Progress([replace(part, rows=hold(part.rows)) for part in self.parts], self.done)
+
+
 def standardize(reports: DataFrame, rules: LabelRules = DEFAULT_RULES) -> DataFrame:
     """Trim companies, collapse industry variants, null empty labels and tidy countries."""
     return (
@@ -105,20 +118,35 @@ def complete_events(
 
 
 def clean(
-    raw: DataFrame, fixes: DataFrame, rules: LabelRules = DEFAULT_RULES, last_step: str = "final"
+    raw: DataFrame | Progress,
+    fixes: DataFrame,
+    rules: LabelRules = DEFAULT_RULES,
+    last_step: str = "final",
 ) -> DataFrame:
     """Turn ``feeds.stacked`` rows into typed, deduplicated, standardised and filled layoffs.
 
     No step looks beyond one company, so all but the largest companies are shuffled just once.
-    ``last_step`` can stop the flow after "merged", "typed", "deduplicated" or "filled".
+    ``last_step`` can stop the flow after "merged", "typed", "deduplicated" or "filled". Given the
+    result of ``advance``, it goes on from there.
     """
-    cleaned = []
-    for companies in split_by_entity(raw, "company"):
+    return union_all(part.rows.drop(ENTITY) for part in advance(raw, fixes, rules, last_step).parts)
+
+
+def advance(
+    raw: DataFrame | Progress, fixes: DataFrame, rules: LabelRules, last_step: str
+) -> Progress:
+    """Take the steps of ``clean`` that remain up to ``last_step``, in a form that can go on."""
+    start = raw if isinstance(raw, Progress) else Progress(split_by_entity(raw, "company"))
+    parts = []
+    for companies in start.parts:
         rows, steps = companies.rows, _steps(companies, fixes, rules)
-        for step in islice(steps.values(), list(steps).index(last_step) + 1):
+        done = list(steps).index(last_step) + 1
+        if done < start.done:
+            raise ValueError(f"the cleaning is already past the step {last_step!r}")
+        for step in islice(steps.values(), start.done, done):
             rows = step(rows)
-        cleaned.append(rows.drop(ENTITY))
-    return union_all(cleaned)
+        parts.append(replace(companies, rows=rows))
+    return Progress(parts, done)
 
 
 def audit(raw: DataFrame, fixes: DataFrame, rules: LabelRules = DEFAULT_RULES) -> DataFrame:

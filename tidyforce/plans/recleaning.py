@@ -21,9 +21,9 @@ from tidyforce.operators.entities import ENTITY, entity_key
 from tidyforce.operators.grouping import group_by_key
 from tidyforce.operators.joins import lookup
 from tidyforce.operators.keys import Exact
-from tidyforce.operators.unions import stack
+from tidyforce.operators.unions import stack, union_all
 from tidyforce.plans import cleaning, feeds
-from tidyforce.plans.cleaning import LabelRules
+from tidyforce.plans.cleaning import LabelRules, Progress
 from tidyforce.schemas import DATE, schema_of
 from tidyforce.sources.workspace import checkpoint, store
 
@@ -64,7 +64,7 @@ def reopen(
     opened = store(events.union(_within(known, redated).select(*EVENT)).distinct())
     settled = _outside(known, opened)
     unsettled = checkpoint(arrived.unionByName(_within(earlier(opened), opened)))
-    fresh = store(offers_of(unsettled, fixes, rules))
+    fresh = store(offers_of(survivors_of(unsettled, fixes, rules), rules))
 
     donors = settled.groupBy(ENTITY, "company").agg(F.max_by(_DAY, "industry").alias(_DAY))
     refilled = _within(settled, store(_with_new_best(known, settled.unionByName(fresh))))
@@ -79,12 +79,20 @@ def cleaned_keys(raw: DataFrame, fixes: DataFrame, rules: LabelRules) -> DataFra
     return reports.select(*cleaning.SAME_EVENT).distinct()
 
 
-def offers_of(raw: DataFrame, fixes: DataFrame, rules: LabelRules) -> DataFrame:
+def survivors_of(raw: DataFrame, fixes: DataFrame, rules: LabelRules) -> Progress:
+    """The raw rows cleaned up to the first deduplication, after which their offers are settled."""
+    return cleaning.advance(raw.drop(*EVENT), fixes, rules, "deduplicated")
+
+
+def offers_of(survivors: Progress, rules: LabelRules) -> DataFrame:
     """The greatest industry of each event that has a readable row."""
-    survivors = cleaning.clean(raw.drop(*EVENT), fixes, rules, last_step="deduplicated")
-    reports = cleaning.standardize(survivors, rules).withColumnRenamed(DATE, _DAY)
-    offers = group_by_key(reports, ["company", _DAY], industry=F.max("industry"))
-    return offers.withColumn(ENTITY, entity_key("company")).select(OFFERS.names)
+
+    def offers(rows: DataFrame) -> DataFrame:
+        reports = cleaning.standardize(rows, rules).withColumnRenamed(DATE, _DAY)
+        # With the entity in the key, companies that are already gathered need no further shuffle.
+        return group_by_key(reports, [ENTITY, "company", _DAY], industry=F.max("industry"))
+
+    return union_all(offers(part.rows) for part in survivors.parts).select(OFFERS.names)
 
 
 def _with_new_best(before: DataFrame, now: DataFrame) -> DataFrame:

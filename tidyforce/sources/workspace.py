@@ -9,15 +9,26 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyforce.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# What ``store`` has written in each of the open scratch scopes, innermost first.
-_scopes: ContextVar[tuple[list[Folder], ...]] = ContextVar("scratch_scopes", default=())
+
+@dataclass(frozen=True)
+class _Held:
+    rows: DataFrame
+
+    def remove(self) -> None:
+        self.rows.unpersist()
+
+
+# What ``store`` and ``hold`` have written in each of the open scratch scopes, innermost first.
+_scopes: ContextVar[tuple[list[Folder | _Held], ...]] = ContextVar("scratch_scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,13 +75,28 @@ def store(rows: DataFrame, *, outlive_scope: bool = False) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def hold(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but Spark remembers the partitioning, and need not shuffle again.
+
+    The rows lie on the executors' disks until the ``scratch_scope`` ends. Like shuffle files, they
+    are computed anew if an executor is lost.
+    """
+    rows = rows.persist(StorageLevel.DISK_ONLY)
+    if owners := _scopes.get():
+        owners[0].append(_Held(rows))
+    # Readers that start side by side would otherwise each compute the rows.
+    rows.count()
+    return rows
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """At the end of a block or decorated function, remove the folders that ``store`` made in it.
 
-    So whatever is built on those must be published by then. Nothing else is ever removed.
+    So whatever is built on those must be published by then. What ``hold`` kept in it is released
+    too. Nothing else is ever removed.
     """
-    folders: list[Folder] = []
+    folders: list[Folder | _Held] = []
     outer = _scopes.set((folders, *_scopes.get()))
     try:
         yield

@@ -47,12 +47,14 @@ def keep_clean(
             "quarantine": Change(feeds.unreadable_reports(new_a, new_b)),
         }
         if tables.batch_id < 0:
-            offers, replaced = recleaning.offers_of(rows, fixes, rules), None
+            survivors = recleaning.survivors_of(rows, fixes, rules).held()
+            offers, replaced = recleaning.offers_of(survivors, rules), None
         else:
             history = (partial(_rows_near, tables, name) for name in ("received", "offers"))
             rows, offers = recleaning.reopen(rows, *history, fixes, rules)
+            survivors = recleaning.survivors_of(rows, fixes, rules)
             replaced = recleaning.cleaned_keys(rows, fixes, rules)
-        cleaned = cleaning.clean(rows.drop(*recleaning.EVENT), fixes, rules)
+        cleaned = cleaning.clean(survivors, fixes, rules)
         return {**changes, "offers": Change(offers), "layoffs": Change(cleaned, removed=replaced)}
 
     tables = {
