@@ -6,6 +6,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag, final_plan, table
 from tidyforce.jobs.layoffs import report_from_feeds
@@ -96,6 +97,42 @@ def test_the_audit_follows_the_rows_through_the_steps(raw, no_fixes):
     )
 
 
+@pytest.mark.usefixtures("at_any_size")
+def test_the_audit_takes_each_row_through_a_step_once(spark, raw, no_fixes, monkeypatch):
+    typed, passes = feeds.typed, spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        passes.add(1)
+        return True
+
+    def watched(rows, target):
+        return typed(rows.where(counted.asNondeterministic()()), target)
+
+    monkeypatch.setattr(feeds, "typed", watched)
+    counts = dict(cleaning.audit(raw, no_fixes).select("step", "row_count").collect())
+    assert passes.value == counts["merged"] == 11
+
+
+@pytest.mark.usefixtures("at_any_size")
+def test_the_audit_counts_gaps_and_lists_the_steps_that_have_no_rows(spark, no_fixes):
+    blank = ("", "", "", None, "", "", "", "", None)
+    # This date is unreadable on purpose.
+    unreadable = ("Acme", None, " ", 7, None, "soon", "Seed", None, 1)
+    odd = table(spark, LAYOFF_FEED_A, [(None,) * 9] * 6 + [blank, blank, unreadable])
+    nothing = (0, 0, 0, 0, 0, None)
+    expected = [
+        ("merged", 3, 2, 2, 2, 2, 7),
+        ("typed", 2, 2, 2, 2, 2, None),
+        ("deduplicated", 2, 2, 2, 2, 2, None),
+        ("filled", *nothing),
+        ("final", *nothing),
+    ]
+    assert bag(cleaning.audit(odd, no_fixes)) == bag(expected)
+    of_no_rows = cleaning.audit(table(spark, LAYOFF_FEED_A, []), no_fixes)
+    assert bag(of_no_rows) == bag([(step, *nothing) for step, *_ in expected])
+
+
 def test_a_date_fix_makes_undated_reports_one_event(spark, raw):
     fixes = table(spark, COMPANY_FIXES, [("DYN", None, None, date(2022, 2, 2), "ignored")])
     dyn = cleaning.clean(raw, fixes).where("company = 'Dyn'")

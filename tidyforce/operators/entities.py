cleaning_step_audit: count all steps in one run of the cleaning

Symptom: Describing the five cleaning steps took 3389 CPU seconds per input GB.
Evidence: Each step's figures repeated all earlier steps, so on 1.35 million feed rows the 118 MB shuffle was read five times and the plan had 14 windows where the cleaning needs 6.
Fix: Observe the figures between the steps while the cleaning runs once. Hot companies, whose steps span several stages, store each step and aggregate that.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1465 -> 819 s, shuffle 1.59 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.62 GB, longest task 22 -> 31 s, peak JVM execution memory of a task 1145 -> 1145 MB; at 6 GB of input CPU 7419 -> 2978 s, shuffle 10.88 -> 8.83 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 3.85 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 1158 -> 1158 MB; with hot keys, at 1 GB of input CPU 2054 -> 898 s, shuffle 2.34 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.74 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 1212 -> 1212 MB.

@@ -9,7 +9,7 @@ results, and a chain is written once for both.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +20,14 @@ from tidyforce.operators.dedup import keep_best
 from tidyforce.operators.fill import fill_bounded_groups, fill_from_peers
 from tidyforce.operators.keys import KEY_HASH, Exact
 from tidyforce.operators.skew import HotKeys, find_hot_keys
+from tidyforce.operators.unions import stack
+from tidyforce.sources.tables import literal_rows
 from tidyforce.sources.workspace import store
 
 ENTITY = Exact("_entity")
 
 Columns = Sequence[str]
+Step = Callable[[DataFrame], DataFrame]
 
 
 def entity_key(name: str) -> Column:
@@ -54,6 +57,10 @@ class Entities(ABC):
     def ready_to_fill(self, rows: DataFrame) -> DataFrame:
         """The same rows, stored if the fills that follow will read them several times."""
 
+    @abstractmethod
+    def describe(self, steps: Mapping[str, Step], figures: Sequence[Column]) -> DataFrame:
+        """Run a chain once, and give the aggregates in ``figures`` after each ``step``."""
+
 
 class OrdinaryEntities(Entities):
     """Entities of bounded size, each gathered in one task. No operation shuffles them again."""
@@ -71,6 +78,14 @@ class OrdinaryEntities(Entities):
     def ready_to_fill(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def describe(self, steps: Mapping[str, Step], figures: Sequence[Column]) -> DataFrame:
+        # The whole chain is the job's last stage, in which Spark counts a retried task only once.
+        rows, described = self.rows, {}
+        for name, step in steps.items():
+            rows = step(rows).observe(name, *figures)
+            described[name] = rows.agg(*figures)
+        return stack("step", _observed(rows, described))
+
 
 @dataclass(frozen=True)
 class HotEntities(Entities):
@@ -92,6 +107,14 @@ class HotEntities(Entities):
     def ready_to_fill(self, rows: DataFrame) -> DataFrame:
         return store(rows)
 
+    def describe(self, steps: Mapping[str, Step], figures: Sequence[Column]) -> DataFrame:
+        # These steps shuffle and read their rows repeatedly, so observing them would overcount.
+        rows, described = self.rows, {}
+        for name, step in steps.items():
+            rows = store(step(rows))
+            described[name] = rows.agg(*figures)
+        return stack("step", described)
+
 
 def split_by_entity(rows: DataFrame, name: str) -> list[Entities]:
     """The ordinary entities named in a column and, if there are any, the hot ones.
@@ -112,6 +135,23 @@ def split_by_entity(rows: DataFrame, name: str) -> list[Entities]:
     ]
 
 
+def _observed(rows: DataFrame, aggregates: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Compute the rows, and answer each aggregate with what was observed under its name.
+
+    An aggregate stays as it is if Spark drops its observer along with an empty part of the plan.
+    An ``Observation`` would make the session unserialisable, and MLlib sends it along with models.
+    """
+    # Without columns, only the number of rows in each Arrow batch reaches the driver.
+    counted = rows.select()
+    counted.toArrow()
+    metrics, observed = counted._jdf.queryExecution().observedMetrics(), dict(aggregates)
+    for name in filter(metrics.contains, aggregates):
+        row, schema = metrics.apply(name), aggregates[name].schema
+        values = [row.get(position) for position in range(len(schema))]
+        observed[name] = literal_rows(rows.sparkSession, [values], schema)
+    return observed
+
+
 def _keyed_table(table: DataFrame, name: str) -> DataFrame:
     return table.withColumns({ENTITY: entity_key(name), "_name": match_key(name)}).drop(name)
 

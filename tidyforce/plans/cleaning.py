@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tidyforce.functions.text import is_missing
 from tidyforce.operators import labels
 from tidyforce.operators.compare import differences
-from tidyforce.operators.entities import ENTITY, Entities, split_by_entity
+from tidyforce.operators.entities import ENTITY, Entities, Step, split_by_entity
 from tidyforce.operators.fill import (
     Lookup,
     fill_from_list,
@@ -40,7 +40,6 @@ MEASURES = (COUNT, FRACTION)
 UNKNOWN_STAGE = "unknown"
 
 Fill = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
-Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -160,12 +159,10 @@ def audit(raw: DataFrame, fixes: DataFrame, rules: LabelRules = DEFAULT_RULES) -
         "total_letgo": F.sum(COUNT),
     }
     named = [figure.alias(name) for name, figure in figures.items()]
-    described = []
-    for companies in split_by_entity(raw, "company"):
-        rows = companies.rows
-        for name, step in _steps(companies, fixes, rules).items():
-            rows = step(rows)
-            described.append(rows.agg(F.lit(name).alias("step"), *named))
+    described = [
+        companies.describe(_steps(companies, fixes, rules), named)
+        for companies in split_by_entity(raw, "company")
+    ]
     return union_all(described).groupBy("step").agg(*(F.sum(name).alias(name) for name in figures))
 
 
